@@ -1,0 +1,32 @@
+"""Wording for log lines and error messages."""
+
+from logging import Logger
+
+from pyspark.sql import DataFrame
+
+VALUES_PER_MESSAGE = 200
+
+
+def describe_values(values: DataFrame) -> str | None:
+    """A one-column table as a sorted set such as `{'A', 'B'}`, or None if it is empty.
+
+    Values that do not fit one message are counted.
+    """
+    found = values.orderBy(*values.columns).take(VALUES_PER_MESSAGE + 1)
+    if not found:
+        return None
+    text = "{" + ", ".join(repr(row[0]) for row in found[:VALUES_PER_MESSAGE]) + "}"
+    if len(found) > VALUES_PER_MESSAGE:
+        text += f" and {values.count() - VALUES_PER_MESSAGE} more"
+    return text
+
+
+def warn_about(log: Logger, subject: str, values: DataFrame) -> None:
+    """Log a warning that names the values of a one-column table, if it has any."""
+    if text := describe_values(values):
+        log.warning("%s: %s", subject, text)
+
+
+def count_by(rows: DataFrame, column: str) -> dict:
+    """Row counts per value of a column that has a fixed handful of values."""
+    return dict(sorted(rows.groupBy(column).count().collect()))

@@ -1,0 +1,27 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every column expression costs more than planning a job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams accept rows however late they are, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or create a session. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("barwright").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

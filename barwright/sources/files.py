@@ -1,0 +1,62 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder on storage that the whole cluster sees."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def visible_names(self) -> list[str]:
+        """Sorted names of the entries that Spark would read here; none if the path is absent."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that it appears whole or not at all. It must not exist yet."""
+        draft = self._path.getParent().suffix(f"/_draft-{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"Another writer has already created {self.absolute()}")
+
+
+class ScratchFolder(SharedPath):
+    """A folder under a fresh random name: the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/barwright-scratch-{uuid4().hex}"
+        super().__init__(spark, self.location)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

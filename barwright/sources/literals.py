@@ -1,0 +1,34 @@
+"""Small Python values as DataFrames and columns."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from barwright.sources.schemas import Schema, ddl
+
+
+def literal_frame(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: Schema
+) -> DataFrame:
+    """A DataFrame of a few records. Passed through Arrow, it needs no Python workers to read."""
+    struct = StructType.fromDDL(ddl(schema))
+    table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """No rows, in a form that the optimizer recognizes and prunes from joins and unions."""
+    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()]
+    return spark.range(1).selectExpr(*columns).limit(0)
+
+
+def literal_array(values: Iterable[Any], element_type: str) -> Column:
+    """A constant array of numbers or dates, sent to Spark in one call instead of one per value."""
+    text = ",".join(map(str, values))
+    elements = F.split(F.lit(text), ",") if text else F.array()
+    return elements.cast(f"array<{element_type}>")

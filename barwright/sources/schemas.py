@@ -1,0 +1,99 @@
+"""Declared schemas of the landed tables, as column names with their Spark SQL types."""
+
+from collections.abc import Mapping
+
+from barwright.functions.bars import PRICES
+
+Schema = Mapping[str, str]
+
+LANDED_BAR = {
+    "date": "date",
+    "ticker": "string",
+    **dict.fromkeys(PRICES, "double"),
+    "volume": "double",
+}
+STORED_BAR = {**LANDED_BAR, "volume": "bigint"}
+
+# Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
+SCHEMAS: Mapping[str, Schema] = {
+    "price_feed": {
+        "feed_id": "bigint",
+        "download_id": "bigint",
+        "fetched_at": "timestamp_ntz",
+        **LANDED_BAR,
+    },
+    "downloads": {
+        "download_id": "bigint",
+        "requested_at": "timestamp_ntz",
+        "start_date": "date",
+        "end_date": "date",
+        "tickers": "array<string>",
+        "error_text": "string",
+    },
+    "feed_files": {
+        "file_id": "bigint",
+        "file_name": "string",
+        "landed_at": "timestamp_ntz",
+        "body": "string",
+    },
+    "securities": {
+        "ticker": "string",
+        "list_position": "bigint",
+        "active": "boolean",
+        "security_name": "string",
+        "asset_class": "string",
+        "sector": "string",
+        "peer_group_id": "bigint",
+        "benchmark_ticker": "string",
+        "profile_text": "string",
+    },
+    "corporate_actions": {
+        "action_id": "bigint",
+        "ticker": "string",
+        "ex_date": "date",
+        "action_type": "string",
+        "amount": "double",
+        "announced_at": "timestamp_ntz",
+    },
+    "portfolios": {
+        "portfolio_id": "bigint",
+        "portfolio_name": "string",
+        "benchmark_ticker": "string",
+        "targets": "array<struct<asset_class: string, weight: double>>",
+    },
+    "portfolio_trades": {
+        "trade_id": "bigint",
+        "portfolio_id": "bigint",
+        "ticker": "string",
+        "trade_date": "date",
+        "quantity": "bigint",
+        "price": "double",
+        "booked_at": "timestamp_ntz",
+    },
+    "econ_observations": {
+        "obs_id": "bigint",
+        "series_code": "string",
+        "obs_date": "date",
+        "released_on": "date",
+        "reading": "string",
+    },
+    "company_facts": {
+        "fact_id": "bigint",
+        "ticker": "string",
+        "concept": "string",
+        "period_end": "date",
+        "amount": "double",
+        "filed_on": "date",
+        "footnote": "string",
+    },
+}
+
+
+def ddl(schema: Schema) -> str:
+    """The schema in the form that Spark's readers take."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
+
+
+def quoted(name: str) -> str:
+    """A column name made safe for SQL; tickers bring dots and dashes into column names."""
+    return "`" + name.replace("`", "``") + "`"

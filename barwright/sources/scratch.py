@@ -1,0 +1,53 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barwright.sources.files import ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`; only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and read that from here on.
+
+    This cuts the lineage and fixes the rows. Unlike a checkpoint, the table keeps column pruning
+    and tells Spark its true size. It lasts until the enclosing `scratch_scope` or the application
+    ends.
+    """
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.location)
+    folder.remove_on_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within the block, so that a long-lived job leaves no trail."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -1,0 +1,228 @@
+"""Parquet tables that a stopped job cannot leave half written.
+
+Each write goes to a new folder under `_data`. It takes effect when a numbered file under
+`_versions`, listing the folders that now make up the table, is published. Nothing is changed in
+place or removed, so a DataFrame that was read before a write still sees the earlier rows.
+"""
+
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barwright.operators.skew import clustered_by, is_small, salted_join
+from barwright.sources.files import SharedPath
+from barwright.sources.literals import empty_frame
+from barwright.sources.schemas import Schema, ddl
+
+
+@dataclass(frozen=True)
+class Period:
+    """Files rows in one folder per calendar period, given as SQL on their columns."""
+
+    name: str
+    sql: str
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, the key that also orders its files, and its folders."""
+
+    schema: Schema
+    key: tuple[str, ...]
+    period: Period | None = None
+
+
+@dataclass(frozen=True)
+class Version:
+    """The contents of a table after one write.
+
+    `base` is plain Parquet that the table started from, and `folders` are its own writes. A
+    derived table notes in `source_version` how far it has followed its source.
+    """
+
+    number: int = 0
+    base: str | None = None
+    folders: list[str] = field(default_factory=list)
+    source_version: int | None = None
+
+    @property
+    def is_empty(self) -> bool:
+        return not (self.base or self.folders)
+
+    def folders_of(self, periods: Collection[object]) -> list[str]:
+        wanted = set(map(str, periods))
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
+
+class ParquetTable:
+    """A table with one writer at a time. Columns are always matched by name."""
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.layout = layout
+
+    def version(self, number: int | None = None) -> Version:
+        """The given or else the current version; 0 is whatever plain Parquet lay there first."""
+        if number is None:
+            number = max(map(int, self._path("_versions").visible_names()), default=0)
+        if number:
+            return Version(**json.loads(self._version_file(number).read_text()))
+        root = SharedPath(self.spark, self.location)
+        return Version(base=root.absolute() if root.visible_names() else None)
+
+    def exists(self) -> bool:
+        return self.version() != Version()
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table's rows. An absent table has none; any other read error is raised."""
+        version = version or self.version()
+        rows = self._scan([f"{self.location}/{folder}" for folder in version.folders])
+        if not version.base:
+            return rows
+        base = self._scan([version.base])
+        return base.unionByName(rows) if version.folders else base
+
+    def no_rows(self) -> DataFrame:
+        return empty_frame(self.spark, self.layout.schema)
+
+    def read_near(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
+        """The stored rows that could share a key with `rows`; files out of range are skipped."""
+        stored = self.read(version)
+        return stored if is_small(stored) else self._narrow(stored, rows)
+
+    def read_appended(self, earlier: Version, later: Version) -> DataFrame | None:
+        """The rows appended between two versions, or None if others were rewritten meanwhile."""
+        if earlier.base != later.base or not set(earlier.folders) <= set(later.folders):
+            return None
+        return self.read(Version(folders=sorted(set(later.folders) - set(earlier.folders))))
+
+    def copy_from(self, source: "ParquetTable") -> None:
+        """Start as a copy of `source`, which no later write here will touch.
+
+        Plain Parquet is shared instead of duplicated, so it must outlive the copy.
+        """
+        original = source.version()
+        if self.exists():
+            raise FileExistsError(f"There already is a table at {self.location}")
+        if original.folders:
+            self.overwrite(source.read(original))
+        elif original != Version():
+            self._publish(Version(), base=original.base)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add all of `rows`, creating the table if need be, and return them as written."""
+        return self._append(rows, self.version())
+
+    def append_unseen(self, rows: DataFrame) -> DataFrame:
+        """Add the rows whose key is not stored yet, and return them as written.
+
+        The first write of a key wins, so a rerun adds nothing. `rows` are not deduplicated.
+        """
+        current, key = self.version(), self.layout.key
+        if not current.is_empty:
+            rows = salted_join(rows, self.read_near(rows, current).select(*key), key, "left_anti")
+        return self._append(rows, current)
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *,
+        check: Callable[[DataFrame], None] | None = None,
+        source_version: int | None = None,
+        by_key_range: bool = False,
+    ) -> DataFrame:
+        """Make `rows` the whole table, and return them as written, with their period.
+
+        `check` sees the written rows first; if it raises, the table stays as it was.
+        `by_key_range` spends a sampling pass on giving each file its own range of keys.
+        """
+        current = self.version()
+        folders, written = self._write(rows, by_key_range)
+        if check:
+            check(written)
+        self._publish(current, base=None, folders=folders, source_version=source_version)
+        return written
+
+    def overwrite_periods(self, rows: DataFrame, periods: Collection[object]) -> None:
+        """Put `rows` in the place of the given periods; other periods' files are not touched."""
+        current = self.version()
+        others = ~F.expr(self.layout.period.sql).isin(*periods)
+        unfiled = self.read(Version(base=current.base)).where(others)
+        self._swap(current, current.folders_of(periods), rows.unionByName(unfiled))
+
+    def upsert(self, rows: DataFrame, source_version: int | None = None) -> None:
+        """Insert `rows`, or replace the stored rows with their keys.
+
+        Only periods that hold a replaced row are rewritten. `rows` must have unique keys and be
+        cheap to read again.
+        """
+        current, key = self.version(), list(self.layout.key)
+        periods = [] if current.is_empty else self._periods_holding(rows, current)
+        if not periods:
+            self._append(rows, replace(current, source_version=source_version))
+            return
+        outdated = current.folders_of(periods)
+        kept = self.read(Version(base=current.base, folders=outdated)).join(rows, key, "left_anti")
+        merged = kept.unionByName(rows.select(*self.layout.schema))
+        self._swap(replace(current, source_version=source_version), outdated, merged)
+
+    def _periods_holding(self, rows: DataFrame, version: Version) -> list[object]:
+        matched = self.read_near(rows, version).join(rows, list(self.layout.key), "left_semi")
+        return [row[0] for row in matched.selectExpr(self.layout.period.sql).distinct().collect()]
+
+    def _narrow(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        key = self.layout.key
+        bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
+        for name, (least, greatest) in zip(key, bounds, strict=True):
+            stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+        return stored
+
+    def _append(self, rows: DataFrame, current: Version) -> DataFrame:
+        folders, written = self._write(rows)
+        self._publish(current, folders=current.folders + folders)
+        return written.select(*self.layout.schema)
+
+    def _swap(self, current: Version, outdated: Sequence[str], rows: DataFrame) -> None:
+        folders, _ = self._write(rows)
+        kept = [folder for folder in current.folders if folder not in outdated]
+        self._publish(current, base=None, folders=kept + folders)
+
+    def _write(self, rows: DataFrame, by_key_range: bool = False) -> tuple[list[str], DataFrame]:
+        """Write rows where no reader looks yet; return the new folders and their contents."""
+        schema, key, period = self.layout.schema, self.layout.key, self.layout.period
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in schema.items()))
+        filed_by = [period.name] if period else []
+        if period:
+            rows = rows.withColumn(period.name, F.expr(period.sql))
+        if by_key_range:
+            rows = rows.repartitionByRange(*filed_by, *key)
+        else:
+            rows = clustered_by(rows, *filed_by)
+        folder = f"_data/{uuid4().hex}"
+        path = f"{self.location}/{folder}"
+        rows.sortWithinPartitions(*filed_by, *key).write.partitionBy(filed_by).parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        if period:
+            return [f"{folder}/{name}" for name in self._path(folder).visible_names()], written
+        return [folder], written
+
+    def _publish(self, current: Version, **changes) -> None:
+        following = replace(current, number=current.number + 1, **changes)
+        self._version_file(following.number).publish_text(json.dumps(asdict(following)))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.no_rows()
+        schema = self.layout.schema
+        return self.spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self._path(f"_versions/{number:08d}")
+
+    def _path(self, relative: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/{relative}")
