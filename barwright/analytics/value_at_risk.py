@@ -1,0 +1,54 @@
+"""Historical simulation: what today's holdings would have lost on each past day."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barwright.analytics.holdings import current_holdings
+from barwright.analytics.prices import bar_returns
+from barwright.operators.skew import clustered_by, lookup_join
+
+# At 95% confidence, one scenario in this many lies in the tail. It is also the fewest that count.
+SCENARIOS_PER_TAIL_DAY = 20
+
+
+def scenario_returns(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per portfolio and date, the value-weighted `scenario_return` of the holdings that have one.
+
+    Returns travel as one array per holding and are unpacked in the task that sums them.
+    """
+    series = (
+        bar_returns(prices)
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct("date", "daily_return")).alias("series"))
+        .selectExpr("ticker", "series.date AS dates", "series.daily_return AS returns")
+    )
+    values = holdings.select("portfolio_id", "ticker", "market_value")
+    return (
+        clustered_by(lookup_join(values, series, ["ticker"]), "portfolio_id")
+        .selectExpr("portfolio_id", "market_value", "returns", "posexplode(dates) AS (i, date)")
+        .groupBy("portfolio_id", "date")
+        .agg(F.expr("sum(market_value * returns[i]) / sum(market_value) AS scenario_return"))
+    )
+
+
+def value_at_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each portfolio's one-day 95% value at risk and expected shortfall, as money amounts."""
+    holdings = current_holdings(trades, prices)
+    totals = holdings.groupBy("portfolio_id").agg(F.sum("market_value").alias("market_value"))
+    tail_size = F.ceil(F.count("*") / SCENARIOS_PER_TAIL_DAY).cast("int")
+    worst_first = F.sort_array(F.collect_list("scenario_return"))
+    return (
+        scenario_returns(holdings, prices)
+        .groupBy("portfolio_id")
+        .agg(F.count("*").alias("scenarios"), F.slice(worst_first, 1, tail_size).alias("tail"))
+        .where(F.col("scenarios") >= SCENARIOS_PER_TAIL_DAY)
+        .join(totals, "portfolio_id")
+        .selectExpr(
+            "portfolio_id",
+            "scenarios",
+            "market_value",
+            "0 - market_value * element_at(tail, -1) AS var_95",
+            "0 - market_value * aggregate(tail, 0d, (s, r) -> s + r) / size(tail)"
+            " AS expected_shortfall",
+        )
+    )
