@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.analytics.prices import MIN_RETURNS, bar_returns, by_ticker, usable_bars
+from barwright.analytics.prices import MIN_RETURNS, QUARTER, bar_returns, by_ticker, usable_bars
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, relative_change, varies
 from barwright.operators.regression import fit_per_group
-from barwright.operators.skew import lookup_join
+from barwright.operators.rolling import with_rolling_moments
+from barwright.operators.skew import lookup_join, on_all_cores
 
 MIN_PAIRED_RETURNS = 20
-QUARTER = 63
 
 
 def paired_with_benchmark(prices: DataFrame, securities: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def paired_with_benchmark(prices: DataFrame, securities: DataFrame) -> DataFrame
         "left_semi",
     )
     linked = lookup_join(bars, links, ["ticker"])
-    return lookup_join(linked, benchmark_bars, ["benchmark_ticker", "date"]).withColumns(
+    paired = lookup_join(linked, benchmark_bars, ["benchmark_ticker", "date"])
+    return on_all_cores(paired, "ticker").withColumns(
         {"own_return": _change("adj_close"), "market_return": _change("benchmark_close")}
     )
 
@@ -59,15 +60,15 @@ def relative_performance(prices: DataFrame, securities: DataFrame) -> DataFrame:
 
 def rolling_comparison(prices: DataFrame, securities: DataFrame, days: int = QUARTER) -> DataFrame:
     """Both sides' return, and the beta between them, over the last `days` shared dates."""
-    frame = by_ticker().rowsBetween(1 - days, 0)
+    paired = paired_with_benchmark(prices, securities)
     return (
-        paired_with_benchmark(prices, securities)
+        with_rolling_moments(paired, "moments", "market_return", "own_return", by_ticker(), days)
         .select(
             "ticker",
             "date",
             _change("adj_close", days).alias("security_return"),
             _change("benchmark_close", days).alias("benchmark_return"),
-            F.regr_slope("own_return", "market_return").over(frame).alias("beta"),
+            F.try_divide("moments.xy", "moments.xx").alias("beta"),
         )
         .where("security_return IS NOT NULL")
     )

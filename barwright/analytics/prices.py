@@ -8,6 +8,10 @@ from barwright.functions.numbers import is_finite_positive, relative_change, var
 
 UNKNOWN = "unknown"
 
+# Periods in trading days.
+MONTH = 21
+QUARTER = 63
+
 # The fewest daily returns that a covariance, regression or profile is estimated from.
 MIN_RETURNS = 60
 

@@ -1,15 +1,22 @@
 """Volatility, drawdown and risk-adjusted return of single securities."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.economy import POLICY_RATE, known_readings
-from barwright.analytics.prices import bar_returns, by_ticker, so_far, throughout, usable_bars
+from barwright.analytics.prices import (
+    MONTH,
+    QUARTER,
+    bar_returns,
+    by_ticker,
+    so_far,
+    throughout,
+    usable_bars,
+)
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, relative_change, varies
+from barwright.operators.rolling import with_pooled_moments, with_rolling_moments
+from barwright.operators.skew import on_all_cores
 
-VOLATILITY_WINDOWS = (21, 63)
 EWMA_DECAY = 0.94
 MIN_RATED_RETURNS = 20
 
@@ -17,19 +24,22 @@ MIN_RATED_RETURNS = 20
 EWMA_BLOCK = 1024
 
 
-def rolling_volatility(prices: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS) -> DataFrame:
-    """Annualized volatility over each ticker's last returns, and exponentially weighted."""
+def rolling_volatility(prices: DataFrame) -> DataFrame:
+    """Annualized volatility over the last month's and quarter's returns, and an exponential one."""
 
-    def over_last(count: int) -> Column:
-        deviation = F.stddev_samp("daily_return").over(by_ticker().rowsBetween(1 - count, 0))
-        return F.when(F.col("step") >= count - 1, annualized(deviation)).alias(f"vol_{count}")
+    def volatility(moments: str, size: int) -> Column:
+        return annualized(F.sqrt(F.col(moments).xx * (size / (size - 1)))).alias(f"vol_{size}")
 
-    returns = bar_returns(prices).withColumn("step", F.row_number().over(by_ticker()) - 1)
-    windowed = returns.select("*", *map(over_last, windows))
-    return _with_ewma_variance(windowed).select(
+    history, value = by_ticker(), "daily_return"
+    rows = bar_returns(on_all_cores(prices, "ticker"))
+    rows = _with_ewma_variance(rows.withColumn("step", F.row_number().over(history) - 1))
+    rows = with_rolling_moments(rows, "month", value, value, history, MONTH)
+    rows = with_pooled_moments(rows, "quarter", "month", history, MONTH, QUARTER // MONTH)
+    return rows.select(
         "ticker",
         "date",
-        *(f"vol_{count}" for count in windows),
+        volatility("month", MONTH),
+        volatility("quarter", QUARTER),
         annualized(F.sqrt("ewma_variance")).alias("vol_ewma"),
     )
 

@@ -50,14 +50,14 @@ def _solve_across_tasks(holdings: DataFrame, axis: np.ndarray) -> DataFrame:
     def with_trials(searches: DataFrame) -> DataFrame:
         return lookup_join(holdings, searches.select("portfolio_id", "trial"), ["portfolio_id"])
 
-    searches, finished = _new_searches(holdings, len(axis)), []
+    searches, finished = materialize(_new_searches(holdings, len(axis))), []
     for _ in range(MAX_PASSES):
         parts = with_trials(searches).mapInArrow(
             partial(parity.evaluate_trials, axis=axis),
             "portfolio_id bigint, cost double, implied array<double>",
         )
         paired = searches.groupBy("portfolio_id").cogroup(parts.groupBy("portfolio_id"))
-        advanced = materialize(paired.applyInArrow(parity.advance_search, searches.schema.toNullable()))
+        advanced = materialize(paired.applyInArrow(parity.advance_search, searches.schema))
         finished.append(advanced.where("done"))
         searches = advanced.where("NOT done")
         if searches.isEmpty():

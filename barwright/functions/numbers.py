@@ -29,6 +29,11 @@ def annualized(daily_deviation: Column) -> Column:
     return daily_deviation * math.sqrt(TRADING_DAYS_PER_YEAR)
 
 
+def clipped(value: Column, limit: float) -> Column:
+    """The value held between minus and plus `limit`; null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
+
+
 def without_noise(value: Column) -> Column:
     """Show as 0 what is only the floating-point residue of terms that cancel."""
     return F.when(F.abs(value) < NOISE_FLOOR, 0.0).otherwise(value)

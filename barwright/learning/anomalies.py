@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.analytics.corporate_actions import with_actions_since
 from barwright.analytics.prices import by_ticker, so_far
-from barwright.functions.numbers import is_finite
+from barwright.functions.numbers import clipped, is_finite
 from barwright.operators.rules import QUALITY_RULES, first_broken_rule
 from barwright.operators.skew import lookup_join
 from barwright.sources.scratch import materialize
@@ -134,7 +134,7 @@ def _own_signals(prices: DataFrame, actions: DataFrame) -> DataFrame:
 
 def _relative_to_peers(bars: DataFrame) -> DataFrame:
     """Add `move`: the bar's return less the mean of the other members of its peer group."""
-    limited = F.expr(f"signum(own_return) * least(abs(own_return), {PEER_RETURN_LIMIT})")
+    limited = clipped(F.col("own_return"), PEER_RETURN_LIMIT)
     key = ["peer_group_id", "date"]
     peers = bars.groupBy(*key).agg(F.sum(limited).alias("total"), F.count(limited).alias("members"))
     others = F.coalesce(F.try_divide(F.col("total") - limited, F.col("members") - 1), F.lit(0.0))

@@ -1,7 +1,9 @@
 """Sort securities into risk and return profiles by k-means."""
 
+import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ FEATURES = ("mean_return", "volatility")
 # The profiles have settled once no more than this share of securities is nearer to another one.
 MISPLACED_SHARE = 0.02
 MAX_PASSES = 100
+GRID_LINES = 128
 
 Centers = Mapping[int, tuple[float, float]]
 
@@ -38,8 +41,7 @@ def risk_profiles(prices: DataFrame, profiles: int = PROFILES) -> DataFrame:
         .where(F.col("n_returns") >= MIN_RETURNS)
     )
     points = _standardized(features)
-    bands = rank_all(points, "volatility", "ticker").groupBy(_band(profiles))
-    centers = {band: (x, y) for band, x, y in bands.agg(F.avg("x"), F.avg("y")).collect()}
+    centers = _rough_centers(points, profiles)
     if not centers:
         return features.select("ticker", *FEATURES, F.lit(0).alias("cluster"))
     return points.select("ticker", *FEATURES, _settle(points, centers).alias("cluster"))
@@ -55,6 +57,27 @@ def _standardized(features: DataFrame) -> DataFrame:
     return features.withColumns({"x": x, "y": y})
 
 
+def _rough_centers(points: DataFrame, profiles: int) -> Centers:
+    """Take the many early passes on a coarse grid of the points, whose size is fixed."""
+    cell = (F.floor(F.atan(name) * (GRID_LINES / math.pi)) for name in "xy")
+    cells = (
+        rank_all(points, "volatility", "ticker")
+        .groupBy(_band(profiles).alias("band"), *cell)
+        .agg(F.count("*").alias("size"), F.avg("x").alias("x"), F.avg("y").alias("y"))
+        .toArrow()
+    )
+    labels, sizes = cells["band"].to_numpy(), cells["size"].to_numpy()
+    places, centers = np.column_stack([cells["x"], cells["y"]]), np.empty((0, 2))
+    for _ in range(MAX_PASSES if len(cells) else 0):
+        members = [labels == label for label in np.unique(labels)]
+        centers = np.array([np.average(places[own], axis=0, weights=sizes[own]) for own in members])
+        nearest = ((places[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(nearest, labels) or len(set(nearest)) < len(centers):
+            break
+        labels = nearest
+    return dict(enumerate(map(tuple, centers.tolist())))
+
+
 def _band(bands: int) -> Column:
     """Cut `position` into equal bands from 0, of which the first ones take the remainder."""
     size, larger = f"(group_size DIV {bands})", f"(group_size % {bands})"

@@ -7,23 +7,27 @@ emitted too, their slow trends would split the history into eras instead of regi
 """
 
 import logging
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.analytics.economy import NATIONAL_SERIES, known_readings
 from barwright.analytics.prices import bar_returns, by_ticker, throughout
-from barwright.sources.literals import literal_frame
+from barwright.functions.numbers import clipped
+from barwright.sources.literals import empty_frame, literal_frame
 
 log = logging.getLogger(__name__)
 
 # A return counts as at most this many of its ticker's average moves, so bad prices make no crisis.
 MOVE_LIMIT = 5.0
 MAX_ITERATIONS = 100
-VARIANCE_FLOOR = 1e-3
+VARIANCE_FLOOR = 0.01
+
+# Before any data is seen, a state is taken to last about a month: these are its log-odds a day.
+PERSISTENCE = 3.0
 
-_BEHAVIOUR = ("market_move", "turbulence")
 _INDICATORS = tuple(code.lower() for code in NATIONAL_SERIES)
 _REGIMES = {
     "date": "date",
@@ -36,11 +40,9 @@ _REGIMES = {
 def market_regimes(prices: DataFrame, observations: DataFrame) -> DataFrame:
     """Label every market day `calm` or `stressed`, in hindsight, with the figures behind it."""
     days = sorted(market_conditions(prices, observations).collect(), key=lambda day: day.date)
-    behaviour, indicators = (
-        _z_scores(np.array([[day[name] for day in days] for name in names], dtype=float).T)
-        for names in (_BEHAVIOUR, _INDICATORS)
-    )
-    stress = _stress_probabilities(behaviour, np.nan_to_num(indicators))
+    if not days:
+        return empty_frame(prices.sparkSession, _REGIMES)
+    stress = _stress_probabilities(days)
     log.info("%d of %d market days were stressed", (stress > 0.5).sum(), len(days))
     labelled = (
         {**day.asDict(), "regime": "stressed" if p > 0.5 else "calm", "stress_probability": p}
@@ -52,53 +54,53 @@ def market_regimes(prices: DataFrame, observations: DataFrame) -> DataFrame:
 def market_conditions(prices: DataFrame, observations: DataFrame) -> DataFrame:
     """Per market day, how securities moved and the national indicators released by then.
 
-    Moves are measured in each ticker's own average move, so that it does not matter which kinds of
-    security are listed. `market_move` is their mean and `turbulence` their mean size.
+    Moves are measured in each ticker's own average move, so it does not matter which kinds of
+    security are listed. `market_move` is their mean, `dispersion` their spread around it and
+    `turbulence` their mean size.
     """
-    usual = F.avg(F.abs("daily_return")).over(throughout(by_ticker()))
     moves = (
         bar_returns(prices)
-        .withColumn("usual", usual)
-        .where("usual > 0")
-        .withColumn("move", F.expr(f"greatest(-{MOVE_LIMIT}, least(daily_return / usual, {MOVE_LIMIT}))"))
+        .withColumn("usual", F.avg(F.abs("daily_return")).over(throughout(by_ticker())))
+        .withColumn("move", clipped(F.try_divide("daily_return", "usual"), MOVE_LIMIT))
         .groupBy("date")
         .agg(
-            F.avg(F.col("move") * F.col("usual")).alias("market_return"),
-            F.avg("move").alias("market_move"),
-            F.avg(F.abs("move")).alias("turbulence"),
+            F.expr("avg(move * usual) AS market_return"),
+            F.expr("avg(move) AS market_move"),
+            F.expr("stddev_pop(move) AS dispersion"),
+            F.expr("avg(abs(move)) AS turbulence"),
         )
     )
     readings = (
-        F.max(F.when(F.col("series_code") == code, F.col("reading"))).alias(code.lower())
+        F.expr(f"max(reading) FILTER (WHERE series_code = '{code}') AS {code.lower()}")
         for code in NATIONAL_SERIES
     )
     economy = known_readings(observations, prices, NATIONAL_SERIES).groupBy("date").agg(*readings)
-    return prices.select("date").distinct().join(moves, "date", "left").join(economy, "date", "left")
-
-
-def _z_scores(columns: np.ndarray) -> np.ndarray:
-    """Standardized columns; NaN where a value is missing or its column is constant."""
-    known = np.ma.masked_invalid(columns)
-    return ((known - known.mean(axis=0)) / known.std(axis=0)).filled(np.nan) if known.size else columns
-
-
-def _stress_probabilities(behaviour: np.ndarray, indicators: np.ndarray) -> np.ndarray:
-    """Fit the model by expectation-maximization; the state with more turbulence is the stressed."""
-    seen = ~np.isnan(behaviour).any(axis=1)
-    if seen.sum() < 2:
-        return np.zeros(len(behaviour))
-    emitted = behaviour[seen]
-    stress = np.where(np.nan_to_num(behaviour[:, -1]) > 0, 0.9, 0.1)
-    # The log-odds of stress on a day are a term for the state before plus one per indicator.
-    terms = np.stack([np.column_stack([np.tile(state, (len(seen), 1)), indicators]) for state in np.eye(2)], 1)
-    prior = np.concatenate([[-3.0, 3.0], np.zeros(indicators.shape[1])])
-    weights = prior
+    days = prices.select("date").distinct()
+    return days.join(moves, "date", "left").join(economy, "date", "left")
+
+
+def _stress_probabilities(days: Sequence[Row]) -> np.ndarray:
+    """Fit the model by expectation-maximization; the more turbulent state is the stressed one."""
+    seen = np.array([day.market_move is not None for day in days])
+    move, dispersion, turbulence = _z_scores(days, ("market_move", "dispersion", "turbulence")).T
+    if not turbulence.any():
+        return np.zeros(len(days))
+    # Securities differ in beta, so any big move disperses them; only the rest is further evidence.
+    sizes = np.column_stack([np.ones(len(days)), np.abs(move), move**2])[seen]
+    unexplained = dispersion[seen] - sizes @ np.linalg.lstsq(sizes, dispersion[seen])[0]
+    emitted = np.column_stack([move[seen], unexplained])
+
+    # The log-odds of stress on a day have one term for the state before and one per indicator.
+    economy = np.broadcast_to(_z_scores(days, _INDICATORS)[:, None], (len(days), 2, len(_INDICATORS)))
+    terms = np.concatenate([np.broadcast_to(np.eye(2), (len(days), 2, 2)), economy], axis=2)
+    weights = prior = np.array([-PERSISTENCE, PERSISTENCE, *np.zeros(len(_INDICATORS))])
+    stress, likelihood = np.where(turbulence > 0, 0.9, 0.1), np.ones((len(days), 2))
     for _ in range(MAX_ITERATIONS):
-        likelihood = np.ones((len(seen), 2))
         likelihood[seen] = _likelihoods(emitted, stress[seen])
         to_stress = 1 / (1 + np.exp(-terms @ weights))
         switches = _smooth(likelihood, np.stack([1 - to_stress, to_stress], axis=2))
 
+        # One Newton step of a logistic regression that is drawn towards the prior.
         origins = switches.sum(axis=2)
         slope = np.einsum("ds,dst->t", switches[:, :, 1] - origins * to_stress, terms)
         curvature = np.einsum("ds,dst,dsu->tu", origins * to_stress * (1 - to_stress), terms, terms)
@@ -107,8 +109,13 @@ def _stress_probabilities(behaviour: np.ndarray, indicators: np.ndarray) -> np.n
         stress, before = switches.sum(axis=1)[:, 1], stress
         if np.abs(stress - before).max() < 1e-4:
             break
-    is_reversed = emitted[:, -1] @ (stress[seen] - stress[seen].mean()) < 0
-    return np.clip(1 - stress if is_reversed else stress, 0.0, 1.0)
+    return np.clip(stress if turbulence @ stress >= 0 else 1 - stress, 0.0, 1.0)
+
+
+def _z_scores(days: Sequence[Row], names: Sequence[str]) -> np.ndarray:
+    """The named columns standardized, with 0 where a value is missing or its column constant."""
+    known = np.ma.masked_invalid(np.array([[day[n] for n in names] for day in days], dtype=float))
+    return ((known - known.mean(axis=0)) / known.std(axis=0)).filled(0.0)
 
 
 def _likelihoods(emitted: np.ndarray, stress: np.ndarray) -> np.ndarray:

@@ -17,7 +17,9 @@ from barwright.operators.rules import (
     first_broken_rule,
     row_rules,
 )
+from barwright.operators.skew import lookup_join
 from barwright.reporting import describe_values
+from barwright.sources.scratch import materialize
 
 
 class BatchRejected(ValueError):
@@ -123,18 +125,24 @@ def violations(rows: DataFrame, rules: Sequence[Rule] = QUALITY_RULES) -> DataFr
 
 
 def repeated_keys(feed: DataFrame) -> DataFrame:
-    """Keys that one download delivered more than once, and how many `variants` the copies show."""
+    """Keys that one download delivered more than once, and how many `variants` the copies show.
+
+    Repeats are rare, so only keys are shuffled to find them, and measures only to compare them.
+    """
     key = ("download_id", *BAR_KEY)
+    # Structs are equal when their nulls match, which plain join columns are not.
+    whole_key = F.struct(*key).alias("key")
+    repeated = materialize(feed.groupBy(*key).count().where(F.col("count") > 1).select(whole_key))
+    rows = feed.withColumns(nan_as_null()).select(whole_key, "feed_id", *MEASURES)
     return (
-        feed.withColumns(nan_as_null())
-        .groupBy(*key, *MEASURES)
+        lookup_join(rows, repeated, ["key"], "left_semi")
+        .groupBy("key", *MEASURES)
         .agg(F.min("feed_id").alias("feed_id"), F.count("*").alias("copies"))
-        .groupBy(*key)
+        .groupBy("key")
         .agg(
             F.min("feed_id").alias("first_feed_id"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),
         )
-        .where("copies > 1")
-        .select("first_feed_id", *key, "copies", "variants")
+        .select("first_feed_id", "key.*", "copies", "variants")
     )

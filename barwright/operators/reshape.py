@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.bars import MEASURES, SOURCE_LABELS
 from barwright.operators.normalize import standardize
+from barwright.operators.skew import on_all_cores
 from barwright.sources.schemas import quoted
 
 MEASURE_LABELS = {label: name for label, name in SOURCE_LABELS.items() if name in MEASURES}
@@ -60,13 +61,16 @@ def csv_to_long(files: DataFrame) -> DataFrame:
     Absent, empty and `NaN` cells give null. Other unreadable cells do too, and mark the row as
     `malformed`. Files without a valid header give no rows.
     """
+    # The explodes are outer ones because for an inner one Spark infers a filter on the array's size
+    # and pushes it down to the scan, where it would parse the whole file again per ticker.
     cells = (
-        _line_chunks(files)
-        .selectExpr("file_id", "lines_before", "layout", "posexplode(lines) AS (offset, line)")
+        on_all_cores(_line_chunks(files), "file_id", "lines_before")
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (offset, line)")
         .selectExpr(
             "file_id", "lines_before + offset + 1 AS line_no", "layout", "split(line, ',') AS cells"
         )
-        .selectExpr("file_id", "line_no", "cells", "explode(layout) AS place")
+        .selectExpr("file_id", "line_no", "cells", "explode_outer(layout) AS place")
+        .where("line_no IS NOT NULL AND place IS NOT NULL")
         .selectExpr(
             "file_id",
             "line_no",
@@ -84,7 +88,7 @@ def csv_to_long(files: DataFrame) -> DataFrame:
 
 
 def _line_chunks(files: DataFrame) -> DataFrame:
-    """Deal the data lines out in chunks, so that a huge file is parsed by many tasks.
+    """Cut the data lines into chunks, so that a huge file can be parsed by many tasks.
 
     Each chunk carries its file's `layout`: per ticker the index of each measure's cell, or -1.
     """
@@ -113,7 +117,6 @@ def _line_chunks(files: DataFrame) -> DataFrame:
             "lines_before",
             f"slice(lines, {HEADER_LINES} + lines_before + 1, {LINES_PER_CHUNK}) AS lines",
         )
-        .repartition("file_id", "lines_before")
     )
 
 

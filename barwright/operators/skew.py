@@ -20,6 +20,9 @@ PROBES_PER_TASK = 1000
 # is processed like any cold key.
 MAX_HOT_KEYS = 4096
 
+# Several salts can hash to one task, so each stands for only a fraction of a task's rows.
+SALTS_PER_PART = 8
+
 PARTS = "_parts"
 _SALT = "_salt"
 
@@ -87,7 +90,7 @@ def salted_join(
     hot_keys = find_hot_keys(rows, on)
     if hot_keys is None:
         return rows.join(other, list(on), how)
-    parts = F.col(PARTS)
+    parts = F.col(PARTS) * SALTS_PER_PART
     salt = F.when(parts.isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), parts))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0))))
     salted = with_parts(rows, hot_keys).withColumn(_SALT, salt).drop(PARTS)
@@ -116,3 +119,13 @@ def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
         return rows
     return rows.hint("rebalance", *columns)
+
+
+def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition by `columns` for a step that computes a lot per byte.
+
+    Adaptive execution sizes partitions by their bytes, and would give a small input to one core.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.repartition(*columns)

@@ -81,8 +81,8 @@ def merge_figures(kind: RevisedFigures, rows: DataFrame, location: str) -> Parqu
 
     is_usable = F.coalesce(kind.is_usable(), F.lit(False))
     rejected = rejects.append_unseen(rows.where(~is_usable).distinct())
-    added = history.append_unseen(rows.where(is_usable).distinct())
-    log.info("%s: %d new rows, %d new rejects", location, added.count(), rejected.count())
+    log.info("Set %d new rows aside in %s", rejected.count(), rejects.location)
+    history.append_unseen(rows.where(is_usable).distinct())
 
     if not current.exists():
         current.overwrite(kind.summarize(history.read()))

@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression costs more than planning a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state must be able to outgrow the heap.

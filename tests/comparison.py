@@ -8,11 +8,11 @@ import pyarrow as pa
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """A connection with a view on each table of the folder."""
+    """A connection with the folder's tables, loaded because Parquet statistics leave out NaN."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
