@@ -5,12 +5,16 @@ as one array to each of its holdings, holdings are brought together by portfolio
 unpacked inside the task that sums them. A huge portfolio is split and summed in parts.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.prices import usable_bars
+from barwright.functions.numbers import TRADING_DAYS_PER_YEAR
 from barwright.operators.calendar import MarketCalendar
-from barwright.operators.skew import clustered_by, lookup_join
+from barwright.operators.sizing import on_all_cores, reusable, rows_per_task
+from barwright.operators.skew import TASKS, HotKeys, lookup_join, salted_join
 
 
 def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
@@ -42,7 +46,7 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 def current_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """The positive, priced positions on the last market day, with their `market_value`."""
     positions = long_positions(trades.where(F.col("trade_date") <= last_market_day(prices)))
-    priced = lookup_join(positions, latest_prices(prices), ["ticker"])
+    priced = lookup_join(reusable(positions), latest_prices(prices), ["ticker"])
     return priced.withColumn("market_value", F.col("position") * F.col("last_price"))
 
 
@@ -75,48 +79,82 @@ def carried_prices(prices: DataFrame, calendar: MarketCalendar) -> DataFrame:
     )
 
 
-def position_histories(trades: DataFrame, prices: DataFrame, calendar: MarketCalendar) -> DataFrame:
-    """One row per portfolio and ticker, with the `spans` of its position and the `prices`.
-
-    A trade on a closed day takes effect on the next market day.
-    """
-    histories = (
-        distinct_trades(trades, "trade_date")
-        .withColumn("day", calendar.day_of("trade_date"))
-        .where(F.col("day") < len(calendar))
-        .groupBy("portfolio_id", "ticker", "day")
-        .agg(F.sum("quantity").alias("traded"))
-        .selectExpr("*", "sum(traded) OVER (PARTITION BY portfolio_id, ticker ORDER BY day) position")
-        .groupBy("portfolio_id", "ticker")
-        .agg(day_spans("position", calendar).alias("spans"))
-    )
-    return lookup_join(histories, carried_prices(prices, calendar), ["ticker"], "left")
+def large_portfolios(rows: DataFrame) -> HotKeys:
+    """The portfolios with so many tickers among `rows` that their days would overload a task."""
+    days = F.approx_count_distinct("ticker", rsd=0.2) * TRADING_DAYS_PER_YEAR
+    load = days / rows_per_task(rows.sparkSession)
+    return HotKeys.by_load(rows.groupBy("portfolio_id").agg(load.alias(TASKS)))
 
 
-def position_days(histories: DataFrame, which: str) -> DataFrame:
-    """Unpack the spans whose `position` meets the SQL condition `which` into one row per `day`."""
-    return (
-        clustered_by(histories, "portfolio_id")
-        .selectExpr("* EXCEPT (spans)", "inline(spans) AS (first_day, days, position)")
-        .where(which)
-        .withColumn("day", F.expr("explode(sequence(first_day, first_day + days - 1))"))
-    )
+def by_portfolio(holdings: DataFrame, large: HotKeys) -> DataFrame:
+    """Bring each portfolio's holdings into one task, or into several if it is `large`."""
+    return on_all_cores(large.salt(holdings, by=["ticker"]), *large.salted_keys)
 
 
-def overnight_holdings(histories: DataFrame) -> DataFrame:
-    """One row per `day` and positive, priced position of the market day before.
+@dataclass(frozen=True)
+class PositionBook:
+    """Every portfolio's positions over time.
 
-    `value_before` is what the position was worth then, and `gain` what it has made since.
+    `histories` has one row per portfolio and ticker, with the `spans` of its position and the
+    ticker's `prices`. A trade on a closed day takes effect on the next market day.
     """
-    return (
-        position_days(histories, "position > 0")
-        .withColumns({"price": value_on("prices"), "next_price": value_on("prices", "day + 1")})
-        .where("price IS NOT NULL AND next_price IS NOT NULL")
-        .withColumns(
-            {
-                "day": F.col("day") + 1,
-                "value_before": F.expr("position * price"),
-                "gain": F.expr("position * (next_price - price)"),
-            }
+
+    calendar: MarketCalendar
+    large: HotKeys
+    histories: DataFrame
+
+    @classmethod
+    def of(cls, trades: DataFrame, prices: DataFrame) -> "PositionBook":
+        calendar, large = MarketCalendar.of(prices), large_portfolios(trades)
+        holding = Window.partitionBy("portfolio_id", "ticker").orderBy("day")
+        spans = (
+            distinct_trades(trades, "trade_date")
+            .withColumn("day", calendar.day_of("trade_date"))
+            .where(F.col("day") < len(calendar))
+            .groupBy("portfolio_id", "ticker", "day")
+            .agg(F.sum("quantity").alias("traded"))
+            .withColumn("position", F.sum("traded").over(holding))
+            .groupBy("portfolio_id", "ticker")
+            .agg(day_spans("position", calendar).alias("spans"))
+        )
+        priced = salted_join(reusable(spans), carried_prices(prices, calendar), ["ticker"], "left")
+        return cls(calendar, large, by_portfolio(priced, large))
+
+    def joined_with(self, per_portfolio: DataFrame) -> "PositionBook":
+        """Give each history its portfolio's columns, without moving the histories."""
+        matched = self.histories.join(self.large.replicate(per_portfolio), self.large.salted_keys)
+        return replace(self, histories=matched)
+
+    def days(self, which: str) -> DataFrame:
+        """One row per `day` of the spans whose `position` meets the SQL condition `which`."""
+        return (
+            self.histories.selectExpr("*", "inline_outer(spans) AS (first_day, days, position)")
+            .where(which)
+            .withColumn("day", F.expr("explode(sequence(first_day, first_day + days - 1))"))
+        )
+
+    def overnight_holdings(self) -> DataFrame:
+        """One row per `day` and positive, priced position of the market day before.
+
+        `value_before` is what the position was worth then, and `gain` what it has made since.
+        """
+        return (
+            self.days("position > 0")
+            .withColumn("day", F.col("day") + 1)
+            .withColumns({"old_price": value_on("prices", "day - 1"), "price": value_on("prices")})
+            .where("old_price IS NOT NULL AND price IS NOT NULL")
+            .selectExpr(
+                "*", "position * old_price AS value_before", "position * (price - old_price) AS gain"
+            )
+        )
+
+    def daily_returns(self) -> DataFrame:
+        """Per portfolio and `day`, the `daily_return` on the `capital` that it held overnight."""
+        return (
+            self.overnight_holdings()
+            .groupBy("portfolio_id", "day")
+            .agg(
+                F.expr("sum(value_before) AS capital"),
+                F.expr("sum(gain) / sum(value_before) AS daily_return"),
+            )
         )
-    )

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.holdings import (
+    PositionBook,
     carried_prices,
     carried_series,
     current_holdings,
     distinct_trades,
     last_market_day,
     latest_prices,
-    overnight_holdings,
-    position_days,
-    position_histories,
     value_on,
 )
 from barwright.analytics.prices import UNKNOWN, so_far
@@ -25,7 +23,6 @@ from barwright.functions.numbers import (
     relative_change,
     without_noise,
 )
-from barwright.operators.calendar import MarketCalendar
 from barwright.operators.skew import lookup_join
 
 # An internal rate of return is searched for between these annual rates, to this precision.
@@ -36,8 +33,8 @@ RATE_PRECISION = 1e-10
 
 def daily_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each portfolio's holdings and their value on every market day since its first trade."""
-    calendar = MarketCalendar.of(prices)
-    held = position_days(position_histories(trades, prices, calendar), "position != 0")
+    book = PositionBook.of(trades, prices)
+    calendar, held = book.calendar, book.days("position != 0")
     # Days on which nothing is held get their row here, not from unpacking every closed position.
     every_day = (
         trades.groupBy("portfolio_id")
@@ -58,25 +55,13 @@ def daily_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def time_weighted_returns(histories: DataFrame) -> DataFrame:
-    """Each portfolio's `daily_return` on the `capital` that it held overnight, per `day`."""
-    return (
-        overnight_holdings(histories)
-        .groupBy("portfolio_id", "day")
-        .agg(
-            F.sum("value_before").alias("capital"),
-            (F.sum("gain") / F.sum("value_before")).alias("daily_return"),
-        )
-    )
-
-
 def monthly_performance(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Time-weighted returns per month and since inception, untouched by purchases and sales."""
-    calendar = MarketCalendar.of(prices)
+    book = PositionBook.of(trades, prices)
     months = so_far(Window.partitionBy("portfolio_id").orderBy("month"))
     return (
-        time_weighted_returns(position_histories(trades, prices, calendar))
-        .groupBy("portfolio_id", F.trunc(calendar.date_of("day"), "month").alias("month"))
+        book.daily_returns()
+        .groupBy("portfolio_id", F.trunc(book.calendar.date_of("day"), "month").alias("month"))
         .agg(F.count("*").alias("n_days"), F.product(F.col("daily_return") + 1).alias("growth"))
         .select(
             "portfolio_id",
@@ -90,33 +75,31 @@ def monthly_performance(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 def return_contributions(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each ticker's part in the sum of its portfolio's daily returns, per year."""
-    calendar = MarketCalendar.of(prices)
-    histories = position_histories(trades, prices, calendar)
+    book = PositionBook.of(trades, prices)
     capitals = (
-        time_weighted_returns(histories)
+        book.daily_returns()
         .groupBy("portfolio_id")
-        .agg(carried_series("capital", calendar).alias("capitals"))
+        .agg(carried_series("capital", book.calendar).alias("capitals"))
     )
     contribution = F.sum(F.col("gain") / value_on("capitals"))
     return (
-        overnight_holdings(lookup_join(histories, capitals, ["portfolio_id"]))
-        .groupBy("portfolio_id", F.year(calendar.date_of("day")).alias("year"), "ticker")
+        book.joined_with(capitals)
+        .overnight_holdings()
+        .groupBy("portfolio_id", F.year(book.calendar.date_of("day")).alias("year"), "ticker")
         .agg(F.count("*").alias("days_held"), without_noise(contribution).alias("contribution"))
     )
 
 
 def benchmark_comparison(trades: DataFrame, prices: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Each portfolio's time-weighted return beside its benchmark's, over the days both have one."""
-    calendar = MarketCalendar.of(prices)
-    benchmarks = lookup_join(
-        portfolios.selectExpr("portfolio_id", "benchmark_ticker AS ticker"),
-        carried_prices(prices, calendar),
-        ["ticker"],
-    )
+    book = PositionBook.of(trades, prices)
+    chosen = portfolios.selectExpr("portfolio_id", "benchmark_ticker AS ticker")
+    their_bars = lookup_join(prices, chosen.select("ticker").distinct(), ["ticker"], "left_semi")
+    benchmarks = lookup_join(chosen, carried_prices(their_bars, book.calendar), ["ticker"])
     market_return = relative_change(value_on("prices"), value_on("prices", "day - 1"))
     difference = F.col("daily_return") - F.col("market_return")
     return (
-        time_weighted_returns(position_histories(trades, prices, calendar))
+        book.daily_returns()
         .join(benchmarks, "portfolio_id")
         .select("portfolio_id", "daily_return", market_return.alias("market_return"))
         .where("market_return IS NOT NULL")

@@ -10,7 +10,8 @@ from barwright.analytics.holdings import long_positions
 from barwright.analytics.prices import return_series
 from barwright.kernels import parity
 from barwright.operators.calendar import MarketCalendar
-from barwright.operators.skew import clustered_by, lookup_join
+from barwright.operators.sizing import for_even_files
+from barwright.operators.skew import lookup_join, salted_join
 from barwright.sources.scratch import materialize
 
 MAX_HOLDINGS_PER_TASK = 1024
@@ -30,7 +31,7 @@ def risk_parity_weights(
     positions = materialize(long_positions(trades).drop("position"))
     sizes = positions.groupBy("portfolio_id").count()
     large = sizes.where(F.col("count") > holdings_per_task).select("portfolio_id")
-    holdings = lookup_join(positions, return_series(prices).where("varies"), ["ticker"])
+    holdings = salted_join(positions, return_series(prices).where("varies"), ["ticker"])
     if large.isEmpty():
         return _solve_within_tasks(holdings)
     of_small = lookup_join(holdings, large, ["portfolio_id"], "left_anti")
@@ -45,7 +46,8 @@ def _solve_within_tasks(holdings: DataFrame) -> DataFrame:
 
 def _solve_across_tasks(holdings: DataFrame, axis: np.ndarray) -> DataFrame:
     """Search for each portfolio's return series. Every pass scans the holdings once."""
-    holdings = materialize(clustered_by(holdings, "portfolio_id").sortWithinPartitions("portfolio_id"))
+    gathered = for_even_files(holdings, "portfolio_id")
+    holdings = materialize(gathered.sortWithinPartitions("portfolio_id"))
 
     def with_trials(searches: DataFrame) -> DataFrame:
         return lookup_join(holdings, searches.select("portfolio_id", "trial"), ["portfolio_id"])

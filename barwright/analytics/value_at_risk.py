@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.analytics.holdings import current_holdings
+from barwright.analytics.holdings import by_portfolio, current_holdings, large_portfolios
 from barwright.analytics.prices import bar_returns
-from barwright.operators.skew import clustered_by, lookup_join
+from barwright.operators.skew import salted_join
+from barwright.sources.scratch import materialize
 
 # At 95% confidence, one scenario in this many lies in the tail. It is also the fewest that count.
 SCENARIOS_PER_TAIL_DAY = 20
@@ -24,7 +25,7 @@ def scenario_returns(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     )
     values = holdings.select("portfolio_id", "ticker", "market_value")
     return (
-        clustered_by(lookup_join(values, series, ["ticker"]), "portfolio_id")
+        by_portfolio(salted_join(values, series, ["ticker"]), large_portfolios(holdings))
         .selectExpr("portfolio_id", "market_value", "returns", "posexplode(dates) AS (i, date)")
         .groupBy("portfolio_id", "date")
         .agg(F.expr("sum(market_value * returns[i]) / sum(market_value) AS scenario_return"))
@@ -33,7 +34,7 @@ def scenario_returns(holdings: DataFrame, prices: DataFrame) -> DataFrame:
 
 def value_at_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each portfolio's one-day 95% value at risk and expected shortfall, as money amounts."""
-    holdings = current_holdings(trades, prices)
+    holdings = materialize(current_holdings(trades, prices))
     totals = holdings.groupBy("portfolio_id").agg(F.sum("market_value").alias("market_value"))
     tail_size = F.ceil(F.count("*") / SCENARIOS_PER_TAIL_DAY).cast("int")
     worst_first = F.sort_array(F.collect_list("scenario_return"))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BAR_KEY = ("date", "ticker")
+# Ticker comes first because it tells rows apart sooner, which speeds up every sort by the key.
+BAR_KEY = ("ticker", "date")
 PRICES = ("open", "high", "low", "close", "adj_close")
 MEASURES = (*PRICES, "volume")
-BAR_COLUMNS = (*BAR_KEY, *MEASURES)
+BAR_COLUMNS = ("date", "ticker", *MEASURES)
 
 # The price source's column labels and the standard name of each.
 SOURCE_LABELS = {

@@ -7,7 +7,7 @@ from barwright.analytics.corporate_actions import with_actions_since
 from barwright.analytics.prices import by_ticker, so_far
 from barwright.functions.numbers import clipped, is_finite
 from barwright.operators.rules import QUALITY_RULES, first_broken_rule
-from barwright.operators.skew import lookup_join
+from barwright.operators.skew import lookup_join, salted_join
 from barwright.sources.scratch import materialize
 
 # The signals by which a bar can stand out, each with the least spread that it is judged by.
@@ -47,8 +47,9 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
     - standstill: how long the close has not moved, given how rarely it stands still
     """
     groups = securities.select("ticker", "peer_group_id")
-    bars = materialize(_own_signals(prices, actions).join(groups, "ticker", "left"))
-    signals = materialize(_relative_to_peers(bars))
+    abiding = first_broken_rule(QUALITY_RULES).isNull() & is_finite("high") & is_finite("adj_close")
+    bars = lookup_join(prices.where(abiding), groups, ["ticker"], "left")
+    signals = materialize(_signals(_with_peer_returns(bars), actions))
 
     distances = [
         F.abs(F.col(name) - F.col(f"{name}_center")) / F.col(f"{name}_spread")
@@ -73,7 +74,7 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
 
 def normal_ranges(signals: DataFrame) -> DataFrame:
     """The learned model: per ticker, each signal's median and spread."""
-    deciles = (F.percentile_approx(n, [0.1, 0.5, 0.9], 1000).alias(n) for n in SPREAD_FLOORS)
+    deciles = (F.percentile_approx(n, [0.1, 0.5, 0.9], 100).alias(n) for n in SPREAD_FLOORS)
     spreads = {n: (F.col(n)[2] - F.col(n)[0]) / _DECILE_RANGE for n in SPREAD_FLOORS}
     own = materialize(
         signals.groupBy("ticker", "peer_group_id").agg(
@@ -97,13 +98,24 @@ def normal_ranges(signals: DataFrame) -> DataFrame:
     )
 
 
-def _own_signals(prices: DataFrame, actions: DataFrame) -> DataFrame:
-    """The signals that a bar's own history gives."""
+def _with_peer_returns(bars: DataFrame) -> DataFrame:
+    """Add the sum and the number of the returns in the bar's peer group on its day."""
+    key = ["peer_group_id", "date"]
+    days = (
+        bars.withColumn("limited", clipped(_log_return(), PEER_RETURN_LIMIT))
+        .groupBy(*key)
+        .agg(F.sum("limited").alias("group_total"), F.count("limited").alias("group_size"))
+    )
+    return salted_join(bars, days, key, "left")
+
+
+def _signals(bars: DataFrame, actions: DataFrame) -> DataFrame:
     history = by_ticker()
-    abiding = first_broken_rule(QUALITY_RULES).isNull() & is_finite("high") & is_finite("adj_close")
-    bars = prices.where(abiding).withColumns(
+    others_total = F.col("group_total") - clipped(F.col("own_return"), PEER_RETURN_LIMIT)
+    bars = bars.withColumns(
         {
-            **{f"prev_{name}": F.lag(name).over(history) for name in ("date", "close", "adj_close")},
+            **{f"prev_{name}": F.lag(name).over(history) for name in ("date", "close")},
+            "own_return": _log_return(),
             "next_return": F.log(F.lead("adj_close").over(history) / F.col("adj_close")),
             "bar_no": F.row_number().over(history),
         }
@@ -111,9 +123,10 @@ def _own_signals(prices: DataFrame, actions: DataFrame) -> DataFrame:
     last_move = F.max(F.expr("if(close <=> prev_close, NULL, bar_no)")).over(so_far(history))
     return (
         with_actions_since(bars.withColumn("standstill", F.col("bar_no") - last_move), actions)
+        .withColumn("peer_return", F.try_divide(others_total, F.col("group_size") - 1))
         .selectExpr(
             "*",
-            "ln(adj_close / prev_adj_close) AS own_return",
+            "least(abs(own_return), abs(next_return)) AS lesser_step",
             "(prev_close - dividends) / split_factor AS fair_open",
             # Prices drift with the root of time; a long weekend still counts as one day.
             "sqrt(greatest(1, (datediff(date, prev_date) - 2) * 5 / 7)) AS patience",
@@ -121,8 +134,9 @@ def _own_signals(prices: DataFrame, actions: DataFrame) -> DataFrame:
         .selectExpr(
             "ticker",
             "date",
-            "own_return / patience AS own_return",
-            "if(own_return * next_return < 0, least(abs(own_return), abs(next_return)), 0) AS spike",
+            "peer_group_id",
+            "(own_return - coalesce(peer_return, 0)) / patience AS move",
+            "if(own_return * next_return < 0, lesser_step, 0) AS spike",
             "ln(try_divide(open, fair_open)) / patience AS opening_gap",
             "ln(high / low) AS day_range",
             "ln(nullif(volume, 0) * close) AS log_volume",
@@ -132,12 +146,5 @@ def _own_signals(prices: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def _relative_to_peers(bars: DataFrame) -> DataFrame:
-    """Add `move`: the bar's return less the mean of the other members of its peer group."""
-    limited = clipped(F.col("own_return"), PEER_RETURN_LIMIT)
-    key = ["peer_group_id", "date"]
-    peers = bars.groupBy(*key).agg(F.sum(limited).alias("total"), F.count(limited).alias("members"))
-    others = F.coalesce(F.try_divide(F.col("total") - limited, F.col("members") - 1), F.lit(0.0))
-    return lookup_join(bars, peers, key, "left").select(
-        *bars.columns, (F.col("own_return") - others).alias("move")
-    )
+def _log_return() -> Column:
+    return F.log(F.col("adj_close") / F.lag("adj_close").over(by_ticker()))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import PARTS, find_hot_keys, with_parts
+from barwright.operators.sizing import most_tasks, reusable
+from barwright.operators.skew import HotKeys, lookup_join
 from barwright.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -25,21 +26,21 @@ class OrderedGroups:
 
     def apply(self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run `transform`, which may filter rows and call `number` any number of times."""
-        hot_keys = find_hot_keys(rows, self.keys)
-        if hot_keys is None:
+        hot_keys = HotKeys.among(rows, self.keys)
+        if not hot_keys:
             return transform(rows)
-        tagged = with_parts(rows, hot_keys)
-        cold = tagged.where(F.col(PARTS).isNull()).drop(PARTS)
-        hot = tagged.where(F.col(PARTS).isNotNull()).drop(PARTS)
-        slices = hot_keys.agg(F.sum(PARTS)).first()[0]
+        cold, hot = hot_keys.divide(rows)
+        slices = min(hot_keys.total_tasks, most_tasks(rows.sparkSession))
         # Range bounds come from a sample. Writing the slices fixes them for every later reader.
         ranged = hot.repartitionByRange(slices, *self.keys, *self.order)
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return transform(cold).unionByName(transform(sliced).drop(_SLICE))
+        # A fixed count keeps slices that compress well from being merged into one task again.
+        apart = sliced.repartitionById(slices, _SLICE)
+        return transform(cold).unionByName(transform(apart).drop(_SLICE))
 
     def rank(self, rows: DataFrame) -> DataFrame:
         """Add `position`, counted from 1 and shared by ties, and `group_size`."""
-        return self.apply(rows, self.number).drop("previous", "following")
+        return self.apply(reusable(rows), self.number).drop("previous", "following")
 
     def number(self, rows: DataFrame, value: Column | None = None) -> DataFrame:
         """Within `apply`: add `position`, `group_size`, and `value` as it is on the `previous`
@@ -48,9 +49,9 @@ class OrderedGroups:
         if _SLICE not in rows.columns:
             return rows.withColumns(self._within(Window.partitionBy(*self.keys), value))
         slice_key = [*self.keys, _SLICE]
+        numbered = rows.withColumns(self._within(Window.partitionBy(*slice_key), value))
         return (
-            rows.withColumns(self._within(Window.partitionBy(*slice_key), value))
-            .join(self._surroundings(rows, value), slice_key)
+            lookup_join(numbered, self._surroundings(rows, value), slice_key)
             .withColumns(
                 {
                     "position": F.col("position") + F.col("_around.rows_before"),

@@ -129,7 +129,7 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
 
     Repeats are rare, so only keys are shuffled to find them, and measures only to compare them.
     """
-    key = ("download_id", *BAR_KEY)
+    key = ("download_id", "date", "ticker")
     # Structs are equal when their nulls match, which plain join columns are not.
     whole_key = F.struct(*key).alias("key")
     repeated = materialize(feed.groupBy(*key).count().where(F.col("count") > 1).select(whole_key))

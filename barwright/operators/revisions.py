@@ -30,7 +30,8 @@ def _collapse_runs(deliveries: DataFrame) -> DataFrame:
         .drop("previous", "following")
     )
     return _DELIVERIES.number(openings, F.struct("feed_id", "delivery_no")).selectExpr(
-        *BAR_KEY,
+        "date",
+        "ticker",
         "int(position) AS version",
         "feed_id AS from_feed_id",
         "following.feed_id AS to_feed_id",

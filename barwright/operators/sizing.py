@@ -1,0 +1,59 @@
+"""Decisions that depend on how big an input is. They change plans, never results."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barwright.sources.scratch import materialize
+
+ROWS_PER_TASK_SETTING = "spark.barwright.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+BYTES_PER_ROW = 64
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task may be given before the key is split."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def most_tasks(spark: SparkSession) -> int:
+    """The most tasks that it is worth spreading anything over in this session."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` is computed from. An unknown size counts as huge."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take the whole input, so that a pass to study it cannot pay off."""
+    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * BYTES_PER_ROW
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table is within the session's broadcast threshold."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare `rows` for several readers: write them, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition by `columns` for a step that computes a lot per byte.
+
+    Adaptive execution sizes partitions by their bytes, and would give a small input to one core.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(rows) else most_tasks(spark)
+    return rows.repartition(tasks, *columns)
+
+
+def for_even_files(rows: DataFrame, *columns: str) -> DataFrame:
+    """Before a write, gather rows with equal `columns`, and split groups too big for one file."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows
+    return rows.hint("rebalance", *columns)

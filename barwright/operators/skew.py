@@ -5,78 +5,91 @@ rules out the common join with an aggregate on the same key. These joins do not
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.operators.sizing import fits_broadcast, is_small, most_tasks, rows_per_task
 from barwright.sources.scratch import materialize
 
-ROWS_PER_TASK_SETTING = "spark.barwright.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
-PARQUET_BYTES_PER_ROW = 16
-PROBES_PER_TASK = 1000
-
 # The bound on the broadcast list of hot keys. A key beyond it has under 1/4096 of the rows, and
 # is processed like any cold key.
 MAX_HOT_KEYS = 4096
+PROBES_PER_TASK = 200
 
 # Several salts can hash to one task, so each stands for only a fraction of a task's rows.
-SALTS_PER_PART = 8
+SALTS_PER_TASK = 8
 
-PARTS = "_parts"
+TASKS = "_tasks"
 _SALT = "_salt"
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key a task may be given before the key is split."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` is computed from. An unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take the whole input, so that a pass to study it cannot pay off."""
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * PARQUET_BYTES_PER_ROW
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `keys` that are too much for one task, and the `TASKS` that each needs.
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that are too big for one task and the `PARTS` each needs; None if there are none.
-
-    Sizes are estimated from a sample. They steer how rows are spread, never what a job returns.
+    The figures are estimates. They steer how rows are spread, never what a job returns. Without
+    any hot key the object is false, and salting and replicating change nothing.
     """
-    if is_small(rows):
-        return None
-    budget = rows_per_task(rows.sparkSession)
-    probes = min(budget, PROBES_PER_TASK)
-    hot = (
-        rows.select(*keys)
-        .sample(fraction=probes / budget, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / probes).alias(PARTS))
-        .where(F.col(PARTS) > 1)
-        .orderBy(F.desc(PARTS))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
-
-
-def with_parts(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
-    """Add the `PARTS` of each row's key, null for a cold one. A null key can be hot too."""
-    aliases = {name: f"_hot_{name}" for name in hot_keys.columns if name != PARTS}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    hot = F.broadcast(hot_keys.withColumnsRenamed(aliases))
-    return rows.join(hot, same_key, "left").drop(*aliases.values())
+
+    keys: tuple[str, ...]
+    loads: DataFrame | None = None
+    total_tasks: int = 0
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the keys with too many rows, from a sample."""
+        if is_small(rows):
+            return cls(tuple(keys))
+        budget = rows_per_task(rows.sparkSession)
+        probes = min(budget, PROBES_PER_TASK)
+        sample = rows.select(*keys).sample(fraction=probes / budget, seed=0)
+        return cls.by_load(sample.groupBy(*keys).agg((F.count("*") / probes).alias(TASKS)))
+
+    @classmethod
+    def by_load(cls, loads: DataFrame) -> "HotKeys":
+        """Pick the hot keys from a table of all keys and how many `TASKS` their work would fill."""
+        spark, keys = loads.sparkSession, tuple(name for name in loads.columns if name != TASKS)
+        heaviest = loads.where(F.col(TASKS) > 1).orderBy(F.desc(TASKS)).limit(MAX_HOT_KEYS)
+        hot = heaviest.withColumn(TASKS, F.least(F.ceil(TASKS), F.lit(most_tasks(spark)))).toArrow()
+        if not hot.num_rows:
+            return cls(keys)
+        return cls(keys, spark.createDataFrame(hot), sum(hot[TASKS].to_pylist()))
+
+    def __bool__(self) -> bool:
+        return self.loads is not None
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns by which salted rows are partitioned and joined."""
+        return [*self.keys, _SALT] if self else list(self.keys)
+
+    def salt(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Deal out each hot key's rows by a hash of `by`, the same way in every retry of a task."""
+        if not self:
+            return rows
+        salt = F.when(F.col(TASKS).isNull(), 0).otherwise(F.pmod(F.xxhash64(*by), _salts()))
+        return self._tag(rows).withColumn(_SALT, salt).drop(TASKS)
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Repeat each hot key's rows once per salt; other rows stay single."""
+        if not self:
+            return rows
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_salts() - 1, F.lit(0))))
+        return self._tag(rows).withColumn(_SALT, every_salt).drop(TASKS)
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a cold key and those with a hot one. There must be hot keys."""
+        tagged, is_cold = self._tag(rows), F.col(TASKS).isNull()
+        return tagged.where(is_cold).drop(TASKS), tagged.where(~is_cold).drop(TASKS)
+
+    def _tag(self, rows: DataFrame) -> DataFrame:
+        """Add `TASKS`, null for a cold key. A null key can be hot too."""
+        aliases = {name: f"_hot_{name}" for name in self.keys}
+        same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+        hot = F.broadcast(self.loads.withColumnsRenamed(aliases))
+        return rows.join(hot, same_key, "left").drop(*aliases.values())
 
 
 def salted_join(
@@ -84,18 +97,15 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
-    Only the rows of `other` with a hot key are replicated. The salt is a hash of the row, so a
-    retried task sends each row where it went before; give exact copies an id, or count them first.
+    Rows are told apart by all their columns, so give exact copies an id, or count them first.
     """
-    hot_keys = find_hot_keys(rows, on)
-    if hot_keys is None:
-        return rows.join(other, list(on), how)
-    parts = F.col(PARTS) * SALTS_PER_PART
-    salt = F.when(parts.isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), parts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0))))
-    salted = with_parts(rows, hot_keys).withColumn(_SALT, salt).drop(PARTS)
-    replicated = with_parts(other, hot_keys).withColumn(_SALT, every_salt).drop(PARTS)
-    return salted.join(replicated, [*on, _SALT], how).drop(_SALT)
+    hot_keys = HotKeys.among(rows, on)
+    if hot_keys and how in ("left_semi", "left_anti"):
+        # A key may be just as hot on the other side, where one copy of it is enough.
+        cold, hot = hot_keys.divide(other.select(*on))
+        other = cold.union(hot.distinct())
+    salted = hot_keys.salt(rows, by=rows.columns)
+    return salted.join(hot_keys.replicate(other), hot_keys.salted_keys, how).drop(_SALT)
 
 
 def lookup_join(
@@ -114,18 +124,5 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
-def clustered_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring rows with equal values together in even partitions, splitting groups that are big."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
-        return rows
-    return rows.hint("rebalance", *columns)
-
-
-def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
-    """Partition by `columns` for a step that computes a lot per byte.
-
-    Adaptive execution sizes partitions by their bytes, and would give a small input to one core.
-    """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.repartition(*columns)
+def _salts() -> Column:
+    return F.col(TASKS) * SALTS_PER_TASK

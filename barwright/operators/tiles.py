@@ -37,9 +37,7 @@ def compare_in_tiles(
     def on_tile(tile: pa.Table) -> pa.Table:
         return compare(tile)
 
-    return (
-        members.withColumn("other_block", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr("*", "least(block, other_block) AS low", "greatest(block, other_block) AS high")
-        .groupBy(*group, "low", "high")
-        .applyInArrow(on_tile, schema)
+    copies = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other_block").selectExpr(
+        "*", "least(block, other_block) AS low", "greatest(block, other_block) AS high"
     )
+    return copies.groupBy(*group, "low", "high").applyInArrow(on_tile, schema)

@@ -27,6 +27,7 @@ PRICE_PANEL = Layout(
     },
     key=("ticker", "date"),
     period=BY_YEAR,
+    dense=True,
 )
 MONTHLY_BARS = Layout(
     schema={
@@ -59,6 +60,7 @@ BAR_HISTORY = Layout(
     },
     key=("ticker", "date", "version"),
     period=BY_YEAR,
+    dense=True,
 )
 
 

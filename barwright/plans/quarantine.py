@@ -53,5 +53,5 @@ def ingest_or_quarantine(
         F.when(is_bad, "quarantined").when(F.col("is_new"), "inserted").otherwise("already_stored")
     )
     marked = bars.join(inserted.selectExpr(*BAR_KEY, "true AS is_new"), list(BAR_KEY), "left")
-    outcomes = marked.select(*BAR_KEY, "feed_id", outcome.alias("outcome"), "failed_rule")
+    outcomes = marked.select("date", "ticker", "feed_id", outcome.alias("outcome"), "failed_rule")
     return QuarantineRun(outcomes, idle_tickers)

@@ -40,6 +40,7 @@ PRICE_FACT = Layout(
     schema={"security_key": "bigint", "date_key": "int", **{m: STORED_BAR[m] for m in MEASURES}},
     key=("security_key", "date_key"),
     period=Period("year", "date_key DIV 10000"),
+    dense=True,
 )
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.bars import BAR_COLUMNS, BAR_KEY, is_complete
+from barwright.functions.bars import BAR_COLUMNS, is_complete
 from barwright.operators import coverage
 from barwright.operators.extract import extract_window
 from barwright.operators.rules import INTEGER_VOLUME
@@ -140,5 +140,5 @@ def reshape_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of a load: the landed rows whose date and ticker are not in the store."""
     data = DataFolder(spark, data_dir)
-    landed = data.feed.select("feed_id", "download_id", *BAR_KEY)
+    landed = data.feed.select("feed_id", "download_id", "date", "ticker")
     return coverage.unstored_rows(landed, data.store.read())

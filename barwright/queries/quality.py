@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import corporate_actions, history
-from barwright.functions.bars import BAR_KEY
 from barwright.operators import downloads, integrity, quality
 from barwright.operators.normalize import current_source_bars
 from barwright.operators.revisions import reconcile
@@ -26,8 +25,8 @@ def validate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows behind each row-level rule, so that a rejection can be traced."""
-    data = DataFolder(spark, data_dir)
-    return quality.violations(data.feed).select("feed_id", "rule_no", "download_id", *BAR_KEY)
+    offenders = quality.violations(DataFolder(spark, data_dir).feed)
+    return offenders.select("feed_id", "rule_no", "download_id", "date", "ticker")
 
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import fits_broadcast
+from barwright.functions.bars import BAR_KEY
+from barwright.operators.sizing import fits_broadcast
 from barwright.sources.schemas import STORED_BAR
 from barwright.sources.scratch import materialize
 from barwright.sources.tables import Layout, ParquetTable, Period
@@ -19,7 +20,7 @@ class PriceStore(ParquetTable):
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, Layout(STORED_BAR, ("ticker", "date"), BY_YEAR))
+        super().__init__(spark, location, Layout(STORED_BAR, BAR_KEY, BY_YEAR))
 
     def _narrow(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Go by each ticker's own dates, so that one backfill does not shuffle the whole store."""

@@ -13,11 +13,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import clustered_by, is_small, salted_join
+from barwright.operators.sizing import for_even_files, is_small
+from barwright.operators.skew import salted_join
 from barwright.sources.files import SharedPath
 from barwright.sources.literals import empty_frame
 from barwright.sources.schemas import Schema, ddl
 
+# Lets several cores write a period that is too small for Spark to split by size.
+LANES_PER_PERIOD = 8
+
 
 @dataclass(frozen=True)
 class Period:
@@ -29,11 +33,16 @@ class Period:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the key that also orders its files, and its folders."""
+    """A table's columns, the key that also orders its files, and its folders.
+
+    Rows are gathered into files of even size, unless they are `dense`: known to come from tasks
+    that each hold enough to fill files of their own, which saves that shuffle.
+    """
 
     schema: Schema
     key: tuple[str, ...]
     period: Period | None = None
+    dense: bool = False
 
 
 @dataclass(frozen=True)
@@ -201,8 +210,9 @@ class ParquetTable:
             rows = rows.withColumn(period.name, F.expr(period.sql))
         if by_key_range:
             rows = rows.repartitionByRange(*filed_by, *key)
-        else:
-            rows = clustered_by(rows, *filed_by)
+        elif not self.layout.dense:
+            lane = F.pmod(F.xxhash64(key[0]), F.lit(LANES_PER_PERIOD))
+            rows = for_even_files(rows.withColumn("_lane", lane), *filed_by, "_lane").drop("_lane")
         folder = f"_data/{uuid4().hex}"
         path = f"{self.location}/{folder}"
         rows.sortWithinPartitions(*filed_by, *key).write.partitionBy(filed_by).parquet(path)

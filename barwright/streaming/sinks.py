@@ -33,7 +33,8 @@ class LiveTable:
     ):
         self.checkpoint = f"{location}/_checkpoint"
         self._columns, self._key, self._revision = list(schema), key, revision
-        self._table = ParquetTable(spark, location, Layout({**schema, revision: "bigint"}, key))
+        layout = Layout({**schema, revision: "bigint"}, key, dense=True)
+        self._table = ParquetTable(spark, location, layout)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; if given, only those that match a row of `among` on all its columns."""

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from barwright.operators.skew import ROWS_PER_TASK_SETTING
+from barwright.operators.sizing import ROWS_PER_TASK_SETTING
 from barwright.session import build_session
 from barwright.sources.price_store import PriceStore
 from tests.odd_market import write_empty_market, write_odd_market
@@ -69,4 +69,5 @@ def set_conf(spark):
 def as_if_huge(set_conf):
     """Make small tables take the paths meant for hot keys and for lookups too big to broadcast."""
     set_conf(ROWS_PER_TASK_SETTING, 8)
+    set_conf("spark.sql.shuffle.partitions", 8)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -14,6 +14,7 @@ from barwright.operators.calendar import MarketCalendar
 from barwright.operators.components import component_roots
 from barwright.operators.ordering import OrderedGroups
 from barwright.operators.rolling import with_rolling_moments
+from barwright.operators.sizing import ROWS_PER_TASK_SETTING
 from barwright.sources.literals import literal_frame
 from tests.rows import values
 
@@ -40,7 +41,7 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge, set
 
 
 def test_lookup_is_broadcast_only_while_it_measures_small(spark, skewed, set_conf):
-    set_conf(skew.ROWS_PER_TASK_SETTING, 8)
+    set_conf(ROWS_PER_TASK_SETTING, 8)
 
     def plan() -> str:
         joined = skew.lookup_join(skewed, spark.range(50).toDF("key"), ["key"])
