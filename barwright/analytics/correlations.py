@@ -34,7 +34,7 @@ _LOOKALIKES = {"ticker_a": "string", "ticker_b": "string", "correlation": "doubl
 def peer_covariances(
     prices: DataFrame, securities: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The covariance and correlation matrix of each peer group, one row per cell above its diagonal.
+    """Each peer group's covariance and correlation matrix, one row per cell above the diagonal.
 
     Each pair is measured over the dates on which both have a return.
     """
@@ -106,7 +106,8 @@ def lookalikes(
         )
     )
     bucket = ["band", "bucket"]
-    members = with_blocks(hashed.select("*", F.posexplode("buckets").alias(*bucket)), bucket, block_size)
+    in_buckets = hashed.select("*", F.posexplode("buckets").alias(*bucket))
+    members = with_blocks(in_buckets, bucket, block_size)
     compare = partial(pairs.close_directions, threshold=threshold)
     return compare_in_tiles(members, bucket, compare, ddl(_LOOKALIKES))
 

@@ -108,7 +108,7 @@ def real_returns(prices: DataFrame, observations: DataFrame) -> DataFrame:
     """Monthly returns before and after inflation. A missing price level is not filled."""
     level, before = F.col("level"), _level_before(1)
     inflation = F.when((level > 0) & (before > 0), relative_change(level, before))
-    months = monthly_levels(observations, [PRICE_INDEX]).select("month", inflation.alias("inflation"))
+    months = monthly_levels(observations, [PRICE_INDEX]).withColumn("inflation", inflation)
     return (
         monthly_returns(prices)
         .join(F.broadcast(months), "month", "left")

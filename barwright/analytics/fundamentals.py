@@ -88,12 +88,9 @@ def _figures_in_force(facts: DataFrame) -> DataFrame:
     newer = concept.orderBy("age").rangeBetween(Window.unboundedPreceding, -1)
     newer_arrivals = F.sort_array(F.collect_list("first_filed_on").over(newer))
     places = F.when(F.col("concept") == "net_income", QUARTERS_PER_YEAR).otherwise(1)
-    return filings.withColumns(
-        {
-            "first_filed_on": F.when(is_original, F.col("filed_on")),
-            "restated_on": F.when(is_restated, F.lead("filed_on").over(in_order)),
-        }
-    ).select(
-        *filings.columns,
-        F.least("restated_on", F.get(newer_arrivals, places - 1)).alias("outdated_on"),
+    return (
+        filings.withColumn("first_filed_on", F.when(is_original, F.col("filed_on")))
+        .withColumn("restated_on", F.when(is_restated, F.lead("filed_on").over(in_order)))
+        .withColumn("outdated_on", F.least("restated_on", F.get(newer_arrivals, places - 1)))
+        .where("filed_on < outdated_on OR outdated_on IS NULL")
     )

@@ -144,7 +144,9 @@ class PositionBook:
             .withColumns({"old_price": value_on("prices", "day - 1"), "price": value_on("prices")})
             .where("old_price IS NOT NULL AND price IS NOT NULL")
             .selectExpr(
-                "*", "position * old_price AS value_before", "position * (price - old_price) AS gain"
+                "*",
+                "position * old_price AS value_before",
+                "position * (price - old_price) AS gain",
             )
         )
 

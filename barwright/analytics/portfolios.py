@@ -23,6 +23,7 @@ from barwright.functions.numbers import (
     relative_change,
     without_noise,
 )
+from barwright.operators.sizing import reusable
 from barwright.operators.skew import lookup_join
 
 # An internal rate of return is searched for between these annual rates, to this precision.
@@ -33,23 +34,16 @@ RATE_PRECISION = 1e-10
 
 def daily_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each portfolio's holdings and their value on every market day since its first trade."""
-    book = PositionBook.of(trades, prices)
-    calendar, held = book.calendar, book.days("position != 0")
-    # Days on which nothing is held get their row here, not from unpacking every closed position.
-    every_day = (
-        trades.groupBy("portfolio_id")
-        .agg(F.min("trade_date").alias("opened_on"))
-        .select("portfolio_id", calendar.day_of("opened_on").alias("first_day"))
-        .where(F.col("first_day") < len(calendar))
-        .selectExpr("portfolio_id", f"explode(sequence(first_day, {len(calendar) - 1})) AS day")
-    )
+    # An empty position without a ticker gives each day its row, so closed ones can stay packed.
+    openings = trades.groupBy("portfolio_id").agg(F.min("trade_date").alias("trade_date"))
+    book = PositionBook.of(trades.unionByName(openings, allowMissingColumns=True), prices)
     return (
-        held.select("portfolio_id", "day", "position", value_on("prices").alias("price"))
-        .unionByName(every_day, allowMissingColumns=True)
-        .groupBy("portfolio_id", calendar.date_of("day").alias("date"))
+        book.days("position != 0 OR ticker IS NULL")
+        .withColumn("price", value_on("prices"))
+        .groupBy("portfolio_id", book.calendar.date_of("day").alias("date"))
         .agg(
-            F.count("position").alias("holdings"),
-            (F.count("position") - F.count("price")).alias("unpriced"),
+            F.expr("count(position) AS holdings"),
+            F.expr("count(position) - count(price) AS unpriced"),
             F.expr("coalesce(sum(position * price), 0) AS market_value"),
         )
     )
@@ -150,24 +144,23 @@ def money_weighted_returns(trades: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumn("age", F.datediff(last_market_day(prices), "trade_date"))
         .where("age >= 0")
     )
-    accounts = (
-        lookup_join(dated, latest_prices(prices), ["ticker"])
-        .groupBy("portfolio_id", "age")
-        .agg(
-            F.count("*").alias("trades"),
-            F.expr("sum(quantity * price) AS paid"),
-            F.expr("sum(quantity * last_price) AS end_value"),
-        )
+    priced = reusable(lookup_join(dated, latest_prices(prices), ["ticker"]))
+    end_values = (
+        priced.groupBy("portfolio_id", "ticker")
+        .agg(F.expr("count(*) AS trades"), F.expr("sum(quantity) * max(last_price) AS value"))
         .groupBy("portfolio_id")
-        .agg(
-            F.sum("trades").alias("trades"),
-            F.sum("end_value").alias("end_value"),
-            F.expr("sort_array(collect_list(struct(age / 365 AS years, paid))) AS flows"),
-        )
+        .agg(F.expr("sum(trades) AS trades"), F.expr("sum(value) AS end_value"))
+    )
+    flows = (
+        priced.groupBy("portfolio_id", "age")
+        .agg(F.expr("sum(quantity * price) AS paid"))
+        .groupBy("portfolio_id")
+        .agg(F.expr("sort_array(collect_list(struct(age / 365 AS years, paid))) AS flows"))
     )
     signs = [F.signum(_surplus(F.lit(rate))) for rate in (LOWEST_RATE, HIGHEST_RATE)]
     return (
-        accounts.withColumns({"low_sign": signs[0], "high_sign": signs[1]})
+        end_values.join(flows, "portfolio_id")
+        .withColumns({"low_sign": signs[0], "high_sign": signs[1]})
         .withColumn("solved", F.col("low_sign") * F.col("high_sign") == -1)
         .withColumn("annual_rate", F.when(F.col("solved"), _bisect_rate()))
         .select("portfolio_id", "trades", "end_value", "solved", "annual_rate")

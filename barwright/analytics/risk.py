@@ -19,6 +19,7 @@ from barwright.operators.sizing import on_all_cores
 
 EWMA_DECAY = 0.94
 MIN_RATED_RETURNS = 20
+CORRECTION = 0.1
 
 # Short enough that EWMA_DECAY to the power of minus this stays far below the greatest double.
 EWMA_BLOCK = 1024
@@ -81,6 +82,7 @@ def drawdowns(prices: DataFrame) -> DataFrame:
 def maximum_drawdown(prices: DataFrame) -> DataFrame:
     """Each ticker's worst fall with its dates; the earliest counts if several are equally deep."""
     worst = F.min(F.struct("drawdown", "date", "peak", "peak_date")).over(throughout(by_ticker()))
+    recovered_on = F.expr("if(date > worst.date AND adj_close >= worst.peak, date, NULL)")
     return (
         drawdowns(prices)
         .withColumn("worst", F.when(worst["drawdown"] < 0, worst))
@@ -89,13 +91,27 @@ def maximum_drawdown(prices: DataFrame) -> DataFrame:
             F.min("drawdown").alias("max_drawdown"),
             F.min("worst.peak_date").alias("peak_date"),
             F.min("worst.date").alias("trough_date"),
-            F.expr("min(date) FILTER (WHERE date > worst.date AND adj_close >= worst.peak)").alias(
-                "recovery_date"
-            ),
+            F.min(recovered_on).alias("recovery_date"),
         )
     )
 
 
+def drawdown_episodes(prices: DataFrame, min_depth: float = CORRECTION) -> DataFrame:
+    """Every fall of at least `min_depth` from a peak, with its trough and its recovery, if any."""
+    return (
+        drawdowns(prices)
+        .withColumn("next_date", F.lead("date").over(by_ticker()))
+        .groupBy("ticker", "peak_date")
+        .agg(
+            F.expr("min(struct(drawdown, date)).date AS trough_date"),
+            F.expr("max_by(next_date, date) AS recovery_date"),
+            F.expr("min(drawdown) AS drawdown"),
+            F.expr("count(*) - 1 AS bars_under_water"),
+        )
+        .where(F.col("drawdown") <= -min_depth)
+    )
+
+
 def risk_adjusted_performance(prices: DataFrame, observations: DataFrame) -> DataFrame:
     """Sharpe and Sortino ratios against the policy rate that had been released by each day."""
     rates = known_readings(observations, prices, [POLICY_RATE])

@@ -14,29 +14,35 @@ from barwright.operators.sizing import for_even_files
 from barwright.operators.skew import lookup_join, salted_join
 from barwright.sources.scratch import materialize
 
-MAX_HOLDINGS_PER_TASK = 1024
+# Bounds the holdings-by-days matrix of a portfolio that is solved within one task: 32 MB.
+MAX_CELLS_PER_TASK = 4_000_000
 MAX_PASSES = 500
 
 _WEIGHTS = "portfolio_id bigint, ticker string, weight double"
 
 
 def risk_parity_weights(
-    trades: DataFrame, prices: DataFrame, holdings_per_task: int = MAX_HOLDINGS_PER_TASK
+    trades: DataFrame, prices: DataFrame, holdings_per_task: int | None = None
 ) -> DataFrame:
     """A `weight` for each long position with enough varying returns; they sum to 1 per portfolio.
 
-    A portfolio of up to `holdings_per_task` positions is solved within one task. Larger ones reach
-    the same weights by a search that never gathers their holdings or forms their matrix.
+    A portfolio of up to `holdings_per_task` positions, by default what `MAX_CELLS_PER_TASK` allows,
+    is solved within one task. Larger ones reach the same weights by a search that never gathers
+    their holdings or forms their matrix.
     """
+    axis = np.array(MarketCalendar.of(prices).epoch_days())
+    holdings_per_task = holdings_per_task or MAX_CELLS_PER_TASK // max(len(axis), 1)
     positions = materialize(long_positions(trades).drop("position"))
     sizes = positions.groupBy("portfolio_id").count()
     large = sizes.where(F.col("count") > holdings_per_task).select("portfolio_id")
-    holdings = salted_join(positions, return_series(prices).where("varies"), ["ticker"])
+    series = return_series(prices).where("varies")
     if large.isEmpty():
-        return _solve_within_tasks(holdings)
-    of_small = lookup_join(holdings, large, ["portfolio_id"], "left_anti")
-    of_large = lookup_join(holdings, large, ["portfolio_id"], "left_semi")
-    axis = np.array(MarketCalendar.of(prices).epoch_days())
+        return _solve_within_tasks(salted_join(positions, series, ["ticker"]))
+    series = materialize(series)
+    of_small, of_large = (
+        salted_join(lookup_join(positions, large, ["portfolio_id"], how), series, ["ticker"])
+        for how in ("left_anti", "left_semi")
+    )
     return _solve_within_tasks(of_small).unionByName(_solve_across_tasks(of_large, axis))
 
 

@@ -1,20 +1,16 @@
 """Multiply a basis by Z' Z, where Z holds one standardized return series per row."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from barwright.kernels.series import from_matrix, return_matrix, to_matrix, unit_series
+from barwright.kernels.series import Batches, from_matrix, return_matrix, to_matrix, unit_series
 
 _SERIES_PER_PRODUCT = 1024
 _DAYS_PER_STRIPE = 16
 
 
-def partial_products(
-    batches: Iterator[pa.RecordBatch], axis: np.ndarray, basis: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def partial_products(batches: Batches, axis: np.ndarray, basis: Broadcast) -> Batches:
     """One task's share of the product, cut into stripes of days that are summed apart.
 
     Two more columns follow the product's: each day's sum of squares and its number of returns.
@@ -31,7 +27,7 @@ def partial_products(
             yield pa.record_batch({"stripe": [stripe], "cells": from_matrix(cells)})
 
 
-def sum_stripe(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sum_stripe(key: tuple, batches: Batches) -> Batches:
     """Add up the tasks' shares of one stripe as they stream in."""
     cells = sum(to_matrix(batch["cells"]).sum(axis=0, keepdims=True) for batch in batches)
     yield pa.record_batch({"stripe": [key[0].as_py()], "cells": from_matrix(cells)})

@@ -1,11 +1,16 @@
 """Compare the return series within one tile by matrix products."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-from barwright.kernels.series import centered, from_matrix, return_matrix, to_matrix, unit_series
+from barwright.kernels.series import (
+    Batches,
+    centered,
+    from_matrix,
+    return_matrix,
+    to_matrix,
+    unit_series,
+)
 
 # A variance below this share of the sum of squares it came from has lost too many digits.
 _CANCELLATION = 1e-6
@@ -43,7 +48,7 @@ def spanning_links(tile: pa.Table, min_days: int, threshold: float) -> pa.Table:
     return pa.table({"node": tile["ticker"].take(linked), "to": tile["ticker"].take(least[linked])})
 
 
-def hash_directions(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def hash_directions(batches: Batches, planes: np.ndarray) -> Batches:
     """Turn `closes` into the `direction` of their returns, and its bucket in every band.
 
     `planes` has the shape (bands, bits, returns). A bucket tells on which side of each of its

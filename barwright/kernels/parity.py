@@ -8,12 +8,10 @@ unknown is its return series u = Z' x, which has one entry per day however many
 are: given u, every x has a closed form, so tasks evaluate their holdings independently.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-from barwright.kernels.series import Rows, return_matrix, to_matrix, unit_series
+from barwright.kernels.series import Batches, Rows, return_matrix, to_matrix, unit_series
 
 SHRINKAGE = 0.9
 TOLERANCE = 1e-10
@@ -24,10 +22,19 @@ _REMEMBERED_STEPS = 20
 def solve_portfolio(holdings: pa.Table) -> pa.Table:
     """The weights of one whole portfolio."""
     series, volatility = unit_series(*return_matrix(holdings))
-    matrix = SHRINKAGE * series @ series.T + (1 - SHRINKAGE) * np.eye(len(series))
-    x = np.full(len(series), np.sqrt(len(series) / matrix.sum()))
+    # A root of s Z Z' with no more columns than rows keeps every system that is solved small.
+    root = np.sqrt(SHRINKAGE) * np.linalg.qr(series.T, mode="r").T
+
+    def risk(x: np.ndarray) -> np.ndarray:
+        return root @ (x @ root) + (1 - SHRINKAGE) * x
+
+    x = np.ones(len(root)) / np.sqrt(risk(np.ones(len(root))).mean())
     for _ in range(_NEWTON_STEPS):
-        step = np.linalg.solve(matrix + np.diag(x**-2), matrix @ x - 1 / x)
+        # The Hessian is a diagonal plus root root', which the Woodbury identity inverts.
+        diagonal, gradient = 1 - SHRINKAGE + x**-2, risk(x) - 1 / x
+        scaled = root / diagonal[:, None]
+        core = np.eye(root.shape[1]) + root.T @ scaled
+        step = gradient / diagonal - scaled @ np.linalg.solve(core, gradient @ scaled)
         size = np.abs(step / x).max()
         x -= step / (1 + size)
         if size < TOLERANCE:
@@ -36,7 +43,7 @@ def solve_portfolio(holdings: pa.Table) -> pa.Table:
     raise ArithmeticError(f"No risk parity found for portfolio {holdings['portfolio_id'][0]}")
 
 
-def evaluate_trials(batches: Iterator[pa.RecordBatch], axis: np.ndarray) -> Iterator[pa.RecordBatch]:
+def evaluate_trials(batches: Batches, axis: np.ndarray) -> Batches:
     """Per batch and portfolio, its part of the `cost` of the `trial` u and of Z' x, `implied`."""
     for batch in filter(len, batches):
         series, _, pull, x = _respond(batch, axis)
@@ -44,19 +51,20 @@ def evaluate_trials(batches: Iterator[pa.RecordBatch], axis: np.ndarray) -> Iter
         owners = batch["portfolio_id"].to_numpy()
         for portfolio in np.unique(owners):
             own = owners == portfolio
-            cost, implied = costs[own].sum(), x[own] @ series[own]
-            yield pa.record_batch({"portfolio_id": [portfolio], "cost": [cost], "implied": [implied]})
+            sums = {"cost": [costs[own].sum()], "implied": [x[own] @ series[own]]}
+            yield pa.record_batch({"portfolio_id": [portfolio], **sums})
 
 
-def unscaled_weights(batches: Iterator[pa.RecordBatch], axis: np.ndarray) -> Iterator[pa.RecordBatch]:
+def unscaled_weights(batches: Batches, axis: np.ndarray) -> Batches:
     """Each holding's weight at the `trial` u, before the portfolio is scaled to sum to 1."""
     for batch in filter(len, batches):
         _, volatility, _, x = _respond(batch, axis)
-        yield batch.select(["portfolio_id", "ticker"]).append_column("weight", pa.array(x / volatility))
+        weights = pa.array(x / volatility)
+        yield batch.select(["portfolio_id", "ticker"]).append_column("weight", weights)
 
 
 def advance_search(search: pa.Table, parts: pa.Table) -> pa.Table:
-    """Judge one portfolio's trial from its evaluated parts, and propose the next (L-BFGS)."""
+    """Assess one portfolio's trial from its evaluated parts, and propose the next (L-BFGS)."""
     state = search.to_pylist()[0]
     trial = np.array(state["trial"])
     gradient = trial - to_matrix(parts["implied"]).sum(axis=0)

@@ -1,9 +1,12 @@
 """Between Arrow columns of arrays and NumPy matrices."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
 Rows = pa.Table | pa.RecordBatch
 
 

@@ -10,7 +10,7 @@ from barwright.operators.rules import QUALITY_RULES, first_broken_rule
 from barwright.operators.skew import lookup_join, salted_join
 from barwright.sources.scratch import materialize
 
-# The signals by which a bar can stand out, each with the least spread that it is judged by.
+# The signals by which a bar can stand out, each with the least spread that it is measured in.
 # Without such a floor, a fund that never moves would make an anomaly of the smallest tick.
 SPREAD_FLOORS = {
     "move": 0.002,
@@ -87,7 +87,8 @@ def normal_ranges(signals: DataFrame) -> DataFrame:
 
     def blended(name: str) -> Column:
         theirs = F.coalesce(f"peers_{name}", spreads[name])
-        spread = (spreads[name] * F.col("bars") + theirs * PEER_WEIGHT) / (F.col("bars") + PEER_WEIGHT)
+        own_share = F.col("bars") / (F.col("bars") + PEER_WEIGHT)
+        spread = own_share * spreads[name] + (1 - own_share) * theirs
         return F.greatest(spread, F.lit(SPREAD_FLOORS[name])).alias(f"{name}_spread")
 
     return lookup_join(own, peers, ["peer_group_id"], "left").select(

@@ -19,6 +19,9 @@ MAX_BASIS_CELLS = 4_000_000
 MAX_PASSES = 200
 TOLERANCE = 1e-10
 
+# A squared singular value below this share of the greatest is zero but for floating-point error.
+NOISE = 1e-13
+
 _SCORES = {"factor": "int", "date": "date", "score": "double", "explained_share": "double"}
 
 
@@ -45,7 +48,7 @@ def return_factors(
     for _ in range(MAX_PASSES):
         image, squares, counts = _multiply(series, axis, basis)
         strengths, mixes = np.linalg.eigh(basis.T @ image)
-        leading = np.flatnonzero(strengths > TOLERANCE * strengths[-1])[::-1][:factors]
+        leading = np.flatnonzero(strengths > NOISE * strengths[-1])[::-1][:factors]
         strengths, vectors = strengths[leading], basis @ mixes[:, leading]
         errors = np.linalg.norm(image @ mixes[:, leading] - vectors * strengths, axis=0)
         if np.all(errors <= TOLERANCE * strengths[:1]):
@@ -54,9 +57,10 @@ def return_factors(
     else:
         raise ArithmeticError(f"The factors did not settle in {MAX_PASSES} passes")
 
+    signed = zip(map(_signed, vectors.T), strengths / squares.sum(), strict=True)
     scores = (
         {"factor": n, "date": calendar.dates[day], "score": vector[day], "explained_share": share}
-        for n, (vector, share) in enumerate(zip(map(_signed, vectors.T), strengths / squares.sum()), 1)
+        for n, (vector, share) in enumerate(signed, start=1)
         for day in np.flatnonzero(counts)
     )
     return literal_frame(spark, scores, _SCORES)

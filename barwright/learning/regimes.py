@@ -91,7 +91,7 @@ def _stress_probabilities(days: Sequence[Row]) -> np.ndarray:
     emitted = np.column_stack([move[seen], unexplained])
 
     # The log-odds of stress on a day have one term for the state before and one per indicator.
-    economy = np.broadcast_to(_z_scores(days, _INDICATORS)[:, None], (len(days), 2, len(_INDICATORS)))
+    economy = _z_scores(days, _INDICATORS)[:, None].repeat(2, axis=1)
     terms = np.concatenate([np.broadcast_to(np.eye(2), (len(days), 2, 2)), economy], axis=2)
     weights = prior = np.array([-PERSISTENCE, PERSISTENCE, *np.zeros(len(_INDICATORS))])
     stress, likelihood = np.where(turbulence > 0, 0.9, 0.1), np.ones((len(days), 2))

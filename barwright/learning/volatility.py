@@ -47,7 +47,7 @@ def backtest_volatility(prices: DataFrame, test_from: date, model_location: str)
     if training.isEmpty():
         model, forecasts = None, tests.withColumn("predicted", F.col("baseline"))
     else:
-        regression = LinearRegression(regParam=PENALTY, solver="normal")
+        regression = LinearRegression(regParam=PENALTY, solver="normal", standardization=False)
         model = regression.fit(_assembled(training).withColumn("label", _log(F.col("actual"))))
         model.save(model_location)
         forecasts = predict_volatility(model, tests)
@@ -95,7 +95,8 @@ def volatility_examples(prices: DataFrame) -> DataFrame:
 def predict_volatility(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
     """Add the `predicted` volatility from a fitted or a loaded model."""
     volatility = F.greatest(F.exp("prediction") - VOLATILITY_FLOOR, F.lit(0.0))
-    return model.transform(_assembled(examples)).select(*examples.columns, volatility.alias("predicted"))
+    scored = model.transform(_assembled(examples))
+    return scored.select(*examples.columns, volatility.alias("predicted"))
 
 
 def _assembled(examples: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.bars import BAR_KEY, is_complete
 from barwright.functions.days import month_of
+from barwright.operators.normalize import complete_bars
 from barwright.operators.quality import batch_verdicts
-from barwright.operators.rules import QUALITY_RULES, Rule
+from barwright.operators.rules import LOAD_RULES, QUALITY_RULES, Rule
 
 # 2^14 registers give a standard error of 0.8% in a sketch of 16 KB.
 SKETCH_PRECISION = 14
@@ -31,7 +32,7 @@ def delivered_tickers(feed: DataFrame) -> DataFrame:
 def download_verdicts(
     downloads: DataFrame, feed: DataFrame, rules: Sequence[Rule] = QUALITY_RULES
 ) -> DataFrame:
-    """Judge each logged download as a batch that must hold every ticker it asked for."""
+    """Check each logged download as a batch that must hold every ticker it asked for."""
     verdicts = batch_verdicts(feed, requested_tickers(downloads), "download_id", rules)
     return (
         downloads.select("download_id")
@@ -66,6 +67,33 @@ def undelivered_tickers(downloads: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def open_requests(downloads: DataFrame, feed: DataFrame) -> DataFrame:
+    """The date ranges that were asked for a ticker, but that no loadable download covers.
+
+    Overlapping requests are merged and answered ones cut out by one sweep over each ticker's range
+    ends. Those are counted per day first, so a ticker in every request costs no more than another.
+    """
+    verdicts = download_verdicts(downloads, complete_bars(feed), LOAD_RULES)
+    ends = (
+        downloads.where("start_date < end_date")
+        .join(verdicts, "download_id")
+        .selectExpr("*", "explode(array_compact(tickers)) AS ticker")
+        .selectExpr("ticker", "passed", "stack(2, start_date, 1, end_date, -1) AS (date, step)")
+        .groupBy("ticker", "date")
+        .agg(F.expr("sum(step) AS asked"), F.expr("sum(if(passed, step, 0)) AS answered"))
+    )
+    in_time = Window.partitionBy("ticker").orderBy("date")
+    is_open = (F.sum("asked").over(in_time) > 0) & (F.sum("answered").over(in_time) == 0)
+    return (
+        ends.withColumn("is_open", is_open)
+        .withColumn("was_open", F.lag("is_open", 1, False).over(in_time))
+        .where("is_open != was_open")
+        .withColumn("end_date", F.lead("date").over(in_time))
+        .where("is_open")
+        .selectExpr("ticker", "date AS start_date", "end_date")
+    )
+
+
 def estimate_feed_size(feed: DataFrame) -> DataFrame:
     """Estimate the distinct tickers and bars per trading month, and over `all` months.
 

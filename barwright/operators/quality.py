@@ -82,7 +82,7 @@ def rule_report(batch: DataFrame, expected: DataFrame) -> DataFrame:
 def batch_verdicts(
     rows: DataFrame, expected: DataFrame, batch: str, rules: Sequence[Rule] = QUALITY_RULES
 ) -> DataFrame:
-    """Judge many batches in one pass: `batch_rows` and `failed_rule` per value of `batch`.
+    """Check many batches in one pass: `batch_rows` and `failed_rule` per value of `batch`.
 
     `expected` pairs each batch with its tickers. Rows are reduced per ticker and block of days,
     then per ticker, then per batch, so a huge batch is spread over the cluster like any other.

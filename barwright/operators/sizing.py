@@ -31,10 +31,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows_per_task(rows.sparkSession) * BYTES_PER_ROW
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark derives from the files read is within its broadcast threshold."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -113,12 +113,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that is much smaller, but may still grow with the data.
 
-    The lookup is written and measured. If it is small it is broadcast and `rows` stay where they
-    are; otherwise the join is salted.
+    A lookup that is not evidently small is written and measured. If it is small it is broadcast
+    and `rows` stay where they are; otherwise the join is salted.
     """
     if is_small(rows):
         return rows.join(lookup, list(on), how)
-    lookup = materialize(lookup)
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)

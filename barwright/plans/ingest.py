@@ -2,7 +2,7 @@
 
 Tickers that share a start date form a group. Groups count in list order: the first that breaks a
 rule ends the run, and those before it stay loaded. No ticker is in two groups, so all groups are
-judged in one pass and the accepted ones are appended in one write. The store is the only state,
+checked in one pass and the accepted ones are appended in one write. The store is the only state,
 which makes a restart the same thing as a run.
 """
 
@@ -105,7 +105,7 @@ def attempt_ingest(
     An absent store is created by the first group that passes.
     """
     offer = prepare_offer(universe, feed, store, window)
-    groups = _judge_groups(offer, max_groups)
+    groups = _validate_groups(offer, max_groups)
 
     inserted = store.no_rows()
     if accepted := [group.start_date for group in groups if group.status == "loaded"]:
@@ -128,7 +128,7 @@ def attempt_ingest(
 def prepare_offer(
     universe: Universe, feed: DataFrame, store: PriceStore, window: RunWindow
 ) -> Offer:
-    """Plan, extract and normalize. Rows before a ticker's start are dropped ahead of the shuffle."""
+    """Plan, extract and normalize. Rows before a ticker's start are never shuffled."""
     universe = as_universe(feed.sparkSession, universe)
     plan = materialize(plan_start_dates(universe, feed, store.read(), window))
     landed = feed.where(window.covers()).select("feed_id", *BAR_COLUMNS)
@@ -159,7 +159,7 @@ def ticker_progress(report: RunReport, stored: DataFrame) -> DataFrame:
     )
 
 
-def _judge_groups(offer: Offer, max_groups: int | None) -> list[GroupOutcome]:
+def _validate_groups(offer: Offer, max_groups: int | None) -> list[GroupOutcome]:
     """The groups in run order. There is at most one per calendar day, so they can be collected."""
     verdicts = batch_verdicts(offer.bars, offer.plan, "start_date", LOAD_RULES)
     summaries = (

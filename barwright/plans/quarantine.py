@@ -37,7 +37,7 @@ def ingest_or_quarantine(
     quarantine_location: str,
     window: RunWindow,
 ) -> QuarantineRun:
-    """Plan like the daily run, but judge bar by bar. A rerun adds nothing to either table."""
+    """Plan like the daily run, but check bar by bar. A rerun adds nothing to either table."""
     offer = prepare_offer(universe, feed, store, window)
     bars = offer.bars.withColumn("failed_rule", first_broken_rule())
     is_bad = F.col("failed_rule").isNotNull()

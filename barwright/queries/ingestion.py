@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.bars import BAR_COLUMNS, is_complete
 from barwright.operators import coverage
+from barwright.operators.downloads import open_requests
 from barwright.operators.extract import extract_window
 from barwright.operators.rules import INTEGER_VOLUME
 from barwright.plans import transform
@@ -103,6 +104,20 @@ def extraction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.extraction_groups(plan)
 
 
+def plan_extraction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next run's groups cut into requests of at most 100 tickers, as a source accepts them."""
+    data = DataFolder(spark, data_dir)
+    active, stored = data.active_securities, data.store.read()
+    plan = coverage.plan_start_dates(active, data.feed, stored, data.window)
+    return coverage.extraction_requests(plan)
+
+
+def plan_download_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges per ticker that failed or rejected downloads have left to be fetched."""
+    data = DataFolder(spark, data_dir)
+    return open_requests(data.read("downloads"), data.feed)
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back and forward the source has complete bars for each security."""
     data = DataFolder(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.analytics import portfolios, risk_parity, value_at_risk
+from barwright.analytics import portfolios, risk_parity, trade_checks
+from barwright.analytics.portfolio_risk import HistoricalScenarios, realized_risk
 from barwright.queries.folder import DataFolder
 
 
@@ -46,10 +47,28 @@ def portfolio_money_weighted_return(spark: SparkSession, data_dir: str) -> DataF
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's one-day 95% value at risk and expected shortfall."""
     data = DataFolder(spark, data_dir)
-    return value_at_risk.value_at_risk(data.trades, data.prices)
+    return HistoricalScenarios(data.trades, data.prices).value_at_risk()
+
+
+def portfolio_shortfall_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's expected shortfall attributed to the holdings that cause it."""
+    data = DataFolder(spark, data_dir)
+    return HistoricalScenarios(data.trades, data.prices).shortfall_contributions()
+
+
+def portfolio_realized_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility, downside deviation, worst day and maximum drawdown of every portfolio."""
+    data = DataFolder(spark, data_dir)
+    return realized_risk(data.trades, data.prices)
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each portfolio, the allocation in which all its holdings contribute equally to risk."""
     data = DataFolder(spark, data_dir)
     return risk_parity.risk_parity_weights(data.trades, data.prices)
+
+
+def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades booked at a price at which the security did not trade that day."""
+    data = DataFolder(spark, data_dir)
+    return trade_checks.off_market_trades(data.trades, data.prices)

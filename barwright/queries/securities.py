@@ -46,6 +46,11 @@ def maximum_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.maximum_drawdown(DataFolder(spark, data_dir).prices)
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of a tenth or more from a peak, and how long the security stayed below it."""
+    return risk.drawdown_episodes(DataFolder(spark, data_dir).prices)
+
+
 def risk_adjusted_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpe and Sortino ratios against the policy rate known on each day."""
     data = DataFolder(spark, data_dir)

@@ -8,9 +8,9 @@ WITH batches AS (
   GROUP BY ALL
 ),
 ordered AS (SELECT *, row_number() OVER (ORDER BY list_position, start_date)::INT AS run_order FROM batches),
-judged AS (SELECT *, min(run_order) FILTER (lowest_rule IS NOT NULL) OVER () AS stop FROM ordered)
+stops AS (SELECT *, min(run_order) FILTER (lowest_rule IS NOT NULL) OVER () AS stop FROM ordered)
 SELECT start_date, run_order, tickers,
        CASE WHEN run_order = stop THEN 'rejected' WHEN run_order > stop THEN 'skipped' ELSE 'loaded' END AS status,
        rows_offered, CASE WHEN status = 'loaded' THEN rows_new ELSE 0 END AS rows_inserted,
        CASE WHEN status = 'rejected' THEN lowest_rule END AS failed_rule
-FROM judged
+FROM stops

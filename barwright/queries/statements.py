@@ -5,12 +5,13 @@ from importlib.resources import files
 from textwrap import indent
 
 _FOLDER = files(__package__) / "sql"
+_INCLUDE = re.compile(r"\$\{([\w/]+)\}")
 
 
 def statement(name: str) -> str:
-    """The SQL in `sql/<name>.sql`, with each `${other}` replaced by that statement as a subquery."""
+    """The SQL in `sql/<name>.sql`, with each `${other}` statement put in as a subquery."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{([\w/]+)\}", lambda part: f"(\n{indent(statement(part[1]), '    ')}\n)", text)
+    return _INCLUDE.sub(lambda part: f"(\n{indent(statement(part[1]), '    ')}\n)", text)
 
 
 def has_statement(name: str) -> bool:

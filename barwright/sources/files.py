@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,11 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def visible_names(self) -> list[str]:
-        """Sorted names of the entries that Spark would read here; none if the path is absent."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def visible_names(self) -> Iterator[str]:
+        """Names of the entries that Spark would read here; none if the path is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -6,6 +6,7 @@ place or removed, so a DataFrame that was read before a write still sees the ear
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -78,11 +79,11 @@ class ParquetTable:
     def version(self, number: int | None = None) -> Version:
         """The given or else the current version; 0 is whatever plain Parquet lay there first."""
         if number is None:
-            number = max(map(int, self._path("_versions").visible_names()), default=0)
+            number = self._latest_number()
         if number:
             return Version(**json.loads(self._version_file(number).read_text()))
         root = SharedPath(self.spark, self.location)
-        return Version(base=root.absolute() if root.visible_names() else None)
+        return Version(base=root.absolute() if any(root.visible_names()) else None)
 
     def exists(self) -> bool:
         return self.version() != Version()
@@ -180,6 +181,13 @@ class ParquetTable:
         merged = kept.unionByName(rows.select(*self.layout.schema))
         self._swap(replace(current, source_version=source_version), outdated, merged)
 
+    def unused_folders(self) -> list[str]:
+        """Data that was replaced or never published, for a retention job. Ask between writes."""
+        used = set(self.version().folders)
+        writes = [f"_data/{name}" for name in self._path("_data").visible_names()]
+        folders = (folder for write in writes for folder in self._folders_in(write) or [write])
+        return [f"{self.location}/{folder}" for folder in folders if folder not in used]
+
     def _periods_holding(self, rows: DataFrame, version: Version) -> list[object]:
         matched = self.read_near(rows, version).join(rows, list(self.layout.key), "left_semi")
         return [row[0] for row in matched.selectExpr(self.layout.period.sql).distinct().collect()]
@@ -216,10 +224,12 @@ class ParquetTable:
         folder = f"_data/{uuid4().hex}"
         path = f"{self.location}/{folder}"
         rows.sortWithinPartitions(*filed_by, *key).write.partitionBy(filed_by).parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        if period:
-            return [f"{folder}/{name}" for name in self._path(folder).visible_names()], written
-        return [folder], written
+        return self._folders_in(folder), self.spark.read.schema(rows.schema).parquet(path)
+
+    def _folders_in(self, write: str) -> list[str]:
+        if not self.layout.period:
+            return [write]
+        return sorted(f"{write}/{name}" for name in self._path(write).visible_names())
 
     def _publish(self, current: Version, **changes) -> None:
         following = replace(current, number=current.number + 1, **changes)
@@ -231,6 +241,17 @@ class ParquetTable:
         schema = self.layout.schema
         return self.spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of thousands."""
+
+        def is_absent(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+
     def _version_file(self, number: int) -> SharedPath:
         return self._path(f"_versions/{number:08d}")
 

@@ -38,8 +38,8 @@ def start_ingestion(
         store.append_unseen(earliest_per_key(valid, BAR_KEY, "feed_id"))
 
     bars = complete_bars(feed.where(F.col("date") >= history_start))
-    judged = bars.select("feed_id", *BAR_COLUMNS, first_broken_rule().alias("failed_rule"))
-    return start(judged, load, f"{store.location}/_checkpoint", every)
+    checked = bars.select("feed_id", *BAR_COLUMNS, first_broken_rule().alias("failed_rule"))
+    return start(checked, load, f"{store.location}/_checkpoint", every)
 
 
 class CurrentBars(LiveTable):

@@ -64,7 +64,10 @@ class DownloadStatus(LiveTable):
     ) -> StreamingQuery:
         # A request for no tickers still leaves a row, with a null ticker, to show it was logged.
         requests = downloads.selectExpr(
-            "download_id", "explode_outer(tickers) AS ticker", "true AS logged", "false AS delivered"
+            "download_id",
+            "explode_outer(tickers) AS ticker",
+            "true AS logged",
+            "false AS delivered",
         )
         bars = feed.select(
             "download_id", "ticker", F.lit(False).alias("logged"), is_complete().alias("delivered")

@@ -26,8 +26,8 @@ class QuoteBoard(LiveTable):
         super().__init__(spark, location, schema, key=("ticker",))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        quotes = feed.dropna(subset=list(BAR_KEY)).where(is_finite_positive("close"))
-        return start(quotes.select("ticker", *_QUOTE), self._publish_changes, self.checkpoint, every)
+        quotes = feed.select("ticker", *_QUOTE).dropna().where(is_finite_positive("close"))
+        return start(quotes, self._publish_changes, self.checkpoint, every)
 
     def _publish_changes(self, quotes: DataFrame, batch_id: int) -> None:
         both_days = ", ".join(f"{place}_{name}" for place in _PLACES for name in _QUOTE)

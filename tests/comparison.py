@@ -22,7 +22,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
-    for got, wanted in zip(*(t.sort_by(order).to_pylist() for t in (actual, expected)), strict=True):
+    in_order = (table.sort_by(order).to_pylist() for table in (actual, expected))
+    for got, wanted in zip(*in_order, strict=True):
         assert got == wanted or all(map(_close, got.values(), wanted.values())), (got, wanted)
 
 

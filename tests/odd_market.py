@@ -16,7 +16,7 @@ DAYS = [d for n in range(640) if (d := date(2021, 3, 1) + timedelta(n)).weekday(
 NEW_DAYS = [date(2022, 12, 1), date(2022, 12, 30), date(2023, 1, 2), date(2023, 1, 3)]
 UNUSABLE = (math.nan, math.inf, -math.inf, 0.0, -3.0)
 
-# UTF-16 would sort these two the other way round than their code points do.
+# These two sort in one order by code point, and in the other in UTF-16.
 WIDE_LETTER, EMOJI = "Ａ", "\U0001f4c8"
 
 _FUNDS = ("zuva", "brk.b", "x-y")
@@ -150,7 +150,8 @@ def _feed(random: Random, closes: dict[str, dict[date, float]]) -> tuple[list[di
     faults += [{"volume": volume} for volume in (1.5, 2.0**63, -(2.0**63))]
     faults += [{"open": 12.5000004}, {"close": 12.5000006}, {"open": 0.0, "low": 0.0}]
     batches += [[bar("BAD", when, **fault)] for when, fault in zip(DAYS, faults, strict=False)]
-    batches += [[bar("BAD", when) for when in DAYS[:30:3]], [bar("ZUVB", NEW_DAYS[0], open=None)], []]
+    batches += [[bar("BAD", when) for when in DAYS[:30:3]]]
+    batches += [[bar("ZUVB", NEW_DAYS[0], open=None)], []]
 
     feed, downloads = [], []
     for number, batch in enumerate(batches):

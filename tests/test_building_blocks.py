@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from datetime import date, timedelta
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -29,7 +30,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
     other = spark.range(40).selectExpr("id DIV 2 AS key", "id AS other_id")
-    assert values(skew.salted_join(skewed, other, ["key"], how)) == values(skewed.join(other, "key", how))
+    salted = skew.salted_join(skewed, other, ["key"], how)
+    assert values(salted) == values(skewed.join(other, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge, set_conf):
@@ -63,7 +65,7 @@ def test_components_of_long_shuffled_chains(spark):
     nodes = list(range(120))
     Random(1).shuffle(nodes)
     chains = [nodes[:90], nodes[90:118], nodes[118:]]
-    links = [{"node": a, "to": b} for chain in chains for a, b in zip(chain, chain[1:], strict=False)]
+    links = [{"node": a, "to": b} for chain in chains for a, b in pairwise(chain)]
     links += [*links[:5], {"node": 500, "to": 500}]
     roots = component_roots(literal_frame(spark, links, {"node": "int", "to": "int"}))
     assert values(roots) == sorted((n, min(c)) for c in chains for n in c if n != min(c))
@@ -86,7 +88,8 @@ def test_rolling_moments_forget_an_outlier_and_see_constants_exactly(spark, size
     x[10], x[150:] = 1e9, 0.1
     records = [{"key": 0, "n": n, "x": x[n], "y": y[n]} for n in range(len(x))]
     rows = literal_frame(spark, records, {"key": "int", "n": "int", "x": "double", "y": "double"})
-    moments = with_rolling_moments(rows, "m", "x", "y", Window.partitionBy("key").orderBy("n"), size)
+    in_order = Window.partitionBy("key").orderBy("n")
+    moments = with_rolling_moments(rows, "m", "x", "y", in_order, size)
     for n, variance, covariance in values(moments, "n", "m.xx", "m.xy"):
         first = n + 1 - size
         if first < 0:

@@ -96,7 +96,8 @@ def test_quarantine_run_reports_idle_tickers_and_can_be_repeated(spark, store, t
 
 
 def test_replay_stores_the_first_accepted_values(spark, store):
-    downloads = table_of(spark, "downloads", [{"download_id": n, "tickers": ["A"]} for n in (1, 2, 3)])
+    requests = [{"download_id": number, "tickers": ["A"]} for number in (1, 2, 3)]
+    downloads = table_of(spark, "downloads", requests)
     feed = feed_of(
         spark,
         bar("A", 0, 30.0, download_id=3),

@@ -1,4 +1,4 @@
-"""Learned models, judged by their guarantees and by whether they find what was planted."""
+"""Learned models must keep their guarantees, and find what was planted."""
 
 from datetime import date
 
@@ -53,8 +53,8 @@ def test_forecast_beats_last_month_on_held_out_months(spark, sample_market, tmp_
     forecasts = backtest.forecasts.toArrow()
     expected = connect(sample_market).sql(statement("held_out_volatilities")).to_arrow_table()
     assert_same_table(forecasts.drop_columns("predicted"), expected)
-    rows = forecasts.to_pandas()
-    assert backtest.errors["model_mae"] == pytest.approx((rows.predicted - rows.actual).abs().mean())
+    misses = np.abs(forecasts["predicted"].to_numpy() - forecasts["actual"].to_numpy())
+    assert backtest.errors["model_mae"] == pytest.approx(misses.mean())
     assert backtest.errors["model_mae"] < 0.9 * backtest.errors["baseline_mae"]
     assert backtest.errors["model_mse"] < backtest.errors["baseline_mse"]
     assert LinearRegressionModel.load(location).coefficients == backtest.model.coefficients
@@ -115,11 +115,11 @@ def test_planted_faults_are_the_anomalies_but_a_reported_split_is_not(spark):
     for ticker, n in ((ticker, n) for ticker in "DE" for n in range(150)):
         close = bars[ticker, n]["close"]
         bars[ticker, n] = bar(ticker, n, 2 * close, adj_close=close, volume=500)
-    split = {"action_id": 1, "ticker": "E", "ex_date": day(150), "action_type": "split", "amount": 2}
+    split = {"ticker": "E", "ex_date": day(150), "action_type": "split", "amount": 2}
     scores = score_bars(
         prices_of(spark, *bars.values(), bar("F", 200, low=-1.0)),
         table_of(spark, "securities", [{"ticker": t, "peer_group_id": 1} for t in "ABCDE"]),
-        table_of(spark, "corporate_actions", [split]),
+        table_of(spark, "corporate_actions", [{"action_id": 1, **split}]),
     )
     assert scores.where("score >= 0").count() == len(bars)
     flagged = values(scores.where("is_anomaly"), "ticker", "date")

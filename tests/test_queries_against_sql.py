@@ -19,7 +19,9 @@ SIZE_DEPENDENT = [
     "ingest_and_refresh_returns",
     "ingest_economic_indicators",
     "ingest_wide_files",
+    "portfolio_daily_value",
     "portfolio_return_contribution",
+    "portfolio_shortfall_contribution",
     "portfolio_value_at_risk",
     "rebuild_adjusted_close",
     "replay_downloads",

@@ -38,7 +38,8 @@ def prices_from(spark, returns: dict[str, np.ndarray]):
 
 def test_feed_estimates_are_close(spark, market):
     exact = connect(market).sql(
-        "SELECT coalesce(month, 'all'), count(*), count(DISTINCT ticker), count(DISTINCT (date, ticker))"
+        "SELECT coalesce(month, 'all'), count(*),"
+        " count(DISTINCT ticker), count(DISTINCT (date, ticker))"
         " FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM price_feed)"
         " WHERE date IS NOT NULL AND ticker IS NOT NULL GROUP BY ROLLUP (month) ORDER BY 1"
     )
@@ -103,7 +104,8 @@ def test_internal_rates_are_roots(spark, market):
         " WHERE age >= 0 AND isfinite(price) GROUP BY ALL ORDER BY 1"
     )
     rows = values(QUERIES["portfolio_money_weighted_return"](spark, market))
-    for (*totals, solved, rate), (*wanted, paid, ages) in zip(rows, accounts.fetchall(), strict=True):
+    for row, account in zip(rows, accounts.fetchall(), strict=True):
+        (*totals, solved, rate), (*wanted, paid, ages) = row, account
         rates = np.array([-0.99, 10, (rate or 0) - 1e-7, (rate or 0) + 1e-7])
         surplus = wanted[2] - (1 + rates[:, None]) ** (np.array(ages) / 365) @ paid
         assert totals[:2] == wanted[:2] and totals[2] == pytest.approx(wanted[2], abs=1e-6)
@@ -112,7 +114,8 @@ def test_internal_rates_are_roots(spark, market):
 
 
 @pytest.mark.parametrize(
-    ("name", "holdings_per_task"), [("sample_market", 1024), ("odd_market", 1024), ("odd_market", 8)]
+    ("name", "holdings_per_task"),
+    [("sample_market", None), ("odd_market", None), ("odd_market", 8)],
 )
 def test_holdings_contribute_equal_risk(spark, request, name, holdings_per_task):
     market = request.getfixturevalue(name)
@@ -166,7 +169,7 @@ def assert_finds_close_pairs(found, returns: pd.DataFrame):
 
 def test_lookalikes_are_true_pairs(spark, market):
     quarter = "SELECT DISTINCT date FROM raw_market_prices ORDER BY date DESC LIMIT 64"
-    bars = connect(market).sql(f"FROM ({statement('shared/usable_bars')}) WHERE date IN ({quarter})")
+    bars = connect(market).sql(statement("shared/usable_bars")).filter(f"date IN ({quarter})")
     closes = bars.df().pivot(index="date", columns="ticker", values="adj_close").dropna(axis=1)
     found = QUERIES["approx_lookalike_securities"](spark, market)
     assert_finds_close_pairs(found, closes.pct_change().iloc[1:])

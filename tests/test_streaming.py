@@ -61,12 +61,14 @@ def test_ingestion_neither_loses_nor_doubles_rows(spark, odd_market, store, tmp_
     landing = Landing(spark, odd_market, tmp_path, order="feed_id")
     store.copy_from(PriceStore(spark, f"{odd_market}/raw_market_prices.parquet"))
     quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), QUARANTINE)
-    run_with_a_crash(
-        lambda piece: start_ingestion(landing.land("price_feed", piece), store, quarantine.location),
-        monkeypatch,
-    )
+
+    def start_after_landing(piece):
+        return start_ingestion(landing.land("price_feed", piece), store, quarantine.location)
+
+    run_with_a_crash(start_after_landing, monkeypatch)
     sql = connect(odd_market).sql
-    assert_same_table(store.read().toArrow(), sql(statement("stream_ingest_prices")).to_arrow_table())
+    expected = sql(statement("stream_ingest_prices")).to_arrow_table()
+    assert_same_table(store.read().toArrow(), expected)
     invalid = sql(statement("shared/checked_rows")).filter("NOT valid AND date >= '2020-01-01'")
     assert values(quarantine.read(), "feed_id") == sorted(invalid.select("feed_id").fetchall())
 
@@ -86,9 +88,11 @@ def test_live_table_bears_any_order_and_a_crash(
 ):
     monkeypatch.setattr(sinks, "UPSERTS_PER_FOLD", 2)
     landing, table = Landing(spark, odd_market, tmp_path), live_table(spark, str(tmp_path / "live"))
-    run_with_a_crash(
-        lambda piece: table.follow(*(landing.land(source, piece) for source in sources)), monkeypatch
-    )
+
+    def start_after_landing(piece):
+        return table.follow(*(landing.land(source, piece) for source in sources))
+
+    run_with_a_crash(start_after_landing, monkeypatch)
     expected = connect(odd_market).sql(statement(name)).to_arrow_table()
     assert_same_table(table.read().select(expected.column_names).toArrow(), expected)
 

@@ -59,6 +59,7 @@ def test_upsert_rewrites_only_the_periods_with_replaced_rows(spark, store):
     kept = set(before.folders) & set(store.version().folders)
     assert kept == set(before.folders_of([2021]))
     assert values(store.read(), "ticker", "close") == [("A", 10), ("A", 20), ("A", 20), ("B", 10)]
+    assert store.unused_folders() == [f"{store.location}/{before.folders_of([2022])[0]}"]
     assert values(earlier_read, "close") == [(10,)] * 3
 
 

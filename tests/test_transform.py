@@ -19,7 +19,8 @@ from tests.rows import bar, day, feed_of, values
 
 
 def test_window_includes_its_start_but_not_its_end(spark):
-    feed = feed_of(spark, *(bar("A", n, adj_close=9.0) for n in range(4)), bar("a", 1), bar(None, 1))
+    wanted = [bar("A", number, adj_close=9.0) for number in range(4)]
+    feed = feed_of(spark, *wanted, bar("a", 1), bar(None, 1))
     rows = extract_window(feed, ["A", "A", "B"], RunWindow(day(1), day(3)))
     assert values(rows, "date", "close", "adj_close") == [(day(1), 10, 9), (day(2), 10, 9)]
 

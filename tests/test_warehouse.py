@@ -96,9 +96,10 @@ def test_refresh_replaces_only_months_with_new_bars(spark, tmp_path):
     new = prices_of(spark, bar("A", 32, 20.0))
     models.write_monthly_bars(old, table.location)
     before = table.version()
+    expected = [("A", 10, 1), ("A", 20, 2), ("B", 10, 1)]
     for _ in range(2):
         months = models.refresh_months(old.union(new), new, table.location)
-        assert values(months, "ticker", "close", "bars") == [("A", 10, 1), ("A", 20, 2), ("B", 10, 1)]
+        assert values(months, "ticker", "close", "bars") == expected
     assert set(before.folders) & set(table.version().folders) == set(before.folders_of([day(0)]))
 
 
