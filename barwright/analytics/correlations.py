@@ -94,14 +94,15 @@ def lookalikes(
     quarter = prices.groupBy("date").count().orderBy(F.desc("date")).take(days)
     if len(quarter) < days:
         return empty_frame(prices.sparkSession, _LOOKALIKES)
-    planes = _hyperplanes(min(day["count"] for day in quarter), threshold, bucket_size)
+    tickers = min(day["count"] for day in quarter)
+    planes = _hyperplanes(tickers, threshold, bucket_size)
     hashed = materialize(
         usable_bars(prices.where(F.col("date") >= quarter[-1].date))
         .groupBy("ticker")
         .agg(F.expr("sort_array(collect_list(struct(date, adj_close))).adj_close AS closes"))
         .where(F.size("closes") == days)
         .mapInArrow(
-            partial(pairs.hash_directions, planes=planes),
+            partial(pairs.hash_directions, planes=planes, buckets=math.ceil(tickers / bucket_size)),
             "ticker string, direction array<double>, buckets array<bigint>",
         )
     )

@@ -11,6 +11,7 @@ from barwright.analytics.holdings import (
 )
 from barwright.analytics.prices import bar_returns, so_far, throughout
 from barwright.functions.numbers import annualized, without_noise
+from barwright.operators.sizing import reusable
 from barwright.operators.skew import salted_join
 from barwright.sources.scratch import materialize
 
@@ -42,70 +43,71 @@ def realized_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-class HistoricalScenarios:
-    """What today's holdings would have made on each past date.
+def value_at_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each portfolio's one-day 95% value at risk and expected shortfall, as money amounts."""
+    return (
+        _tail_days(_valued_holdings(trades, prices), _packed_returns(prices))
+        .groupBy("portfolio_id")
+        .agg(
+            F.expr("max(scenarios) AS scenarios"),
+            F.expr("max(total_value) AS market_value"),
+            F.expr("0 - max(total_value * scenario_return) AS var_95"),
+            F.expr("0 - avg(total_value * scenario_return) AS expected_shortfall"),
+        )
+    )
 
-    A scenario's return is the value-weighted mean over the holdings that have a return on its
-    date. Returns travel as one array per holding and are unpacked in the task that sums them.
-    """
 
-    def __init__(self, trades: DataFrame, prices: DataFrame):
-        holdings = current_holdings(trades, prices).select("portfolio_id", "ticker", "market_value")
-        self._holdings = materialize(holdings)
-        self._large = large_portfolios(self._holdings)
-        series = (
-            bar_returns(prices)
-            .groupBy("ticker")
-            .agg(F.expr("collect_list(struct(date, daily_return)) AS series"))
-            .selectExpr("ticker", "series.date AS dates", "series.daily_return AS returns")
-        )
-        with_series = salted_join(self._holdings, series, ["ticker"], "left")
-        self._with_series = by_portfolio(with_series, self._large)
-
-    def value_at_risk(self) -> DataFrame:
-        """Each portfolio's one-day 95% value at risk and expected shortfall, as money amounts."""
-        return (
-            self._tail_days()
-            .groupBy("portfolio_id")
-            .agg(
-                F.expr("max(scenarios) AS scenarios"),
-                F.expr("max(total_value) AS market_value"),
-                F.expr("0 - max(total_value * scenario_return) AS var_95"),
-                F.expr("0 - avg(total_value * scenario_return) AS expected_shortfall"),
-            )
-        )
+def shortfall_contributions(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each holding's part of its portfolio's expected shortfall; a hedge has a negative one."""
+    holdings, returns = _valued_holdings(trades, prices), reusable(_packed_returns(prices))
+    tail_day = "struct(date, total_value / covered_value / tail_size AS weight)"
+    tails = (
+        _tail_days(holdings, returns)
+        .groupBy("portfolio_id")
+        .agg(F.expr(f"collect_list({tail_day}) AS tail"))
+    )
+    with_tails = reusable(salted_join(holdings, tails, ["portfolio_id"]))
+    own_return = "coalesce(get(returns, int(array_position(dates, day.date)) - 1), 0)"
+    loss = f"aggregate(tail, 0d, (loss, day) -> loss - day.weight * {own_return})"
+    return salted_join(with_tails, returns, ["ticker"], "left").selectExpr(
+        *holdings.columns, f"market_value * {loss} AS shortfall_contribution"
+    )
 
-    def shortfall_contributions(self) -> DataFrame:
-        """Each holding's part of its portfolio's expected shortfall; a hedge has a negative one."""
-        weight = "total_value / covered_value / tail_size"
-        tails = (
-            self._tail_days()
-            .groupBy("portfolio_id")
-            .agg(F.expr(f"collect_list(struct(date, {weight} AS weight)) AS tail"))
-        )
-        own_return = "coalesce(get(returns, int(array_position(dates, day.date)) - 1), 0)"
-        loss = f"aggregate(tail, 0d, (loss, day) -> loss - day.weight * {own_return})"
-        return self._with_series.join(
-            self._large.replicate(tails), self._large.salted_keys
-        ).selectExpr(*self._holdings.columns, f"market_value * {loss} AS shortfall_contribution")
-
-    def _tail_days(self) -> DataFrame:
-        """The worst twentieth of each portfolio's scenarios; of equal ones, the earlier."""
-        totals = self._holdings.groupBy("portfolio_id").agg(
-            F.expr("sum(market_value) AS total_value")
-        )
-        worst_first = Window.partitionBy("portfolio_id").orderBy("scenario_return", "date")
-        return (
-            self._with_series.selectExpr("*", "posexplode_outer(dates) AS (i, date)")
-            .where("date IS NOT NULL")
-            .groupBy("portfolio_id", "date")
-            .agg(
-                F.expr("sum(market_value) AS covered_value"),
-                F.expr("sum(market_value * returns[i]) / sum(market_value) AS scenario_return"),
-            )
-            .withColumn("place", F.row_number().over(worst_first))
-            .withColumn("scenarios", F.count("*").over(throughout(worst_first)))
-            .withColumn("tail_size", F.ceil(F.col("scenarios") / DAYS_PER_TAIL_DAY))
-            .where(f"place <= tail_size AND scenarios >= {DAYS_PER_TAIL_DAY}")
-            .join(totals, "portfolio_id")
+
+def _valued_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    holdings = current_holdings(trades, prices)
+    return materialize(holdings.select("portfolio_id", "ticker", "market_value"))
+
+
+def _packed_returns(prices: DataFrame) -> DataFrame:
+    """One row per ticker, so that returns are unpacked only in the task that sums them."""
+    return (
+        bar_returns(prices)
+        .groupBy("ticker")
+        .agg(F.expr("collect_list(struct(date, daily_return)) AS series"))
+        .selectExpr("ticker", "series.date AS dates", "series.daily_return AS returns")
+    )
+
+
+def _tail_days(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """The worst twentieth of each portfolio's scenarios; of equal ones, the earlier.
+
+    A scenario is a past date. Its return is the mean, weighted by today's values, of the holdings
+    that have a return on it.
+    """
+    totals = holdings.groupBy("portfolio_id").agg(F.expr("sum(market_value) AS total_value"))
+    worst_first = Window.partitionBy("portfolio_id").orderBy("scenario_return", "date")
+    return (
+        by_portfolio(salted_join(holdings, returns, ["ticker"]), large_portfolios(holdings))
+        .selectExpr("*", "posexplode(dates) AS (i, date)")
+        .groupBy("portfolio_id", "date")
+        .agg(
+            F.expr("sum(market_value) AS covered_value"),
+            F.expr("sum(market_value * returns[i]) / sum(market_value) AS scenario_return"),
         )
+        .withColumn("place", F.row_number().over(worst_first))
+        .withColumn("scenarios", F.count("*").over(throughout(worst_first)))
+        .withColumn("tail_size", F.ceil(F.col("scenarios") / DAYS_PER_TAIL_DAY))
+        .where(f"place <= tail_size AND scenarios >= {DAYS_PER_TAIL_DAY}")
+        .join(totals, "portfolio_id")
+    )

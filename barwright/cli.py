@@ -16,6 +16,7 @@ from barwright.session import build_session
 from barwright.sources.landed import read_csv_folder, read_landed, stream_landed
 from barwright.sources.price_store import PriceStore
 from barwright.streaming.bars import start_ingestion
+from barwright.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ class Commands:
         options = self.options
         feed = stream_landed(self.spark, "price_feed", options.feed, options.files_per_batch)
         start_ingestion(
-            feed, self._store, options.quarantine, options.history_start, options.every
+            feed, self._store, options.quarantine, options.history_start, Runner(options.every)
         ).awaitTermination()
 
     def ingest_indicators(self) -> None:

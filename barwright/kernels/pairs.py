@@ -48,13 +48,15 @@ def spanning_links(tile: pa.Table, min_days: int, threshold: float) -> pa.Table:
     return pa.table({"node": tile["ticker"].take(linked), "to": tile["ticker"].take(least[linked])})
 
 
-def hash_directions(batches: Batches, planes: np.ndarray) -> Batches:
+def hash_directions(batches: Batches, planes: np.ndarray, buckets: int) -> Batches:
     """Turn `closes` into the `direction` of their returns, and its bucket in every band.
 
-    `planes` has the shape (bands, bits, returns). A bucket tells on which side of each of its
-    band's planes the direction lies. Constant returns have no direction and are left out.
+    `planes` has the shape (bands, bits, returns). Directions on the same sides of all of a band's
+    planes share a bucket. Most such patterns are rare, so they are hashed into `buckets` that are
+    each worth a matrix product. Constant returns have no direction and are left out.
     """
     bands, bits, size = planes.shape
+    codes = np.random.default_rng(0).integers(2**56, size=bits)
     for batch in filter(len, batches):
         closes = to_matrix(batch["closes"])
         returns = closes[:, 1:] / closes[:, :-1] - 1
@@ -65,7 +67,7 @@ def hash_directions(batches: Batches, planes: np.ndarray) -> Batches:
             {
                 "ticker": batch["ticker"].take(varying),
                 "direction": from_matrix(directions),
-                "buckets": from_matrix(sides @ (1 << np.arange(bits, dtype=np.int64))),
+                "buckets": from_matrix(sides @ codes % buckets),
             }
         )
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
-from barwright.functions.bars import BAR_KEY, is_complete
-from barwright.functions.days import day_block, distinct_days_in_block
+from barwright.functions.bars import is_complete
+from barwright.functions.days import day_bit, day_block, distinct_days_in_block
 from barwright.operators.ordering import OrderedGroups
-from barwright.operators.skew import salted_join
+from barwright.operators.skew import lookup_join
 
 TICKERS_PER_REQUEST = 100
 
@@ -108,5 +108,16 @@ def extraction_groups(plan: DataFrame) -> DataFrame:
 
 
 def unstored_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose date and ticker are not stored. Repeats stay, and a null never matches."""
-    return salted_join(rows, stored.select(*BAR_KEY), BAR_KEY, "left_anti").select(*rows.columns)
+    """The rows whose date and ticker are not stored. Repeats stay, and a null never matches.
+
+    An anti join would shuffle every stored key. Here they shrink to one bit each first.
+    """
+    masks = stored.groupBy("ticker", day_block("date").alias("_block")).agg(
+        F.bit_or(day_bit("date")).alias("_stored_days")
+    )
+    in_blocks = rows.withColumn("_block", day_block("date"))
+    return (
+        lookup_join(in_blocks, masks, ["ticker", "_block"], "left")
+        .where(F.coalesce(day_bit("date").bitwiseAND(F.col("_stored_days")), F.lit(0)) == 0)
+        .select(*rows.columns)
+    )

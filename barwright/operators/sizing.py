@@ -43,14 +43,18 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """One task per core for a small input, and the session's full number for any other."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(rows) else most_tasks(spark)
+
+
 def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition by `columns` for a step that computes a lot per byte.
 
     Adaptive execution sizes partitions by their bytes, and would give a small input to one core.
     """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if is_small(rows) else most_tasks(spark)
-    return rows.repartition(tasks, *columns)
+    return rows.repartition(tasks_for(rows), *columns)
 
 
 def for_even_files(rows: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, BAR_KEY
+from barwright.operators.coverage import unstored_rows
 from barwright.operators.normalize import current_source_bars, with_integer_volume
 from barwright.operators.revisions import changed_rows
 from barwright.operators.rules import first_broken_rule, is_loadable
@@ -48,9 +49,9 @@ def repair_gaps(feed: DataFrame, store: PriceStore, window: RunWindow) -> GapRep
     """Add the source's good bars that are missing between a ticker's first and last stored day."""
     stored = store.read().select(*BAR_KEY)
     spans = stored.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    unstored = unstored_rows(feed.select("feed_id", *BAR_COLUMNS), stored)
     candidates = materialize(
-        current_source_bars(feed, window)
-        .join(stored, list(BAR_KEY), "left_anti")
+        current_source_bars(unstored, window)
         .join(spans, "ticker")
         .where("date > first AND date < last")
         .select("feed_id", *BAR_COLUMNS, first_broken_rule().alias("failed_rule"))

@@ -24,6 +24,7 @@ RETURNS = Layout(
     schema={"ticker": "string", "date": "date", "prev_date": "date", "daily_return": "double"},
     key=("ticker", "date"),
     period=BY_YEAR,
+    dense=True,
 )
 
 

@@ -48,8 +48,7 @@ def ingest_files(files: DataFrame, store: PriceStore, rejects_location: str) ->
 
     bars = complete_bars(rows).select("file_id", *BAR_COLUMNS)
     passing = lookup_join(bars, rejected.select("file_id"), ["file_id"], "left_anti")
-    first_offers = earliest_per_key(passing, BAR_KEY, "file_id")
-    unseen = unstored_rows(first_offers, store.read_near(bars))
+    unseen = earliest_per_key(unstored_rows(passing, store.read_near(bars)), BAR_KEY, "file_id")
     inserted = materialize(with_integer_volume(unseen).select(*BAR_COLUMNS, "file_id"))
     store.append(inserted)
     log.info("Inserted %d bars; rejected files: %s", inserted.count(), count_by(rejected, "reason"))

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.analytics import portfolios, risk_parity, trade_checks
-from barwright.analytics.portfolio_risk import HistoricalScenarios, realized_risk
+from barwright.analytics import portfolio_risk, portfolios, risk_parity, trade_checks
 from barwright.queries.folder import DataFolder
 
 
@@ -47,19 +46,19 @@ def portfolio_money_weighted_return(spark: SparkSession, data_dir: str) -> DataF
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's one-day 95% value at risk and expected shortfall."""
     data = DataFolder(spark, data_dir)
-    return HistoricalScenarios(data.trades, data.prices).value_at_risk()
+    return portfolio_risk.value_at_risk(data.trades, data.prices)
 
 
 def portfolio_shortfall_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's expected shortfall attributed to the holdings that cause it."""
     data = DataFolder(spark, data_dir)
-    return HistoricalScenarios(data.trades, data.prices).shortfall_contributions()
+    return portfolio_risk.shortfall_contributions(data.trades, data.prices)
 
 
 def portfolio_realized_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility, downside deviation, worst day and maximum drawdown of every portfolio."""
     data = DataFolder(spark, data_dir)
-    return realized_risk(data.trades, data.prices)
+    return portfolio_risk.realized_risk(data.trades, data.prices)
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:

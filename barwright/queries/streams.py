@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.operators.sizing import tasks_for
 from barwright.queries.folder import DataFolder
 from barwright.streaming.bars import CurrentBars, start_ingestion
 from barwright.streaming.monitors import DownloadStatus, HourlyQuality
 from barwright.streaming.positions import LivePositions
 from barwright.streaming.quotes import QuoteBoard
+from barwright.streaming.runner import Runner
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing feed's incomplete, invalid and backfilled rows, hour by hour."""
     data = DataFolder(spark, data_dir)
     hours = HourlyQuality(spark, data.output("hourly_quality"))
-    hours.follow(data.stream("price_feed")).awaitTermination()
+    hours.follow(data.stream("price_feed"), _sized_for(data.feed)).awaitTermination()
     return hours.read()
 
 
@@ -46,7 +48,8 @@ def stream_download_completeness(spark: SparkSession, data_dir: str) -> DataFram
     """Which downloads are complete, and which are still short of tickers."""
     data = DataFolder(spark, data_dir)
     status = DownloadStatus(spark, data.output("download_status"))
-    status.follow(data.stream("downloads"), data.stream("price_feed")).awaitTermination()
+    downloads, feed = data.stream("downloads"), data.stream("price_feed")
+    status.follow(downloads, feed, _sized_for(data.feed)).awaitTermination()
     return status.read()
 
 
@@ -54,5 +57,9 @@ def stream_portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio positions from trades that may be redelivered or booked late."""
     data = DataFolder(spark, data_dir)
     positions = LivePositions(spark, data.output("positions"))
-    positions.follow(data.stream("portfolio_trades")).awaitTermination()
+    positions.follow(data.stream("portfolio_trades"), _sized_for(data.trades)).awaitTermination()
     return positions.read()
+
+
+def _sized_for(landed: DataFrame) -> Runner:
+    return Runner(partitions=tasks_for(landed))

@@ -1,12 +1,10 @@
 """The table of validated daily bars."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwright.functions.bars import BAR_KEY
-from barwright.operators.sizing import fits_broadcast
+from barwright.operators.coverage import unstored_rows
 from barwright.sources.schemas import STORED_BAR
-from barwright.sources.scratch import materialize
 from barwright.sources.tables import Layout, ParquetTable, Period
 
 BY_YEAR = Period("year", "year(date)")
@@ -22,14 +20,5 @@ class PriceStore(ParquetTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, Layout(STORED_BAR, BAR_KEY, BY_YEAR))
 
-    def _narrow(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Go by each ticker's own dates, so that one backfill does not shuffle the whole store."""
-        spans = materialize(
-            rows.groupBy("ticker").agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
-        )
-        first, last = spans.agg(F.min("_from"), F.max("_to")).first()
-        stored = stored.where(F.col("date").between(F.lit(first), F.lit(last)))
-        if not fits_broadcast(spans):
-            return stored
-        within = stored.join(F.broadcast(spans), "ticker").where("date BETWEEN _from AND _to")
-        return within.select(*stored.columns)
+    def _without_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return unstored_rows(rows, stored)

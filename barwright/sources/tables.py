@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.operators.pick import earliest_per_key
 from barwright.operators.sizing import for_even_files, is_small
 from barwright.operators.skew import salted_join
 from barwright.sources.files import SharedPath
@@ -101,9 +102,15 @@ class ParquetTable:
         return empty_frame(self.spark, self.layout.schema)
 
     def read_near(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
-        """The stored rows that could share a key with `rows`; files out of range are skipped."""
+        """The stored rows whose key lies within the range of dates or ids that `rows` span."""
         stored = self.read(version)
-        return stored if is_small(stored) else self._narrow(stored, rows)
+        names = [name for name, kind in rows.dtypes if name in self.layout.key and kind != "string"]
+        if not names or is_small(stored):
+            return stored
+        bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        for name, (least, greatest) in zip(names, bounds, strict=True):
+            stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+        return stored
 
     def read_appended(self, earlier: Version, later: Version) -> DataFrame | None:
         """The rows appended between two versions, or None if others were rewritten meanwhile."""
@@ -128,14 +135,17 @@ class ParquetTable:
         """Add all of `rows`, creating the table if need be, and return them as written."""
         return self._append(rows, self.version())
 
-    def append_unseen(self, rows: DataFrame) -> DataFrame:
+    def append_unseen(self, rows: DataFrame, first_by: str | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them as written.
 
-        The first write of a key wins, so a rerun adds nothing. `rows` are not deduplicated.
+        The first write of a key wins, so a rerun adds nothing. Of `rows` that share a key, the one
+        with the least `first_by` is added, or without that column all of them.
         """
-        current, key = self.version(), self.layout.key
+        current = self.version()
         if not current.is_empty:
-            rows = salted_join(rows, self.read_near(rows, current).select(*key), key, "left_anti")
+            rows = self._without_keys_of(rows, self.read_near(rows, current))
+        if first_by:
+            rows = earliest_per_key(rows, self.layout.key, first_by)
         return self._append(rows, current)
 
     def overwrite(
@@ -163,7 +173,7 @@ class ParquetTable:
         current = self.version()
         others = ~F.expr(self.layout.period.sql).isin(*periods)
         unfiled = self.read(Version(base=current.base)).where(others)
-        self._swap(current, current.folders_of(periods), rows.unionByName(unfiled))
+        self.replace_folders(current, current.folders_of(periods), rows.unionByName(unfiled))
 
     def upsert(self, rows: DataFrame, source_version: int | None = None) -> None:
         """Insert `rows`, or replace the stored rows with their keys.
@@ -179,7 +189,13 @@ class ParquetTable:
         outdated = current.folders_of(periods)
         kept = self.read(Version(base=current.base, folders=outdated)).join(rows, key, "left_anti")
         merged = kept.unionByName(rows.select(*self.layout.schema))
-        self._swap(replace(current, source_version=source_version), outdated, merged)
+        self.replace_folders(replace(current, source_version=source_version), outdated, merged)
+
+    def replace_folders(self, current: Version, outdated: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of the `outdated` folders, and of any `base`, of `current`."""
+        folders, _ = self._write(rows)
+        kept = [folder for folder in current.folders if folder not in outdated]
+        self._publish(current, base=None, folders=kept + folders)
 
     def unused_folders(self) -> list[str]:
         """Data that was replaced or never published, for a retention job. Ask between writes."""
@@ -192,23 +208,14 @@ class ParquetTable:
         matched = self.read_near(rows, version).join(rows, list(self.layout.key), "left_semi")
         return [row[0] for row in matched.selectExpr(self.layout.period.sql).distinct().collect()]
 
-    def _narrow(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        key = self.layout.key
-        bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
-        for name, (least, greatest) in zip(key, bounds, strict=True):
-            stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
-        return stored
+    def _without_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return salted_join(rows, stored, self.layout.key, "left_anti")
 
     def _append(self, rows: DataFrame, current: Version) -> DataFrame:
         folders, written = self._write(rows)
         self._publish(current, folders=current.folders + folders)
         return written.select(*self.layout.schema)
 
-    def _swap(self, current: Version, outdated: Sequence[str], rows: DataFrame) -> None:
-        folders, _ = self._write(rows)
-        kept = [folder for folder in current.folders if folder not in outdated]
-        self._publish(current, base=None, folders=kept + folders)
-
     def _write(self, rows: DataFrame, by_key_range: bool = False) -> tuple[list[str], DataFrame]:
         """Write rows where no reader looks yet; return the new folders and their contents."""
         schema, key, period = self.layout.schema, self.layout.key, self.layout.period
@@ -219,7 +226,7 @@ class ParquetTable:
         if by_key_range:
             rows = rows.repartitionByRange(*filed_by, *key)
         elif not self.layout.dense:
-            lane = F.pmod(F.xxhash64(key[0]), F.lit(LANES_PER_PERIOD))
+            lane = F.spark_partition_id() % LANES_PER_PERIOD
             rows = for_even_files(rows.withColumn("_lane", lane), *filed_by, "_lane").drop("_lane")
         folder = f"_data/{uuid4().hex}"
         path = f"{self.location}/{folder}"

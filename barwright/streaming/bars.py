@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.config import HISTORY_START
 from barwright.functions.bars import BAR_COLUMNS, BAR_KEY
 from barwright.operators.normalize import complete_bars
-from barwright.operators.pick import earliest_per_key, latest_per_key
+from barwright.operators.pick import latest_per_key
 from barwright.operators.rules import first_broken_rule, is_loadable
 from barwright.plans.quarantine import QUARANTINE
 from barwright.sources.price_store import PriceStore
 from barwright.sources.schemas import STORED_BAR
 from barwright.sources.tables import ParquetTable
-from barwright.streaming.sinks import LiveTable, start
+from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
+from barwright.streaming.sinks import LiveTable
 
 
 def start_ingestion(
@@ -23,7 +24,7 @@ def start_ingestion(
     store: PriceStore,
     quarantine_location: str,
     history_start: date = HISTORY_START,
-    every: str | None = None,
+    runner: Runner = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each unstored key's first valid delivery to the store, and quarantine invalid rows.
 
@@ -35,11 +36,11 @@ def start_ingestion(
     def load(batch: DataFrame, batch_id: int) -> None:
         quarantine.append_unseen(batch.where("failed_rule IS NOT NULL"))
         valid = batch.where("failed_rule IS NULL").drop("failed_rule")
-        store.append_unseen(earliest_per_key(valid, BAR_KEY, "feed_id"))
+        store.append_unseen(valid, first_by="feed_id")
 
     bars = complete_bars(feed.where(F.col("date") >= history_start))
     checked = bars.select("feed_id", *BAR_COLUMNS, first_broken_rule().alias("failed_rule"))
-    return start(checked, load, f"{store.location}/_checkpoint", every)
+    return runner.start(checked, load, f"{store.location}/_checkpoint")
 
 
 class CurrentBars(LiveTable):
@@ -49,9 +50,9 @@ class CurrentBars(LiveTable):
         schema = {**STORED_BAR, "feed_id": "bigint"}
         super().__init__(spark, location, schema, key=("ticker", "date"), revision="feed_id")
 
-    def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, feed: DataFrame, runner: Runner = UNTIL_CAUGHT_UP) -> StreamingQuery:
         def write(batch: DataFrame, batch_id: int) -> None:
             self.upsert(latest_per_key(batch, BAR_KEY, "feed_id"), batch_id)
 
         valid = complete_bars(feed).where(is_loadable()).select("feed_id", *BAR_COLUMNS)
-        return start(valid, write, self.checkpoint, every)
+        return runner.start(valid, write, self.checkpoint)

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwright.functions.bars import is_complete
 from barwright.operators.rules import is_loadable
-from barwright.streaming.sinks import LiveTable, start
+from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
+from barwright.streaming.sinks import LiveTable
 
 BACKFILL_AGE_DAYS = 30
 
@@ -22,7 +23,7 @@ class HourlyQuality(LiveTable):
         schema = {"fetch_date": "date", "fetch_hour": "int", **dict.fromkeys(counts, "bigint")}
         super().__init__(spark, location, schema, key=("fetch_date", "fetch_hour"))
 
-    def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, feed: DataFrame, runner: Runner = UNTIL_CAUGHT_UP) -> StreamingQuery:
         fetch_date = F.col("fetched_at").cast("date")
         hours = feed.groupBy(
             fetch_date.alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour")
@@ -32,7 +33,7 @@ class HourlyQuality(LiveTable):
             F.count_if(is_complete() & ~is_loadable()).alias("rows_invalid"),
             F.count_if(F.datediff(fetch_date, "date") > BACKFILL_AGE_DAYS).alias("rows_backfilled"),
         )
-        return start(hours, self.upsert, self.checkpoint, every)
+        return runner.start(hours, self.upsert, self.checkpoint)
 
 
 class DownloadStatus(LiveTable):
@@ -60,7 +61,7 @@ class DownloadStatus(LiveTable):
         )
 
     def follow(
-        self, downloads: DataFrame, feed: DataFrame, every: str | None = None
+        self, downloads: DataFrame, feed: DataFrame, runner: Runner = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         # A request for no tickers still leaves a row, with a null ticker, to show it was logged.
         requests = downloads.selectExpr(
@@ -81,7 +82,7 @@ class DownloadStatus(LiveTable):
                 F.expr("count_if(NOT logged) AS rows_landed"),
             )
         )
-        return start(tickers, self._sum_up, self.checkpoint, every)
+        return runner.start(tickers, self._sum_up, self.checkpoint)
 
     def _sum_up(self, changed_tickers: DataFrame, batch_id: int) -> None:
         touched = self._tickers.upsert(changed_tickers, batch_id).select("download_id")

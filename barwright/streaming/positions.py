@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.streaming.sinks import LiveTable, start
+from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
+from barwright.streaming.sinks import LiveTable
 
 
 class LivePositions(LiveTable):
@@ -23,7 +24,7 @@ class LivePositions(LiveTable):
         }
         super().__init__(spark, location, schema, key=("portfolio_id", "ticker"))
 
-    def follow(self, trades: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, trades: DataFrame, runner: Runner = UNTIL_CAUGHT_UP) -> StreamingQuery:
         positions = (
             trades.select("trade_id", "portfolio_id", "ticker", "quantity", "trade_date")
             .dropDuplicates(["trade_id"])
@@ -34,4 +35,4 @@ class LivePositions(LiveTable):
                 F.max("trade_date").alias("last_trade_date"),
             )
         )
-        return start(positions, self.upsert, self.checkpoint, every)
+        return runner.start(positions, self.upsert, self.checkpoint)

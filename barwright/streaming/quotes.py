@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.functions.bars import BAR_KEY
 from barwright.functions.numbers import is_finite_positive, relative_change
 from barwright.operators.pick import latest_per_key
-from barwright.streaming.sinks import LiveTable, start
+from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
+from barwright.streaming.sinks import LiveTable
 
 _QUOTE = {"date": "date", "close": "double", "feed_id": "bigint"}
 _PLACES = {"last": 1, "prev": 2}
@@ -25,9 +26,9 @@ class QuoteBoard(LiveTable):
         schema = {"ticker": "string", **quotes, "day_change": "double"}
         super().__init__(spark, location, schema, key=("ticker",))
 
-    def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, feed: DataFrame, runner: Runner = UNTIL_CAUGHT_UP) -> StreamingQuery:
         quotes = feed.select("ticker", *_QUOTE).dropna().where(is_finite_positive("close"))
-        return start(quotes, self._publish_changes, self.checkpoint, every)
+        return runner.start(quotes, self._publish_changes, self.checkpoint)
 
     def _publish_changes(self, quotes: DataFrame, batch_id: int) -> None:
         both_days = ", ".join(f"{place}_{name}" for place in _PLACES for name in _QUOTE)

@@ -1,16 +1,13 @@
-"""What the streaming jobs share: a table that is cheap to upsert into, and the way they start."""
-
-from collections.abc import Callable
+"""A table that is cheap to upsert into, batch after batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators.pick import latest_per_key
+from barwright.operators.sizing import input_bytes
 from barwright.operators.skew import lookup_join
 from barwright.sources.schemas import Schema
-from barwright.sources.scratch import scratch_scope
-from barwright.sources.tables import Layout, ParquetTable
+from barwright.sources.tables import Layout, ParquetTable, Version
 
 BATCH_ID = "batch_id"
 UPSERTS_PER_FOLD = 24
@@ -20,7 +17,7 @@ class LiveTable:
     """A keyed table whose upserts cost what the batch holds, not what the table holds.
 
     An upsert appends its rows, and a read keeps each key's row with the greatest `revision`, so a
-    replayed batch changes nothing. Every so often the table is folded to one row per key.
+    replayed batch changes nothing. Every so often, upserts are folded to one row per key.
     """
 
     def __init__(
@@ -31,50 +28,38 @@ class LiveTable:
         key: tuple[str, ...],
         revision: str = BATCH_ID,
     ):
-        self.checkpoint = f"{location}/_checkpoint"
-        self._columns, self._key, self._revision = list(schema), key, revision
         layout = Layout({**schema, revision: "bigint"}, key, dense=True)
-        self._table = ParquetTable(spark, location, layout)
+        self.table = ParquetTable(spark, location, layout)
+        self.checkpoint = f"{location}/_checkpoint"
+        self._columns, self._revision = list(schema), revision
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; if given, only those that match a row of `among` on all its columns."""
-        version = self._table.version()
-        rows = self._table.read(version)
-        if among is not None:
-            rows = lookup_join(rows, among.distinct(), among.columns, "left_semi")
-        if len(version.folders) > 1:
-            rows = latest_per_key(rows, self._key, self._revision)
-        return rows.select(*self._columns)
+        """The current rows; if given, only those that match `among` on its key columns."""
+        version = self.table.version()
+        if among is None:
+            rows = self.table.read(version)
+        else:
+            near = self.table.read_near(among, version)
+            rows = lookup_join(near, among.distinct(), among.columns, "left_semi")
+        return (self._latest(rows) if len(version.folders) > 1 else rows).select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace `rows`, which must have unique keys, and return them as written."""
-        written = self._table.append(rows.withColumn(BATCH_ID, F.lit(batch_id)))
-        if len(self._table.version().folders) > UPSERTS_PER_FOLD:
-            self._table.overwrite(latest_per_key(self._table.read(), self._key, self._revision))
+        written = self.table.append(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        if len(self.table.version().folders) > UPSERTS_PER_FOLD:
+            self._fold()
         return written
 
+    def _fold(self) -> None:
+        """Merge the upserts, but leave out an earlier fold until later ones have outgrown it."""
+        version = self.table.version()
+        sizes = [input_bytes(self.table.read(Version(folders=[f]))) for f in version.folders]
+        first = 0
+        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        newer = version.folders[first:]
+        merged = self._latest(self.table.read(Version(folders=newer)))
+        self.table.replace_folders(version, newer, merged)
 
-def start(
-    rows: DataFrame,
-    write_batch: Callable[[DataFrame, int], object],
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Hand each batch's new or changed rows to `write_batch`, which must bear being replayed.
-
-    With an interval such as "1 minute" in `every`, the query runs until stopped. Without one it
-    works off what has landed and ends.
-    """
-
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            write_batch(batch, batch_id)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(write_and_tidy)
-        .start()
-    )
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.table.layout.key, self._revision)

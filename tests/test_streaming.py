@@ -107,3 +107,13 @@ def test_board_publishes_corrections_but_not_backfills(spark, tmp_path, monkeypa
         board.follow(stream_landed(spark, "price_feed", str(tmp_path / "feed"))).awaitTermination()
     assert published == [[("A",), ("B",)], [("A",)]]
     assert values(board.read(), "ticker", "day_change") == [("A", 0.25), ("B", 0.0)]
+
+
+def test_folding_small_upserts_leaves_a_large_earlier_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "UPSERTS_PER_FOLD", 2)
+    live = sinks.LiveTable(spark, str(tmp_path), {"id": "bigint", "n": "bigint"}, key=("id",))
+    for batch_id, size in enumerate((5000, 2, 1)):
+        live.upsert(spark.range(size).selectExpr("id", f"{batch_id} AS n"), batch_id)
+    large, _ = live.table.version().folders
+    assert [large] == live.table.version(1).folders
+    assert values(live.read().groupBy("n").count()) == [(0, 4998), (1, 1), (2, 1)]

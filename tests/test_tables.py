@@ -72,11 +72,10 @@ def test_second_writer_is_refused(spark, store):
     assert values(store.read(), "ticker") == [("B",)]
 
 
-def test_large_store_is_searched_only_near_the_batch(spark, store, set_conf):
+def test_large_store_is_searched_only_near_the_batch(spark, store, as_if_huge):
     store.append(prices_of(spark, *(bar(ticker, n) for ticker in "ABC" for n in range(10))))
-    set_conf("spark.barwright.rowsPerTask", 8)
-    batch = prices_of(spark, bar("A", 0), bar("B", 9), bar("B", 10))
-    assert values(store.read_near(batch), "ticker", "date") == [("A", day(0)), ("B", day(9))]
+    batch = prices_of(spark, bar("A", 9), bar("B", 9), bar("B", 10))
+    assert values(store.read_near(batch), "ticker", "date") == [("A", day(9)), ("B", day(9))]
     assert values(store.append_unseen(batch), "ticker", "date") == [("B", day(10))]
 
 
