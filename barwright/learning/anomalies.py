@@ -74,6 +74,8 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
 
 def normal_ranges(signals: DataFrame) -> DataFrame:
     """The learned model: per ticker, each signal's median and spread."""
+    # Half of all bars have no spike, so its scale is learned from the swing that every bar has.
+    signals = signals.withColumn("spike", F.col("swing"))
     deciles = (F.percentile_approx(n, [0.1, 0.5, 0.9], 100).alias(n) for n in SPREAD_FLOORS)
     spreads = {n: (F.col(n)[2] - F.col(n)[0]) / _DECILE_RANGE for n in SPREAD_FLOORS}
     own = materialize(
@@ -138,6 +140,7 @@ def _signals(bars: DataFrame, actions: DataFrame) -> DataFrame:
             "peer_group_id",
             "(own_return - coalesce(peer_return, 0)) / patience AS move",
             "if(own_return * next_return < 0, lesser_step, 0) AS spike",
+            "(own_return - next_return) / 2 AS swing",
             "ln(try_divide(open, fair_open)) / patience AS opening_gap",
             "ln(high / low) AS day_range",
             "ln(nullif(volume, 0) * close) AS log_volume",

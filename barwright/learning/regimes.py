@@ -1,7 +1,7 @@
 """Tell calm markets from stressed ones.
 
 Spark condenses all bars and releases into one row per market day. On that series, which the
-calendar bounds, a two-state hidden Markov model is fitted. Market behaviour is what each state
+calendar bounds, a two-state hidden Markov model is fitted. The market's move is what each state
 emits, and the economy shifts the odds of a change of state (Filardo, 1994). Were the indicators
 emitted too, their slow trends would split the history into eras instead of regimes.
 """
@@ -55,8 +55,7 @@ def market_conditions(prices: DataFrame, observations: DataFrame) -> DataFrame:
     """Per market day, how securities moved and the national indicators released by then.
 
     Moves are measured in each ticker's own average move, so it does not matter which kinds of
-    security are listed. `market_move` is their mean, `dispersion` their spread around it and
-    `turbulence` their mean size.
+    security are listed. `market_move` is their mean, and `turbulence` their mean size.
     """
     moves = (
         bar_returns(prices)
@@ -82,13 +81,9 @@ def market_conditions(prices: DataFrame, observations: DataFrame) -> DataFrame:
 def _stress_probabilities(days: Sequence[Row]) -> np.ndarray:
     """Fit the model by expectation-maximization; the more turbulent state is the stressed one."""
     seen = np.array([day.market_move is not None for day in days])
-    move, dispersion, turbulence = _z_scores(days, ("market_move", "dispersion", "turbulence")).T
-    if not turbulence.any():
+    move, turbulence = _z_scores(days, ("market_move", "turbulence")).T
+    if not (move.any() and turbulence.any()):
         return np.zeros(len(days))
-    # Securities differ in beta, so any big move disperses them; only the rest is further evidence.
-    sizes = np.column_stack([np.ones(len(days)), np.abs(move), move**2])[seen]
-    unexplained = dispersion[seen] - sizes @ np.linalg.lstsq(sizes, dispersion[seen])[0]
-    emitted = np.column_stack([move[seen], unexplained])
 
     # The log-odds of stress on a day have one term for the state before and one per indicator.
     economy = _z_scores(days, _INDICATORS)[:, None].repeat(2, axis=1)
@@ -96,7 +91,7 @@ def _stress_probabilities(days: Sequence[Row]) -> np.ndarray:
     weights = prior = np.array([-PERSISTENCE, PERSISTENCE, *np.zeros(len(_INDICATORS))])
     stress, likelihood = np.where(turbulence > 0, 0.9, 0.1), np.ones((len(days), 2))
     for _ in range(MAX_ITERATIONS):
-        likelihood[seen] = _likelihoods(emitted, stress[seen])
+        likelihood[seen] = _likelihoods(move[seen], stress[seen])
         to_stress = 1 / (1 + np.exp(-terms @ weights))
         switches = _smooth(likelihood, np.stack([1 - to_stress, to_stress], axis=2))
 
@@ -118,14 +113,14 @@ def _z_scores(days: Sequence[Row], names: Sequence[str]) -> np.ndarray:
     return ((known - known.mean(axis=0)) / known.std(axis=0)).filled(0.0)
 
 
-def _likelihoods(emitted: np.ndarray, stress: np.ndarray) -> np.ndarray:
-    """Each day's relative likelihood under a Gaussian fitted to the calm and the stressed days."""
-    logs = []
-    for share in (1 - stress + 1e-9, stress + 1e-9):
-        squares = (emitted - np.average(emitted, axis=0, weights=share)) ** 2
-        variance = np.average(squares, axis=0, weights=share) + VARIANCE_FLOOR
-        logs.append(-(squares / variance + np.log(variance)).sum(axis=1) / 2)
-    return np.exp(np.column_stack(logs) - np.maximum(*logs)[:, None])
+def _likelihoods(moves: np.ndarray, stress: np.ndarray) -> np.ndarray:
+    """Each move's relative likelihood under a Gaussian fitted to the calm and the stressed days."""
+    shares = np.column_stack([1 - stress, stress]) + 1e-9
+    shares /= shares.sum(axis=0)
+    squares = (moves[:, None] - moves @ shares) ** 2
+    variances = (squares * shares).sum(axis=0) + VARIANCE_FLOOR
+    logs = -(squares / variances + np.log(variances)) / 2
+    return np.exp(logs - logs.max(axis=1, keepdims=True))
 
 
 def _smooth(likelihood: np.ndarray, transitions: np.ndarray) -> np.ndarray:

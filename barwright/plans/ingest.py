@@ -67,6 +67,13 @@ class GroupOutcome:
     rows_inserted: int = 0
     failed_rule: int | None = None
 
+    def __str__(self) -> str:
+        return (
+            f"Group {self.run_order} of {self.tickers} tickers from {self.start_date} was"
+            f" {self.status}: {self.rows_dropped} rows dropped, {self.rows_offered} offered"
+            f" and {self.rows_inserted} inserted"
+        )
+
 
 @dataclass(frozen=True)
 class RunReport:
