@@ -69,7 +69,7 @@ def rolling_comparison(prices: DataFrame, securities: DataFrame, days: int = QUA
             "date",
             _change("adj_close", days).alias("security_return"),
             _change("benchmark_close", days).alias("benchmark_return"),
-            F.try_divide("moments.xy", "moments.xx").alias("beta"),
+            F.try_divide("moments_xy", "moments_xx").alias("beta"),
         )
         .where("security_return IS NOT NULL")
     )

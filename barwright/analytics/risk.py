@@ -29,7 +29,7 @@ def rolling_volatility(prices: DataFrame) -> DataFrame:
     """Annualized volatility over the last month's and quarter's returns, and an exponential one."""
 
     def volatility(moments: str, size: int) -> Column:
-        return annualized(F.sqrt(F.col(moments).xx * (size / (size - 1)))).alias(f"vol_{size}")
+        return annualized(F.expr(f"sqrt({moments}_xx * {size} / {size - 1})")).alias(f"vol_{size}")
 
     history, value = by_ticker(), "daily_return"
     rows = bar_returns(on_all_cores(prices, "ticker"))

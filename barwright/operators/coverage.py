@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from barwright.config import RunWindow
 from barwright.functions.bars import is_complete
 from barwright.functions.days import day_bit, day_block, distinct_days_in_block
+from barwright.operators.extract import Universe, as_universe
 from barwright.operators.ordering import OrderedGroups
 from barwright.operators.skew import lookup_join
 
 TICKERS_PER_REQUEST = 100
 
 
-def source_coverage(universe: DataFrame, feed: DataFrame, window: RunWindow) -> DataFrame:
+def source_coverage(universe: Universe, feed: DataFrame, window: RunWindow) -> DataFrame:
     """Per listed ticker, the first and last day with a complete bar and the number of such days."""
     blocks = (
         feed.where(window.covers() & is_complete())
@@ -28,7 +29,8 @@ def source_coverage(universe: DataFrame, feed: DataFrame, window: RunWindow) ->
         F.max("last").alias("source_max_date"),
         F.sum("days").alias("source_days"),
     )
-    return universe.select("ticker").join(covered, "ticker", "left").fillna({"source_days": 0})
+    listed = as_universe(feed.sparkSession, universe).select("ticker")
+    return listed.join(covered, "ticker", "left").fillna({"source_days": 0})
 
 
 def stored_coverage(stored: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def stored_coverage(stored: DataFrame) -> DataFrame:
 
 
 def plan_start_dates(
-    universe: DataFrame, feed: DataFrame, stored: DataFrame, window: RunWindow
+    universe: Universe, feed: DataFrame, stored: DataFrame, window: RunWindow
 ) -> DataFrame:
     """Give each ticker of the universe a `start_date` and the `reason` for it.
 
@@ -56,7 +58,8 @@ def plan_start_dates(
     """
     sourced = feed.where(window.covers() & is_complete())
     sightings = (
-        universe.selectExpr("ticker", "list_position", "true AS listed")
+        as_universe(feed.sparkSession, universe)
+        .selectExpr("ticker", "list_position", "true AS listed")
         .unionByName(sourced.selectExpr("ticker", "date AS sourced"), allowMissingColumns=True)
         .unionByName(stored.selectExpr("ticker", "date(date) AS stored"), allowMissingColumns=True)
     )

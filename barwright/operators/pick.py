@@ -1,4 +1,4 @@
-"""Choose one row per key.
+"""Choose the first or last row per key, or value per column.
 
 These are aggregations, not windows, so each task reduces its own copies of a key before the
 shuffle. Picking column by column keeps numeric columns in Spark's fast hash aggregation.
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ENDS = ("min", "max")
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     """Each key's row with the greatest `by`. Rows that tie must be copies."""
@@ -20,6 +22,19 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     return _pick(rows, key, by, "min")
 
 
+def value_ranges(rows: DataFrame) -> dict[str, list]:
+    """The least and the greatest value of every column.
+
+    Text cannot be aggregated in a hash table, so rows are grouped by it first.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    ends = [f"{end}({n}) AS {end}_{n}" for n in rows.columns if n not in texts for end in _ENDS]
+    reduced = rows.groupBy(*texts).agg(F.count("*"), *map(F.expr, ends))
+    reduced = reduced.withColumns({f"{end}_{n}": F.col(n) for n in texts for end in _ENDS})
+    ranges = (f"array(min(min_{name}), max(max_{name})) AS {name}" for name in rows.columns)
+    return reduced.selectExpr(*ranges).first().asDict()
+
+
 def _pick(rows: DataFrame, key: Sequence[str], by: str, extreme: str) -> DataFrame:
     values = [name for name in rows.columns if name not in (*key, by)]
     picks = [f"{extreme}_by({name}, {by}) AS {name}" for name in values]

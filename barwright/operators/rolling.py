@@ -1,49 +1,60 @@
-"""Variance and covariance over a sliding frame, at a fraction of the frame's cost."""
+"""Variance and covariance over a sliding frame, at a fraction of the frame's cost.
+
+Spark aggregates a sliding frame afresh for every row. Here a wide frame is pooled from adjacent
+narrow ones instead (Chan et al., 1979): 63 rows are 3 frames of 21, which are 3 frames of 7. Unlike
+differences of running sums, this loses no digits after an outlier, and a constant stretch has a
+variance of exactly 0.
+
+Moments called `name` are four columns: the means `name_x` and `name_y`, the population variance
+`name_xx` and the covariance `name_xy`. They are null while the frame is short or holds a null.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+_MOMENTS = ("x", "y", "xx", "xy")
+_POOL_SIZES = (2, 3, 5, 7)
+
 
 def with_rolling_moments(
     rows: DataFrame, name: str, x: str, y: str, window: WindowSpec, size: int
 ) -> DataFrame:
-    """Add the struct `name` with moments of the last `size` rows; null until that many have `x`.
-
-    Its fields are the means `x` and `y`, the population variance `xx` and covariance `xy`.
-
-    Spark aggregates a sliding frame afresh for every row. Here a wide frame is pooled from adjacent
-    narrow ones instead (Chan et al., 1979): 63 rows are 3 frames of 21, which are 3 frames of 7.
-    Unlike differences of running sums, this loses no digits after an outlier, and a constant
-    stretch has a variance of exactly 0.
-    """
-    count = next((n for n in range(2, size) if size % n == 0), None)
-    if count is None:
+    """Add the moments of columns `x` and `y` over the last `size` rows."""
+    if count := next((n for n in _POOL_SIZES if size % n == 0), None):
+        narrow = with_rolling_moments(rows, name, x, y, window, size // count)
+        return with_pooled_moments(narrow, name, name, window, size // count, count)
+    if size == 1:
+        moments = [F.col(x), F.col(y), F.lit(0.0), F.lit(0.0)]
+    else:
         frame = window.rowsBetween(1 - size, 0)
-        fields = {"x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "xy": F.covar_pop(x, y)}
-        moments = F.struct(*(value.over(frame).alias(field) for field, value in fields.items()))
-        return rows.withColumn(name, F.when(F.count(x).over(frame) == size, moments))
-    narrow = with_rolling_moments(rows, name, x, y, window, size // count)
-    return with_pooled_moments(narrow, name, name, window, size // count, count)
+        is_full = F.regr_count(x, y).over(frame) == size
+        aggregates = (F.avg(x), F.avg(y), F.var_pop(x), F.covar_pop(x, y))
+        moments = [F.when(is_full, aggregate.over(frame)) for aggregate in aggregates]
+    return rows.withColumns({f"{name}_{m}": v for m, v in zip(_MOMENTS, moments, strict=True)})
 
 
 def with_pooled_moments(
     rows: DataFrame, name: str, narrow: str, window: WindowSpec, size: int, count: int
 ) -> DataFrame:
-    """Add `name`: the moments over `count` adjacent frames, given those of `size` in `narrow`."""
-    parts = [f"_part_{i}" for i in range(count)]
-
-    def mean(term: str) -> str:
-        return f"(({' + '.join(term.format(p=part) for part in parts)}) / {count})"
-
-    # Means are taken relative to the newest frame's, so that equal ones cancel exactly.
-    dx, dy = "({p}.x - _part_0.x)", "({p}.y - _part_0.y)"
-    pooled = (
-        f"_part_0.x + {mean(dx)} AS x, _part_0.y + {mean(dy)} AS y,"
-        f" {mean(f'{{p}}.xx + {dx} * {dx}')} - {mean(dx)} * {mean(dx)} AS xx,"
-        f" {mean(f'{{p}}.xy + {dx} * {dy}')} - {mean(dx)} * {mean(dy)} AS xy"
-    )
-    return (
-        rows.withColumns({p: F.lag(narrow, i * size).over(window) for i, p in enumerate(parts)})
-        .withColumn(name, F.expr(f"if({parts[-1]} IS NULL, NULL, struct({pooled}))"))
-        .drop(*parts)
-    )
+    """Add the moments over `count` adjacent frames, given the `narrow` ones over `size` rows."""
+    earlier = {
+        f"_{moment}_{i}": F.lag(f"{narrow}_{moment}", i * size).over(window)
+        for moment in _MOMENTS
+        for i in range(1, count)
+    }
+
+    def averaged(terms: Iterable[str]) -> str:
+        return f"(({' + '.join(terms)}) / {count})"
+
+    # Earlier means are taken relative to the newest frame's, so that equal ones cancel exactly.
+    offsets = {m: [f"(_{m}_{i} - {narrow}_{m})" for i in range(1, count)] for m in "xy"}
+    pooled = {}
+    for m in "xy":
+        within = averaged([f"{narrow}_x{m}", *(f"_x{m}_{i}" for i in range(1, count))])
+        products = averaged(f"{a} * {b}" for a, b in zip(offsets["x"], offsets[m], strict=True))
+        between = f"({products} - {averaged(offsets['x'])} * {averaged(offsets[m])})"
+        pooled[f"{name}_{m}"] = F.expr(f"{narrow}_{m} + {averaged(offsets[m])}")
+        pooled[f"{name}_x{m}"] = F.expr(f"{within} + {between}")
+    return rows.withColumns(earlier).withColumns(pooled).drop(*earlier)

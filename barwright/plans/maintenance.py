@@ -70,8 +70,7 @@ def compact(store: PriceStore) -> DataFrame:
     Each file gets its own range of tickers, so that a read of a few tickers skips most files.
     The store switches to the new files only once they have been checked against the old ones.
     """
-    old = store.read()
-    return store.overwrite(old, check=lambda new: require_same_bars(old, new), by_key_range=True)
+    return store.rewrite(check=require_same_bars)
 
 
 def require_same_bars(old: DataFrame, new: DataFrame) -> None:

@@ -103,4 +103,4 @@ def refresh_months(prices: DataFrame, new_bars: DataFrame, location: str) -> Dat
 def _rebuild(rows: DataFrame, location: str, layout: Layout) -> DataFrame:
     written = ParquetTable(rows.sparkSession, location, layout).overwrite(rows)
     log.info("Wrote %s", location)
-    return written.select(*layout.schema)
+    return written

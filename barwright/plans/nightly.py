@@ -50,13 +50,13 @@ class ReturnTable(ParquetTable):
         rewritten, any return may have changed, and all are computed.
         """
         followed, version = self.version().source_version, store.version()
-        prices = store.read(version)
-        new = None if followed is None else store.read_appended(store.version(followed), version)
-        if new is None:
+        added = None if followed is None else version.appended_since(store.versions.get(followed))
+        if added is None:
             old = self.read()
             self.build(store)
             return changed_rows(self.read(), old, RETURNS.key)
-        changes = materialize(_changes_after(usable_bars(new), usable_bars(prices), self.read()))
+        new_bars, bars = usable_bars(store.read(added)), usable_bars(store.read(version))
+        changes = materialize(_changes_after(new_bars, bars, self.read()))
         self.upsert(changes, source_version=version.number)
         log.info("Refreshed %s: %s", self.location, count_by(changes, "change"))
         return changes

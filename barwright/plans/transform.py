@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.bars import is_complete
-from barwright.operators.normalize import normalize_batches
+from barwright.operators.normalize import complete_bars, normalize_batches, with_integer_volume
 from barwright.operators.reshape import csv_to_long, has_valid_header, wide_to_long
 from barwright.reporting import warn_about
 
 log = logging.getLogger(__name__)
 
 
+def transform_wide_frame(wide: DataFrame) -> DataFrame:
+    """Typed, rounded long bars from one wide download. A fractional volume fails the job."""
+    return with_integer_volume(complete_bars(wide_to_long(wide)))
+
+
 def transform_wide_pulls(pulls: DataFrame) -> DataFrame:
     """Typed, rounded long bars from wide pulls; each `pull_id` is one batch."""
     rows = wide_to_long(pulls, keep=["pull_id"])

@@ -5,21 +5,20 @@ Each write goes to a new folder under `_data`. It takes effect when a numbered f
 place or removed, so a DataFrame that was read before a write still sees the earlier rows.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.pick import earliest_per_key
+from barwright.operators.pick import earliest_per_key, value_ranges
 from barwright.operators.sizing import for_even_files, is_small
 from barwright.operators.skew import salted_join
 from barwright.sources.files import SharedPath
 from barwright.sources.literals import empty_frame
 from barwright.sources.schemas import Schema, ddl
+from barwright.sources.versions import Version, VersionFiles
 
 # Lets several cores write a period that is too small for Spark to split by size.
 LANES_PER_PERIOD = 8
@@ -47,28 +46,6 @@ class Layout:
     dense: bool = False
 
 
-@dataclass(frozen=True)
-class Version:
-    """The contents of a table after one write.
-
-    `base` is plain Parquet that the table started from, and `folders` are its own writes. A
-    derived table notes in `source_version` how far it has followed its source.
-    """
-
-    number: int = 0
-    base: str | None = None
-    folders: list[str] = field(default_factory=list)
-    source_version: int | None = None
-
-    @property
-    def is_empty(self) -> bool:
-        return not (self.base or self.folders)
-
-    def folders_of(self, periods: Collection[object]) -> list[str]:
-        wanted = set(map(str, periods))
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
-
-
 class ParquetTable:
     """A table with one writer at a time. Columns are always matched by name."""
 
@@ -76,15 +53,10 @@ class ParquetTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.layout = layout
+        self.versions = VersionFiles(spark, self.location)
 
-    def version(self, number: int | None = None) -> Version:
-        """The given or else the current version; 0 is whatever plain Parquet lay there first."""
-        if number is None:
-            number = self._latest_number()
-        if number:
-            return Version(**json.loads(self._version_file(number).read_text()))
-        root = SharedPath(self.spark, self.location)
-        return Version(base=root.absolute() if any(root.visible_names()) else None)
+    def version(self) -> Version:
+        return self.versions.latest()
 
     def exists(self) -> bool:
         return self.version() != Version()
@@ -92,7 +64,7 @@ class ParquetTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows. An absent table has none; any other read error is raised."""
         version = version or self.version()
-        rows = self._scan([f"{self.location}/{folder}" for folder in version.folders])
+        rows = self._scan([self._resolve(folder) for folder in version.folders])
         if not version.base:
             return rows
         base = self._scan([version.base])
@@ -102,34 +74,28 @@ class ParquetTable:
         return empty_frame(self.spark, self.layout.schema)
 
     def read_near(self, rows: DataFrame, version: Version | None = None) -> DataFrame:
-        """The stored rows whose key lies within the range of dates or ids that `rows` span."""
+        """The stored rows within the range that `rows` span in each of the key columns they have.
+
+        The ranges are literals, so that Spark skips the files outside them.
+        """
         stored = self.read(version)
-        names = [name for name, kind in rows.dtypes if name in self.layout.key and kind != "string"]
-        if not names or is_small(stored):
+        if is_small(stored):
             return stored
-        bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
-        for name, (least, greatest) in zip(names, bounds, strict=True):
+        key = [name for name in self.layout.key if name in rows.columns]
+        for name, (least, greatest) in value_ranges(rows.select(*key)).items():
             stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
         return stored
 
-    def read_appended(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows appended between two versions, or None if others were rewritten meanwhile."""
-        if earlier.base != later.base or not set(earlier.folders) <= set(later.folders):
-            return None
-        return self.read(Version(folders=sorted(set(later.folders) - set(earlier.folders))))
-
     def copy_from(self, source: "ParquetTable") -> None:
         """Start as a copy of `source`, which no later write here will touch.
 
-        Plain Parquet is shared instead of duplicated, so it must outlive the copy.
+        Its files are shared instead of duplicated, so they must outlive the copy.
         """
-        original = source.version()
         if self.exists():
             raise FileExistsError(f"There already is a table at {self.location}")
-        if original.folders:
-            self.overwrite(source.read(original))
-        elif original != Version():
-            self._publish(Version(), base=original.base)
+        if (original := source.version()) != Version():
+            folders = [source._path(folder).absolute() for folder in original.folders]
+            self.versions.publish_after(Version(), base=original.base, folders=folders)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of `rows`, creating the table if need be, and return them as written."""
@@ -151,21 +117,33 @@ class ParquetTable:
     def overwrite(
         self,
         rows: DataFrame,
-        *,
         check: Callable[[DataFrame], None] | None = None,
         source_version: int | None = None,
-        by_key_range: bool = False,
     ) -> DataFrame:
-        """Make `rows` the whole table, and return them as written, with their period.
+        """Make `rows` the whole table, and return them as written.
 
         `check` sees the written rows first; if it raises, the table stays as it was.
-        `by_key_range` spends a sampling pass on giving each file its own range of keys.
         """
         current = self.version()
-        folders, written = self._write(rows, by_key_range)
+        folders, written = self._write(rows)
         if check:
             check(written)
-        self._publish(current, base=None, folders=folders, source_version=source_version)
+        self.versions.publish_after(
+            current, base=None, folders=folders, source_version=source_version
+        )
+        return written.select(*self.layout.schema)
+
+    def rewrite(self, check: Callable[[DataFrame, DataFrame], None]) -> DataFrame:
+        """Write the same rows into one folder per period, with a range of keys per file.
+
+        `check` compares the old and the new rows before the table switches over. Returns the new
+        ones with the period that their folder names.
+        """
+        current = self.version()
+        old = self.read(current)
+        folders, written = self._write(old, by_key_range=True)
+        check(old, written)
+        self.versions.publish_after(current, base=None, folders=folders)
         return written
 
     def overwrite_periods(self, rows: DataFrame, periods: Collection[object]) -> None:
@@ -195,14 +173,14 @@ class ParquetTable:
         """Put `rows` in the place of the `outdated` folders, and of any `base`, of `current`."""
         folders, _ = self._write(rows)
         kept = [folder for folder in current.folders if folder not in outdated]
-        self._publish(current, base=None, folders=kept + folders)
+        self.versions.publish_after(current, base=None, folders=kept + folders)
 
     def unused_folders(self) -> list[str]:
         """Data that was replaced or never published, for a retention job. Ask between writes."""
         used = set(self.version().folders)
         writes = [f"_data/{name}" for name in self._path("_data").visible_names()]
         folders = (folder for write in writes for folder in self._folders_in(write) or [write])
-        return [f"{self.location}/{folder}" for folder in folders if folder not in used]
+        return [self._resolve(folder) for folder in folders if folder not in used]
 
     def _periods_holding(self, rows: DataFrame, version: Version) -> list[object]:
         matched = self.read_near(rows, version).join(rows, list(self.layout.key), "left_semi")
@@ -213,7 +191,7 @@ class ParquetTable:
 
     def _append(self, rows: DataFrame, current: Version) -> DataFrame:
         folders, written = self._write(rows)
-        self._publish(current, folders=current.folders + folders)
+        self.versions.publish_after(current, folders=current.folders + folders)
         return written.select(*self.layout.schema)
 
     def _write(self, rows: DataFrame, by_key_range: bool = False) -> tuple[list[str], DataFrame]:
@@ -229,7 +207,7 @@ class ParquetTable:
             lane = F.spark_partition_id() % LANES_PER_PERIOD
             rows = for_even_files(rows.withColumn("_lane", lane), *filed_by, "_lane").drop("_lane")
         folder = f"_data/{uuid4().hex}"
-        path = f"{self.location}/{folder}"
+        path = self._resolve(folder)
         rows.sortWithinPartitions(*filed_by, *key).write.partitionBy(filed_by).parquet(path)
         return self._folders_in(folder), self.spark.read.schema(rows.schema).parquet(path)
 
@@ -238,29 +216,15 @@ class ParquetTable:
             return [write]
         return sorted(f"{write}/{name}" for name in self._path(write).visible_names())
 
-    def _publish(self, current: Version, **changes) -> None:
-        following = replace(current, number=current.number + 1, **changes)
-        self._version_file(following.number).publish_text(json.dumps(asdict(following)))
-
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.no_rows()
         schema = self.layout.schema
         return self.spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
 
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last of thousands."""
-
-        def is_absent(number: int) -> bool:
-            return not self._version_file(number).exists()
-
-        beyond = 1
-        while not is_absent(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
-
-    def _version_file(self, number: int) -> SharedPath:
-        return self._path(f"_versions/{number:08d}")
+    def _resolve(self, folder: str) -> str:
+        """A table's own folders are relative, so that it can be moved; shared ones are not."""
+        return f"{self.location}/{folder}" if folder.startswith("_data") else folder
 
-    def _path(self, relative: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location}/{relative}")
+    def _path(self, folder: str) -> SharedPath:
+        return SharedPath(self.spark, self._resolve(folder))

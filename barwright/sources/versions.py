@@ -1,0 +1,70 @@
+"""The small files that say which Parquet folders make up a table."""
+
+import json
+from bisect import bisect_left
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import SparkSession
+
+from barwright.sources.files import SharedPath
+
+
+@dataclass(frozen=True)
+class Version:
+    """The contents of a table after one write.
+
+    `base` is plain Parquet that the table started from, and `folders` were written since. A
+    derived table notes in `source_version` how far it has followed its source.
+    """
+
+    number: int = 0
+    base: str | None = None
+    folders: list[str] = field(default_factory=list)
+    source_version: int | None = None
+
+    @property
+    def is_empty(self) -> bool:
+        return not (self.base or self.folders)
+
+    def folders_of(self, periods: Collection[object]) -> list[str]:
+        wanted = set(map(str, periods))
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
+    def appended_since(self, earlier: "Version") -> "Version | None":
+        """Just what was added after `earlier`, or None if anything was replaced meanwhile."""
+        if earlier.base != self.base or not set(earlier.folders) <= set(self.folders):
+            return None
+        return Version(folders=sorted(set(self.folders) - set(earlier.folders)))
+
+
+class VersionFiles:
+    """One JSON file per version of the table at `location`, numbered from 1 without gaps."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+
+    def get(self, number: int) -> Version:
+        """Version 0 has no file: it is whatever plain Parquet lay at the location first."""
+        if number:
+            return Version(**json.loads(self._file(number).read_text()))
+        root = SharedPath(self._spark, self._location)
+        return Version(base=root.absolute() if any(root.visible_names()) else None)
+
+    def latest(self) -> Version:
+        """Found by bisection, which takes a few probes where a listing has thousands of entries."""
+        beyond = 1
+        while not self._is_absent(beyond):
+            beyond *= 2
+        return self.get(bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_absent))
+
+    def publish_after(self, current: Version, **changes) -> None:
+        """Make `current` with `changes` the next version; fails if another writer came first."""
+        following = replace(current, number=current.number + 1, **changes)
+        self._file(following.number).publish_text(json.dumps(asdict(following)))
+
+    def _is_absent(self, number: int) -> bool:
+        return not self._file(number).exists()
+
+    def _file(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location}/_versions/{number:08d}")

@@ -7,7 +7,8 @@ from barwright.operators.pick import latest_per_key
 from barwright.operators.sizing import input_bytes
 from barwright.operators.skew import lookup_join
 from barwright.sources.schemas import Schema
-from barwright.sources.tables import Layout, ParquetTable, Version
+from barwright.sources.tables import Layout, ParquetTable
+from barwright.sources.versions import Version
 
 BATCH_ID = "batch_id"
 UPSERTS_PER_FOLD = 24

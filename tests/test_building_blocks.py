@@ -82,7 +82,7 @@ def test_calendar_numbers_days_across_blocks_and_before_1970(spark):
     assert values(numbered.withColumn("market_day", calendar.date_of("day"))) == expected
 
 
-@pytest.mark.parametrize("size", [5, 12, 63])
+@pytest.mark.parametrize("size", [5, 12, 22, 63])
 def test_rolling_moments_forget_an_outlier_and_see_constants_exactly(spark, size):
     x, y = np.random.default_rng(3).normal(0, 0.01, (2, 220))
     x[10], x[150:] = 1e9, 0.1
@@ -90,7 +90,7 @@ def test_rolling_moments_forget_an_outlier_and_see_constants_exactly(spark, size
     rows = literal_frame(spark, records, {"key": "int", "n": "int", "x": "double", "y": "double"})
     in_order = Window.partitionBy("key").orderBy("n")
     moments = with_rolling_moments(rows, "m", "x", "y", in_order, size)
-    for n, variance, covariance in values(moments, "n", "m.xx", "m.xy"):
+    for n, variance, covariance in values(moments, "n", "m_xx", "m_xy"):
         first = n + 1 - size
         if first < 0:
             assert variance is None

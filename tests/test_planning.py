@@ -1,7 +1,6 @@
 from datetime import datetime
 
 from barwright.operators import coverage
-from barwright.operators.extract import as_universe
 from barwright.sources.literals import literal_frame
 from tests.rows import WINDOW, bar, day, feed_of, prices_of, values
 
@@ -9,7 +8,7 @@ START = WINDOW.history_start
 
 
 def test_each_case_gets_its_start_date(spark):
-    universe = as_universe(spark, ["BACK", "GAP", "MUTE", "NEW", "OLDER"])
+    universe = ["BACK", "GAP", "MUTE", "NEW", "OLDER"]
     feed = feed_of(
         spark,
         bar("BACK", 0),
@@ -31,7 +30,7 @@ def test_each_case_gets_its_start_date(spark):
 
 
 def test_absent_or_empty_store_makes_every_ticker_new(spark, store):
-    universe, feed = as_universe(spark, ["A", "B"]), feed_of(spark, bar("A", 0))
+    universe, feed = ["A", "B"], feed_of(spark, bar("A", 0))
     absent = store.read()
     store.append(prices_of(spark))
     for stored in (absent, store.read()):
@@ -44,18 +43,17 @@ def test_stored_table_needs_only_its_keys_and_may_hold_timestamps(spark):
     schema = {"date": "timestamp_ntz", "ticker": "string"}
     stored = literal_frame(spark, [{"date": datetime(2021, 1, 1), "ticker": "A"}], schema)
     feed = feed_of(spark, bar("A", 0))
-    plan = coverage.plan_start_dates(as_universe(spark, "A"), feed, stored, WINDOW)
+    plan = coverage.plan_start_dates("A", feed, stored, WINDOW)
     assert values(plan, "start_date", "reason") == [(day(0), "incremental")]
 
 
 def test_source_coverage_counts_complete_days_once(spark):
     feed = feed_of(spark, bar("A", 0, open=None), bar("A", 1), bar("A", 1), bar("A", 200))
-    found = coverage.source_coverage(as_universe(spark, ["A", "B"]), feed, WINDOW)
+    found = coverage.source_coverage(["A", "B"], feed, WINDOW)
     assert values(found) == [("A", day(1), day(200), 2), ("B", None, None, 0)]
 
 
 def test_a_long_group_keeps_list_order_across_requests(spark, store, as_if_huge):
     tickers = [f"T{n}" for n in reversed(range(230))]
-    universe = as_universe(spark, tickers)
-    plan = coverage.plan_start_dates(universe, feed_of(spark), store.read(), WINDOW)
+    plan = coverage.plan_start_dates(tickers, feed_of(spark), store.read(), WINDOW)
     assert values(coverage.extraction_groups(plan)) == [(START, 230, ",".join(tickers))]

@@ -13,6 +13,7 @@ from barwright.sources.landed import stream_landed
 from barwright.sources.price_store import PriceStore
 from barwright.sources.schemas import SCHEMAS
 from barwright.sources.tables import ParquetTable
+from barwright.sources.versions import VersionFiles
 from barwright.streaming import sinks
 from barwright.streaming.bars import CurrentBars, start_ingestion
 from barwright.streaming.monitors import DownloadStatus, HourlyQuality
@@ -44,7 +45,7 @@ class Landing:
 
 def run_with_a_crash(start_after_landing, monkeypatch):
     """Run once per piece. The second run dies after its first write, so its batch is replayed."""
-    publish = ParquetTable._publish
+    publish = VersionFiles.publish_after
 
     def publish_and_die(*args, **kwargs):
         publish(*args, **kwargs)
@@ -52,7 +53,7 @@ def run_with_a_crash(start_after_landing, monkeypatch):
 
     start_after_landing(0).awaitTermination()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        patch.setattr(ParquetTable, "_publish", publish_and_die)
+        patch.setattr(VersionFiles, "publish_after", publish_and_die)
         start_after_landing(1).awaitTermination()
     start_after_landing(2).awaitTermination()
 
@@ -115,5 +116,5 @@ def test_folding_small_upserts_leaves_a_large_earlier_one_alone(spark, tmp_path,
     for batch_id, size in enumerate((5000, 2, 1)):
         live.upsert(spark.range(size).selectExpr("id", f"{batch_id} AS n"), batch_id)
     large, _ = live.table.version().folders
-    assert [large] == live.table.version(1).folders
+    assert [large] == live.table.versions.get(1).folders
     assert values(live.read().groupBy("n").count()) == [(0, 4998), (1, 1), (2, 1)]

@@ -63,6 +63,12 @@ def test_upsert_rewrites_only_the_periods_with_replaced_rows(spark, store):
     assert values(earlier_read, "close") == [(10,)] * 3
 
 
+def test_latest_version_is_found_after_any_number_of_writes(store):
+    for number in range(20):
+        assert store.version().number == number
+        store.versions.publish_after(store.version())
+
+
 def test_second_writer_is_refused(spark, store):
     def write_in_between(_):
         store.append(prices_of(spark, bar("B", 0)))

@@ -12,9 +12,11 @@ from barwright.config import RunWindow
 from barwright.operators.extract import extract_window
 from barwright.operators.normalize import complete_bars, normalize_batches, with_integer_volume
 from barwright.operators.reshape import wide_to_long
+from barwright.plans.transform import transform_wide_frame
 from barwright.queries.ingestion import normalize_wide_feed, reshape_feed_files
 from barwright.sources.landed import read_landed
 from barwright.sources.literals import literal_frame
+from barwright.sources.schemas import STORED_BAR
 from tests.rows import bar, day, feed_of, values
 
 
@@ -72,6 +74,16 @@ def test_wide_frame_with_source_labels(spark):
     ]
 
 
+def test_one_wide_download_becomes_storable_bars(spark):
+    labels = ("Volume", "Close", "Adj Close", "High", "Low", "Open")
+    cells = {f"{label}__A": number + 4e-7 * (number > 0) for number, label in enumerate(labels)}
+    rows = [{"Date": day(0), **cells}, {"Date": day(1), **cells, "Low__A": math.nan}]
+    wide = literal_frame(spark, rows, {"Date": "date", **dict.fromkeys(cells, "double")})
+    bars = transform_wide_frame(wide)
+    assert dict(bars.dtypes) == STORED_BAR
+    assert values(bars) == [(day(0), "A", 5, 3, 4, 1, 2, 0)]
+
+
 def test_wide_pulls_ignore_the_session_time_zone(spark, odd_market, set_conf):
     in_utc = values(normalize_wide_feed(spark, odd_market))
     set_conf("spark.sql.session.timeZone", "Pacific/Auckland")
