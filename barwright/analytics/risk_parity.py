@@ -10,7 +10,7 @@ from barwright.analytics.holdings import long_positions
 from barwright.analytics.prices import return_series
 from barwright.kernels import parity
 from barwright.operators.calendar import MarketCalendar
-from barwright.operators.sizing import for_even_files
+from barwright.operators.sizing import tasks_for
 from barwright.operators.skew import lookup_join, salted_join
 from barwright.sources.scratch import materialize
 
@@ -52,8 +52,8 @@ def _solve_within_tasks(holdings: DataFrame) -> DataFrame:
 
 def _solve_across_tasks(holdings: DataFrame, axis: np.ndarray) -> DataFrame:
     """Search for each portfolio's return series. Every pass scans the holdings once."""
-    gathered = for_even_files(holdings, "portfolio_id")
-    holdings = materialize(gathered.sortWithinPartitions("portfolio_id"))
+    ranged = holdings.repartitionByRange(tasks_for(holdings), "portfolio_id", "ticker")
+    holdings = materialize(ranged.sortWithinPartitions("portfolio_id"))
 
     def with_trials(searches: DataFrame) -> DataFrame:
         return lookup_join(holdings, searches.select("portfolio_id", "trial"), ["portfolio_id"])

@@ -87,6 +87,17 @@ def batch_verdicts(
     `expected` pairs each batch with its tickers. Rows are reduced per ticker and block of days,
     then per ticker, then per batch, so a huge batch is spread over the cluster like any other.
     """
+    return (
+        ticker_verdicts(rows, expected, batch, rules)
+        .groupBy(batch)
+        .agg(F.sum("batch_rows").alias("batch_rows"), F.min("failed_rule").alias("failed_rule"))
+    )
+
+
+def ticker_verdicts(
+    rows: DataFrame, expected: DataFrame, batch: str, rules: Sequence[Rule] = QUALITY_RULES
+) -> DataFrame:
+    """Each present or expected ticker's share of `batch_rows`, and its lowest `failed_rule`."""
     blocks = (
         rows.withColumns(nan_as_null())
         .groupBy(batch, "ticker", day_block("date").alias("block"))
@@ -98,7 +109,7 @@ def batch_verdicts(
             ).alias("failed_rule"),
         )
     )
-    tickers = (
+    return (
         blocks.unionByName(expected.select(batch, "ticker"), allowMissingColumns=True)
         .groupBy(batch, "ticker")
         .agg(
@@ -108,9 +119,6 @@ def batch_verdicts(
             .alias("failed_rule"),
         )
     )
-    return tickers.groupBy(batch).agg(
-        F.sum("batch_rows").alias("batch_rows"), F.min("failed_rule").alias("failed_rule")
-    )
 
 
 def violations(rows: DataFrame, rules: Sequence[Rule] = QUALITY_RULES) -> DataFrame:

@@ -55,10 +55,3 @@ def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes, and would give a small input to one core.
     """
     return rows.repartition(tasks_for(rows), *columns)
-
-
-def for_even_files(rows: DataFrame, *columns: str) -> DataFrame:
-    """Before a write, gather rows with equal `columns`, and split groups too big for one file."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
-        return rows
-    return rows.hint("rebalance", *columns)

@@ -17,9 +17,10 @@ from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, BAR_KEY, MEASURES, is_complete, rounded_prices
 from barwright.operators.coverage import plan_start_dates
 from barwright.operators.extract import Universe
-from barwright.operators.quality import BatchRejected, batch_verdicts
+from barwright.operators.quality import BatchRejected, ticker_verdicts
 from barwright.operators.rules import LOAD_RULES
 from barwright.operators.skew import lookup_join
+from barwright.reporting import count_by
 from barwright.sources.literals import literal_array, literal_frame
 from barwright.sources.price_store import PriceStore
 from barwright.sources.scratch import materialize
@@ -167,10 +168,10 @@ def ticker_progress(report: RunReport, stored: DataFrame) -> DataFrame:
 
 def _validate_groups(offer: Offer, max_groups: int | None) -> list[GroupOutcome]:
     """The groups in run order. There is at most one per calendar day, so they can be collected."""
-    verdicts = batch_verdicts(offer.bars, offer.plan, "start_date", LOAD_RULES)
+    verdicts = ticker_verdicts(offer.bars, offer.plan, "start_date", LOAD_RULES)
     summaries = (
-        verdicts.unionByName(offer.plan.select("start_date", "list_position"), True)
-        .unionByName(offer.keys.select("start_date", "rows_dropped"), True)
+        verdicts.unionByName(offer.plan, allowMissingColumns=True)
+        .unionByName(offer.keys.where("rows_dropped > 0"), allowMissingColumns=True)
         .groupBy("start_date")
         .agg(
             F.expr("min(list_position) AS list_position"),
@@ -205,5 +206,5 @@ def _validate_groups(offer: Offer, max_groups: int | None) -> list[GroupOutcome]
 
 
 def _rows_per_group(bars: DataFrame, plan: DataFrame) -> dict[date, int]:
-    per_ticker = bars.groupBy("ticker").count()
-    return dict(per_ticker.join(plan, "ticker").groupBy("start_date").sum("count").collect())
+    starts = plan.select("ticker", "start_date")
+    return count_by(lookup_join(bars, starts, ["ticker"]), "start_date")

@@ -10,9 +10,9 @@ from barwright.functions.bars import BAR_COLUMNS, BAR_KEY
 from barwright.operators.coverage import unstored_rows
 from barwright.operators.normalize import complete_bars, with_integer_volume
 from barwright.operators.pick import earliest_per_key
-from barwright.operators.quality import batch_verdicts
+from barwright.operators.quality import ticker_verdicts
 from barwright.operators.reshape import csv_to_long, has_valid_header
-from barwright.operators.rules import LOAD_RULES, rule_message
+from barwright.operators.rules import ALL_TICKERS_PRESENT, LOAD_RULES, rule_message
 from barwright.operators.skew import lookup_join
 from barwright.reporting import count_by
 from barwright.sources.price_store import PriceStore
@@ -58,13 +58,24 @@ def ingest_files(files: DataFrame, store: PriceStore, rejects_location: str) ->
 def rejected_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The files that may not be loaded, with the `reason`, given their long `rows`."""
     header_tickers = rows.select("file_id", "ticker")
-    verdicts = batch_verdicts(complete_bars(rows), header_tickers, "file_id", LOAD_RULES)
+    verdicts = (
+        ticker_verdicts(complete_bars(rows), header_tickers, "file_id", LOAD_RULES)
+        .groupBy("file_id")
+        .agg(
+            F.expr("min(failed_rule) AS failed_rule"),
+            # No longer than the one header line that the tickers come from.
+            F.expr("sort_array(collect_list(if(batch_rows = 0, ticker, NULL))) AS missing"),
+        )
+    )
+    message = rule_message("failed_rule")
+    with_tickers = F.concat_ws(": ", message, F.array_join("missing", ", "))
     unreadable = rows.where("malformed").select("file_id", "malformed").distinct()
     reason = (
         F.when(~F.col("has_header"), "The file has no valid header.")
-        .when(F.col("batch_rows").isNull(), "The file has no rows.")
+        .when(F.col("missing").isNull(), "The file has no rows.")
         .when(F.col("malformed"), "The file has an unreadable date or number.")
-        .otherwise(rule_message("failed_rule"))
+        .when(F.col("failed_rule") == ALL_TICKERS_PRESENT.number, with_tickers)
+        .otherwise(message)
     )
     return (
         files.select("file_id", "file_name", "landed_at", has_valid_header().alias("has_header"))

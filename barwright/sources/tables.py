@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.pick import earliest_per_key, value_ranges
-from barwright.operators.sizing import for_even_files, is_small
+from barwright.operators.sizing import is_small
 from barwright.operators.skew import salted_join
 from barwright.sources.files import SharedPath
 from barwright.sources.literals import empty_frame
 from barwright.sources.schemas import Schema, ddl
 from barwright.sources.versions import Version, VersionFiles
 
-# Lets several cores write a period that is too small for Spark to split by size.
-LANES_PER_PERIOD = 8
-
 
 @dataclass(frozen=True)
 class Period:
@@ -36,8 +33,8 @@ class Period:
 class Layout:
     """A table's columns, the key that also orders its files, and its folders.
 
-    Rows are gathered into files of even size, unless they are `dense`: known to come from tasks
-    that each hold enough to fill files of their own, which saves that shuffle.
+    A large write is arranged so that each file holds one range of keys. A `dense` table skips that
+    shuffle, because its rows come from tasks that already hold whole groups of keys.
     """
 
     schema: Schema
@@ -134,14 +131,14 @@ class ParquetTable:
         return written.select(*self.layout.schema)
 
     def rewrite(self, check: Callable[[DataFrame, DataFrame], None]) -> DataFrame:
-        """Write the same rows into one folder per period, with a range of keys per file.
+        """Write the same rows into one folder per period, with one range of keys per file.
 
         `check` compares the old and the new rows before the table switches over. Returns the new
         ones with the period that their folder names.
         """
         current = self.version()
         old = self.read(current)
-        folders, written = self._write(old, by_key_range=True)
+        folders, written = self._write(old, always_arrange=True)
         check(old, written)
         self.versions.publish_after(current, base=None, folders=folders)
         return written
@@ -194,18 +191,17 @@ class ParquetTable:
         self.versions.publish_after(current, folders=current.folders + folders)
         return written.select(*self.layout.schema)
 
-    def _write(self, rows: DataFrame, by_key_range: bool = False) -> tuple[list[str], DataFrame]:
+    def _write(self, rows: DataFrame, always_arrange: bool = False) -> tuple[list[str], DataFrame]:
         """Write rows where no reader looks yet; return the new folders and their contents."""
         schema, key, period = self.layout.schema, self.layout.key, self.layout.period
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in schema.items()))
         filed_by = [period.name] if period else []
         if period:
             rows = rows.withColumn(period.name, F.expr(period.sql))
-        if by_key_range:
-            rows = rows.repartitionByRange(*filed_by, *key)
-        elif not self.layout.dense:
-            lane = F.spark_partition_id() % LANES_PER_PERIOD
-            rows = for_even_files(rows.withColumn("_lane", lane), *filed_by, "_lane").drop("_lane")
+        if always_arrange or not (self.layout.dense or is_small(rows)):
+            # The hash lets a range end in the middle of a key that is repeated very often.
+            rows = rows.repartitionByRange(*filed_by, *key, F.xxhash64(*rows.columns))
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items())
+        rows = rows.selectExpr(*typed, *filed_by)
         folder = f"_data/{uuid4().hex}"
         path = self._resolve(folder)
         rows.sortWithinPartitions(*filed_by, *key).write.partitionBy(filed_by).parquet(path)

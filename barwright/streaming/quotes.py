@@ -37,7 +37,8 @@ class QuoteBoard(LiveTable):
             .selectExpr("ticker", f"stack(2, {both_days}) AS (date, close, feed_id)")
             .where("date IS NOT NULL")
         )
-        candidates = quotes.withColumn("is_news", F.lit(True)).unionByName(shown, True)
+        news = quotes.withColumn("is_news", F.lit(True))
+        candidates = news.unionByName(shown, allowMissingColumns=True)
         newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
         changed = (
             latest_per_key(candidates, BAR_KEY, "feed_id")

@@ -120,6 +120,9 @@ def test_folder_of_files_loads_in_landing_order_and_only_once(spark, store, tmp_
         "later/a.csv": header + "2021-01-04,2,3,1,2,2,20\n2021-01-05,2,3,1,2,2,20\n",
         "bad.csv": header + "2021-01-06,2,1,3,2,2,30\n",
         "error.csv": "<html>Try again later</html>",
+        "blank.csv": header + "2021-01-07,,,,,,\n",
+        "garbled.csv": header + "2021-01-08,n/a,3,1,2,2,30\n",
+        "short.csv": header,
     }
     for seconds, (name, body) in enumerate(bodies.items(), start=1_600_000_000):
         path = tmp_path / "drop" / name
@@ -135,4 +138,7 @@ def test_folder_of_files_loads_in_landing_order_and_only_once(spark, store, tmp_
         assert values(rejects.read(), "file_id", "reason") == [
             (3, "Market data contains high/low price violations."),
             (4, "The file has no valid header."),
+            (5, "Missing tickers: A"),
+            (6, "The file has an unreadable date or number."),
+            (7, "The file has no rows."),
         ]
