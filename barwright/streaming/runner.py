@@ -1,19 +1,24 @@
 """How the streaming jobs are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.sources.scratch import scratch_scope
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
 class Runner:
-    """With an interval such as "1 minute" in `every`, a query runs until it is stopped. Without
+    """Starts a streaming query.
+
+    With an interval such as "1 minute" in `every`, the query runs until it is stopped. Without
     one, it works off what has landed and ends.
 
     `partitions` replaces the session's shuffle partitions. Each partition of a query's state is
@@ -34,14 +39,20 @@ class Runner:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger)
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = rows.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.partitions or usual)
-        try:
+        with _shuffle_partitions(rows.sparkSession, self.partitions):
             return writer.foreachBatch(write_and_tidy).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back at once."""
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            yield
         finally:
-            settings.set(_PARTITIONS, usual)
+            spark.conf.set(_PARTITIONS, usual)
 
 
 UNTIL_CAUGHT_UP = Runner()

@@ -1,12 +1,14 @@
 """Compare a Spark result with what DuckDB computes from the same files."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 
+@cache
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with the folder's tables, loaded because Parquet statistics leave out NaN."""
     connection = duckdb.connect()

@@ -8,6 +8,13 @@ from barwright.session import build_session
 from barwright.sources.price_store import PriceStore
 from tests.odd_market import write_empty_market, write_odd_market
 
+# Makes small tables take the paths meant for hot keys and for lookups too big to broadcast.
+AS_IF_HUGE = {
+    ROWS_PER_TASK_SETTING: 8,
+    "spark.sql.shuffle.partitions": 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -67,7 +74,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_huge(set_conf):
-    """Make small tables take the paths meant for hot keys and for lookups too big to broadcast."""
-    set_conf(ROWS_PER_TASK_SETTING, 8)
-    set_conf("spark.sql.shuffle.partitions", 8)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AS_IF_HUGE.items():
+        set_conf(name, value)

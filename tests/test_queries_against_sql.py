@@ -1,10 +1,14 @@
 """Every query that SQL can state must return what DuckDB computes from the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from barwright.queries.catalog import QUERIES
 from barwright.queries.statements import has_statement, statement
 from tests.comparison import assert_same_table, connect
+from tests.conftest import AS_IF_HUGE
 
 WITH_STATEMENT = [name for name in QUERIES if has_statement(name)]
 
@@ -32,26 +36,64 @@ SIZE_DEPENDENT = [
 ]
 
 
-def assert_matches_statement(spark, name, data_dir):
-    expected = connect(data_dir).sql(statement(name)).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
-    return expected
+class Case(NamedTuple):
+    name: str
+    market: str
+    as_if_huge: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.market}-{self.name}"
+
+
+def cases(names, *markets, as_if_huge=False):
+    chosen = [Case(name, market, as_if_huge) for market in markets for name in names]
+    return pytest.mark.parametrize("case", chosen, ids=str)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Run all selected cases side by side; one small query alone would leave most cores idle."""
+    strained = spark.newSession()
+    for setting, value in AS_IF_HUGE.items():
+        strained.conf.set(setting, value)
+
+    def run(case: Case, data_dir: str):
+        return QUERIES[case.name](strained if case.as_if_huge else spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, case, request.getfixturevalue(case.market)) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, case):
+    return runs[case].result()
+
+
+@pytest.fixture
+def expected(request, case):
+    return connect(request.getfixturevalue(case.market)).sql(statement(case.name)).to_arrow_table()
+
+
+@cases(WITH_STATEMENT, "sample_market", "odd_market")
+def test_query_matches_its_statement(result, expected):
+    assert_same_table(result, expected)
+    assert expected.num_rows > 0
 
 
-@pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_query_matches_its_statement(spark, name, market):
-    assert assert_matches_statement(spark, name, market).num_rows > 0
+@cases(SIZE_DEPENDENT, "odd_market", as_if_huge=True)
+def test_splitting_hot_keys_changes_no_result(result, expected):
+    assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_splitting_hot_keys_changes_no_result(spark, name, odd_market, as_if_huge):
-    assert_matches_statement(spark, name, odd_market)
+@cases(WITH_STATEMENT, "empty_market")
+def test_query_matches_its_statement_on_empty_tables(result, expected):
+    assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_bears_empty_tables(spark, name, empty_market):
-    if has_statement(name):
-        assert_matches_statement(spark, name, empty_market)
-    else:
-        rows = [tuple(row) for row in QUERIES[name](spark, empty_market).collect()]
-        assert rows == ([("all", 0, 0, 0)] if name == "approx_feed_profile" else [])
+@cases([name for name in QUERIES if name not in WITH_STATEMENT], "empty_market")
+def test_query_without_a_statement_bears_empty_tables(result, case):
+    rows = [tuple(row.values()) for row in result.to_pylist()]
+    assert rows == ([("all", 0, 0, 0)] if case.name == "approx_feed_profile" else [])
