@@ -78,9 +78,9 @@ def close_directions(tile: pa.Table, threshold: float) -> pa.Table:
     directions = to_matrix(tile["direction"])
     correlations = np.minimum(directions @ directions.T, 1.0)
     a, b = np.nonzero(_own_pairs(tile) & (correlations >= threshold))
-    earlier = to_matrix(tile["buckets"])[:, : tile["band"][0].as_py()]
-    is_new = (earlier[a] != earlier[b]).all(axis=1)
-    a, b = a[is_new], b[is_new]
+    for earlier in to_matrix(tile["buckets"]).T[: tile["band"][0].as_py()]:
+        were_apart = earlier[a] != earlier[b]
+        a, b = a[were_apart], b[were_apart]
     return pa.table(
         {
             "ticker_a": tile["ticker"].take(a),
@@ -107,7 +107,7 @@ def _pair_statistics(tile: pa.Table, min_days: int) -> tuple[np.ndarray, ...]:
     aa, bb = squares[a, b] - sums[a, b] ** 2 / days, squares[b, a] - sums[b, a] ** 2 / days
 
     doubtful = (aa <= _CANCELLATION * squares[a, b]) | (bb <= _CANCELLATION * squares[b, a])
-    for pair in np.flatnonzero(doubtful):
+    for pair in np.flatnonzero(doubtful & (squares[a, b] > 0) & (squares[b, a] > 0)):
         both = returns[[a[pair], b[pair]]][:, present[a[pair]] & present[b[pair]]]
         # Taking off the first value before the mean leaves exact zeros for a constant side.
         both = both - both[:, :1]

@@ -45,5 +45,7 @@ def centered(returns: np.ndarray, present: np.ndarray) -> np.ndarray:
 def unit_series(returns: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each varying series centered and scaled to length 1, and its sample standard deviation."""
     deviations = centered(returns, present)
-    lengths = np.linalg.norm(deviations, axis=1)
+    # Scaled first, so that the square of one absurd return cannot overflow.
+    greatest = np.abs(deviations).max(axis=1)
+    lengths = greatest * np.linalg.norm(deviations / greatest[:, None], axis=1)
     return deviations / lengths[:, None], lengths / np.sqrt(present.sum(axis=1) - 1)

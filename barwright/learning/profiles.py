@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.analytics.prices import MIN_RETURNS, bar_returns
-from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, varies
+from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, clipped, varies
 from barwright.operators.ordering import rank_all
 from barwright.sources.scratch import materialize
 
 PROFILES = 5
 FEATURES = ("mean_return", "volatility")
 
+# Keeps a feature that one absurd price has overflowed from making every distance NaN.
+FEATURE_LIMIT = 1e6
+
 # The profiles have settled once no more than this share of securities is nearer to another one.
 MISPLACED_SHARE = 0.02
 MAX_PASSES = 100
@@ -49,12 +52,15 @@ def risk_profiles(prices: DataFrame, profiles: int = PROFILES) -> DataFrame:
 
 def _standardized(features: DataFrame) -> DataFrame:
     """Add the features as z-scores `x` and `y`; a constant one becomes 0."""
-    moments = (F.array(F.avg(n), F.when(varies(n), F.stddev_samp(n))) for n in FEATURES)
-    x, y = (
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, features.agg(*moments).first(), strict=True)
+    limited = (clipped(F.col(name), FEATURE_LIMIT) for name in FEATURES)
+    points = features.withColumns(dict(zip("xy", limited, strict=True)))
+    moments = points.agg(*(F.array(F.avg(n), F.when(varies(n), F.stddev_samp(n))) for n in "xy"))
+    return points.withColumns(
+        {
+            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, (mean, deviation) in zip("xy", moments.first(), strict=True)
+        }
     )
-    return features.withColumns({"x": x, "y": y})
 
 
 def _rough_centers(points: DataFrame, profiles: int) -> Centers:

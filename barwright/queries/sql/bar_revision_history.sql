@@ -4,7 +4,7 @@ WITH deliveries AS (
   FROM ${shared/rounded_rows}
 ),
 numbered AS (
-  SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY date, ticker ORDER BY feed_id))::INT AS version
+  SELECT *, (sum(opens::INT) OVER (PARTITION BY date, ticker ORDER BY feed_id))::INT AS version
   FROM deliveries
 )
 SELECT date, ticker, version, min(feed_id) AS from_feed_id,

@@ -94,9 +94,9 @@ class ParquetTable:
             folders = [source._path(folder).absolute() for folder in original.folders]
             self.versions.publish_after(Version(), base=original.base, folders=folders)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, source_version: int | None = None) -> DataFrame:
         """Add all of `rows`, creating the table if need be, and return them as written."""
-        return self._append(rows, self.version())
+        return self._append(rows, replace(self.version(), source_version=source_version))
 
     def append_unseen(self, rows: DataFrame, first_by: str | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them as written.

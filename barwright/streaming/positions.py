@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barwright.sources.scratch import materialize
 from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
 from barwright.streaming.sinks import LiveTable
 
+_POSITION = ("portfolio_id", "ticker")
+
 
 class LivePositions(LiveTable):
     """Each portfolio's net quantity per ticker, including closed and oversold positions.
 
-    The query's state remembers every `trade_id`, because a redelivery may come after any delay.
+    A redelivery may come after any delay, so the query's state remembers in which batch it first
+    saw each trade. That state is an aggregation, since `dropDuplicates` on a stream would send
+    every copy of a trade to one task. Only a batch's new trades are added to the table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -22,17 +27,33 @@ class LivePositions(LiveTable):
             "trades": "bigint",
             "last_trade_date": "date",
         }
-        super().__init__(spark, location, schema, key=("portfolio_id", "ticker"))
+        super().__init__(spark, location, schema, key=_POSITION)
 
     def follow(self, trades: DataFrame, runner: Runner = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        sightings = (
+            # In a stream this is the batch's own time, which a replay of the batch repeats.
+            trades.withColumn("batch_time", F.current_timestamp())
+            .groupBy("trade_id", *_POSITION, "quantity", "trade_date")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        )
+        return runner.start(sightings.where("is_new"), self._add, self.checkpoint)
+
+    def _add(self, new_trades: DataFrame, batch_id: int) -> None:
+        changes = materialize(
+            new_trades.selectExpr(
+                *_POSITION, "quantity AS net_quantity", "1 AS trades", "trade_date last_trade_date"
+            )
+        )
+        if self.holds_batch(batch_id):
+            return
         positions = (
-            trades.select("trade_id", "portfolio_id", "ticker", "quantity", "trade_date")
-            .dropDuplicates(["trade_id"])
-            .groupBy("portfolio_id", "ticker")
+            self.read(among=changes.select(*_POSITION))
+            .unionByName(changes)
+            .groupBy(*_POSITION)
             .agg(
-                F.sum("quantity").alias("net_quantity"),
-                F.count("*").alias("trades"),
-                F.max("trade_date").alias("last_trade_date"),
+                F.sum("net_quantity").alias("net_quantity"),
+                F.sum("trades").alias("trades"),
+                F.max("last_trade_date").alias("last_trade_date"),
             )
         )
-        return runner.start(positions, self.upsert, self.checkpoint)
+        self.upsert(positions, batch_id)

@@ -46,11 +46,15 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace `rows`, which must have unique keys, and return them as written."""
-        written = self.table.append(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        written = self.table.append(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
         if len(self.table.version().folders) > UPSERTS_PER_FOLD:
             self._fold()
         return written
 
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether the batch was upserted already, and is only being replayed."""
+        return self.table.version().source_version == batch_id
+
     def _fold(self) -> None:
         """Merge the upserts, but leave out an earlier fold until later ones have outgrown it."""
         version = self.table.version()

@@ -47,6 +47,13 @@ def test_every_profile_is_used_when_most_securities_are_copies(spark):
     assert_good_profiles(risk_profiles(prices).toArrow())
 
 
+def test_one_absurd_price_gets_a_profile_of_its_own(spark):
+    paths = {f"T{n}": [1, 1 + n / 100] * 35 for n in range(1, 9)} | {"ABSURD": [1] * 69 + [1e300]}
+    prices = prices_of(spark, *(row for name, path in paths.items() for row in history(name, path)))
+    labels = [label for _, label in values(risk_profiles(prices), "ticker", "cluster")]
+    assert labels[0] == 4 and set(labels[1:]) == {0, 1, 2, 3}
+
+
 def test_forecast_beats_last_month_on_held_out_months(spark, sample_market, tmp_path):
     location = str(tmp_path / "model")
     backtest = backtest_volatility(DataFolder(spark, sample_market).prices, TEST_FROM, location)
