@@ -30,8 +30,8 @@ def annualized(daily_deviation: Column) -> Column:
 
 
 def clipped(value: Column, limit: float) -> Column:
-    """The value held between minus and plus `limit`; null stays null."""
-    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
+    """The value held between minus and plus `limit`; NaN counts as too great."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
 def without_noise(value: Column) -> Column:

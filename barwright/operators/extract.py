@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, nan_as_null
+from barwright.operators.sizing import fits_broadcast, is_small
 from barwright.operators.skew import lookup_join
 from barwright.sources.literals import literal_frame
 
@@ -28,3 +30,19 @@ def extract_window(feed: DataFrame, tickers: Universe, window: RunWindow) -> Dat
     rows = feed.where(window.covers()).select("feed_id", *BAR_COLUMNS)
     found = lookup_join(rows, wanted, ["ticker"], "left_semi")
     return found.withColumns(nan_as_null()).select(*rows.columns)
+
+
+def extract_from_starts(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each planned ticker's rows from its own `start_date` on, with that date.
+
+    A plan that is too big to broadcast would have the whole history shuffled, only to drop most of
+    it. But most tickers resume on the same day, so older rows meet just the few that start earlier.
+    """
+    starts = plan.select("ticker", "start_date")
+    if is_small(rows) or fits_broadcast(starts):
+        return lookup_join(rows, starts, ["ticker"]).where("date >= start_date")
+    usual = F.lit(starts.agg(F.mode("start_date")).first()[0])
+    early = starts.where(F.col("start_date") < usual)
+    recent = lookup_join(rows.where(F.col("date") >= usual), starts, ["ticker"])
+    older = lookup_join(rows.where(F.col("date") < usual), early, ["ticker"])
+    return recent.unionByName(older).where("date >= start_date")

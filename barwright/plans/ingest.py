@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, BAR_KEY, MEASURES, is_complete, rounded_prices
 from barwright.operators.coverage import plan_start_dates
-from barwright.operators.extract import Universe
+from barwright.operators.extract import Universe, extract_from_starts
 from barwright.operators.quality import BatchRejected, ticker_verdicts
 from barwright.operators.rules import LOAD_RULES
 from barwright.operators.skew import lookup_join
@@ -136,12 +136,11 @@ def attempt_ingest(
 def prepare_offer(
     universe: Universe, feed: DataFrame, store: PriceStore, window: RunWindow
 ) -> Offer:
-    """Plan, extract and normalize. Rows before a ticker's start are never shuffled."""
+    """Plan, extract and normalize."""
     plan = materialize(plan_start_dates(universe, feed, store.read(), window))
     landed = feed.where(window.covers()).select("feed_id", *BAR_COLUMNS)
     keys = (
-        lookup_join(landed, plan.select("ticker", "start_date"), ["ticker"])
-        .where("date >= start_date")
+        extract_from_starts(landed, plan)
         .withColumn("complete_id", F.when(is_complete(), F.col("feed_id")))
         .groupBy("start_date", *BAR_KEY)
         .agg(
