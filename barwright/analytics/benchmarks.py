@@ -9,8 +9,8 @@ from barwright.analytics.prices import MIN_RETURNS, QUARTER, bar_returns, by_tic
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, relative_change, varies
 from barwright.operators.regression import fit_per_group
 from barwright.operators.rolling import with_rolling_moments
-from barwright.operators.sizing import on_all_cores
 from barwright.operators.skew import lookup_join
+from barwright.runtime.sizing import on_all_cores
 
 MIN_PAIRED_RETURNS = 20
 

@@ -12,9 +12,9 @@ from barwright.kernels import pairs
 from barwright.operators.components import component_roots
 from barwright.operators.skew import lookup_join
 from barwright.operators.tiles import BLOCK_SIZE, compare_in_tiles, with_blocks
-from barwright.sources.literals import empty_frame
-from barwright.sources.schemas import ddl
-from barwright.sources.scratch import materialize
+from barwright.runtime.literals import empty_frame
+from barwright.runtime.scratch import materialize
+from barwright.schemas import ddl
 
 LINK_CORRELATION = 0.9
 LOOKALIKE_CORRELATION = 0.95

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from barwright.analytics.prices import usable_bars
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR
 from barwright.operators.calendar import MarketCalendar
-from barwright.operators.sizing import on_all_cores, reusable, rows_per_task
 from barwright.operators.skew import TASKS, HotKeys, lookup_join, salted_join
+from barwright.runtime.sizing import on_all_cores, reusable, rows_per_task
 
 
 def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:

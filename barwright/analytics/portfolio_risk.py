@@ -11,9 +11,9 @@ from barwright.analytics.holdings import (
 )
 from barwright.analytics.prices import bar_returns, so_far, throughout
 from barwright.functions.numbers import annualized, without_noise
-from barwright.operators.sizing import reusable
 from barwright.operators.skew import salted_join
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
+from barwright.runtime.sizing import reusable
 
 # At 95% confidence, one day in this many lies in the tail. It is also the fewest days that count.
 DAYS_PER_TAIL_DAY = 20

@@ -23,8 +23,8 @@ from barwright.functions.numbers import (
     relative_change,
     without_noise,
 )
-from barwright.operators.sizing import reusable
 from barwright.operators.skew import lookup_join
+from barwright.runtime.sizing import reusable
 
 # An internal rate of return is searched for between these annual rates, to this precision.
 LOWEST_RATE = -0.99

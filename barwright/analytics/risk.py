@@ -15,7 +15,7 @@ from barwright.analytics.prices import (
 )
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, relative_change, varies
 from barwright.operators.rolling import with_pooled_moments, with_rolling_moments
-from barwright.operators.sizing import on_all_cores
+from barwright.runtime.sizing import on_all_cores
 
 EWMA_DECAY = 0.94
 MIN_RATED_RETURNS = 20

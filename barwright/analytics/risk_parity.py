@@ -10,9 +10,9 @@ from barwright.analytics.holdings import long_positions
 from barwright.analytics.prices import return_series
 from barwright.kernels import parity
 from barwright.operators.calendar import MarketCalendar
-from barwright.operators.sizing import tasks_for
 from barwright.operators.skew import lookup_join, salted_join
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
+from barwright.runtime.sizing import tasks_for
 
 # Bounds the holdings-by-days matrix of a portfolio that is solved within one task: 32 MB.
 MAX_CELLS_PER_TASK = 4_000_000

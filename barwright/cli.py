@@ -12,11 +12,12 @@ from barwright.operators.extract import Universe
 from barwright.operators.quality import BatchRejected, require_valid
 from barwright.plans import ingest, maintenance, nightly, quarantine, releases, replay, wide_files
 from barwright.queries.catalog import QUERIES
-from barwright.session import build_session
-from barwright.sources.landed import read_csv_folder, read_landed, stream_landed
-from barwright.sources.price_store import PriceStore
+from barwright.runtime.session import build_session
+from barwright.sources.landed import read_landed, stream_landed
+from barwright.sources.wide import read_csv_folder
 from barwright.streaming.bars import start_ingestion
 from barwright.streaming.runner import Runner
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from barwright.analytics.prices import by_ticker, so_far
 from barwright.functions.numbers import clipped, is_finite
 from barwright.operators.rules import QUALITY_RULES, first_broken_rule
 from barwright.operators.skew import lookup_join, salted_join
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
 
 # The signals by which a bar can stand out, each with the least spread that it is measured in.
 # Without such a floor, a fund that never moves would make an anomaly of the smallest tick.

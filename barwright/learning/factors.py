@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from barwright.analytics.prices import return_series
 from barwright.kernels import gram
 from barwright.operators.calendar import MarketCalendar
-from barwright.sources.literals import empty_frame, literal_frame
-from barwright.sources.scratch import materialize
+from barwright.runtime.literals import empty_frame, literal_frame
+from barwright.runtime.scratch import materialize
 
 FACTORS = 3
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright.analytics.prices import MIN_RETURNS, bar_returns
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, clipped, varies
 from barwright.operators.ordering import rank_all
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
 
 PROFILES = 5
 FEATURES = ("mean_return", "volatility")

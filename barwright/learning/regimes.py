@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barwright.analytics.economy import NATIONAL_SERIES, known_readings
 from barwright.analytics.prices import bar_returns, by_ticker, throughout
 from barwright.functions.numbers import clipped
-from barwright.sources.literals import empty_frame, literal_frame
+from barwright.runtime.literals import empty_frame, literal_frame
 
 log = logging.getLogger(__name__)
 

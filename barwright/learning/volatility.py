@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwright.analytics.prices import bar_returns, by_ticker
 from barwright.functions.days import month_of
 from barwright.functions.numbers import annualized, is_finite
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.days import DAYS_PER_BLOCK, day_block, earlier_day_bits
-from barwright.sources.literals import literal_array
+from barwright.runtime.literals import literal_array
 
 _EPOCH = date(1970, 1, 1)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.skew import salted_join
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, nan_as_null
-from barwright.operators.sizing import fits_broadcast, is_small
 from barwright.operators.skew import lookup_join
-from barwright.sources.literals import literal_frame
+from barwright.runtime.literals import literal_frame
+from barwright.runtime.sizing import fits_broadcast, is_small
 
 # A table with one row per `ticker` and its `list_position`, or just the symbols in order.
 Universe = DataFrame | Iterable[str]

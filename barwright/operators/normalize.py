@@ -16,8 +16,8 @@ from barwright.functions.bars import (
 from barwright.operators.pick import latest_per_key
 from barwright.operators.rules import INTEGER_VOLUME
 from barwright.operators.skew import lookup_join
-from barwright.sources.schemas import LANDED_BAR
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
+from barwright.schemas import LANDED_BAR
 
 
 @dataclass(frozen=True)

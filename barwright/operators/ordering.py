@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.operators.sizing import most_tasks, reusable
 from barwright.operators.skew import HotKeys, lookup_join
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
+from barwright.runtime.sizing import most_tasks, reusable
 
 _SLICE = "_slice"
 

@@ -18,8 +18,8 @@ from barwright.operators.rules import (
     row_rules,
 )
 from barwright.operators.skew import lookup_join
-from barwright.reporting import describe_values
-from barwright.sources.scratch import materialize
+from barwright.runtime.reporting import describe_values
+from barwright.runtime.scratch import materialize
 
 
 class BatchRejected(ValueError):

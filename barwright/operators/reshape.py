@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.bars import MEASURES, SOURCE_LABELS
 from barwright.operators.normalize import standardize
-from barwright.operators.sizing import on_all_cores
-from barwright.sources.schemas import quoted
+from barwright.runtime.sizing import on_all_cores
+from barwright.schemas import quoted
 
 MEASURE_LABELS = {label: name for label, name in SOURCE_LABELS.items() if name in MEASURES}
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.sizing import fits_broadcast, is_small, most_tasks, rows_per_task
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
+from barwright.runtime.sizing import fits_broadcast, is_small, most_tasks, rows_per_task
 
 # The bound on the broadcast list of hot keys. A key beyond it has under 1/4096 of the rows, and
 # is processed like any cold key.

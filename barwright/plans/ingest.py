@@ -20,10 +20,10 @@ from barwright.operators.extract import Universe, extract_from_starts
 from barwright.operators.quality import BatchRejected, ticker_verdicts
 from barwright.operators.rules import LOAD_RULES
 from barwright.operators.skew import lookup_join
-from barwright.reporting import count_by
-from barwright.sources.literals import literal_array, literal_frame
-from barwright.sources.price_store import PriceStore
-from barwright.sources.scratch import materialize
+from barwright.runtime.literals import literal_array, literal_frame
+from barwright.runtime.reporting import count_by
+from barwright.runtime.scratch import materialize
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barwright.operators.normalize import with_integer_volume
-from barwright.sources.price_store import PriceStore
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

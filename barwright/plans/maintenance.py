@@ -12,9 +12,9 @@ from barwright.operators.coverage import unstored_rows
 from barwright.operators.normalize import current_source_bars, with_integer_volume
 from barwright.operators.revisions import changed_rows
 from barwright.operators.rules import first_broken_rule, is_loadable
-from barwright.reporting import count_by
-from barwright.sources.price_store import PriceStore
-from barwright.sources.scratch import materialize
+from barwright.runtime.reporting import count_by
+from barwright.runtime.scratch import materialize
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

@@ -10,9 +10,9 @@ from barwright.analytics.returns import return_rollup
 from barwright.functions.bars import MEASURES
 from barwright.functions.days import month_of
 from barwright.operators.revisions import bar_versions
-from barwright.sources.price_store import BY_YEAR
-from barwright.sources.schemas import LANDED_BAR, STORED_BAR
-from barwright.sources.tables import Layout, ParquetTable, Period
+from barwright.schemas import LANDED_BAR, STORED_BAR
+from barwright.tables.parquet import Layout, ParquetTable, Period
+from barwright.tables.price_store import BY_YEAR
 
 log = logging.getLogger(__name__)
 

@@ -13,10 +13,10 @@ from barwright.operators.pick import latest_per_key
 from barwright.operators.revisions import changed_rows
 from barwright.operators.skew import lookup_join
 from barwright.plans.ingest import RunReport, attempt_ingest
-from barwright.reporting import count_by
-from barwright.sources.price_store import BY_YEAR, PriceStore
-from barwright.sources.scratch import materialize
-from barwright.sources.tables import Layout, ParquetTable
+from barwright.runtime.reporting import count_by
+from barwright.runtime.scratch import materialize
+from barwright.tables.parquet import Layout, ParquetTable
+from barwright.tables.price_store import BY_YEAR, PriceStore
 
 log = logging.getLogger(__name__)
 

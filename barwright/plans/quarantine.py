@@ -12,10 +12,10 @@ from barwright.operators.extract import Universe
 from barwright.operators.quality import absent_tickers
 from barwright.operators.rules import first_broken_rule
 from barwright.plans.ingest import prepare_offer
-from barwright.reporting import warn_about
-from barwright.sources.price_store import PriceStore
-from barwright.sources.schemas import LANDED_BAR
-from barwright.sources.tables import Layout, ParquetTable
+from barwright.runtime.reporting import warn_about
+from barwright.schemas import LANDED_BAR
+from barwright.tables.parquet import Layout, ParquetTable
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

@@ -16,9 +16,9 @@ from barwright.analytics.economy import has_numeric_reading, latest_readings
 from barwright.analytics.fundamentals import CONCEPTS, quarterly_fundamentals
 from barwright.functions.numbers import is_finite
 from barwright.operators.skew import lookup_join
-from barwright.sources.schemas import SCHEMAS
-from barwright.sources.scratch import materialize, scratch_scope
-from barwright.sources.tables import Layout, ParquetTable, Period
+from barwright.runtime.scratch import materialize, scratch_scope
+from barwright.schemas import SCHEMAS
+from barwright.tables.parquet import Layout, ParquetTable, Period
 
 log = logging.getLogger(__name__)
 

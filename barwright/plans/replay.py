@@ -11,8 +11,8 @@ from barwright.operators.normalize import complete_bars
 from barwright.operators.pick import earliest_per_key
 from barwright.operators.rules import LOAD_RULES
 from barwright.operators.skew import lookup_join
-from barwright.sources.price_store import PriceStore
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

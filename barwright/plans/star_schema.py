@@ -9,8 +9,8 @@ from barwright.analytics.prices import UNKNOWN
 from barwright.functions.bars import MEASURES
 from barwright.functions.days import month_of
 from barwright.operators.integrity import repeated_values, require_passing, unmatched_rows
-from barwright.sources.schemas import STORED_BAR
-from barwright.sources.tables import Layout, ParquetTable, Period
+from barwright.schemas import STORED_BAR
+from barwright.tables.parquet import Layout, ParquetTable, Period
 
 SECURITY_DIMENSION = Layout(
     schema={

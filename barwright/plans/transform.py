@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.bars import is_complete
 from barwright.operators.normalize import complete_bars, normalize_batches, with_integer_volume
 from barwright.operators.reshape import csv_to_long, has_valid_header, wide_to_long
-from barwright.reporting import warn_about
+from barwright.runtime.reporting import warn_about
 
 log = logging.getLogger(__name__)
 

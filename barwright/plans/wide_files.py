@@ -14,10 +14,10 @@ from barwright.operators.quality import ticker_verdicts
 from barwright.operators.reshape import csv_to_long, has_valid_header
 from barwright.operators.rules import ALL_TICKERS_PRESENT, LOAD_RULES, rule_message
 from barwright.operators.skew import lookup_join
-from barwright.reporting import count_by
-from barwright.sources.price_store import PriceStore
-from barwright.sources.scratch import materialize
-from barwright.sources.tables import Layout, ParquetTable
+from barwright.runtime.reporting import count_by
+from barwright.runtime.scratch import materialize
+from barwright.tables.parquet import Layout, ParquetTable
+from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
 

@@ -8,9 +8,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.config import RunWindow
-from barwright.sources.landed import read_landed, read_prices, stream_landed
-from barwright.sources.price_store import PriceStore
-from barwright.sources.scratch import shared_folder
+from barwright.runtime.scratch import shared_folder
+from barwright.sources.landed import read_landed, stream_landed
+from barwright.tables.price_store import PriceStore, read_prices
 
 log = logging.getLogger(__name__)
 

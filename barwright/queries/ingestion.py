@@ -18,8 +18,8 @@ from barwright.plans.quarantine import ingest_or_quarantine
 from barwright.plans.replay import replay
 from barwright.plans.wide_files import ingest_files
 from barwright.queries.folder import DataFolder
-from barwright.sources.landed import read_wide_pulls
-from barwright.sources.literals import literal_frame
+from barwright.runtime.literals import literal_frame
+from barwright.sources.wide import read_wide_pulls
 
 
 def ingest_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:

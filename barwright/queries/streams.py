@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators.sizing import tasks_for
 from barwright.queries.folder import DataFolder
+from barwright.runtime.sizing import tasks_for
 from barwright.streaming.bars import CurrentBars, start_ingestion
 from barwright.streaming.monitors import DownloadStatus, HourlyQuality
 from barwright.streaming.positions import LivePositions

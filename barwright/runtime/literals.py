@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barwright.sources.schemas import Schema, ddl
+from barwright.schemas import Schema, ddl
 
 
 def literal_frame(

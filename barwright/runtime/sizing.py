@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.barwright.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000

@@ -1,14 +1,11 @@
-"""Readers of landed data. A source that cannot be read raises; it never looks empty."""
+"""Landed Parquet tables with declared schemas, in one go or as a stream."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barwright.operators.ordering import rank_all
-from barwright.sources.files import SharedPath
-from barwright.sources.price_store import PriceStore
-from barwright.sources.schemas import SCHEMAS, ddl
+from barwright.runtime.files import SharedPath
+from barwright.schemas import SCHEMAS, ddl
 
 
 def read_landed(spark: SparkSession, table: str, location: str) -> DataFrame:
@@ -27,39 +24,3 @@ def stream_landed(
         # The file source takes folders and patterns only, so one file is named by a pattern.
         location = re.sub(r"[^/]+$", r"{\g<0>}", location)
     return reader.parquet(location)
-
-
-def read_prices(spark: SparkSession, location: str) -> DataFrame:
-    """Read a price store that must exist."""
-    store = PriceStore(spark, location)
-    if not store.exists():
-        raise FileNotFoundError(f"There is no price table at {location}")
-    return store.read()
-
-
-def read_wide_pulls(spark: SparkSession, location: str) -> DataFrame:
-    """Read wide pulls. Their columns depend on the tickers, so only the types are declared."""
-    names = spark.read.option("mergeSchema", True).parquet(location).columns
-    fixed = {"pull_id": "bigint", "date": "timestamp_ntz"}
-    schema = {name: fixed.get(name, "double") for name in names}
-    return spark.read.schema(ddl(schema)).parquet(location)
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV downloads under a folder in the shape of `feed_files`.
-
-    Files are numbered by modification time, then name. One of zero bytes has not landed yet.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .load(folder)
-        .selectExpr(
-            "path AS file_name",
-            "convert_timezone('UTC', modificationTime) AS landed_at",
-            "make_valid_utf8(CAST(content AS string)) AS body",
-        )
-    )
-    numbered = rank_all(files.select("file_name", "landed_at"), "landed_at", "file_name")
-    file_ids = numbered.select("file_name", F.col("position").alias("file_id"))
-    return files.join(file_ids, "file_name").select(*SCHEMAS["feed_files"])

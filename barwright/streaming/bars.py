@@ -12,11 +12,11 @@ from barwright.operators.normalize import complete_bars
 from barwright.operators.pick import latest_per_key
 from barwright.operators.rules import first_broken_rule, is_loadable
 from barwright.plans.quarantine import QUARANTINE
-from barwright.sources.price_store import PriceStore
-from barwright.sources.schemas import STORED_BAR
-from barwright.sources.tables import ParquetTable
+from barwright.schemas import STORED_BAR
 from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
-from barwright.streaming.sinks import LiveTable
+from barwright.tables.live import LiveTable
+from barwright.tables.parquet import ParquetTable
+from barwright.tables.price_store import PriceStore
 
 
 def start_ingestion(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.functions.bars import is_complete
 from barwright.operators.rules import is_loadable
 from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
-from barwright.streaming.sinks import LiveTable
+from barwright.tables.live import LiveTable
 
 BACKFILL_AGE_DAYS = 30
 

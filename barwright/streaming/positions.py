@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.sources.scratch import materialize
+from barwright.runtime.scratch import materialize
 from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
-from barwright.streaming.sinks import LiveTable
+from barwright.tables.live import LiveTable
 
 _POSITION = ("portfolio_id", "ticker")
 

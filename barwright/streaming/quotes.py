@@ -8,7 +8,7 @@ from barwright.functions.bars import BAR_KEY
 from barwright.functions.numbers import is_finite_positive, relative_change
 from barwright.operators.pick import latest_per_key
 from barwright.streaming.runner import UNTIL_CAUGHT_UP, Runner
-from barwright.streaming.sinks import LiveTable
+from barwright.tables.live import LiveTable
 
 _QUOTE = {"date": "date", "close": "double", "feed_id": "bigint"}
 _PLACES = {"last": 1, "prev": 2}

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.sources.scratch import scratch_scope
+from barwright.runtime.scratch import scratch_scope
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()

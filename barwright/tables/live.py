@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.pick import latest_per_key
-from barwright.operators.sizing import input_bytes
 from barwright.operators.skew import lookup_join
-from barwright.sources.schemas import Schema
-from barwright.sources.tables import Layout, ParquetTable
-from barwright.sources.versions import Version
+from barwright.runtime.sizing import input_bytes
+from barwright.schemas import Schema
+from barwright.tables.parquet import Layout, ParquetTable
+from barwright.tables.versions import Version
 
 BATCH_ID = "batch_id"
 UPSERTS_PER_FOLD = 24

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.pick import earliest_per_key, value_ranges
-from barwright.operators.sizing import is_small
 from barwright.operators.skew import salted_join
-from barwright.sources.files import SharedPath
-from barwright.sources.literals import empty_frame
-from barwright.sources.schemas import Schema, ddl
-from barwright.sources.versions import Version, VersionFiles
+from barwright.runtime.files import SharedPath
+from barwright.runtime.literals import empty_frame
+from barwright.runtime.sizing import is_small
+from barwright.schemas import Schema, ddl
+from barwright.tables.versions import Version, VersionFiles
 
 
 @dataclass(frozen=True)

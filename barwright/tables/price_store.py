@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.bars import BAR_KEY
 from barwright.operators.coverage import unstored_rows
-from barwright.sources.schemas import STORED_BAR
-from barwright.sources.tables import Layout, ParquetTable, Period
+from barwright.schemas import STORED_BAR
+from barwright.tables.parquet import Layout, ParquetTable, Period
 
 BY_YEAR = Period("year", "year(date)")
 
@@ -22,3 +22,11 @@ class PriceStore(ParquetTable):
 
     def _without_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return unstored_rows(rows, stored)
+
+
+def read_prices(spark: SparkSession, location: str) -> DataFrame:
+    """Read a price store that must exist."""
+    store = PriceStore(spark, location)
+    if not store.exists():
+        raise FileNotFoundError(f"There is no price table at {location}")
+    return store.read()

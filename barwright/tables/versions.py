@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from barwright.sources.files import SharedPath
+from barwright.runtime.files import SharedPath
 
 
 @dataclass(frozen=True)

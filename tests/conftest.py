@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from barwright.operators.sizing import ROWS_PER_TASK_SETTING
-from barwright.session import build_session
-from barwright.sources.price_store import PriceStore
+from barwright.runtime.session import build_session
+from barwright.runtime.sizing import ROWS_PER_TASK_SETTING
+from barwright.tables.price_store import PriceStore
 from tests.odd_market import write_empty_market, write_odd_market
 
 # Makes small tables take the paths meant for hot keys and for lookups too big to broadcast.

@@ -9,7 +9,7 @@ from pathlib import Path
 from random import Random
 
 from barwright.functions.bars import MEASURES, PRICES
-from barwright.sources.schemas import SCHEMAS, STORED_BAR
+from barwright.schemas import SCHEMAS, STORED_BAR
 from tests.rows import bar, write_parquet
 
 DAYS = [d for n in range(640) if (d := date(2021, 3, 1) + timedelta(n)).weekday() < 5 and n % 45]

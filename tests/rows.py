@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.config import RunWindow
-from barwright.sources.literals import literal_frame
-from barwright.sources.schemas import SCHEMAS, STORED_BAR, Schema
+from barwright.runtime.literals import literal_frame
+from barwright.schemas import SCHEMAS, STORED_BAR, Schema
 
 WINDOW = RunWindow(date(2020, 1, 1), date(2023, 1, 3))
 

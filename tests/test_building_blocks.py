@@ -15,8 +15,8 @@ from barwright.operators.calendar import MarketCalendar
 from barwright.operators.components import component_roots
 from barwright.operators.ordering import OrderedGroups
 from barwright.operators.rolling import with_rolling_moments
-from barwright.operators.sizing import ROWS_PER_TASK_SETTING
-from barwright.sources.literals import literal_frame
+from barwright.runtime.literals import literal_frame
+from barwright.runtime.sizing import ROWS_PER_TASK_SETTING
 from tests.rows import values
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from barwright.cli import main
-from barwright.sources.schemas import SCHEMAS
+from barwright.schemas import SCHEMAS
 from tests.rows import bar, landed, values, write_parquet
 
 

@@ -10,8 +10,8 @@ from barwright.plans.replay import replay
 from barwright.plans.wide_files import REJECTED_FILES, ingest_files
 from barwright.queries.ingestion import ingest_restart
 from barwright.queries.statements import statement
-from barwright.sources.landed import read_csv_folder
-from barwright.sources.tables import ParquetTable
+from barwright.sources.wide import read_csv_folder
+from barwright.tables.parquet import ParquetTable
 from tests.comparison import connect
 from tests.rows import WINDOW, bar, day, feed_of, prices_of, table_of, values
 

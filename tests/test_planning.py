@@ -1,7 +1,7 @@
 from datetime import datetime
 
 from barwright.operators import coverage
-from barwright.sources.literals import literal_frame
+from barwright.runtime.literals import literal_frame
 from tests.rows import WINDOW, bar, day, feed_of, prices_of, values
 
 START = WINDOW.history_start

@@ -3,8 +3,8 @@ import math
 import pytest
 
 from barwright.operators.quality import BatchRejected, batch_verdicts, require_valid
-from barwright.reporting import VALUES_PER_MESSAGE
-from barwright.sources.literals import literal_frame
+from barwright.runtime.literals import literal_frame
+from barwright.runtime.reporting import VALUES_PER_MESSAGE
 from tests.rows import bar, feed_of, values
 
 # Changes to a bar with low 7.5, open and close 10, and high 12.5. Several break more than one

@@ -9,16 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from barwright.plans.quarantine import QUARANTINE
 from barwright.queries.statements import statement
+from barwright.schemas import SCHEMAS
 from barwright.sources.landed import stream_landed
-from barwright.sources.price_store import PriceStore
-from barwright.sources.schemas import SCHEMAS
-from barwright.sources.tables import ParquetTable
-from barwright.sources.versions import VersionFiles
-from barwright.streaming import sinks
 from barwright.streaming.bars import CurrentBars, start_ingestion
 from barwright.streaming.monitors import DownloadStatus, HourlyQuality
 from barwright.streaming.positions import LivePositions
 from barwright.streaming.quotes import QuoteBoard
+from barwright.tables import live
+from barwright.tables.parquet import ParquetTable
+from barwright.tables.price_store import PriceStore
+from barwright.tables.versions import VersionFiles
 from tests.comparison import assert_same_table, connect
 from tests.rows import bar, landed, values, write_parquet
 
@@ -87,7 +87,7 @@ def test_ingestion_neither_loses_nor_doubles_rows(spark, odd_market, store, tmp_
 def test_live_table_bears_any_order_and_a_crash(
     spark, odd_market, tmp_path, monkeypatch, live_table, sources, name
 ):
-    monkeypatch.setattr(sinks, "UPSERTS_PER_FOLD", 2)
+    monkeypatch.setattr(live, "UPSERTS_PER_FOLD", 2)
     landing, table = Landing(spark, odd_market, tmp_path), live_table(spark, str(tmp_path / "live"))
 
     def start_after_landing(piece):
@@ -111,10 +111,10 @@ def test_board_publishes_corrections_but_not_backfills(spark, tmp_path, monkeypa
 
 
 def test_folding_small_upserts_leaves_a_large_earlier_one_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "UPSERTS_PER_FOLD", 2)
-    live = sinks.LiveTable(spark, str(tmp_path), {"id": "bigint", "n": "bigint"}, key=("id",))
+    monkeypatch.setattr(live, "UPSERTS_PER_FOLD", 2)
+    counts = live.LiveTable(spark, str(tmp_path), {"id": "bigint", "n": "bigint"}, key=("id",))
     for batch_id, size in enumerate((5000, 2, 1)):
-        live.upsert(spark.range(size).selectExpr("id", f"{batch_id} AS n"), batch_id)
-    large, _ = live.table.version().folders
-    assert [large] == live.table.versions.get(1).folders
-    assert values(live.read().groupBy("n").count()) == [(0, 4998), (1, 1), (2, 1)]
+        counts.upsert(spark.range(size).selectExpr("id", f"{batch_id} AS n"), batch_id)
+    large, _ = counts.table.version().folders
+    assert [large] == counts.table.versions.get(1).folders
+    assert values(counts.read().groupBy("n").count()) == [(0, 4998), (1, 1), (2, 1)]

@@ -4,11 +4,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from barwright.sources.files import SharedPath
-from barwright.sources.landed import read_prices
-from barwright.sources.price_store import PriceStore
-from barwright.sources.schemas import STORED_BAR
-from barwright.sources.scratch import materialize, scratch_scope, shared_folder
+from barwright.runtime.files import SharedPath
+from barwright.runtime.scratch import materialize, scratch_scope, shared_folder
+from barwright.schemas import STORED_BAR
+from barwright.tables.price_store import PriceStore, read_prices
 from tests.rows import bar, day, prices_of, values, write_parquet
 
 

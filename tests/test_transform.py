@@ -14,9 +14,9 @@ from barwright.operators.normalize import complete_bars, normalize_batches, with
 from barwright.operators.reshape import wide_to_long
 from barwright.plans.transform import transform_wide_frame
 from barwright.queries.ingestion import normalize_wide_feed, reshape_feed_files
+from barwright.runtime.literals import literal_frame
+from barwright.schemas import STORED_BAR
 from barwright.sources.landed import read_landed
-from barwright.sources.literals import literal_frame
-from barwright.sources.schemas import STORED_BAR
 from tests.rows import bar, day, feed_of, values
 
 

@@ -14,7 +14,7 @@ from barwright.plans.nightly import ReturnTable, run_nightly
 from barwright.plans.releases import FUNDAMENTALS, INDICATORS, merge_figures
 from barwright.queries.statements import statement
 from barwright.queries.warehouse import build_star_schema
-from barwright.sources.tables import ParquetTable
+from barwright.tables.parquet import ParquetTable
 from tests.comparison import assert_same_table, connect
 from tests.rows import WINDOW, bar, day, feed_of, history, prices_of, table_of, values
 
