@@ -11,29 +11,7 @@ from tests.comparison import assert_same_table, connect
 from tests.conftest import AS_IF_HUGE
 
 WITH_STATEMENT = [name for name in QUERIES if has_statement(name)]
-
-# Queries whose plan changes once a key is hot or a lookup outgrows a broadcast.
-SIZE_DEPENDENT = [
-    "bar_revision_history",
-    "benchmark_relative_performance",
-    "correlation_clusters",
-    "duplicate_bar_keys",
-    "extract_price_window",
-    "extraction_groups",
-    "ingest_and_refresh_returns",
-    "ingest_economic_indicators",
-    "ingest_wide_files",
-    "portfolio_daily_value",
-    "portfolio_return_contribution",
-    "portfolio_shortfall_contribution",
-    "portfolio_value_at_risk",
-    "rebuild_adjusted_close",
-    "replay_downloads",
-    "stream_ingest_prices",
-    "trailing_return_ranks",
-    "unstored_bars",
-    "upsert_revised_bars",
-]
+WITHOUT_STATEMENT = [name for name in QUERIES if not has_statement(name)]
 
 
 class Case(NamedTuple):
@@ -83,17 +61,22 @@ def test_query_matches_its_statement(result, expected):
     assert expected.num_rows > 0
 
 
-@cases(SIZE_DEPENDENT, "odd_market", as_if_huge=True)
+@cases(WITH_STATEMENT, "odd_market", as_if_huge=True)
 def test_splitting_hot_keys_changes_no_result(result, expected):
     assert_same_table(result, expected)
 
 
+@cases(WITHOUT_STATEMENT, "odd_market", as_if_huge=True)
+def test_splitting_hot_keys_changes_no_estimate_or_model(result, spark, case, odd_market):
+    assert_same_table(result, QUERIES[case.name](spark, odd_market).toArrow())
+
+
 @cases(WITH_STATEMENT, "empty_market")
 def test_query_matches_its_statement_on_empty_tables(result, expected):
     assert_same_table(result, expected)
 
 
-@cases([name for name in QUERIES if name not in WITH_STATEMENT], "empty_market")
+@cases(WITHOUT_STATEMENT, "empty_market")
 def test_query_without_a_statement_bears_empty_tables(result, case):
     rows = [tuple(row.values()) for row in result.to_pylist()]
     assert rows == ([("all", 0, 0, 0)] if case.name == "approx_feed_profile" else [])
