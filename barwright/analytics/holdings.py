@@ -14,7 +14,7 @@ from barwright.analytics.prices import usable_bars
 from barwright.functions.numbers import TRADING_DAYS_PER_YEAR
 from barwright.operators.calendar import MarketCalendar
 from barwright.operators.skew import TASKS, HotKeys, lookup_join, salted_join
-from barwright.runtime.sizing import on_all_cores, reusable, rows_per_task
+from barwright.runtime.sizing import is_small, on_all_cores, reusable, rows_per_task
 
 
 def distinct_trades(trades: DataFrame, *columns: str) -> DataFrame:
@@ -32,6 +32,13 @@ def long_positions(trades: DataFrame) -> DataFrame:
     )
 
 
+def prices_for(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Prices that cover the tickers of `rows`; a large table is cut down to just those."""
+    if is_small(prices):
+        return prices
+    return lookup_join(prices, rows.select("ticker").distinct(), ["ticker"], "left_semi")
+
+
 def last_market_day(prices: DataFrame) -> Column:
     """The latest stored date, as a value that any expression can use."""
     return prices.agg(F.max("date")).scalar()
@@ -117,7 +124,9 @@ class PositionBook:
             .groupBy("portfolio_id", "ticker")
             .agg(day_spans("position", calendar).alias("spans"))
         )
-        priced = salted_join(reusable(spans), carried_prices(prices, calendar), ["ticker"], "left")
+        # Carried series can be far larger than Spark estimates, so they must not be broadcast.
+        series = carried_prices(prices_for(trades, prices), calendar).hint("merge")
+        priced = salted_join(reusable(spans), series, ["ticker"], "left")
         return cls(calendar, large, by_portfolio(priced, large))
 
     def joined_with(self, per_portfolio: DataFrame) -> "PositionBook":

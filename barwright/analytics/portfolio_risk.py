@@ -8,6 +8,7 @@ from barwright.analytics.holdings import (
     by_portfolio,
     current_holdings,
     large_portfolios,
+    prices_for,
 )
 from barwright.analytics.prices import bar_returns, so_far, throughout
 from barwright.functions.numbers import annualized, without_noise
@@ -45,8 +46,9 @@ def realized_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 def value_at_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each portfolio's one-day 95% value at risk and expected shortfall, as money amounts."""
+    holdings = _valued_holdings(trades, prices)
     return (
-        _tail_days(_valued_holdings(trades, prices), _packed_returns(prices))
+        _tail_days(holdings, _packed_returns(holdings, prices))
         .groupBy("portfolio_id")
         .agg(
             F.expr("max(scenarios) AS scenarios"),
@@ -59,7 +61,8 @@ def value_at_risk(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 def shortfall_contributions(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Each holding's part of its portfolio's expected shortfall; a hedge has a negative one."""
-    holdings, returns = _valued_holdings(trades, prices), reusable(_packed_returns(prices))
+    holdings = _valued_holdings(trades, prices)
+    returns = reusable(_packed_returns(holdings, prices))
     tail_day = "struct(date, total_value / covered_value / tail_size AS weight)"
     tails = (
         _tail_days(holdings, returns)
@@ -79,10 +82,10 @@ def _valued_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
     return materialize(holdings.select("portfolio_id", "ticker", "market_value"))
 
 
-def _packed_returns(prices: DataFrame) -> DataFrame:
-    """One row per ticker, so that returns are unpacked only in the task that sums them."""
+def _packed_returns(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per held ticker, so that returns are unpacked only in the task that sums them."""
     return (
-        bar_returns(prices)
+        bar_returns(prices_for(holdings, prices))
         .groupBy("ticker")
         .agg(F.expr("collect_list(struct(date, daily_return)) AS series"))
         .selectExpr("ticker", "series.date AS dates", "series.daily_return AS returns")

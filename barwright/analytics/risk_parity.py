@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.analytics.holdings import long_positions
+from barwright.analytics.holdings import long_positions, prices_for
 from barwright.analytics.prices import return_series
 from barwright.kernels import parity
 from barwright.operators.calendar import MarketCalendar
@@ -35,7 +35,7 @@ def risk_parity_weights(
     positions = materialize(long_positions(trades).drop("position"))
     sizes = positions.groupBy("portfolio_id").count()
     large = sizes.where(F.col("count") > holdings_per_task).select("portfolio_id")
-    series = return_series(prices).where("varies")
+    series = return_series(prices_for(positions, prices)).where("varies")
     if large.isEmpty():
         return _solve_within_tasks(salted_join(positions, series, ["ticker"]))
     series = materialize(series)
