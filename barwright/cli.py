@@ -10,20 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.config import HISTORY_START, RunWindow
 from barwright.operators.extract import Universe
 from barwright.operators.quality import BatchRejected, require_valid
-from barwright.plans import ingest, maintenance, nightly, quarantine, releases, replay, wide_files
+from barwright.plans import (
+    ingest,
+    maintenance,
+    models,
+    nightly,
+    quarantine,
+    releases,
+    replay,
+    wide_files,
+)
+from barwright.plans.star_schema import build_star
 from barwright.queries.catalog import QUERIES
+from barwright.queries.folder import DataFolder
 from barwright.runtime.session import build_session
 from barwright.sources.landed import read_landed, stream_landed
 from barwright.sources.wide import read_csv_folder
-from barwright.streaming.bars import start_ingestion
+from barwright.streaming.bars import CurrentBars, start_ingestion
+from barwright.streaming.monitors import DownloadStatus, HourlyQuality
+from barwright.streaming.positions import LivePositions
+from barwright.streaming.quotes import QuoteBoard
 from barwright.streaming.runner import Runner
-from barwright.tables.price_store import PriceStore
+from barwright.tables.price_store import PriceStore, read_prices
 
 log = logging.getLogger(__name__)
 
 _LOCATIONS = {
     "feed": "Parquet table of landed bars",
-    "store": "the price store; created if absent",
+    "store": "the price store; loading creates it if it is absent",
     "files": "folder of wide CSV downloads",
     "rejects": "table for rejected files",
     "quarantine": "table for bars that break a rule",
@@ -31,8 +45,18 @@ _LOCATIONS = {
     "downloads": "Parquet table of logged requests",
     "landed": "Parquet table of landed figures",
     "tables": "folder for the current, history and rejects tables",
+    "securities": "Parquet table of listed securities",
+    "models": "folder for the derived tables",
+    "table": "the live table, which also keeps the stream's checkpoint",
     "data": "folder with one <table>.parquet per table",
 }
+_LIVE_TABLES = {
+    "bars": (CurrentBars, ["price_feed"]),
+    "quotes": (QuoteBoard, ["price_feed"]),
+    "quality": (HourlyQuality, ["price_feed"]),
+    "downloads": (DownloadStatus, ["downloads", "price_feed"]),
+    "positions": (LivePositions, ["portfolio_trades"]),
+}
 
 
 class Commands:
@@ -104,6 +128,22 @@ class Commands:
         downloads = read_landed(self.spark, "downloads", self.options.downloads)
         replay.replay(downloads, self._feed, self._store)
 
+    def build_models(self) -> None:
+        """Write the star schema, price panel, monthly bars and return summary."""
+        prices, folder = read_prices(self.spark, self.options.store), self.options.models
+        securities = read_landed(self.spark, "securities", self.options.securities)
+        build_star(prices, securities, folder)
+        models.write_price_panel(prices, f"{folder}/price_panel")
+        models.write_monthly_bars(prices, f"{folder}/monthly_bars")
+        models.write_return_rollup(prices, securities, f"{folder}/return_rollup")
+
+    def follow(self) -> None:
+        """Keep a live table up to date from the files that land in a folder of tables."""
+        live_table, sources = _LIVE_TABLES[self.options.name]
+        streams = map(DataFolder(self.spark, self.options.data).stream, sources)
+        table = live_table(self.spark, self.options.table)
+        table.follow(*streams, Runner(self.options.every)).awaitTermination()
+
     def query(self) -> None:
         """Run a named query on a folder of tables."""
         result = QUERIES[self.options.name](self.spark, self.options.data)
@@ -155,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument(
         "--run-date", type=date.fromisoformat, default=date.today(), help="exclusive; default today"
     )
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
 
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -172,8 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.nightly, ["feed", "store", "returns"], universe, window)
     add(Commands.validate, ["feed"], universe)
     add(Commands.ingest_files, ["files", "store", "rejects"])
-    stream = add(Commands.ingest_stream, ["feed", "store", "quarantine"], history)
-    stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+    stream = add(Commands.ingest_stream, ["feed", "store", "quarantine"], history, pace)
     stream.add_argument("--files-per-batch", type=int)
     add(Commands.ingest_indicators, ["landed", "tables"])
     add(Commands.ingest_fundamentals, ["landed", "tables"])
@@ -181,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.repair_gaps, ["feed", "store"], window)
     add(Commands.compact, ["store"])
     add(Commands.replay, ["downloads", "feed", "store"])
+    add(Commands.build_models, ["store", "securities", "models"])
+    add(Commands.follow, ["data", "table"], pace).add_argument("name", choices=_LIVE_TABLES)
     query = add(Commands.query, ["data"])
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")

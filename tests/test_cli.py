@@ -2,6 +2,7 @@ import pytest
 
 from barwright.cli import main
 from barwright.schemas import SCHEMAS
+from barwright.streaming.monitors import HourlyQuality
 from tests.rows import bar, landed, values, write_parquet
 
 
@@ -28,6 +29,7 @@ def test_queries_read_the_store_that_commands_maintain(spark, odd_market, tmp_pa
         ["merge-revisions", *feed, *store],
         ["repair-gaps", *feed, *store],
         ["compact", *store],
+        ["build-models", *store, *securities, "--models", str(tmp_path / "models")],
         ["query", "daily_returns", "--data", str(tmp_path), "--output", str(tmp_path / "result")],
     ):
         assert main(command) == 0
@@ -35,6 +37,13 @@ def test_queries_read_the_store_that_commands_maintain(spark, odd_market, tmp_pa
     assert len(keys) == len(set(keys)) > 100
 
 
+def test_following_again_counts_nothing_twice(spark, odd_market, tmp_path):
+    for _ in range(2):
+        assert main(["follow", "quality", "--data", odd_market, "--table", str(tmp_path)]) == 0
+    counted = HourlyQuality(spark, str(tmp_path)).read().groupBy().sum("rows_landed").first()[0]
+    assert counted == spark.read.parquet(f"{odd_market}/price_feed.parquet").count()
+
+
 def test_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", "anywhere"])

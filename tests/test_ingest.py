@@ -1,6 +1,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from barwright.operators.quality import BatchRejected
 from barwright.plans.ingest import attempt_ingest, ingest
@@ -12,6 +14,7 @@ from barwright.queries.ingestion import ingest_restart
 from barwright.queries.statements import statement
 from barwright.sources.wide import read_csv_folder
 from barwright.tables.parquet import ParquetTable
+from barwright.tables.price_store import PriceStore
 from tests.comparison import connect
 from tests.rows import WINDOW, bar, day, feed_of, prices_of, table_of, values
 
@@ -53,6 +56,33 @@ def test_rejected_first_load_creates_no_table(spark, store, fault, message):
     assert not store.exists()
 
 
+KEYS = st.tuples(st.sampled_from("ABC"), st.integers(0, 4))
+FAULTS = st.sampled_from([{}] * 10 + [{"low": -1.0}, {"open": None}])
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(st.permutations("ABC"), st.sets(KEYS), st.lists(st.tuples(KEYS, FAULTS), min_size=12))
+def test_one_pass_equals_loading_group_by_group(spark, tmp_path_factory, universe, held, sent):
+    stored = {key: bar(*key) for key in held}
+    deliveries = [(key, bar(*key, 20.0 + n, **fault)) for n, (key, fault) in enumerate(sent)]
+    store = PriceStore(spark, str(tmp_path_factory.mktemp("store")))
+    store.append(prices_of(spark, *stored.values()))
+    attempt_ingest(universe, feed_of(spark, *(row for _, row in deliveries)), store, WINDOW)
+
+    source = {key: row for key, row in deliveries if row["open"] is not None}
+    starts = {}
+    for ticker in universe:
+        has, could_have = ([n for t, n in keys if t == ticker] for keys in (stored, source))
+        starts[ticker] = max(has) if has and min(has) == min(has + could_have) else -1
+    for start in dict.fromkeys(starts.values()):
+        batch = {(t, n): row for (t, n), row in source.items() if starts[t] == start <= n}
+        is_whole = {t for t, _ in batch} == {t for t in universe if starts[t] == start}
+        if not is_whole or any(row["low"] < 0 for row in batch.values()):
+            break
+        stored = batch | stored
+    assert values(store.read()) == values(prices_of(spark, *stored.values()))
+
+
 def test_restart_ends_where_an_uninterrupted_run_does(spark, market):
     rows = ingest_restart(spark, market).collect()
     first, second, third = ({r.ticker: r for r in rows if r.attempt == n} for n in (1, 2, 3))
