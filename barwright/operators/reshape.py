@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from barwright.functions.bars import MEASURES, SOURCE_LABELS
 from barwright.operators.normalize import standardize
+from barwright.runtime.literals import sql_text
 from barwright.runtime.sizing import on_all_cores
 from barwright.schemas import quoted
 
 MEASURE_LABELS = {label: name for label, name in SOURCE_LABELS.items() if name in MEASURES}
 
 HEADER_LINES = 3
-LINES_PER_CHUNK = 256
+ROWS_PER_CHUNK = 8192
 
 _LINE_BREAKS = r"(?:\r?\n)++"
 _HEADER = (
@@ -39,14 +40,12 @@ def wide_to_long(wide: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             columns_by_ticker[ticker.upper()].setdefault(measure, quoted(column))
     if not columns_by_ticker:
         raise ValueError("The wide frame has no <measure>__<ticker> columns.")
-    bars = [
-        F.struct(
-            F.lit(ticker).alias("ticker"),
-            *(F.expr(f"double({columns.get(name, 'NULL')}) AS {name}") for name in MEASURES),
-        )
-        for ticker, columns in columns_by_ticker.items()
-    ]
-    return standardize(wide.select(*keep, "date", F.inline(F.array(*bars))))
+    # One SQL text, because a call into Spark per column would take seconds for a few hundred funds.
+    bars = []
+    for ticker, columns in columns_by_ticker.items():
+        cells = ", ".join(f"double({columns.get(name, 'NULL')}) AS {name}" for name in MEASURES)
+        bars.append(f"struct({sql_text(ticker)} AS ticker, {cells})")
+    return standardize(wide.selectExpr(*keep, "date", f"inline(array({', '.join(bars)}))"))
 
 
 def has_valid_header() -> Column:
@@ -88,38 +87,44 @@ def csv_to_long(files: DataFrame) -> DataFrame:
 
 
 def _line_chunks(files: DataFrame) -> DataFrame:
-    """Cut the data lines into chunks, so that a huge file can be parsed by many tasks.
-
-    Each chunk carries its file's `layout`: per ticker the index of each measure's cell, or -1.
-    """
-    indexes = ", ".join(
-        f"int(array_position(labels, concat('{label},', ticker))) - 1 AS {name}"
-        for label, name in MEASURE_LABELS.items()
-    )
+    """Cut the data lines into chunks, so that a huge file can be parsed by many tasks."""
+    lines = F.array_remove(F.split("body", r"\r?\n"), "").alias("lines")
+    first_lines = f"sequence(0, size(lines) - {HEADER_LINES}, chunk_size)"
     return (
-        files.where(has_valid_header())
-        .select("file_id", F.array_remove(F.split("body", r"\r?\n"), "").alias("lines"))
-        .withColumns({"measures": _cells_of_line(0), "tickers": _cells_of_line(1)})
-        .selectExpr(
-            "file_id",
-            "lines",
-            "zip_with(measures, tickers, (m, t) -> concat(m, ',', t)) AS labels",
-            "array_remove(array_distinct(slice(tickers, 2, size(tickers))), '') AS tickers",
-        )
-        .selectExpr("*", f"transform(tickers, ticker -> struct(ticker, {indexes})) AS layout")
-        .selectExpr(
-            "*",
-            f"explode(sequence(0, size(lines) - {HEADER_LINES}, {LINES_PER_CHUNK})) lines_before",
-        )
+        _with_layout(files.where(has_valid_header()).select("file_id", lines))
+        .selectExpr("*", f"int({ROWS_PER_CHUNK} / (size(layout) + 1)) + 1 AS chunk_size")
+        .selectExpr("*", f"explode({first_lines}) AS lines_before")
         .selectExpr(
             "file_id",
             "layout",
             "lines_before",
-            f"slice(lines, {HEADER_LINES} + lines_before + 1, {LINES_PER_CHUNK}) AS lines",
+            f"slice(lines, {HEADER_LINES} + lines_before + 1, chunk_size) AS lines",
         )
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add `layout`: for each ticker in the header, the index of each measure's cell, or null.
+
+    Sorting the header's columns puts each ticker's together, leftmost first.
+    """
+    columns = "transform(arrays_zip(ticker, label), (c, i) -> struct(c.ticker, i, c.label))"
+    opens_run = "if(c.ticker <=> get(columns, n - 1).ticker, NULL, n)"
+    run = "slice(columns, start + 1, coalesce(next, size(columns)) - start)"
+    runs = f"zip_with(starts, slice(starts, 2, size(starts)), (start, next) -> {run})"
+    indexes = ", ".join(
+        f"get(filter(run, c -> c.label = '{label}'), 0).i AS {name}"
+        for label, name in MEASURE_LABELS.items()
+    )
+    ticker_and_indexes = f"run[0].ticker AS ticker, {indexes}"
+    return (
+        files.withColumns({"label": _cells_of_line(0), "ticker": _cells_of_line(1)})
+        .selectExpr("*", f"sort_array(filter({columns}, c -> c.i > 0 AND c.ticker != '')) columns")
+        .selectExpr("*", f"array_compact(transform(columns, (c, n) -> {opens_run})) AS starts")
+        .selectExpr("*", f"transform({runs}, run -> struct({ticker_and_indexes})) AS layout")
+    )
+
+
 def _cells_of_line(index: int) -> Column:
     return F.split(F.get("lines", index), ",")
 

@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barwright.functions.bars import is_complete
 from barwright.operators.normalize import complete_bars, normalize_batches, with_integer_volume
 from barwright.operators.reshape import csv_to_long, has_valid_header, wide_to_long
-from barwright.runtime.reporting import warn_about
+from barwright.runtime.reporting import count_by, warn_about
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +22,11 @@ def transform_wide_pulls(pulls: DataFrame) -> DataFrame:
     rows = wide_to_long(pulls, keep=["pull_id"])
     normalized = normalize_batches(rows, "pull_id")
     warn_about(log, "Pulls refused for a volume that is no 64-bit integer", normalized.refused)
-    kept = normalized.bars.agg(F.count("*"), F.count_distinct("ticker"))
-    incomplete = rows.agg(F.count_if(~is_complete())).scalar()
-    log.info(
-        "Kept %d rows of %d tickers and dropped %d incomplete rows",
-        *kept.select("*", incomplete).first(),
-    )
+    # One count per ticker, of which there are fewer than columns, and one for the dropped rows.
+    dropped = rows.where(~is_complete()).selectExpr("string(NULL) AS ticker")
+    counts = count_by(normalized.bars.select("ticker").union(dropped), "ticker")
+    log.info("Dropped %d incomplete rows", counts.pop(None, 0))
+    log.info("Kept %d rows of %d tickers", sum(counts.values()), len(counts))
     return normalized.bars
 
 

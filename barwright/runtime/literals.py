@@ -32,3 +32,8 @@ def literal_array(values: Iterable[Any], element_type: str) -> Column:
     text = ",".join(map(str, values))
     elements = F.split(F.lit(text), ",") if text else F.array()
     return elements.cast(f"array<{element_type}>")
+
+
+def sql_text(text: str) -> str:
+    """A text as a literal in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -29,4 +29,4 @@ def warn_about(log: Logger, subject: str, values: DataFrame) -> None:
 
 def count_by(rows: DataFrame, column: str) -> dict:
     """Row counts per value of a column whose values are few, such as labels or dates."""
-    return dict(sorted(rows.groupBy(column).count().collect()))
+    return dict(rows.groupBy(column).count().collect())

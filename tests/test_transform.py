@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PySparkException
 
 from barwright.config import RunWindow
+from barwright.functions.bars import MEASURES
 from barwright.operators.extract import extract_window
 from barwright.operators.normalize import complete_bars, normalize_batches, with_integer_volume
 from barwright.operators.reshape import wide_to_long
-from barwright.plans.transform import transform_wide_frame
+from barwright.plans.transform import transform_wide_frame, transform_wide_pulls
 from barwright.queries.ingestion import normalize_wide_feed, reshape_feed_files
 from barwright.runtime.literals import literal_frame
 from barwright.schemas import STORED_BAR
@@ -74,6 +75,13 @@ def test_wide_frame_with_source_labels(spark):
     ]
 
 
+def test_tickers_in_column_names_may_hold_any_character(spark):
+    tickers = ["A'B", "A\\N", "A__B", "A`B"]
+    schema = {"date": "date", **{f"close__{ticker}": "double" for ticker in tickers}}
+    rows = wide_to_long(literal_frame(spark, [{"date": day(0)}], schema))
+    assert values(rows, "ticker") == [(ticker,) for ticker in tickers]
+
+
 def test_one_wide_download_becomes_storable_bars(spark):
     labels = ("Volume", "Close", "Adj Close", "High", "Low", "Open")
     cells = {f"{label}__A": number + 4e-7 * (number > 0) for number, label in enumerate(labels)}
@@ -90,6 +98,16 @@ def test_wide_pulls_ignore_the_session_time_zone(spark, odd_market, set_conf):
     assert values(normalize_wide_feed(spark, odd_market)) == in_utc
 
 
+def test_incomplete_rows_are_counted_once_however_many_cells_they_lack(spark, caplog):
+    caplog.set_level(logging.INFO, "barwright")
+    cells = {f"{measure}__{ticker}": 1.0 for measure in MEASURES for ticker in "AB"}
+    full = {"pull_id": 1, "date": day(0), **cells}
+    rows = [full, full | {"low__A": None, "high__A": math.nan}, full | {"date": None}]
+    schema = {"pull_id": "bigint", "date": "date", **dict.fromkeys(cells, "double")}
+    transform_wide_pulls(literal_frame(spark, rows, schema))
+    assert caplog.messages == ["Dropped 3 incomplete rows", "Kept 3 rows of 2 tickers"]
+
+
 def test_what_is_left_out_is_reported(spark, odd_market, caplog):
     caplog.set_level(logging.INFO, "barwright")
     kept = normalize_wide_feed(spark, odd_market).count()
