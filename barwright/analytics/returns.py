@@ -104,7 +104,8 @@ def trailing_return_ranks(
         .where("trailing_return IS NOT NULL")
     )
     best_first = OrderedGroups(keys=("asset_class", "months"), order=("loss",))
-    return best_first.rank(returns.withColumn("loss", -F.col("trailing_return"))).selectExpr(
+    losses = returns.withColumn("loss", -F.col("trailing_return"))
+    return best_first.rank_with_ties(losses, unique="ticker").selectExpr(
         "ticker", "months", "asset_class", "base_date", "trailing_return", "position AS class_rank"
     )
 

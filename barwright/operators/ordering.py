@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import HotKeys, lookup_join
+from barwright.operators.skew import HotKeys, lookup_join, salted_join
 from barwright.runtime.scratch import materialize
-from barwright.runtime.sizing import most_tasks, reusable
+from barwright.runtime.sizing import is_small, most_tasks, reusable
 
 _SLICE = "_slice"
 
@@ -39,12 +39,26 @@ class OrderedGroups:
         return transform(cold).unionByName(transform(apart).drop(_SLICE))
 
     def rank(self, rows: DataFrame) -> DataFrame:
-        """Add `position`, counted from 1 and shared by ties, and `group_size`."""
+        """Add `position`, counted from 1, and `group_size`."""
         return self.apply(reusable(rows), self.number).drop("previous", "following")
 
+    def rank_with_ties(self, rows: DataFrame, unique: str) -> DataFrame:
+        """Like `rank` where any number of rows may tie, and then share the first position.
+
+        Rows that tie would all land in one slice, so they are told apart by `unique` first.
+        """
+        if is_small(rows):
+            return self.rank(rows)
+        apart = reusable(OrderedGroups(self.keys, (*self.order, unique)).rank(rows))
+        tie = [*self.keys, *self.order]
+        shared = apart.groupBy(*tie).agg(F.min("position").alias("position"))
+        return salted_join(apart.drop("position"), shared, tie).select(*apart.columns)
+
     def number(self, rows: DataFrame, value: Column | None = None) -> DataFrame:
-        """Within `apply`: add `position`, `group_size`, and `value` as it is on the `previous`
-        and the `following` row. Neighbours need an order without ties and a non-null value."""
+        """Within `apply`, add `position` and `group_size`, and the neighbours' `value`.
+
+        These are `previous` and `following`. They need an order without ties and a non-null value.
+        """
         value = F.lit(True) if value is None else value
         if _SLICE not in rows.columns:
             return rows.withColumns(self._within(Window.partitionBy(*self.keys), value))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.analytics.prices import usable_bars
 from barwright.analytics.returns import daily_returns
 from barwright.config import RunWindow
-from barwright.operators.extract import Universe
+from barwright.operators.extract import Universe, extract_from_starts
 from barwright.operators.pick import latest_per_key
 from barwright.operators.revisions import changed_rows
 from barwright.operators.skew import lookup_join
@@ -77,11 +77,10 @@ def run_nightly(
 
 def _changes_after(new_bars: DataFrame, bars: DataFrame, old_returns: DataFrame) -> DataFrame:
     """Recompute each ticker from its earliest new bar on, starting from the one bar before it."""
-    since = materialize(new_bars.groupBy("ticker").agg(F.min("date").alias("since")))
-    in_tail = F.col("date") >= F.col("since")
-    affected = lookup_join(bars, since, ["ticker"])
-    anchors = latest_per_key(affected.where(~in_tail), ["ticker"], "date")
-    recomputed = daily_returns(anchors.unionByName(affected.where(in_tail)))
-    new_tail = recomputed.join(since, "ticker").where(in_tail)
-    old_tail = lookup_join(old_returns, since, ["ticker"]).where(in_tail).drop("since")
+    starts = materialize(new_bars.groupBy("ticker").agg(F.min("date").alias("start_date")))
+    before = lookup_join(bars, starts, ["ticker"]).where("date < start_date")
+    anchors = latest_per_key(before, ["ticker"], "date")
+    recomputed = daily_returns(anchors.unionByName(extract_from_starts(bars, starts)))
+    new_tail = recomputed.join(starts, "ticker").where("date >= start_date")
+    old_tail = extract_from_starts(old_returns, starts).drop("start_date")
     return changed_rows(new_tail, old_tail, RETURNS.key)

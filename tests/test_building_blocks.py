@@ -58,7 +58,9 @@ def test_ranks_with_ties_equal_a_window(skewed, as_if_huge):
     rows = skewed.dropna().withColumn("score", F.col("id") % 17)
     group = Window.partitionBy("key")
     expected = rows.select("*", F.rank().over(group.orderBy("score")), F.count("*").over(group))
-    assert values(OrderedGroups(("key",), ("score",)).rank(rows)) == values(expected)
+    groups = OrderedGroups(("key",), ("score",))
+    assert values(groups.rank(rows)) == values(expected)
+    assert values(groups.rank_with_ties(rows, unique="id")) == values(expected)
 
 
 def test_components_of_long_shuffled_chains(spark):
