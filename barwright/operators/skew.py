@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from barwright.runtime.scratch import materialize
 from barwright.runtime.sizing import fits_broadcast, is_small, most_tasks, rows_per_task
 
-# The bound on the broadcast list of hot keys. A key beyond it has under 1/4096 of the rows, and
-# is processed like any cold key.
-MAX_HOT_KEYS = 4096
 PROBES_PER_TASK = 200
 
 # Several salts can hash to one task, so each stands for only a fraction of a task's rows.
@@ -23,6 +20,7 @@ SALTS_PER_TASK = 8
 
 TASKS = "_tasks"
 _SALT = "_salt"
+_LANE = "_lane"
 
 
 @dataclass(frozen=True)
@@ -36,13 +34,14 @@ class HotKeys:
     keys: tuple[str, ...]
     loads: DataFrame | None = None
     total_tasks: int = 0
+    peak_tasks: int = 0
 
     @classmethod
-    def among(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the keys with too many rows, from a sample."""
-        if is_small(rows):
+    def among(cls, rows: DataFrame, keys: Sequence[str], budget: int | None = None) -> "HotKeys":
+        """Find the keys with more than `budget` rows, by default the session's, from a sample."""
+        if budget is None and is_small(rows):
             return cls(tuple(keys))
-        budget = rows_per_task(rows.sparkSession)
+        budget = budget or rows_per_task(rows.sparkSession)
         probes = min(budget, PROBES_PER_TASK)
         sample = rows.select(*keys).sample(fraction=probes / budget, seed=0)
         return cls.by_load(sample.groupBy(*keys).agg((F.count("*") / probes).alias(TASKS)))
@@ -51,11 +50,10 @@ class HotKeys:
     def by_load(cls, loads: DataFrame) -> "HotKeys":
         """Pick the hot keys from a table of all keys and how many `TASKS` their work would fill."""
         spark, keys = loads.sparkSession, tuple(name for name in loads.columns if name != TASKS)
-        heaviest = loads.where(F.col(TASKS) > 1).orderBy(F.desc(TASKS)).limit(MAX_HOT_KEYS)
-        hot = heaviest.withColumn(TASKS, F.least(F.ceil(TASKS), F.lit(most_tasks(spark)))).toArrow()
-        if not hot.num_rows:
-            return cls(keys)
-        return cls(keys, spark.createDataFrame(hot), sum(hot[TASKS].to_pylist()))
+        tasks = F.least(F.ceil(TASKS), F.lit(most_tasks(spark)))
+        hot = materialize(loads.where(F.col(TASKS) > 1).withColumn(TASKS, tasks))
+        total, peak = hot.agg(F.sum(TASKS), F.max(TASKS)).first()
+        return cls(keys, hot, total, peak) if total else cls(keys)
 
     def __bool__(self) -> bool:
         return self.loads is not None
@@ -86,10 +84,13 @@ class HotKeys:
 
     def _tag(self, rows: DataFrame) -> DataFrame:
         """Add `TASKS`, null for a cold key. A null key can be hot too."""
-        aliases = {name: f"_hot_{name}" for name in self.keys}
-        same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-        hot = F.broadcast(self.loads.withColumnsRenamed(aliases))
-        return rows.join(hot, same_key, "left").drop(*aliases.values())
+        if fits_broadcast(self.loads):
+            return _null_safe_join(rows, F.broadcast(self.loads), self.keys)
+        # A shuffle on the key alone would gather the very rows that are to be spread.
+        laned = rows.withColumn(_LANE, F.pmod(F.xxhash64(*rows.columns), self.peak_tasks))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(self.peak_tasks - 1)))
+        hot = self.loads.withColumn(_LANE, every_lane)
+        return _null_safe_join(laned, hot, (*self.keys, _LANE)).drop(_LANE)
 
 
 def salted_join(
@@ -125,5 +126,11 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def _null_safe_join(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    aliases = {name: f"_hot_{name}" for name in keys}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(hot.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
+
+
 def _salts() -> Column:
     return F.col(TASKS) * SALTS_PER_TASK
