@@ -53,6 +53,7 @@ class ScratchFolder(SharedPath):
     def __init__(self, spark: SparkSession, parent: str):
         self.location = f"{parent}/barwright-scratch-{uuid4().hex}"
         super().__init__(spark, self.location)
+        self._files.mkdirs(self._path)
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

@@ -18,12 +18,21 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-"))
     return context.getCheckpointDir()
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    folder.remove_on_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read that from here on.
 
@@ -32,12 +41,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     ends.
     """
     spark = rows.sparkSession
-    folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.location)
-    folder.remove_on_exit()
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    location = scratch_location(spark)
+    rows.write.mode("append").parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
