@@ -45,6 +45,9 @@ PRIOR_COUNT = 2.0
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 SIGNIFICANT_G = 10.83
 
+# Among many examples even slight leanings are significant, but they tell of topic or length.
+MIN_LOG_ODDS = 1.5
+
 # A token needs this fraction's inverse of all toxic uses, so no more than this many are broadcast.
 MAX_LEXICON = 1 << 20
 
@@ -73,8 +76,9 @@ class Lexicon:
     @property
     def background(self) -> float:
         """The log-odds of all other tokens together. It must be negative for segments to end."""
-        rest_toxic = 1 - self.toxic.sum() / (self.all_toxic + PRIOR_COUNT)
-        rest_clean = 1 - self.clean.sum() / (self.all_clean + PRIOR_COUNT)
+        scored = self.log_odds() > 0
+        rest_toxic = 1 - self.toxic[scored].sum() / (self.all_toxic + PRIOR_COUNT)
+        rest_clean = 1 - self.clean[scored].sum() / (self.all_clean + PRIOR_COUNT)
         return min(log(rest_toxic / rest_clean), -1e-3)
 
     def log_odds(self, left_out: int | None = None) -> np.ndarray:
@@ -85,7 +89,7 @@ class Lexicon:
         seen = np.stack([toxic, clean])
         g = 2 * (seen * np.log(np.maximum(seen, 1e-9) / expected)).sum(axis=0)
         odds = np.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
-        return np.where(g >= SIGNIFICANT_G, odds, 0)
+        return np.where((g >= SIGNIFICANT_G) & (odds >= MIN_LOG_ODDS), odds, 0)
 
     def scan(self, texts: pa.Array, left_out: int | None = None) -> tuple[np.ndarray, pa.Array]:
         """Each text's evidence and significant passages."""
@@ -214,7 +218,7 @@ def _token_uses(examples: DataFrame) -> DataFrame:
             apart[places] = tokens[0].view(np.uint64)[word_numbers]
             flags = np.uint64(1) << (mix(apart[places - 1] * GOLDEN + apart[places + 1]) >> 58)
             sketches = np.zeros(len(distinct), np.uint64)
-            np.bitwise_or.at(sketches, numbers.ravel(), np.tile(flags, 2))
+            np.bitwise_or.at(sketches, numbers.ravel(), np.tile(flags, len(tokens)))
             uses = np.sort(numbers << 32 | owners, axis=None)
             yield pa.record_batch(
                 {
