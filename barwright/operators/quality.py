@@ -1,5 +1,6 @@
 """Apply the quality rules to rows, to one batch or to many batches. Nothing is repaired."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,15 @@ from barwright.operators.rules import (
     row_rules,
 )
 from barwright.operators.skew import lookup_join
-from barwright.runtime.reporting import describe_values
+from barwright.runtime.literals import literal_frame
+from barwright.runtime.reporting import report_values
 from barwright.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 class BatchRejected(ValueError):
-    """A batch broke a rule. If tickers are missing, `missing_tickers` has all of them."""
+    """A batch broke a rule. Any `missing_tickers` are also in a report that the message names."""
 
     def __init__(self, rule_no: int, batch: DataFrame, expected: DataFrame):
         self.rule = RULE_BY_NUMBER[rule_no]
@@ -31,7 +35,7 @@ class BatchRejected(ValueError):
         message = self.rule.message
         if self.rule is ALL_TICKERS_PRESENT:
             self.missing_tickers = absent_tickers(batch, expected)
-            message = f"{message}: {describe_values(self.missing_tickers)}"
+            message = f"{message}: {report_values(self.missing_tickers)}"
         super().__init__(message)
 
 
@@ -43,6 +47,16 @@ def require_valid(batch: DataFrame, expected: Universe) -> None:
         raise BatchRejected(rejection.rule_no, batch, expected)
 
 
+def review_batch(batch: DataFrame, expected: DataFrame) -> DataFrame:
+    """The `rule_report` of a batch, with the error that the gate would raise logged instead."""
+    report = rule_report(batch, expected)
+    rules = [rule.asDict() for rule in report.collect()]
+    for rule in rules:
+        if rule["rejects"]:
+            log.error("The batch is rejected: %s", BatchRejected(rule["rule_no"], batch, expected))
+    return literal_frame(batch.sparkSession, rules, dict(report.dtypes))
+
+
 def absent_tickers(batch: DataFrame, expected: DataFrame) -> DataFrame:
     """The expected tickers that have no row in the batch."""
     return expected.select("ticker").subtract(batch.select("ticker").distinct())

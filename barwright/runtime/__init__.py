@@ -1 +1 @@
-"""What every job needs from its session: settings, scratch space, sizes and log wording."""
+"""What every job needs from its session: settings, scratch space, sizes and reports."""

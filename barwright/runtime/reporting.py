@@ -1,29 +1,37 @@
-"""Wording for log lines and error messages."""
+"""What jobs say about the values that they refuse or miss, however many there are."""
 
 from logging import Logger
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-VALUES_PER_MESSAGE = 200
+from barwright.runtime.scratch import shared_folder
 
+REPORT_FOLDER_SETTING = "spark.barwright.reportDir"
+EXAMPLES_PER_MESSAGE = 20
 
-def describe_values(values: DataFrame) -> str | None:
-    """A one-column table as a sorted set such as `{'A', 'B'}`, or None if it is empty.
 
-    Values that do not fit one message are counted.
+def report_values(values: DataFrame) -> str | None:
+    """Write a one-column table as a Parquet report, and word a message on it; None if it is empty.
+
+    The message has some examples, the count and the location. Reports are never removed.
     """
-    found = values.orderBy(*values.columns).take(VALUES_PER_MESSAGE + 1)
-    if not found:
+    examples = [repr(row[0]) for row in values.orderBy(*values.columns).take(EXAMPLES_PER_MESSAGE)]
+    if not examples:
         return None
-    text = "{" + ", ".join(repr(row[0]) for row in found[:VALUES_PER_MESSAGE]) + "}"
-    if len(found) > VALUES_PER_MESSAGE:
-        text += f" and {values.count() - VALUES_PER_MESSAGE} more"
-    return text
+    spark, count = values.sparkSession, len(examples)
+    folder = spark.conf.get(REPORT_FOLDER_SETTING, None) or shared_folder(spark)
+    location = f"{folder}/barwright-report-{uuid4().hex}"
+    values.write.parquet(location)
+    if count == EXAMPLES_PER_MESSAGE:
+        count = spark.read.schema(values.schema).parquet(location).count()
+    listing = ", ".join(examples + ["..."] * (count > len(examples)))
+    return f"{{{listing}}} ({count} in all, listed in {location})"
 
 
 def warn_about(log: Logger, subject: str, values: DataFrame) -> None:
-    """Log a warning that names the values of a one-column table, if it has any."""
-    if text := describe_values(values):
+    """Report the values of a one-column table with a warning, if it has any."""
+    if text := report_values(values):
         log.warning("%s: %s", subject, text)
 
 

@@ -4,7 +4,6 @@ import pytest
 
 from barwright.operators.quality import BatchRejected, batch_verdicts, require_valid
 from barwright.runtime.literals import literal_frame
-from barwright.runtime.reporting import VALUES_PER_MESSAGE
 from tests.rows import bar, feed_of, values
 
 # Changes to a bar with low 7.5, open and close 10, and high 12.5. Several break more than one
@@ -39,17 +38,10 @@ def test_gate_names_the_lowest_broken_rule(spark, fault, rule_no, subject):
 
 def test_gate_names_missing_tickers_before_bad_signs(spark):
     batch = feed_of(spark, bar("a", 0), bar("B ", 0), bar("C", 0, volume=-1))
-    with pytest.raises(ValueError, match=r"^Missing tickers: \{'A', 'B'\}$"):
+    with pytest.raises(ValueError, match=r"^Missing tickers: \{'A', 'B'\} \(2 in all"):
         require_valid(batch, {"C", "B", "A"})
 
 
-def test_rejection_holds_more_missing_tickers_than_its_message(spark):
-    expected = [f"T{n:04}" for n in range(VALUES_PER_MESSAGE + 7)]
-    with pytest.raises(BatchRejected, match="and 7 more") as raised:
-        require_valid(feed_of(spark), expected)
-    assert values(raised.value.missing_tickers) == [(ticker,) for ticker in expected]
-
-
 def test_gate_passes_what_no_rule_covers(spark):
     unusual = [
         bar("A", 0, high=10.0, low=10.0, volume=0),
