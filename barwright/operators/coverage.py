@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
-from barwright.functions.bars import is_complete
+from barwright.functions.bars import BAR_COLUMNS, is_complete
 from barwright.functions.days import day_bit, day_block, distinct_days_in_block
 from barwright.operators.extract import Universe, as_universe
 from barwright.operators.ordering import OrderedGroups
 from barwright.operators.skew import lookup_join
+from barwright.schemas import require_columns
 
 TICKERS_PER_REQUEST = 100
 
@@ -56,17 +57,33 @@ def plan_start_dates(
     back than the store. The others, `incremental` or with `no_source`, take their last stored day
     again, which is safe because loading skips stored keys. `stored` needs only date and ticker.
     """
-    sourced = feed.where(window.covers() & is_complete())
+    held = stored.selectExpr("ticker", "date(date) AS min_date", "date(date) AS max_date")
+    return plan_from_coverage(universe, source_sightings(feed, window), held, window)
+
+
+def source_sightings(feed: DataFrame, window: RunWindow) -> DataFrame:
+    """Each complete bar as a row of source coverage, which planning reduces in its own shuffle."""
+    bars = require_columns(feed, BAR_COLUMNS, "The feed").where(window.covers() & is_complete())
+    return bars.selectExpr("ticker", "date AS source_min_date")
+
+
+def plan_from_coverage(
+    universe: Universe, sourced: DataFrame, held: DataFrame, window: RunWindow
+) -> DataFrame:
+    """`plan_start_dates` from tables like `source_coverage` and `stored_coverage`, without bars.
+
+    Either may have several rows for a ticker.
+    """
     sightings = (
-        as_universe(feed.sparkSession, universe)
+        as_universe(sourced.sparkSession, universe)
         .selectExpr("ticker", "list_position", "true AS listed")
-        .unionByName(sourced.selectExpr("ticker", "date AS sourced"), allowMissingColumns=True)
-        .unionByName(stored.selectExpr("ticker", "date(date) AS stored"), allowMissingColumns=True)
+        .unionByName(sourced.select("ticker", "source_min_date"), allowMissingColumns=True)
+        .unionByName(held.select("ticker", "min_date", "max_date"), allowMissingColumns=True)
     )
     reason = (
-        F.when(F.min("stored").isNull(), "new")
-        .when(F.min("sourced").isNull(), "no_source")
-        .when(F.min("stored") > F.min("sourced"), "backfill")
+        F.when(F.min("min_date").isNull(), "new")
+        .when(F.min("source_min_date").isNull(), "no_source")
+        .when(F.min("min_date") > F.min("source_min_date"), "backfill")
         .otherwise("incremental")
     )
     takes_history = F.col("reason").isin("new", "backfill")
@@ -76,7 +93,7 @@ def plan_start_dates(
         .agg(
             F.max("listed").alias("listed"),
             F.min("list_position").alias("list_position"),
-            F.max("stored").alias("last_stored"),
+            F.max("max_date").alias("last_stored"),
             reason.alias("reason"),
         )
         .where("listed")

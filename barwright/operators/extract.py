@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, nan_as_null
+from barwright.operators.ordering import rank_all
 from barwright.operators.skew import lookup_join
 from barwright.runtime.literals import literal_frame
 from barwright.runtime.sizing import fits_broadcast, is_small
 
-# A table with one row per `ticker` and its `list_position`, or just the symbols in order.
+# A table with one row per `ticker` and maybe its `list_position`, or just the symbols in order.
 Universe = DataFrame | Iterable[str]
 
 
 def as_universe(spark: SparkSession, tickers: Universe) -> DataFrame:
-    """The universe as a table. A symbol that a list repeats keeps its first position."""
+    """The universe as a table with positions.
+
+    A symbol that a list repeats keeps its first one. A table without them is in order of ticker.
+    """
     if isinstance(tickers, DataFrame):
-        return tickers
+        if "list_position" in tickers.columns:
+            return tickers
+        return rank_all(tickers.select("ticker").distinct(), "ticker").selectExpr(
+            "ticker", "position AS list_position"
+        )
     symbols = [tickers] if isinstance(tickers, str) else dict.fromkeys(tickers)
     records = ({"ticker": name, "list_position": i} for i, name in enumerate(symbols, start=1))
     return literal_frame(spark, records, {"ticker": "string", "list_position": "bigint"})
@@ -32,13 +40,13 @@ def extract_window(feed: DataFrame, tickers: Universe, window: RunWindow) -> Dat
     return found.withColumns(nan_as_null()).select(*rows.columns)
 
 
-def extract_from_starts(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each planned ticker's rows from its own `start_date` on, with that date.
+def extract_from_starts(rows: DataFrame, plan: DataFrame, *carried: str) -> DataFrame:
+    """Each planned ticker's rows from its own `start_date` on, with that and `carried` columns.
 
     A plan that is too big to broadcast would have the whole history shuffled, only to drop most of
     it. But most tickers resume on the same day, so older rows meet just the few that start earlier.
     """
-    starts = plan.select("ticker", "start_date")
+    starts = plan.select("ticker", "start_date", *carried)
     if is_small(rows) or fits_broadcast(starts):
         return lookup_join(rows, starts, ["ticker"]).where("date >= start_date")
     usual = F.lit(starts.agg(F.mode("start_date")).first()[0])

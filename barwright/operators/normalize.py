@@ -17,7 +17,7 @@ from barwright.operators.pick import latest_per_key
 from barwright.operators.rules import INTEGER_VOLUME
 from barwright.operators.skew import lookup_join
 from barwright.runtime.scratch import materialize
-from barwright.schemas import LANDED_BAR
+from barwright.schemas import LANDED_BAR, require_columns
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ def standardize(rows: DataFrame) -> DataFrame:
 
 def complete_bars(rows: DataFrame) -> DataFrame:
     """The rows that have all eight bar columns, with their prices rounded."""
-    return rows.where(is_complete()).withColumns(rounded_prices())
+    complete = require_columns(rows, BAR_COLUMNS, "The feed").where(is_complete())
+    return complete.withColumns(rounded_prices())
 
 
 def with_integer_volume(bars: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from barwright.functions.bars import MEASURES, SOURCE_LABELS
 from barwright.operators.normalize import standardize
 from barwright.runtime.literals import sql_text
 from barwright.runtime.sizing import on_all_cores
-from barwright.schemas import quoted
+from barwright.schemas import MissingColumns, quoted
 
 MEASURE_LABELS = {label: name for label, name in SOURCE_LABELS.items() if name in MEASURES}
 
@@ -26,6 +27,14 @@ _LEADING_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def require_measures(wide: DataFrame) -> DataFrame:
+    """Pass a wide frame on, or raise `MissingColumns` with the measures that no ticker has."""
+    present = {column.partition("__")[0] for column in wide.columns if "__" in column}
+    if missing := [label for label, name in MEASURE_LABELS.items() if not {label, name} & present]:
+        raise MissingColumns("The wide frame", missing)
+    return wide
+
+
 def wide_to_long(wide: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row of `wide` and ticker named in its `<measure>__<ticker>` columns.
 
@@ -86,12 +95,43 @@ def csv_to_long(files: DataFrame) -> DataFrame:
     )
 
 
+def header_checks(files: DataFrame) -> DataFrame:
+    """Add what each file's header lacks and has besides, and its `status`. Data lines play no part.
+
+    A file has `no_header`, is `refused` for its `missing_measures`, or is `accepted`. Tickers that
+    lack a measure which others have are only counted, as `partial_tickers`.
+    """
+    labels = F.lit(list(MEASURE_LABELS))
+    cells = F.arrays_zip(_cells_of_line(0).alias("label"), _cells_of_line(1).alias("ticker"))
+    columns = F.filter(cells, lambda c, i: (i > 0) & (c.label != "") & (c.ticker != ""))
+    having = (F.expr(f"filter(columns, c -> c.label = '{n}').ticker") for n in MEASURE_LABELS)
+    partial = F.array_except("columns.ticker", reduce(F.array_intersect, having))
+    missing = F.array_join(F.array_except(labels, "columns.label"), ",")
+    status = F.when(missing == "", "accepted").when(missing != "", "refused").otherwise("no_header")
+    return (
+        files.withColumn("lines", _lines())
+        .withColumn("columns", F.when(has_valid_header(), columns))
+        .select(
+            *files.drop("body").columns,
+            status.alias("status"),
+            missing.alias("missing_measures"),
+            F.array_join(
+                F.sort_array(F.array_except("columns.label", labels)), ","
+            ).alias("extra_measures"),
+            F.array_size(partial).cast("bigint").alias("partial_tickers"),
+        )
+    )
+
+
+def _lines() -> Column:
+    return F.array_remove(F.split("body", r"\r?\n"), "").alias("lines")
+
+
 def _line_chunks(files: DataFrame) -> DataFrame:
     """Cut the data lines into chunks, so that a huge file can be parsed by many tasks."""
-    lines = F.array_remove(F.split("body", r"\r?\n"), "").alias("lines")
     first_lines = f"sequence(0, size(lines) - {HEADER_LINES}, chunk_size)"
     return (
-        _with_layout(files.where(has_valid_header()).select("file_id", lines))
+        _with_layout(files.where(has_valid_header()).select("file_id", _lines()))
         .selectExpr("*", f"int({ROWS_PER_CHUNK} / (size(layout) + 1)) + 1 AS chunk_size")
         .selectExpr("*", f"explode({first_lines}) AS lines_before")
         .selectExpr(

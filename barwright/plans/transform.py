@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 
 from barwright.functions.bars import is_complete
 from barwright.operators.normalize import complete_bars, normalize_batches, with_integer_volume
-from barwright.operators.reshape import csv_to_long, has_valid_header, wide_to_long
+from barwright.operators.reshape import (
+    csv_to_long,
+    has_valid_header,
+    require_measures,
+    wide_to_long,
+)
 from barwright.runtime.reporting import count_by, warn_about
 
 log = logging.getLogger(__name__)
@@ -14,12 +19,12 @@ log = logging.getLogger(__name__)
 
 def transform_wide_frame(wide: DataFrame) -> DataFrame:
     """Typed, rounded long bars from one wide download. A fractional volume fails the job."""
-    return with_integer_volume(complete_bars(wide_to_long(wide)))
+    return with_integer_volume(complete_bars(wide_to_long(require_measures(wide))))
 
 
 def transform_wide_pulls(pulls: DataFrame) -> DataFrame:
     """Typed, rounded long bars from wide pulls; each `pull_id` is one batch."""
-    rows = wide_to_long(pulls, keep=["pull_id"])
+    rows = wide_to_long(require_measures(pulls), keep=["pull_id"])
     normalized = normalize_batches(rows, "pull_id")
     warn_about(log, "Pulls refused for a volume that is no 64-bit integer", normalized.refused)
     # One count per ticker, of which there are fewer than columns, and one for the dropped rows.

@@ -51,12 +51,18 @@ def ingest_files(files: DataFrame, store: PriceStore, rejects_location: str) ->
     unseen = earliest_per_key(unstored_rows(passing, store.read_near(bars)), BAR_KEY, "file_id")
     inserted = materialize(with_integer_volume(unseen).select(*BAR_COLUMNS, "file_id"))
     store.append(inserted)
-    log.info("Inserted %d bars; rejected files: %s", inserted.count(), count_by(rejected, "reason"))
+    by_code = count_by(rejected, "reason_code")
+    log.info(
+        "Inserted %d bars; files in %s by reason: %s", inserted.count(), rejects_location, by_code
+    )
     return FileLoad(inserted, rejected)
 
 
 def rejected_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """The files that may not be loaded, with the `reason`, given their long `rows`."""
+    """The files that may not be loaded, given their long `rows`.
+
+    The `reason` may name a file's own tickers, whereas `reason_code` is one of a fixed few.
+    """
     header_tickers = rows.select("file_id", "ticker")
     verdicts = (
         ticker_verdicts(complete_bars(rows), header_tickers, "file_id", LOAD_RULES)
@@ -70,10 +76,16 @@ def rejected_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     message = rule_message("failed_rule")
     with_tickers = F.concat_ws(": ", message, F.array_join("missing", ", "))
     unreadable = rows.where("malformed").select("file_id", "malformed").distinct()
+    code = (
+        F.when(~F.col("has_header"), "no_header")
+        .when(F.col("missing").isNull(), "no_rows")
+        .when(F.col("malformed"), "malformed")
+        .otherwise(F.concat(F.lit("rule_"), "failed_rule"))
+    )
     reason = (
-        F.when(~F.col("has_header"), "The file has no valid header.")
-        .when(F.col("missing").isNull(), "The file has no rows.")
-        .when(F.col("malformed"), "The file has an unreadable date or number.")
+        F.when(code == "no_header", "The file has no valid header.")
+        .when(code == "no_rows", "The file has no rows.")
+        .when(code == "malformed", "The file has an unreadable date or number.")
         .when(F.col("failed_rule") == ALL_TICKERS_PRESENT.number, with_tickers)
         .otherwise(message)
     )
@@ -81,6 +93,8 @@ def rejected_files(files: DataFrame, rows: DataFrame) -> DataFrame:
         files.select("file_id", "file_name", "landed_at", has_valid_header().alias("has_header"))
         .join(verdicts, "file_id", "left")
         .join(unreadable, "file_id", "left")
-        .select("file_id", "file_name", "landed_at", reason.alias("reason"))
+        .select(
+            "file_id", "file_name", "landed_at", code.alias("reason_code"), reason.alias("reason")
+        )
         .where("reason IS NOT NULL")
     )

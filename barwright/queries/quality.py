@@ -6,6 +6,7 @@ from barwright.analytics import corporate_actions, history
 from barwright.operators import downloads, integrity, quality
 from barwright.operators.normalize import current_source_bars
 from barwright.operators.revisions import reconcile
+from barwright.plans.source_checks import check_files
 from barwright.queries.folder import DataFolder
 
 ASSET_CLASSES = ("stock", "equity_fund", "bond_fund", "commodity_fund", "money_market")
@@ -14,7 +15,14 @@ ASSET_CLASSES = ("stock", "equity_fund", "bond_fund", "commodity_fund", "money_m
 def validate_price_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feed against the 16 rules: offenders per rule, and the rule that rejects it."""
     data = DataFolder(spark, data_dir)
-    return quality.rule_report(data.feed, data.securities)
+    return quality.review_batch(data.feed, data.securities)
+
+
+def check_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each wide CSV download has all six measures, and which it lacks or has besides."""
+    data = DataFolder(spark, data_dir)
+    checks = check_files(data.read("feed_files"), data.output("refused_files"))
+    return checks.drop("file_name", "landed_at")
 
 
 def validate_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

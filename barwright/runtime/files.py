@@ -10,6 +10,7 @@ class SharedPath:
     """A file or folder on storage that the whole cluster sees."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,6 +29,17 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The URI and modification time (milliseconds) of each visible file of no bytes below."""
+        for entry in self._files.listStatus(self._path):
+            path = entry.getPath()
+            if entry.getLen() and entry.isFile() or path.getName().startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                yield path.toUri().toString(), entry.getModificationTime()
+            else:
+                yield from SharedPath(self._spark, path.toString()).empty_files()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

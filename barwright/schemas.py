@@ -1,6 +1,8 @@
 """Declared schemas of the landed tables, as column names with their Spark SQL types."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
 
 from barwright.functions.bars import PRICES
 
@@ -89,6 +91,22 @@ SCHEMAS: Mapping[str, Schema] = {
 }
 
 
+class MissingColumns(ValueError):
+    """A source lacks `columns` that a job needs."""
+
+    def __init__(self, source: str, columns: list[str]):
+        self.columns = columns
+        super().__init__(f"{source} lacks the columns {', '.join(columns)}")
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataFrame:
+    """Pass `rows` on, or raise `MissingColumns` with every one of `names` that they lack."""
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in names if name.lower() not in present]:
+        raise MissingColumns(source, missing)
+    return rows
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

@@ -5,18 +5,36 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.runtime.files import SharedPath
-from barwright.schemas import SCHEMAS, ddl
+from barwright.schemas import SCHEMAS, ddl, require_columns
 
 
 def read_landed(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """Read Parquet with the schema declared for `table`."""
-    return spark.read.schema(ddl(SCHEMAS[table])).parquet(location)
+    """Read Parquet with the schema declared for `table`, or raise `MissingColumns`.
+
+    Spark would read an absent column as nulls, which makes a renamed one look like an empty feed.
+    """
+    schema = SCHEMAS[table]
+    landed = require_columns(spark.read.parquet(location), schema, location)
+    if landed.dtypes == list(schema.items()):
+        return landed
+    return spark.read.schema(ddl(schema)).parquet(location)
+
+
+def read_universe(spark: SparkSession, location: str) -> DataFrame:
+    """Read a list that needs only a `ticker` column. If it has `active`, only those count."""
+    listed = require_columns(spark.read.parquet(location), ["ticker"], location)
+    return listed.where("active") if "active" in listed.columns else listed
 
 
 def stream_landed(
     spark: SparkSession, table: str, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that land at `location`, oldest first, as a stream."""
+    """Follow the Parquet files that land at `location`, oldest first, as a stream.
+
+    What has landed so far must have the declared columns.
+    """
+    if any(SharedPath(spark, location).visible_names()):
+        read_landed(spark, table, location)
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

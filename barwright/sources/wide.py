@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.ordering import rank_all
+from barwright.runtime.files import SharedPath
+from barwright.runtime.literals import literal_frame
 from barwright.schemas import SCHEMAS, ddl
 
 
@@ -18,12 +20,18 @@ def read_wide_pulls(spark: SparkSession, location: str) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the CSV downloads under a folder in the shape of `feed_files`.
 
-    Files are numbered by modification time, then name. One of zero bytes has not landed yet.
+    Files are numbered by modification time, then name. The suffix may be in either case. Spark
+    lists files of no bytes but does not read them, so they are taken from the folder's listing.
     """
+    listed = SharedPath(spark, folder).empty_files()
+    records = ({"path": path, "millis": ms} for path, ms in listed if path.lower().endswith(".csv"))
+    empty = literal_frame(spark, records, {"path": "string", "millis": "bigint"})
     files = (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
         .load(folder)
+        .select("path", "modificationTime", "content")
+        .union(empty.selectExpr("path", "timestamp_millis(millis)", "X''"))
         .selectExpr(
             "path AS file_name",
             "convert_timezone('UTC', modificationTime) AS landed_at",
