@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barwright.operators.normalize import with_integer_volume
 from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
@@ -27,7 +26,7 @@ def load_bars(bars: DataFrame, store: PriceStore) -> LoadReport:
     The loader neither validates nor deduplicates: a new key offered twice is stored twice.
     """
     created = not store.exists()
-    inserted = store.append_unseen(with_integer_volume(bars))
+    inserted = store.append_unseen(bars)
     report = LoadReport(created, bars.count(), inserted.count(), store.read().count())
     log.info("%s: %s", store.location, report)
     return report

@@ -2,24 +2,29 @@
 
 Each write goes to a new folder under `_data`. It takes effect when a numbered file under
 `_versions`, listing the folders that now make up the table, is published. Nothing is changed in
-place or removed, so a DataFrame that was read before a write still sees the earlier rows.
+place or removed, so a DataFrame that was read before a write still sees the earlier rows. A
+plain read of the folder fails instead of seeing part of the table; SQL reads it through `expose`.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwright.operators.pick import earliest_per_key, value_ranges
-from barwright.operators.skew import salted_join
+from barwright.operators.skew import lookup_join, salted_join
 from barwright.runtime.files import SharedPath
 from barwright.runtime.literals import empty_frame
 from barwright.runtime.sizing import is_small
-from barwright.schemas import Schema, ddl
+from barwright.schemas import Schema, ddl, require_columns
 from barwright.tables.versions import Version, VersionFiles
 
+_FILE = "_file"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -51,6 +56,7 @@ class ParquetTable:
         self.location = location.rstrip("/")
         self.layout = layout
         self.versions = VersionFiles(spark, self.location)
+        self._base_schemas: dict[str, StructType] = {}
 
     def version(self) -> Version:
         return self.versions.latest()
@@ -61,11 +67,13 @@ class ParquetTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows. An absent table has none; any other read error is raised."""
         version = version or self.version()
-        rows = self._scan([self._resolve(folder) for folder in version.folders])
-        if not version.base:
-            return rows
-        base = self._scan([version.base])
-        return base.unionByName(rows) if version.folders else base
+        return self._scan(version, with_files=bool(version.retired)).drop(_FILE)
+
+    def expose(self, name: str) -> None:
+        """Let SQL in this session read the table as `name`, now and after each of its writes."""
+        self.spark.conf.set(f"spark.barwright.view.{name}", self._views_setting)
+        self.spark.conf.set(self._views_setting, " ".join({*self._view_names(), name}))
+        self.read().createOrReplaceTempView(name)
 
     def no_rows(self) -> DataFrame:
         return empty_frame(self.spark, self.layout.schema)
@@ -75,24 +83,19 @@ class ParquetTable:
 
         The ranges are literals, so that Spark skips the files outside them.
         """
-        stored = self.read(version)
-        if is_small(stored):
-            return stored
-        key = [name for name in self.layout.key if name in rows.columns]
-        for name, (least, greatest) in value_ranges(rows.select(*key)).items():
-            stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
-        return stored
+        return self._near(self.read(version), rows)
 
     def copy_from(self, source: "ParquetTable") -> None:
         """Start as a copy of `source`, which no later write here will touch.
 
-        Its files are shared instead of duplicated, so they must outlive the copy.
+        Its files are shared instead of duplicated, so they must outlive the copy. This is also how
+        a folder of plain Parquet is adopted.
         """
         if self.exists():
             raise FileExistsError(f"There already is a table at {self.location}")
         if (original := source.version()) != Version():
             folders = [source._path(folder).absolute() for folder in original.folders]
-            self.versions.publish_after(Version(), base=original.base, folders=folders)
+            self._publish(Version(), base=original.base, folders=folders, retired=original.retired)
 
     def append(self, rows: DataFrame, source_version: int | None = None) -> DataFrame:
         """Add all of `rows`, creating the table if need be, and return them as written."""
@@ -125,8 +128,8 @@ class ParquetTable:
         folders, written = self._write(rows)
         if check:
             check(written)
-        self.versions.publish_after(
-            current, base=None, folders=folders, source_version=source_version
+        self._publish(
+            current, base=None, folders=folders, retired=[], source_version=source_version
         )
         return written.select(*self.layout.schema)
 
@@ -140,68 +143,93 @@ class ParquetTable:
         old = self.read(current)
         folders, written = self._write(old, always_arrange=True)
         check(old, written)
-        self.versions.publish_after(current, base=None, folders=folders)
+        self._publish(current, base=None, folders=folders, retired=[])
         return written
 
     def overwrite_periods(self, rows: DataFrame, periods: Collection[object]) -> None:
         """Put `rows` in the place of the given periods; other periods' files are not touched."""
         current = self.version()
         others = ~F.expr(self.layout.period.sql).isin(*periods)
-        unfiled = self.read(Version(base=current.base)).where(others)
+        unfiled = self.read(replace(current, folders=[])).where(others)
         self.replace_folders(current, current.folders_of(periods), rows.unionByName(unfiled))
 
     def upsert(self, rows: DataFrame, source_version: int | None = None) -> None:
         """Insert `rows`, or replace the stored rows with their keys.
 
-        Only periods that hold a replaced row are rewritten. `rows` must have unique keys and be
-        cheap to read again.
+        Only the files that hold a replaced row are written anew. `rows` must have unique keys and
+        be cheap to read again.
         """
-        current, key = self.version(), list(self.layout.key)
-        periods = [] if current.is_empty else self._periods_holding(rows, current)
-        if not periods:
-            self._append(rows, replace(current, source_version=source_version))
-            return
-        outdated = current.folders_of(periods)
-        kept = self.read(Version(base=current.base, folders=outdated)).join(rows, key, "left_anti")
-        merged = kept.unionByName(rows.select(*self.layout.schema))
-        self.replace_folders(replace(current, source_version=source_version), outdated, merged)
+        current, key = replace(self.version(), source_version=source_version), self.layout.key
+        stored, keys = self._scan(current, with_files=True), rows.select(*key)
+        matched = lookup_join(self._near(stored, keys), keys, key, "left_semi")
+        outdated = sorted(row[_FILE] for row in matched.select(_FILE).distinct().collect())
+        if outdated:
+            kept = lookup_join(stored.where(F.col(_FILE).isin(outdated)), keys, key, "left_anti")
+            rows = kept.drop(_FILE).unionByName(self._conform(rows).select(*self.layout.schema))
+        self._append(rows, self._retiring(current, outdated))
 
     def replace_folders(self, current: Version, outdated: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in the place of the `outdated` folders, and of any `base`, of `current`."""
         folders, _ = self._write(rows)
         kept = [folder for folder in current.folders if folder not in outdated]
-        self.versions.publish_after(current, base=None, folders=kept + folders)
+        retired = [file for file in current.retired if _folder_of(file) in set(map(_short, kept))]
+        self._publish(current, base=None, folders=kept + folders, retired=retired)
 
-    def unused_folders(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """Data that was replaced or never published, for a retention job. Ask between writes."""
-        used = set(self.version().folders)
+        current = self.version()
+        used = set(current.folders)
         writes = [f"_data/{name}" for name in self._path("_data").visible_names()]
         folders = (folder for write in writes for folder in self._folders_in(write) or [write])
-        return [self._resolve(folder) for folder in folders if folder not in used]
+        files = (file for file in current.retired if _folder_of(file) in used)
+        return [self._resolve(path) for path in (*folders, *files) if path not in used]
+
+    def _near(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        if is_small(stored):
+            return stored
+        key = [name for name in self.layout.key if name in rows.columns]
+        for name, (least, greatest) in value_ranges(rows.select(*key)).items():
+            stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+        return stored
 
-    def _periods_holding(self, rows: DataFrame, version: Version) -> list[object]:
-        matched = self.read_near(rows, version).join(rows, list(self.layout.key), "left_semi")
-        return [row[0] for row in matched.selectExpr(self.layout.period.sql).distinct().collect()]
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """A table's own conversion of incoming rows, where a plain cast would not do."""
+        return rows
+
+    def _retiring(self, current: Version, files: Sequence[str]) -> Version:
+        """`current` without `files`, and without the folders that have no others left."""
+        retired, spent = {*current.retired, *files}, set()
+        touched = set(map(_folder_of, files))
+        for folder in (folder for folder in current.folders if _short(folder) in touched):
+            own = {file for file in retired if _folder_of(file) == _short(folder)}
+            if own >= {f"{_short(folder)}/{name}" for name in self._path(folder).visible_names()}:
+                retired, spent = retired - own, spent | {folder}
+        folders = [folder for folder in current.folders if folder not in spent]
+        return replace(current, folders=folders, retired=sorted(retired))
 
     def _without_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return salted_join(rows, stored, self.layout.key, "left_anti")
 
     def _append(self, rows: DataFrame, current: Version) -> DataFrame:
         folders, written = self._write(rows)
-        self.versions.publish_after(current, folders=current.folders + folders)
+        self._publish(current, folders=current.folders + folders)
         return written.select(*self.layout.schema)
 
     def _write(self, rows: DataFrame, always_arrange: bool = False) -> tuple[list[str], DataFrame]:
         """Write rows where no reader looks yet; return the new folders and their contents."""
-        schema, key, period = self.layout.schema, self.layout.key, self.layout.period
+        if self.versions.get(0).base:
+            raise FileExistsError(
+                f"{self.location} holds plain Parquet, whose readers would miss what is written"
+                " here. Adopt it into a new location with copy_from."
+            )
+        rows, key, period = self._conform(rows), self.layout.key, self.layout.period
         filed_by = [period.name] if period else []
         if period:
             rows = rows.withColumn(period.name, F.expr(period.sql))
         if always_arrange or not (self.layout.dense or is_small(rows)):
             # The hash lets a range end in the middle of a key that is repeated very often.
             rows = rows.repartitionByRange(*filed_by, *key, F.xxhash64(*rows.columns))
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items())
-        rows = rows.selectExpr(*typed, *filed_by)
+        rows = rows.selectExpr(*self._typed(), *filed_by)
         folder = f"_data/{uuid4().hex}"
         path = self._resolve(folder)
         rows.sortWithinPartitions(*filed_by, *key).write.partitionBy(filed_by).parquet(path)
@@ -212,11 +240,58 @@ class ParquetTable:
             return [write]
         return sorted(f"{write}/{name}" for name in self._path(write).visible_names())
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self.no_rows()
-        schema = self.layout.schema
-        return self.spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
+    def _publish(self, current: Version, **changes) -> None:
+        self.versions.publish_after(current, **changes)
+        for name in self._view_names():
+            self.read().createOrReplaceTempView(name)
+
+    def _view_names(self) -> list[str]:
+        """The session's settings note which views show a table, so that any writer finds them."""
+        setting, get = self._views_setting, self.spark.conf.get
+        return [n for n in get(setting, "").split() if get(f"spark.barwright.view.{n}") == setting]
+
+    @cached_property
+    def _views_setting(self) -> str:
+        return f"spark.barwright.viewsOf.{SharedPath(self.spark, self.location).absolute()}"
+
+    def _scan(self, version: Version, with_files: bool) -> DataFrame:
+        """The rows, and if asked each one's `_FILE`. A filter on that opens no other files."""
+
+        def file(path: str) -> list[str]:
+            return [f"{path} AS {_FILE}"] if with_files else []
+
+        parts = [self._read_base(version.base, file("_metadata.file_path"))] if version.base else []
+        if version.folders:
+            reader = self.spark.read.schema(ddl(self.layout.schema))
+            written = reader.parquet(*map(self._resolve, version.folders))
+            short_path = "'_data/' || substring_index(_metadata.file_path, '/_data/', -1)"
+            parts.append(written.selectExpr(*self.layout.schema, *file(short_path)))
+        rows = reduce(DataFrame.union, parts or [self.no_rows().selectExpr("*", *file("''"))])
+        return rows.where(~F.col(_FILE).isin(version.retired)) if version.retired else rows
+
+    def _read_base(self, location: str, extra_columns: list[str]) -> DataFrame:
+        """Plain Parquet in this table's types. Its timestamps count as their day in UTC.
+
+        It needs the key columns. Any other that it lacks fails just the queries that use it.
+        """
+        if location not in self._base_schemas:
+            plain = require_columns(self.spark.read.parquet(location), self.layout.key, location)
+            self._base_schemas[location] = plain.schema
+        schema = self._base_schemas[location]
+        found = {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+        def column(name: str, kind: str) -> str:
+            if name not in found:
+                return f"CAST(raise_error('The table lacks the column {name}') AS {kind})"
+            return f"convert_timezone('UTC', {name})" if found[name] == "timestamp" else name
+
+        columns = (f"{column(name, kind)} AS {name}" for name, kind in self.layout.schema.items())
+        plain = self.spark.read.schema(schema).parquet(location)
+        rows = self._conform(plain.selectExpr(*columns, *extra_columns))
+        return rows.selectExpr(*self._typed(), *rows.columns[len(self.layout.schema) :])
+
+    def _typed(self) -> list[str]:
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.schema.items()]
 
     def _resolve(self, folder: str) -> str:
         """A table's own folders are relative, so that it can be moved; shared ones are not."""
@@ -224,3 +299,12 @@ class ParquetTable:
 
     def _path(self, folder: str) -> SharedPath:
         return SharedPath(self.spark, self._resolve(folder))
+
+
+def _short(folder: str) -> str:
+    """A written folder from `_data` on, which names it wherever its table lies."""
+    return "_data/" + folder.rpartition("_data/")[2]
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

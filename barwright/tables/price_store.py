@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.bars import BAR_KEY
 from barwright.operators.coverage import unstored_rows
+from barwright.operators.normalize import with_integer_volume
+from barwright.operators.skew import lookup_join
+from barwright.runtime.sizing import is_small
 from barwright.schemas import STORED_BAR
 from barwright.tables.parquet import Layout, ParquetTable, Period
 
@@ -14,12 +17,23 @@ class PriceStore(ParquetTable):
     """One bar per ticker and day, filed by year and ordered by ticker, then date.
 
     The unique key bounds a ticker's rows by the calendar. That is why analytics may window or
-    pack a stored history per ticker, which would not be safe on the landed feed.
+    pack a stored history per ticker, which would not be safe on the landed feed. A write with a
+    volume that is no integer fails.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, Layout(STORED_BAR, BAR_KEY, BY_YEAR))
 
+    def read_tickers(self, rows: DataFrame) -> DataFrame:
+        """Stored bars that include all with a key of `rows`; of a large store, few others."""
+        near = self.read_near(rows)
+        if is_small(near):
+            return near
+        return lookup_join(near, rows.select("ticker").distinct(), ["ticker"], "left_semi")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return with_integer_volume(rows)
+
     def _without_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return unstored_rows(rows, stored)
 

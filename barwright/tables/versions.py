@@ -14,13 +14,15 @@ from barwright.runtime.files import SharedPath
 class Version:
     """The contents of a table after one write.
 
-    `base` is plain Parquet that the table started from, and `folders` were written since. A
-    derived table notes in `source_version` how far it has followed its source.
+    `base` is plain Parquet that the table started from, and `folders` were written since. The
+    `retired` files among them no longer count. A derived table notes in `source_version` how far
+    it has followed its source.
     """
 
     number: int = 0
     base: str | None = None
     folders: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
     source_version: int | None = None
 
     @property
@@ -33,7 +35,8 @@ class Version:
 
     def appended_since(self, earlier: "Version") -> "Version | None":
         """Just what was added after `earlier`, or None if anything was replaced meanwhile."""
-        if earlier.base != self.base or not set(earlier.folders) <= set(self.folders):
+        is_intact = (earlier.base, earlier.retired) == (self.base, self.retired)
+        if not is_intact or not set(earlier.folders) <= set(self.folders):
             return None
         return Version(folders=sorted(set(self.folders) - set(earlier.folders)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.config import RunWindow
 from barwright.runtime.literals import literal_frame
 from barwright.schemas import SCHEMAS, STORED_BAR, Schema
+from barwright.tables.parquet import ParquetTable
 
 WINDOW = RunWindow(date(2020, 1, 1), date(2023, 1, 3))
 
@@ -71,3 +72,9 @@ def write_parquet(path: Path, rows: Iterable[dict], schema: Schema) -> None:
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema), path)
+
+
+def spoil_files(table: ParquetTable) -> None:
+    """Fill a table's files with made-up bytes, so that any job that opens one fails."""
+    for file in Path(table.location, "_data").rglob("*.parquet"):
+        file.write_text("this is not Parquet")

@@ -1,7 +1,6 @@
-from datetime import datetime
+import pytest
 
 from barwright.operators import coverage
-from barwright.runtime.literals import literal_frame
 from tests.rows import WINDOW, bar, day, feed_of, prices_of, values
 
 START = WINDOW.history_start
@@ -39,12 +38,20 @@ def test_absent_or_empty_store_makes_every_ticker_new(spark, store):
         assert coverage.stored_coverage(stored).isEmpty()
 
 
-def test_stored_table_needs_only_its_keys_and_may_hold_timestamps(spark):
-    schema = {"date": "timestamp_ntz", "ticker": "string"}
-    stored = literal_frame(spark, [{"date": datetime(2021, 1, 1), "ticker": "A"}], schema)
-    feed = feed_of(spark, bar("A", 0))
-    plan = coverage.plan_start_dates("A", feed, stored, WINDOW)
-    assert values(plan, "start_date", "reason") == [(day(0), "incremental")]
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
+def test_stored_files_need_only_their_keys_and_may_hold_timestamps(spark, store, set_conf, kind):
+    held = prices_of(spark, bar("BACK", 4), bar("BACK", 5), bar("TAIL", 0), bar("TAIL", 7))
+    held.selectExpr(f"CAST(date AS {kind}) AS date", "ticker").write.parquet(store.location)
+    set_conf("spark.sql.session.timeZone", "America/Los_Angeles")
+    feed = feed_of(spark, bar("BACK", 0), bar("TAIL", 0), bar("NEW", 0))
+    plan = coverage.plan_start_dates(feed.select("ticker"), feed, store.read(), WINDOW)
+    assert values(plan) == [
+        ("BACK", 1, START, "backfill"),
+        ("NEW", 2, START, "new"),
+        ("TAIL", 3, day(7), "incremental"),
+    ]
+    with pytest.raises(Exception, match="lacks the column adj_close"):
+        store.read().select("adj_close").collect()
 
 
 def test_source_coverage_counts_complete_days_once(spark):

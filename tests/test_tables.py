@@ -1,14 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.plans.ingest import ingest
 from barwright.runtime.files import SharedPath
 from barwright.runtime.scratch import materialize, scratch_scope, shared_folder
 from barwright.schemas import STORED_BAR
 from barwright.tables.price_store import PriceStore, read_prices
-from tests.rows import bar, day, prices_of, values, write_parquet
+from tests.rows import WINDOW, bar, day, feed_of, prices_of, values, write_parquet
 
 
 def test_absent_table_has_no_rows_but_a_broken_one_raises(spark, store):
@@ -35,10 +37,37 @@ def test_writes_to_a_copy_leave_the_original_alone(spark, store, tmp_path):
     assert path.read_bytes() == content
 
 
-def test_plain_parquet_folder_can_be_loaded_into(spark, store):
-    prices_of(spark, bar("A", 0)).write.partitionBy("ticker").parquet(store.location)
-    store.append_unseen(prices_of(spark, bar("A", 0, 20.0), bar("B", 0, 20.0)))
+def test_plain_parquet_is_adopted_but_never_written_beside(spark, store, tmp_path):
+    plain = PriceStore(spark, str(tmp_path / "plain"))
+    prices_of(spark, bar("A", 0)).write.partitionBy("ticker").parquet(plain.location)
+    batch = prices_of(spark, bar("A", 0, 20.0), bar("B", 0, 20.0))
+    with pytest.raises(FileExistsError, match="plain Parquet"):
+        plain.append_unseen(batch)
+    store.copy_from(plain)
+    store.append_unseen(batch)
     assert values(store.read(), "ticker", "close") == [("A", 10.0), ("B", 20.0)]
+    assert plain.read().count() == spark.read.parquet(plain.location).count() == 1
+
+
+def test_sql_sees_every_row_after_each_load_by_any_writer(spark, store, tmp_path):
+    store.expose("prices")
+    for number in range(2):
+        feed = feed_of(spark, bar("A", 0), bar("A", number))
+        ingest(["A"], feed, PriceStore(spark, store.location), WINDOW)
+        assert values(spark.sql("SELECT count(*), max(date) FROM prices")) == [
+            (number + 1, day(number))
+        ]
+    PriceStore(spark, str(tmp_path / "other")).expose("prices")
+    store.append(prices_of(spark, bar("B", 0)))
+    assert spark.table("prices").isEmpty()
+
+
+@pytest.mark.parametrize("write", ["append", "append_unseen", "overwrite", "upsert"])
+def test_a_fractional_volume_is_never_truncated(spark, store, write):
+    store.append(prices_of(spark, bar("A", 0)))
+    with pytest.raises(Exception, match="64-bit integer"):
+        getattr(store, write)(feed_of(spark, bar("A", 0), bar("A", 1, volume=1.5)))
+    assert store.read().count() == 1
 
 
 @pytest.mark.parametrize("write", ["append", "append_unseen", "overwrite", "upsert"])
@@ -51,15 +80,26 @@ def test_failed_write_leaves_the_earlier_table(spark, store, write):
     assert values(store.read(), "ticker", "close") == [("A", 10.0)]
 
 
-def test_upsert_rewrites_only_the_periods_with_replaced_rows(spark, store):
-    store.append(prices_of(spark, bar("A", 0), bar("A", 400), bar("B", 400)))
-    before, earlier_read = store.version(), store.read()
-    store.upsert(prices_of(spark, bar("A", 1, 20.0), bar("A", 400, 20.0)))
-    kept = set(before.folders) & set(store.version().folders)
-    assert kept == set(before.folders_of([2021]))
-    assert values(store.read(), "ticker", "close") == [("A", 10), ("A", 20), ("A", 20), ("B", 10)]
-    assert store.unused_folders() == [f"{store.location}/{before.folders_of([2022])[0]}"]
-    assert values(earlier_read, "close") == [(10,)] * 3
+def test_upsert_rewrites_only_the_files_with_replaced_rows(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxRecordsPerFile", 2)
+    store = PriceStore(spark, str(tmp_path / "a store"))
+    bars = [bar(ticker, n) for ticker in "ABCDEF" for n in (0, 1)] + [bar("C", 400)]
+    store.append(prices_of(spark, *bars).coalesce(1))
+    before, earlier_read = set(Path(store.location).rglob("*.parquet")), store.read()
+    store.upsert(prices_of(spark, bar("C", 1, 20.0), bar("C", 400, 20.0)))
+    written = set(Path(store.location).rglob("*.parquet")) - before
+    assert len(before) == 7 and sum(pq.read_metadata(file).num_rows for file in written) == 3
+    assert values(earlier_read, "close") == [(10,)] * 13
+
+    whole_year, one_file = map(Path, store.unused_paths())
+    assert whole_year.name == "year=2022" and one_file in before
+    # Made-up damage, which would fail a read that still opened the file.
+    one_file.write_text("gone")
+    copy = PriceStore(spark, str(tmp_path / "copy"))
+    copy.copy_from(store)
+    for table in (store, copy):
+        assert table.read().count() == 13
+        assert values(table.read().where("close = 20"), "date") == [(day(1),), (day(400),)]
 
 
 def test_latest_version_is_found_after_any_number_of_writes(store):
