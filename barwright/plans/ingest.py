@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from barwright.config import RunWindow
 from barwright.functions.bars import BAR_COLUMNS, BAR_KEY, MEASURES, is_complete, rounded_prices
-from barwright.operators.coverage import plan_start_dates
+from barwright.operators.coverage import (
+    plan_from_coverage,
+    plan_start_dates,
+    source_sightings,
+    unstored_rows,
+)
 from barwright.operators.extract import Universe, extract_from_starts
 from barwright.operators.quality import BatchRejected, ticker_verdicts
 from barwright.operators.rules import LOAD_RULES
@@ -23,6 +28,7 @@ from barwright.operators.skew import lookup_join
 from barwright.runtime.literals import literal_array, literal_frame
 from barwright.runtime.reporting import count_by
 from barwright.runtime.scratch import materialize
+from barwright.tables.coverage import CoverageTable
 from barwright.tables.price_store import PriceStore
 
 log = logging.getLogger(__name__)
@@ -67,6 +73,7 @@ class GroupOutcome:
     rows_offered: int
     rows_inserted: int = 0
     failed_rule: int | None = None
+    backfills: int = 0
 
     def __str__(self) -> str:
         return (
@@ -93,9 +100,15 @@ class RunReport:
         return literal_frame(self.plan.sparkSession, map(asdict, self.groups), _GROUP_SCHEMA)
 
 
-def ingest(universe: Universe, feed: DataFrame, store: PriceStore, window: RunWindow) -> RunReport:
+def ingest(
+    universe: Universe,
+    feed: DataFrame,
+    store: PriceStore,
+    window: RunWindow,
+    coverage: CoverageTable | None = None,
+) -> RunReport:
     """Make the daily run, and raise `BatchRejected` if a group ended it."""
-    report = attempt_ingest(universe, feed, store, window)
+    report = attempt_ingest(universe, feed, store, window, coverage=coverage)
     if report.rejection:
         raise report.rejection
     return report
@@ -107,18 +120,21 @@ def attempt_ingest(
     store: PriceStore,
     window: RunWindow,
     max_groups: int | None = None,
+    coverage: CoverageTable | None = None,
 ) -> RunReport:
     """Make the daily run, stopping after `max_groups`, and return any rejection in the report.
 
-    An absent store is created by the first group that passes.
+    An absent store is created by the first group that passes. With a `coverage` table, planning
+    reads only the bars stored since the last run.
     """
-    offer = prepare_offer(universe, feed, store, window)
+    offer = prepare_offer(universe, feed, store, window, coverage)
     groups = _validate_groups(offer, max_groups)
 
     inserted = store.no_rows()
     if accepted := [group.start_date for group in groups if group.status == "loaded"]:
         is_accepted = F.array_contains(literal_array(accepted, "date"), F.col("start_date"))
-        inserted = store.append_unseen(offer.bars.where(is_accepted))
+        backfills = any(group.backfills for group in groups if group.status == "loaded")
+        inserted = store.append(_unseen(offer.bars.where(is_accepted), store, backfills))
         counts = _rows_per_group(inserted, offer.plan)
         groups = [replace(g, rows_inserted=counts.get(g.start_date, 0)) for g in groups]
 
@@ -134,15 +150,23 @@ def attempt_ingest(
 
 
 def prepare_offer(
-    universe: Universe, feed: DataFrame, store: PriceStore, window: RunWindow
+    universe: Universe,
+    feed: DataFrame,
+    store: PriceStore,
+    window: RunWindow,
+    coverage: CoverageTable | None = None,
 ) -> Offer:
     """Plan, extract and normalize."""
-    plan = materialize(plan_start_dates(universe, feed, store.read(), window))
+    plan = materialize(
+        plan_from_coverage(universe, source_sightings(feed, window), coverage.follow(store), window)
+        if coverage
+        else plan_start_dates(universe, feed, store.read(), window)
+    )
     landed = feed.where(window.covers()).select("feed_id", *BAR_COLUMNS)
     keys = (
-        extract_from_starts(landed, plan)
+        extract_from_starts(landed, plan, "reason")
         .withColumn("complete_id", F.when(is_complete(), F.col("feed_id")))
-        .groupBy("start_date", *BAR_KEY)
+        .groupBy("start_date", "reason", *BAR_KEY)
         .agg(
             F.expr("max(complete_id) AS feed_id"),
             F.expr("count_if(complete_id IS NULL) AS rows_dropped"),
@@ -178,6 +202,7 @@ def _validate_groups(offer: Offer, max_groups: int | None) -> list[GroupOutcome]
             F.expr("coalesce(sum(rows_dropped), 0) AS rows_dropped"),
             F.expr("sum(batch_rows) AS rows_offered"),
             F.expr("min(failed_rule) AS failed_rule"),
+            F.expr("count_if(reason = 'backfill' AND date IS NULL) AS backfills"),
         )
         .collect()
     )
@@ -199,11 +224,24 @@ def _validate_groups(offer: Offer, max_groups: int | None) -> list[GroupOutcome]
                 rows_dropped=row.rows_dropped,
                 rows_offered=row.rows_offered,
                 failed_rule=row.failed_rule if status == "rejected" else None,
+                backfills=row.backfills,
             )
         )
     return groups
 
 
+def _unseen(bars: DataFrame, store: PriceStore, any_backfill: bool) -> DataFrame:
+    """The offered bars that are not stored. Only for a backfill does that take stored keys.
+
+    A new ticker has none, and one that resumes has none after its start date.
+    """
+    fresh = bars.where("reason = 'new' OR reason != 'backfill' AND date > start_date")
+    if not any_backfill:
+        return fresh
+    refetched = bars.where("reason = 'backfill'")
+    return fresh.union(unstored_rows(refetched, store.read_tickers(refetched)))
+
+
 def _rows_per_group(bars: DataFrame, plan: DataFrame) -> dict[date, int]:
     starts = plan.select("ticker", "start_date")
     return count_by(lookup_join(bars, starts, ["ticker"]), "start_date")

@@ -13,10 +13,11 @@ from barwright.plans.wide_files import REJECTED_FILES, ingest_files
 from barwright.queries.ingestion import ingest_restart
 from barwright.queries.statements import statement
 from barwright.sources.wide import read_csv_folder
+from barwright.tables.coverage import CoverageTable
 from barwright.tables.parquet import ParquetTable
 from barwright.tables.price_store import PriceStore
 from tests.comparison import connect
-from tests.rows import WINDOW, bar, day, feed_of, prices_of, table_of, values
+from tests.rows import WINDOW, bar, day, feed_of, prices_of, spoil_files, table_of, values
 
 
 def test_run_adds_unseen_bars_and_a_rerun_adds_nothing(spark, store):
@@ -35,6 +36,18 @@ def test_run_adds_unseen_bars_and_a_rerun_adds_nothing(spark, store):
     assert values(store.read(), "date", "close") == after
 
 
+def test_with_coverage_a_run_opens_no_old_file_unless_a_ticker_backfills(spark, store, tmp_path):
+    coverage = CoverageTable(spark, str(tmp_path / "coverage"))
+    store.append(prices_of(spark, bar("A", 1), bar("A", 2)))
+    coverage.follow(store)
+    spoil_files(store)
+    for last_day, inserted in ((3, 3), (4, 2)):
+        feed = feed_of(spark, *(bar(t, n) for t in "AB" for n in range(2, last_day + 1)))
+        assert ingest(["A", "B"], feed, store, WINDOW, coverage).rows_inserted == inserted
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest(["A"], feed_of(spark, bar("A", 0), bar("A", 1)), store, WINDOW, coverage)
+
+
 def test_rejected_group_ends_the_run_but_earlier_groups_stay(spark, store):
     store.append(prices_of(spark, bar("C", 2), bar("B", 1), bar("A", 0)))
     feed = feed_of(spark, bar("C", 5), bar("B", 5, low=4e-7), bar("A", 5))
@@ -153,6 +166,9 @@ def test_folder_of_files_loads_in_landing_order_and_only_once(spark, store, tmp_
         "blank.csv": header + "2021-01-07,,,,,,\n",
         "garbled.csv": header + "2021-01-08,n/a,3,1,2,2,30\n",
         "short.csv": header,
+        "later/no bytes.csv": "",
+        "LOUD.CSV": header + "2021-01-11,2,3,1,2,2,40\n",
+        "notes.txt": "",
     }
     for seconds, (name, body) in enumerate(bodies.items(), start=1_600_000_000):
         path = tmp_path / "drop" / name
@@ -161,14 +177,17 @@ def test_folder_of_files_loads_in_landing_order_and_only_once(spark, store, tmp_
         os.utime(path, (seconds, seconds))
 
     rejects = ParquetTable(spark, str(tmp_path / "rejects"), REJECTED_FILES)
-    for suppliers in ([(1,), (2,)], []):
+    for suppliers in ([(1,), (2,), (9,)], []):
         load = ingest_files(read_csv_folder(spark, str(tmp_path / "drop")), store, rejects.location)
         assert values(load.inserted, "file_id") == suppliers
-        assert values(store.read(), "volume") == [(10,), (20,)]
+        assert values(store.read(), "volume") == [(10,), (20,), (40,)]
         assert values(rejects.read(), "file_id", "reason") == [
             (3, "Market data contains high/low price violations."),
             (4, "The file has no valid header."),
             (5, "Missing tickers: A"),
             (6, "The file has an unreadable date or number."),
             (7, "The file has no rows."),
+            (8, "The file has no valid header."),
         ]
+        codes = {code for (code,) in values(load.rejected, "reason_code")}
+        assert codes == {"rule_7", "no_header", "rule_12", "malformed", "no_rows"}
