@@ -15,33 +15,52 @@ from barwright.operators.skew import lookup_join
 from barwright.plans.ingest import RunReport, attempt_ingest
 from barwright.runtime.reporting import count_by
 from barwright.runtime.scratch import materialize
-from barwright.tables.parquet import Layout, ParquetTable
-from barwright.tables.price_store import BY_YEAR, PriceStore
+from barwright.tables.coverage import CoverageTable
+from barwright.tables.parquet import Layout, ParquetTable, Period
+from barwright.tables.price_store import PriceStore
+from barwright.tables.versions import Version
 
 log = logging.getLogger(__name__)
 
+REVISED = "revised"
+RETURN_COLUMNS = {"ticker": "string", "date": "date", "prev_date": "date", "daily_return": "double"}
+
+# A row that replaces another has the store's version as its `revision`, and is filed apart.
 RETURNS = Layout(
-    schema={"ticker": "string", "date": "date", "prev_date": "date", "daily_return": "double"},
+    schema={**RETURN_COLUMNS, "revision": "bigint"},
     key=("ticker", "date"),
-    period=BY_YEAR,
+    period=Period("year", f"nvl2(revision, '{REVISED}', string(year(date)))"),
     dense=True,
 )
 
 
-class ReturnTable(ParquetTable):
+class ReturnTable:
     """Daily returns that follow a price store.
 
     Each write notes the version of the store that it reflects. A refresh therefore needs nothing
-    from the run that loaded the bars, and one after a restart picks up whatever was missed.
+    from the run that loaded the bars, and one after a restart picks up whatever was missed. It
+    rewrites no file: the few revised rows are appended too, and a read puts them in place.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, RETURNS)
+        self.table = ParquetTable(spark, location, RETURNS)
+        self.coverage = CoverageTable(spark, f"{location}/_coverage")
+
+    def read(self) -> DataFrame:
+        version = self.table.version()
+        revised = version.folders_of([REVISED])
+        rows = self.table.read(Version(folders=sorted(set(version.folders) - set(revised))))
+        if revised:
+            revisions = self.table.read(Version(folders=revised))
+            rows = lookup_join(rows, revisions.select(*RETURNS.key), RETURNS.key, "left_anti")
+            rows = rows.unionByName(latest_per_key(revisions, RETURNS.key, "revision"))
+        return rows.select(*RETURN_COLUMNS)
 
     def build(self, store: PriceStore) -> None:
         """Compute the whole table from the store as it stands."""
         version = store.version()
-        self.overwrite(daily_returns(store.read(version)), source_version=version.number)
+        returns = daily_returns(store.read(version)).withColumn("revision", F.lit(None))
+        self.table.overwrite(returns, source_version=version.number)
 
     def refresh(self, store: PriceStore) -> DataFrame:
         """Catch up with the store, and return the inserted and updated rows with their `change`.
@@ -49,16 +68,19 @@ class ReturnTable(ParquetTable):
         After appends only the affected tail of each history is computed. If stored bars were
         rewritten, any return may have changed, and all are computed.
         """
-        followed, version = self.version().source_version, store.version()
-        added = None if followed is None else version.appended_since(store.versions.get(followed))
+        number, version = self.table.version().source_version, store.version()
+        followed = None if number is None else store.versions.get(number)
+        added = followed and version.appended_since(followed)
         if added is None:
             old = self.read()
             self.build(store)
             return changed_rows(self.read(), old, RETURNS.key)
         new_bars, bars = usable_bars(store.read(added)), usable_bars(store.read(version))
-        changes = materialize(_changes_after(new_bars, bars, self.read()))
-        self.upsert(changes, source_version=version.number)
-        log.info("Refreshed %s: %s", self.location, count_by(changes, "change"))
+        last_bars = self.coverage.follow(store, followed)
+        changes = materialize(_changes_after(new_bars, last_bars, bars, self.read()))
+        revision = F.when(F.col("change") == "updated", version.number)
+        self.table.append(changes.withColumn("revision", revision), version.number)
+        log.info("Refreshed %s: %s", self.table.location, count_by(changes, "change"))
         return changes
 
 
@@ -69,15 +91,36 @@ def run_nightly(
 
     The refresh also follows a run that a group ended, since the groups before it were loaded.
     """
-    if not returns.exists():
+    if not returns.table.exists():
         returns.build(store)
-    report = attempt_ingest(universe, feed, store, window)
+    report = attempt_ingest(universe, feed, store, window, coverage=returns.coverage)
     return report, returns.refresh(store)
 
 
-def _changes_after(new_bars: DataFrame, bars: DataFrame, old_returns: DataFrame) -> DataFrame:
-    """Recompute each ticker from its earliest new bar on, starting from the one bar before it."""
-    starts = materialize(new_bars.groupBy("ticker").agg(F.min("date").alias("start_date")))
+def _changes_after(
+    new_bars: DataFrame, coverage: DataFrame, bars: DataFrame, old_returns: DataFrame
+) -> DataFrame:
+    """Continue each history from its last usable bar, unless a new bar lies before that one."""
+    firsts = new_bars.groupBy("ticker").agg(F.min("date").alias("start_date"))
+    starts = materialize(firsts.join(coverage, "ticker", "left"))
+    reaches_back = F.expr("coalesce(start_date <= last_usable_date, false)")
+    continued = starts.where(~reaches_back)
+    anchors = continued.select("ticker", "last_usable_date", "last_usable_price").dropna()
+    tails = lookup_join(new_bars, continued.select("ticker"), ["ticker"], "left_semi")
+    appended = (
+        daily_returns(tails.union(anchors))
+        .join(continued, "ticker")
+        .where("date >= start_date")
+        .selectExpr(*RETURN_COLUMNS, "'inserted' AS change")
+    )
+    backfilled = starts.where(reaches_back).select("ticker", "start_date")
+    if backfilled.isEmpty():
+        return appended
+    return appended.union(_recomputed(backfilled, bars, old_returns))
+
+
+def _recomputed(starts: DataFrame, bars: DataFrame, old_returns: DataFrame) -> DataFrame:
+    """Recompute each ticker from its start date on, beginning with the one bar before it."""
     before = lookup_join(bars, starts, ["ticker"]).where("date < start_date")
     anchors = latest_per_key(before, ["ticker"], "date")
     recomputed = daily_returns(anchors.unionByName(extract_from_starts(bars, starts)))
