@@ -11,12 +11,12 @@ from barwright.analytics.prices import return_series
 from barwright.kernels import parity
 from barwright.operators.calendar import MarketCalendar
 from barwright.operators.skew import lookup_join, salted_join
+from barwright.runtime.reporting import count_by
 from barwright.runtime.scratch import materialize
 from barwright.runtime.sizing import tasks_for
 
-# Bounds the holdings-by-days matrix of a portfolio that is solved within one task: 32 MB.
+# Bounds the holdings-by-days matrix of a portfolio that is gathered in one task: 32 MB.
 MAX_CELLS_PER_TASK = 4_000_000
-MAX_PASSES = 500
 
 _WEIGHTS = "portfolio_id bigint, ticker string, weight double"
 
@@ -26,22 +26,21 @@ def risk_parity_weights(
 ) -> DataFrame:
     """A `weight` for each long position with enough varying returns; they sum to 1 per portfolio.
 
-    A portfolio of up to `holdings_per_task` positions, by default what `MAX_CELLS_PER_TASK` allows,
-    is solved within one task. Larger ones reach the same weights by a search that never gathers
-    their holdings or forms their matrix.
+    Every portfolio takes the same Newton steps from the same start. One of up to
+    `holdings_per_task` positions, by default what `MAX_CELLS_PER_TASK` allows, takes them all in
+    one task. The holdings of a larger one stay spread out, and Spark adds up each step's sums.
     """
     axis = np.array(MarketCalendar.of(prices).epoch_days())
     holdings_per_task = holdings_per_task or MAX_CELLS_PER_TASK // max(len(axis), 1)
     positions = materialize(long_positions(trades).drop("position"))
-    sizes = positions.groupBy("portfolio_id").count()
-    large = sizes.where(F.col("count") > holdings_per_task).select("portfolio_id")
+    large = positions.groupBy("portfolio_id").count().where(F.col("count") > holdings_per_task)
     series = return_series(prices_for(positions, prices)).where("varies")
     if large.isEmpty():
         return _solve_within_tasks(salted_join(positions, series, ["ticker"]))
     series = materialize(series)
     of_small, of_large = (
         salted_join(lookup_join(positions, large, ["portfolio_id"], how), series, ["ticker"])
-        for how in ("left_anti", "left_semi")
+        for how in ("left_anti", "inner")
     )
     return _solve_within_tasks(of_small).unionByName(_solve_across_tasks(of_large, axis))
 
@@ -51,47 +50,44 @@ def _solve_within_tasks(holdings: DataFrame) -> DataFrame:
 
 
 def _solve_across_tasks(holdings: DataFrame, axis: np.ndarray) -> DataFrame:
-    """Search for each portfolio's return series. Every pass scans the holdings once."""
+    columns = ("portfolio_id", "ticker", "days", "returns")
     ranged = holdings.repartitionByRange(tasks_for(holdings), "portfolio_id", "ticker")
-    holdings = materialize(ranged.sortWithinPartitions("portfolio_id"))
-
-    def with_trials(searches: DataFrame) -> DataFrame:
-        return lookup_join(holdings, searches.select("portfolio_id", "trial"), ["portfolio_id"])
-
-    searches, finished = materialize(_new_searches(holdings, len(axis))), []
-    for _ in range(MAX_PASSES):
-        parts = with_trials(searches).mapInArrow(
-            partial(parity.evaluate_trials, axis=axis),
-            "portfolio_id bigint, cost double, implied array<double>",
-        )
-        paired = searches.groupBy("portfolio_id").cogroup(parts.groupBy("portfolio_id"))
-        advanced = materialize(paired.applyInArrow(parity.advance_search, searches.schema))
-        finished.append(advanced.where("done"))
-        searches = advanced.where("NOT done")
-        if searches.isEmpty():
+    started = ranged.sortWithinPartitions("portfolio_id").selectExpr(
+        *columns, "pow(count, -0.5) AS x"
+    )
+    moving, finished = materialize(started), []
+    for _ in range(parity.MAX_STEPS):
+        steps = materialize(_with_steps(moving, axis))
+        sizes = materialize(steps.groupBy("portfolio_id").agg(F.expr("max(abs(step / x)) AS size")))
+        moved = lookup_join(steps, sizes, ["portfolio_id"])
+        moved = moved.withColumn("x", F.expr("x - step / (1 + size)"))
+        is_done = F.col("size") < parity.TOLERANCE
+        outcomes = count_by(sizes.withColumn("done", is_done), "done")
+        if True in outcomes or not outcomes:
+            finished.append(
+                moved.where(is_done).selectExpr(*columns[:2], "x / volatility AS weight")
+            )
+        if False not in outcomes:
             break
+        moving = moved.where(~is_done).select(*columns, "x")
     else:
-        raise ArithmeticError(f"Risk parity was not reached in {MAX_PASSES} passes")
+        raise ArithmeticError(f"Risk parity was not reached in {parity.MAX_STEPS} steps")
 
-    solved = with_trials(reduce(DataFrame.unionByName, finished))
-    weights = materialize(solved.mapInArrow(partial(parity.unscaled_weights, axis=axis), _WEIGHTS))
+    weights = reduce(DataFrame.union, finished)
     totals = weights.groupBy("portfolio_id").agg(F.sum("weight").alias("total"))
     scaled = lookup_join(weights, totals, ["portfolio_id"])
     return scaled.selectExpr("portfolio_id", "ticker", "weight / total AS weight")
 
 
-def _new_searches(holdings: DataFrame, days: int) -> DataFrame:
-    return (
-        holdings.select("portfolio_id")
-        .distinct()
-        .selectExpr(
-            "portfolio_id",
-            "false AS done",
-            f"array_repeat(0d, {days}) AS trial",
-            "CAST(NULL AS array<double>) AS point",
-            "CAST(NULL AS double) AS cost",
-            "CAST(NULL AS array<double>) AS gradient",
-            "CAST(array() AS array<array<double>>) AS moves",
-            "CAST(array() AS array<array<double>>) AS turns",
+def _with_steps(holdings: DataFrame, axis: np.ndarray) -> DataFrame:
+    couplings = (
+        holdings.mapInArrow(
+            partial(parity.partial_sums, axis=axis), "portfolio_id bigint, sums array<double>"
         )
+        .groupBy("portfolio_id")
+        .applyInArrow(parity.couple, "portfolio_id bigint, coupling array<double>")
+    )
+    return lookup_join(holdings, couplings, ["portfolio_id"]).mapInArrow(
+        partial(parity.with_steps, axis=axis),
+        f"{holdings.schema.toDDL()}, step double, volatility double",
     )

@@ -1,30 +1,29 @@
-"""Multiply a basis by Z' Z, where Z holds one standardized return series per row."""
+"""The matrix Z' Z, where Z holds one standardized return series per row."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
 from barwright.kernels.series import Batches, from_matrix, return_matrix, to_matrix, unit_series
 
-_SERIES_PER_PRODUCT = 1024
+_SERIES_PER_PRODUCT = 2048
 _DAYS_PER_STRIPE = 16
 
 
-def partial_products(batches: Batches, axis: np.ndarray, basis: Broadcast) -> Batches:
-    """One task's share of the product, cut into stripes of days that are summed apart.
+def partial_products(batches: Batches, axis: np.ndarray) -> Batches:
+    """The shares of a task's series in the matrix, cut into stripes of days that are summed apart.
 
-    Two more columns follow the product's: each day's sum of squares and its number of returns.
+    One more column follows the matrix's: each day's number of returns.
     """
-    total = np.zeros((len(axis), basis.value.shape[1] + 2))
     for batch in batches:
-        for start in range(0, len(batch), _SERIES_PER_PRODUCT):
-            returns, present = return_matrix(batch.slice(start, _SERIES_PER_PRODUCT), axis)
+        for first in range(0, len(batch), _SERIES_PER_PRODUCT):
+            returns, present = return_matrix(batch.slice(first, _SERIES_PER_PRODUCT), axis)
             z = unit_series(returns, present)[0] * np.sqrt(present.sum(axis=1, keepdims=True) - 1)
-            total += np.column_stack([z.T @ (z @ basis.value), (z**2).sum(0), present.sum(0)])
-    if total.any():
-        for stripe, start in enumerate(range(0, len(axis), _DAYS_PER_STRIPE)):
-            cells = total[start : start + _DAYS_PER_STRIPE].reshape(1, -1)
-            yield pa.record_batch({"stripe": [stripe], "cells": from_matrix(cells)})
+            for stripe, start in enumerate(range(0, len(axis), _DAYS_PER_STRIPE)):
+                days = slice(start, start + _DAYS_PER_STRIPE)
+                cells = np.column_stack([z[:, days].T @ z, present[:, days].sum(axis=0)])
+                yield pa.record_batch(
+                    {"stripe": [stripe], "cells": from_matrix(cells.reshape(1, -1))}
+                )
 
 
 def sum_stripe(key: tuple, batches: Batches) -> Batches:

@@ -1,40 +1,36 @@
-"""Equal risk contributions: the x > 0 with x * (R x) = 1.
+"""Equal risk contributions: the x > 0 with x * (R x) = 1, by Newton's method (Spinu, 2013).
 
 With Z holding one unit return series per row, R = s Z Z' + (1 - s) I is their correlation matrix,
 shrunk by s. The solution minimizes x' R x / 2 - sum(log x), and weights are x over volatility.
 
-A portfolio that fits one task is solved by Newton's method (Spinu, 2013). For a larger one the
-unknown is its return series u = Z' x, which has one entry per day however many holdings there
-are: given u, every x has a closed form, so tasks evaluate their holdings independently.
+The Hessian is a diagonal plus `root` times its transpose, for any root of s Z Z'. By the Woodbury
+identity a step then needs only sums over the holdings, which any number of tasks can add up.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from barwright.kernels.series import Batches, Rows, return_matrix, to_matrix, unit_series
+from barwright.kernels.series import (
+    Batches,
+    Rows,
+    from_matrix,
+    return_matrix,
+    to_matrix,
+    unit_series,
+)
 
 SHRINKAGE = 0.9
 TOLERANCE = 1e-10
-_NEWTON_STEPS = 500
-_REMEMBERED_STEPS = 20
+MAX_STEPS = 500
 
 
 def solve_portfolio(holdings: pa.Table) -> pa.Table:
-    """The weights of one whole portfolio."""
-    series, volatility = unit_series(*return_matrix(holdings))
-    # A root of s Z Z' with no more columns than rows keeps every system that is solved small.
-    root = np.sqrt(SHRINKAGE) * np.linalg.qr(series.T, mode="r").T
-
-    def risk(x: np.ndarray) -> np.ndarray:
-        return root @ (x @ root) + (1 - SHRINKAGE) * x
-
-    x = np.ones(len(root)) / np.sqrt(risk(np.ones(len(root))).mean())
-    for _ in range(_NEWTON_STEPS):
-        # The Hessian is a diagonal plus root root', which the Woodbury identity inverts.
-        diagonal, gradient = 1 - SHRINKAGE + x**-2, risk(x) - 1 / x
-        scaled = root / diagonal[:, None]
-        core = np.eye(root.shape[1]) + root.T @ scaled
-        step = gradient / diagonal - scaled @ np.linalg.solve(core, gradient @ scaled)
+    """The weights of a portfolio that one task holds whole."""
+    root, volatility = _root(holdings)
+    # A root with no more columns than rows keeps every system that is solved small.
+    root, x = np.linalg.qr(root.T, mode="r").T, np.full(len(root), len(root) ** -0.5)
+    for _ in range(MAX_STEPS):
+        step = _step(root, x, _coupling(_sums(root, x)))
         size = np.abs(step / x).max()
         x -= step / (1 + size)
         if size < TOLERANCE:
@@ -43,66 +39,54 @@ def solve_portfolio(holdings: pa.Table) -> pa.Table:
     raise ArithmeticError(f"No risk parity found for portfolio {holdings['portfolio_id'][0]}")
 
 
-def evaluate_trials(batches: Batches, axis: np.ndarray) -> Batches:
-    """Per batch and portfolio, its part of the `cost` of the `trial` u and of Z' x, `implied`."""
+def partial_sums(batches: Batches, axis: np.ndarray) -> Batches:
+    """Per batch and portfolio, its holdings' share in the `sums` of the next step."""
     for batch in filter(len, batches):
-        series, _, pull, x = _respond(batch, axis)
-        costs = np.log(x) - (1 - SHRINKAGE) / 2 * x**2 - pull * x
-        owners = batch["portfolio_id"].to_numpy()
-        for portfolio in np.unique(owners):
-            own = owners == portfolio
-            sums = {"cost": [costs[own].sum()], "implied": [x[own] @ series[own]]}
-            yield pa.record_batch({"portfolio_id": [portfolio], **sums})
+        root, x, owners = _root(batch, axis)[0], batch["x"].to_numpy(), batch["portfolio_id"]
+        for portfolio in owners.unique().to_pylist():
+            own = owners.to_numpy() == portfolio
+            sums = from_matrix(_sums(root[own], x[own]).reshape(1, -1))
+            yield pa.record_batch({"portfolio_id": [portfolio], "sums": sums})
 
 
-def unscaled_weights(batches: Batches, axis: np.ndarray) -> Batches:
-    """Each holding's weight at the `trial` u, before the portfolio is scaled to sum to 1."""
+def couple(key: tuple, batches: Batches) -> Batches:
+    """Add up one portfolio's shares as they stream in, and solve for its `coupling`."""
+    sums = sum(to_matrix(batch["sums"]).sum(axis=0) for batch in batches)
+    coupling = _coupling(sums.reshape(int(np.sqrt(len(sums))), -1))
+    yield pa.record_batch(
+        {"portfolio_id": [key[0].as_py()], "coupling": from_matrix(coupling[None])}
+    )
+
+
+def with_steps(batches: Batches, axis: np.ndarray) -> Batches:
+    """Replace each holding's `coupling` by its `step` and its `volatility`."""
     for batch in filter(len, batches):
-        _, volatility, _, x = _respond(batch, axis)
-        weights = pa.array(x / volatility)
-        yield batch.select(["portfolio_id", "ticker"]).append_column("weight", weights)
-
-
-def advance_search(search: pa.Table, parts: pa.Table) -> pa.Table:
-    """Assess one portfolio's trial from its evaluated parts, and propose the next (L-BFGS)."""
-    state = search.to_pylist()[0]
-    trial = np.array(state["trial"])
-    gradient = trial - to_matrix(parts["implied"]).sum(axis=0)
-    cost = trial @ trial / 2 + parts["cost"].to_numpy().sum() / SHRINKAGE
-    state["done"] = bool(np.linalg.norm(gradient) <= TOLERANCE * (1 + np.linalg.norm(trial)))
-    if state["done"]:
-        return pa.Table.from_pylist([state], search.schema)
-
-    if state["point"] is not None:
-        move, earlier = trial - state["point"], np.array(state["gradient"])
-        # Near the solution costs differ by less than their precision, so the slope decides there.
-        is_dearer = cost > state["cost"] + 1e-9 * (1 + abs(cost))
-        if is_dearer or move @ gradient > -0.8 * (move @ earlier):
-            return pa.Table.from_pylist([{**state, "trial": trial - 0.75 * move}], search.schema)
-        state["moves"] = [*state["moves"], move][-_REMEMBERED_STEPS:]
-        state["turns"] = [*state["turns"], gradient - earlier][-_REMEMBERED_STEPS:]
-    step = _quasi_newton_step(gradient, np.array(state["moves"]), np.array(state["turns"]))
-    state.update(point=trial, cost=cost, gradient=gradient, trial=trial - step)
-    return pa.Table.from_pylist([state], search.schema)
-
-
-def _respond(holdings: Rows, axis: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Series, volatility, pull = s z . u, and the positive root of (1 - s) x^2 + pull x = 1."""
+        root, volatility = _root(batch, axis)
+        step = _step(root, batch["x"].to_numpy(), to_matrix(batch["coupling"]))
+        stepped = batch.drop_columns("coupling").append_column("step", pa.array(step))
+        yield stepped.append_column("volatility", pa.array(volatility))
+
+
+def _root(holdings: Rows, axis: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     series, volatility = unit_series(*return_matrix(holdings, axis))
-    pull = SHRINKAGE * (series * to_matrix(holdings["trial"])).sum(axis=1)
-    reach = np.abs(pull) + np.sqrt(pull**2 + 4 * (1 - SHRINKAGE))
-    return series, volatility, pull, np.where(pull > 0, 2 / reach, reach / (2 * (1 - SHRINKAGE)))
-
-
-def _quasi_newton_step(gradient: np.ndarray, moves: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """The two-loop recursion (Nocedal, 1980) over past moves and their changes of gradient."""
-    if not len(moves):
-        return gradient / np.sqrt(1 + np.linalg.norm(gradient))
-    step, shares = gradient.copy(), []
-    for move, turn in zip(moves[::-1], turns[::-1], strict=True):
-        shares.append(move @ step / (move @ turn))
-        step -= shares[-1] * turn
-    step *= moves[-1] @ turns[-1] / (turns[-1] @ turns[-1])
-    for move, turn in zip(moves, turns, strict=True):
-        step += (shares.pop() - turn @ step / (move @ turn)) * move
-    return step
+    return np.sqrt(SHRINKAGE) * series, volatility
+
+
+def _own_terms(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of the gradient and of the Hessian's diagonal that no other holding affects."""
+    return (1 - SHRINKAGE) * x - 1 / x, 1 - SHRINKAGE + x**-2
+
+
+def _sums(root: np.ndarray, x: np.ndarray) -> np.ndarray:
+    slope, curvature = _own_terms(x)
+    return root.T @ np.column_stack([root / curvature[:, None], x - slope / curvature])
+
+
+def _coupling(sums: np.ndarray) -> np.ndarray:
+    """The portfolio's return series after a full step, through which holdings affect each other."""
+    return np.linalg.solve(np.eye(len(sums)) + sums[:, :-1], sums[:, -1])
+
+
+def _step(root: np.ndarray, x: np.ndarray, coupling: np.ndarray) -> np.ndarray:
+    slope, curvature = _own_terms(x)
+    return (slope + (root * coupling).sum(axis=1)) / curvature

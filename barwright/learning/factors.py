@@ -10,13 +10,10 @@ from barwright.analytics.prices import return_series
 from barwright.kernels import gram
 from barwright.operators.calendar import MarketCalendar
 from barwright.runtime.literals import empty_frame, literal_frame
-from barwright.runtime.scratch import materialize
 
 FACTORS = 3
 
-# Bounds the days-by-directions matrix that is broadcast to tasks and gathered from them: 32 MB.
-MAX_BASIS_CELLS = 4_000_000
-MAX_PASSES = 200
+# Entries of a vector that differ by less than this share count as tied.
 TOLERANCE = 1e-10
 
 # A squared singular value below this share of the greatest is zero but for floating-point error.
@@ -25,39 +22,22 @@ NOISE = 1e-13
 _SCORES = {"factor": "int", "date": "date", "score": "double", "explained_share": "double"}
 
 
-def return_factors(
-    prices: DataFrame, factors: int = FACTORS, max_cells: int = MAX_BASIS_CELLS
-) -> DataFrame:
+def return_factors(prices: DataFrame, factors: int = FACTORS) -> DataFrame:
     """The leading right singular vectors of the standardized tickers-by-days return matrix Z.
 
-    Each has length 1, and its entry of greatest magnitude is positive. They are found by subspace
-    iteration on Z' Z, so only matrices with one row per day leave the tasks. The basis has as many
-    directions as `max_cells` allows; up to some eight years that is all, and one pass is exact.
+    Each has length 1, and its entry of greatest magnitude is positive. They are the eigenvectors
+    of Z' Z, which Spark adds up in one pass. That matrix has a row and a column per market day
+    however many tickers there are: 5 MB for three years, and 320 MB for 25.
     """
     spark, calendar = prices.sparkSession, MarketCalendar.of(prices)
     if not calendar:
         return empty_frame(spark, _SCORES)
     axis, series = np.array(calendar.epoch_days()), return_series(prices).where("varies")
-    width = max(max_cells // len(axis), 2 * factors)
-    if width >= len(axis):
-        basis = np.eye(len(axis))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(axis), width))).Q
-        series = materialize(series)
-
-    for _ in range(MAX_PASSES):
-        image, squares, counts = _multiply(series, axis, basis)
-        strengths, mixes = np.linalg.eigh(basis.T @ image)
-        leading = np.flatnonzero(strengths > NOISE * strengths[-1])[::-1][:factors]
-        strengths, vectors = strengths[leading], basis @ mixes[:, leading]
-        errors = np.linalg.norm(image @ mixes[:, leading] - vectors * strengths, axis=0)
-        if np.all(errors <= TOLERANCE * strengths[:1]):
-            break
-        basis = np.linalg.qr(image).Q
-    else:
-        raise ArithmeticError(f"The factors did not settle in {MAX_PASSES} passes")
-
-    signed = zip(map(_signed, vectors.T), strengths / squares.sum(), strict=True)
+    products, counts = _gram_matrix(series, axis)
+    strengths, vectors = np.linalg.eigh(products)
+    leading = np.flatnonzero(strengths > NOISE * strengths[-1])[::-1][:factors]
+    shares = strengths[leading] / products.trace()
+    signed = zip(map(_signed, vectors.T[leading]), shares, strict=True)
     scores = (
         {"factor": n, "date": calendar.dates[day], "score": vector[day], "explained_share": share}
         for n, (vector, share) in enumerate(signed, start=1)
@@ -66,21 +46,19 @@ def return_factors(
     return literal_frame(spark, scores, _SCORES)
 
 
-def _multiply(series: DataFrame, axis: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Z' Z times `basis`, with each day's sum of squares and number of returns."""
-    shared = series.sparkSession.sparkContext.broadcast(basis)
+def _gram_matrix(series: DataFrame, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Z' Z, and each day's number of returns."""
     schema = "stripe bigint, cells array<double>"
     stripes = (
-        series.mapInArrow(partial(gram.partial_products, axis=axis, basis=shared), schema)
+        series.mapInArrow(partial(gram.partial_products, axis=axis), schema)
         .groupBy("stripe")
         .applyInArrow(gram.sum_stripe, schema)
         .toArrow()
     )
-    shared.unpersist()
-    total = np.zeros((len(axis), basis.shape[1] + 2))
+    total = np.zeros((len(axis), len(axis) + 1))
     if len(stripes):
         total = pc.list_flatten(stripes.sort_by("stripe")["cells"]).to_numpy().reshape(total.shape)
-    return total[:, :-2], total[:, -2], total[:, -1]
+    return total[:, :-1], total[:, -1]
 
 
 def _signed(vector: np.ndarray) -> np.ndarray:

@@ -135,15 +135,11 @@ def test_holdings_contribute_equal_risk(spark, request, name, holdings_per_task)
         assert risks / risks.mean() == pytest.approx(1, rel=1e-7)
 
 
-@pytest.mark.parametrize(
-    ("name", "max_cells"), [("sample_market", 10**6), ("odd_market", 10**6), ("odd_market", 6000)]
-)
-def test_factors_are_the_leading_singular_vectors(spark, request, name, max_cells):
-    market = request.getfixturevalue(name)
+def test_factors_are_the_leading_singular_vectors(spark, market):
     returns = long_and_varying(returns_of(market)).dropna(how="all")
     matrix = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy().T
     _, strengths, vectors = np.linalg.svd(matrix, full_matrices=False)
-    rows = values(return_factors(DataFolder(spark, market).prices, max_cells=max_cells))
+    rows = values(return_factors(DataFolder(spark, market).prices))
     assert len(rows) == 3 * len(returns)
     for n, vector in enumerate(vectors[:3]):
         _, dates, scores, shares = zip(*(row for row in rows if row[0] == n + 1), strict=True)
@@ -152,6 +148,16 @@ def test_factors_are_the_leading_singular_vectors(spark, request, name, max_cell
         assert shares[0] == pytest.approx(strengths[n] ** 2 / (matrix**2).sum())
 
 
+def test_factors_of_a_long_history_are_exact(spark):
+    returns = np.random.default_rng(10).normal(0, 0.01, (5, 2100))
+    z = (returns - returns.mean(axis=1, keepdims=True)) / returns.std(axis=1, keepdims=True)
+    rows = values(return_factors(prices_from(spark, dict(zip("ABCDE", returns, strict=True)))))
+    scores = np.array([row[2] for row in rows]).reshape(3, -1)
+    np.testing.assert_allclose(
+        abs(scores), abs(np.linalg.svd(z, full_matrices=False).Vh[:3]), atol=1e-9
+    )
+
+
 def test_there_are_no_more_factors_than_independent_series(spark):
     returns = np.random.default_rng(5).normal(0, 0.01, 70)
     scores = return_factors(prices_from(spark, {"A": returns, "B": -2 * returns}))
