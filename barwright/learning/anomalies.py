@@ -1,6 +1,6 @@
 """Score stored bars that pass every quality rule and yet look wrong."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.corporate_actions import with_actions_since
@@ -21,6 +21,9 @@ SPREAD_FLOORS = {
     "adjustment": 0.004,
 }
 
+# The signals that are steps from the previous bar, and so would blame a good bar for a bad one.
+STEPS = ("move", "opening_gap", "adjustment")
+
 # A ticker's own history outweighs its peers' once it has this many bars.
 PEER_WEIGHT = 30
 
@@ -44,24 +47,29 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
     - day_range: the distance from low to high
     - log_volume: the size of the day's trading
     - adjustment: a change of adjusted against raw close that no split or dividend explains
-    - standstill: how long the close has not moved, given how rarely it stands still
+    - standstill: the run of repeated closes that the bar is in, given how rarely they repeat
+
+    A step is also measured from the bar before the previous one, and the lesser counts. The bar
+    that returns from a slipped price is thus not flagged along with it.
     """
     groups = securities.select("ticker", "peer_group_id")
     abiding = first_broken_rule(QUALITY_RULES).isNull() & is_finite("high") & is_finite("adj_close")
     bars = lookup_join(prices.where(abiding), groups, ["ticker"], "left")
     signals = materialize(_signals(_with_peer_returns(bars), actions))
 
-    distances = [
-        F.abs(F.col(name) - F.col(f"{name}_center")) / F.col(f"{name}_spread")
-        for name in SPREAD_FLOORS
-    ]
-    # A run that is as improbable as a normal value this many standard deviations out.
-    distances.append(F.sqrt(2 * F.col("standstill") * F.col("standstill_surprise")))
+    def distance(name: str) -> Column:
+        direct, bridged = (
+            F.abs(F.col(n) - F.col(f"{name}_center")) for n in (name, f"bridged_{name}")
+        )
+        return (F.least(direct, bridged) if name in STEPS else direct) / F.col(f"{name}_spread")
+
+    # Returns have tails like exp(-score), so a run scores the negative logarithm of its chance.
+    distances = [*map(distance, SPREAD_FLOORS), F.col("standstill") * F.col("standstill_surprise")]
     reasons = (*SPREAD_FLOORS, "standstill")
     worst = F.greatest(
         *(
-            F.struct(distance.alias("score"), F.lit(reason).alias("reason"))
-            for distance, reason in zip(distances, reasons, strict=True)
+            F.struct(score.alias("score"), F.lit(reason).alias("reason"))
+            for score, reason in zip(distances, reasons, strict=True)
         )
     )
     return (
@@ -123,9 +131,21 @@ def _signals(bars: DataFrame, actions: DataFrame) -> DataFrame:
             "bar_no": F.row_number().over(history),
         }
     )
-    last_move = F.max(F.expr("if(close <=> prev_close, NULL, bar_no)")).over(so_far(history))
+    moved = F.expr("if(close <=> prev_close, NULL, bar_no)")
+    last_move = F.max(moved).over(so_far(history))
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    next_move = F.coalesce(
+        F.min(moved).over(so_far(backwards)), F.max("bar_no").over(backwards) + 1
+    )
+    repeats = F.when(moved.isNull(), next_move - last_move - 1).otherwise(0)
+    earlier = dict(zip(STEPS, ("move", "close_step", "adjustment"), strict=True))
+
+    def bridged(name: str, earlier_step: str) -> Column:
+        scale = F.lit(1) if name == "adjustment" else F.col("patience")
+        return F.col(name) + F.lag(F.col(earlier_step) * scale).over(history) / scale
+
     return (
-        with_actions_since(bars.withColumn("standstill", F.col("bar_no") - last_move), actions)
+        with_actions_since(bars.withColumn("standstill", repeats), actions)
         .withColumn("peer_return", F.try_divide(others_total, F.col("group_size") - 1))
         .selectExpr(
             "*",
@@ -145,8 +165,11 @@ def _signals(bars: DataFrame, actions: DataFrame) -> DataFrame:
             "ln(high / low) AS day_range",
             "ln(nullif(volume, 0) * close) AS log_volume",
             "own_return - ln(try_divide(close, fair_open)) AS adjustment",
+            "ln(try_divide(close, fair_open)) / patience AS close_step",
             "standstill",
+            "patience",
         )
+        .withColumns({f"bridged_{name}": bridged(name, step) for name, step in earlier.items()})
     )
 
 

@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.analytics.prices import MIN_RETURNS, bar_returns
-from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, clipped, varies
+from barwright.functions.numbers import TRADING_DAYS_PER_YEAR, annualized, is_finite, varies
 from barwright.operators.ordering import rank_all
 from barwright.runtime.scratch import materialize
 
 PROFILES = 5
 FEATURES = ("mean_return", "volatility")
 
-# Keeps a feature that one absurd price has overflowed from making every distance NaN.
-FEATURE_LIMIT = 1e6
-
 # The profiles have settled once no more than this share of securities is nearer to another one.
 MISPLACED_SHARE = 0.02
 MAX_PASSES = 100
@@ -51,9 +48,17 @@ def risk_profiles(prices: DataFrame, profiles: int = PROFILES) -> DataFrame:
 
 
 def _standardized(features: DataFrame) -> DataFrame:
-    """Add the features as z-scores `x` and `y`; a constant one becomes 0."""
-    limited = (clipped(F.col(name), FEATURE_LIMIT) for name in FEATURES)
-    points = features.withColumns(dict(zip("xy", limited, strict=True)))
+    """Add the features as z-scores `x` and `y`; a constant one becomes 0.
+
+    Each is first divided by its greatest finite magnitude, which changes no z-score but keeps
+    squares from overflowing. A value that has overflowed already counts as twice that magnitude.
+    """
+    greatest = features.agg(*(F.max(F.when(is_finite(n), F.abs(n))) for n in FEATURES)).first()
+    scaled = (
+        F.when(is_finite(name), F.col(name) / (magnitude or 1.0)).otherwise(2.0)
+        for name, magnitude in zip(FEATURES, greatest, strict=True)
+    )
+    points = features.withColumns(dict(zip("xy", scaled, strict=True)))
     moments = points.agg(*(F.array(F.avg(n), F.when(varies(n), F.stddev_samp(n))) for n in "xy"))
     return points.withColumns(
         {

@@ -47,6 +47,16 @@ def test_every_profile_is_used_when_most_securities_are_copies(spark):
     assert_good_profiles(risk_profiles(prices).toArrow())
 
 
+@pytest.mark.parametrize("tickers", [5, 10])
+def test_two_huge_slips_of_different_size_stay_apart(spark, tickers):
+    random = np.random.default_rng(tickers)
+    paths = np.cumprod(1 + random.normal(0, 0.01, (tickers, 80)), axis=1) * 10
+    paths[1] *= 50
+    paths[:2, 40] = 0.000001
+    prices = prices_of(spark, *(b for n, path in enumerate(paths) for b in history(f"T{n}", path)))
+    assert_good_profiles(risk_profiles(prices).toArrow())
+
+
 def test_one_absurd_price_gets_a_profile_of_its_own(spark):
     paths = {f"T{n}": [1, 1 + n / 100] * 35 for n in range(1, 9)} | {"ABSURD": [1] * 69 + [1e300]}
     prices = prices_of(spark, *(row for name, path in paths.items() for row in history(name, path)))
@@ -97,6 +107,28 @@ def test_regimes_recover_planted_crises_without_any_indicator(spark):
     assert (found == stressed).mean() >= 0.95
 
 
+def test_an_indicator_helps_to_find_crises_that_prices_barely_show(spark):
+    stressed = np.tile(np.repeat([False, True], [25, 15]), 15)
+    market = np.random.default_rng(12).normal(0, np.where(stressed, 0.012, 0.006))
+    prices = prices_of(spark, *history("A", np.cumprod(1 + market)))
+    releases = [
+        dict(
+            obs_id=n,
+            series_code="POLICY_RATE",
+            obs_date=day(n),
+            released_on=day(n),
+            reading=f"{s:d}",
+        )
+        for n, s in enumerate(stressed.tolist())
+    ]
+
+    def accuracy(known: list[dict]) -> float:
+        regimes = values(market_regimes(prices, table_of(spark, "econ_observations", known)))
+        return np.mean([row[1] == "stressed" for row in regimes] == stressed)
+
+    assert accuracy(releases) >= max(0.9, accuracy([]) + 0.1)
+
+
 def test_every_market_day_gets_a_regime(spark, market):
     days = QUERIES["learn_market_regimes"](spark, market).toArrow().to_pandas()
     expected = connect(market).sql("SELECT DISTINCT date FROM raw_market_prices ORDER BY 1")
@@ -130,7 +162,19 @@ def test_planted_faults_are_the_anomalies_but_a_reported_split_is_not(spark):
     )
     assert scores.where("score >= 0").count() == len(bars)
     flagged = values(scores.where("is_anomaly"), "ticker", "date")
-    assert flagged == [(t, day(n)) for t, n in zip("AABCD", (50, 51, 80, 120, 150), strict=True)]
+    assert flagged == [(t, day(n)) for t, n in zip("ABCD", (50, 80, 120, 150), strict=True)]
+
+
+def test_a_frozen_run_is_flagged_but_a_constant_fund_is_not(spark):
+    closes = 50 * np.cumprod(1 + np.random.default_rng(11).normal(0, 0.01, 200))
+    # A made-up freeze of five bars, and one close that repeats by chance.
+    closes[100:105], closes[151] = closes[100], closes[150]
+    prices = prices_of(spark, *history("A", closes), *history("CASH", [1] * 200))
+    scores = score_bars(
+        prices, *(table_of(spark, n, []) for n in ("securities", "corporate_actions"))
+    )
+    flagged = values(scores.where("is_anomaly"), "ticker", "date", "reason")
+    assert flagged == [("A", day(n), "standstill") for n in range(101, 105)]
 
 
 def test_anomaly_scores_are_finite_on_odd_rows(spark, odd_market):
