@@ -26,6 +26,7 @@ MISS_RATE = 0.002
 # The search aims at this many chance companions per bucket, for securities that correlate so.
 BUCKET_SIZE = 128
 TYPICAL_CORRELATION = 0.3
+BUCKETS_PER_CALL = 64
 
 _PEER_GROUP = ("peer_group_id",)
 _LOOKALIKES = {"ticker_a": "string", "ticker_b": "string", "correlation": "double"}
@@ -107,10 +108,12 @@ def lookalikes(
         )
     )
     bucket = ["band", "bucket"]
-    in_buckets = hashed.select("*", F.posexplode("buckets").alias(*bucket))
-    members = with_blocks(in_buckets, bucket, block_size)
+    in_buckets = hashed.select("ticker", "direction", F.posexplode("buckets").alias(*bucket))
+    shelf = F.expr(f"bucket DIV {BUCKETS_PER_CALL}")
+    members = with_blocks(in_buckets, bucket, block_size).withColumn("shelf", shelf)
     compare = partial(pairs.close_directions, threshold=threshold)
-    return compare_in_tiles(members, bucket, compare, ddl(_LOOKALIKES))
+    found = compare_in_tiles(members, ["band", "shelf"], compare, ddl(_LOOKALIKES))
+    return found.groupBy("ticker_a", "ticker_b").agg(F.max("correlation").alias("correlation"))
 
 
 def _peer_series(prices: DataFrame, securities: DataFrame, block_size: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """From a ledger of trades to what each portfolio holds on each market day.
 
-Holdings times days is far larger than any input, so it is never shuffled. A ticker's prices travel
-as one array to each of its holdings, holdings are brought together by portfolio, and the days are
-unpacked inside the task that sums them. A huge portfolio is split and summed in parts.
+Holdings times days is far larger than any input, so it is never shuffled as rows. Each holding
+takes the prices of the days on which it is held as one array, through one shuffle by portfolio, and
+the days are unpacked inside the task that sums them. A huge portfolio is split and summed in parts.
 """
 
 from dataclasses import dataclass, replace
@@ -98,6 +98,15 @@ def by_portfolio(holdings: DataFrame, large: HotKeys) -> DataFrame:
     return on_all_cores(large.salt(holdings, by=["ticker"]), *large.salted_keys)
 
 
+def _while_held() -> Column:
+    """The carried `prices` from the first of the `spans` to the day of the final sale, if any."""
+    first = "greatest(spans[0].day, prices.first_day)"
+    closed_on = "if(element_at(spans, -1).position = 0, element_at(spans, -1).day, NULL)"
+    days = f"greatest(coalesce({closed_on} - {first} + 1, size(prices.values)), 0)"
+    values = f"slice(prices.values, {first} - prices.first_day + 1, {days})"
+    return F.expr(f"nvl2(prices, struct({first} AS first_day, {values} AS values), NULL)")
+
+
 @dataclass(frozen=True)
 class PositionBook:
     """Every portfolio's positions over time.
@@ -127,7 +136,7 @@ class PositionBook:
         # Carried series can be far larger than Spark estimates, so they must not be broadcast.
         series = carried_prices(prices_for(trades, prices), calendar).hint("merge")
         priced = salted_join(reusable(spans), series, ["ticker"], "left")
-        return cls(calendar, large, by_portfolio(priced, large))
+        return cls(calendar, large, by_portfolio(priced.withColumn("prices", _while_held()), large))
 
     def joined_with(self, per_portfolio: DataFrame) -> "PositionBook":
         """Give each history its portfolio's columns, without moving the histories."""

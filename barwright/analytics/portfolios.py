@@ -23,7 +23,7 @@ from barwright.functions.numbers import (
     relative_change,
     without_noise,
 )
-from barwright.operators.skew import lookup_join
+from barwright.operators.skew import lookup_join, salted_join
 from barwright.runtime.sizing import reusable
 
 # An internal rate of return is searched for between these annual rates, to this precision.
@@ -89,7 +89,9 @@ def benchmark_comparison(trades: DataFrame, prices: DataFrame, portfolios: DataF
     book = PositionBook.of(trades, prices)
     chosen = portfolios.selectExpr("portfolio_id", "benchmark_ticker AS ticker")
     their_bars = lookup_join(prices, chosen.select("ticker").distinct(), ["ticker"], "left_semi")
-    benchmarks = lookup_join(chosen, carried_prices(their_bars, book.calendar), ["ticker"])
+    # Carried series can be far larger than Spark estimates, so they must not be broadcast.
+    series = carried_prices(their_bars, book.calendar).hint("merge")
+    benchmarks = salted_join(chosen, series, ["ticker"]).hint("merge")
     market_return = relative_change(value_on("prices"), value_on("prices", "day - 1"))
     difference = F.col("daily_return") - F.col("market_return")
     return (

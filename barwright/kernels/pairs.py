@@ -72,21 +72,19 @@ def hash_directions(batches: Batches, planes: np.ndarray, buckets: int) -> Batch
         )
 
 
-def close_directions(tile: pa.Table, threshold: float) -> pa.Table:
-    """The tile's pairs that correlate at `threshold` or more and met in no earlier band."""
-    tile = tile.sort_by("ticker")
-    directions = to_matrix(tile["direction"])
-    correlations = np.minimum(directions @ directions.T, 1.0)
-    a, b = np.nonzero(_own_pairs(tile) & (correlations >= threshold))
-    for earlier in to_matrix(tile["buckets"]).T[: tile["band"][0].as_py()]:
-        were_apart = earlier[a] != earlier[b]
-        a, b = a[were_apart], b[were_apart]
+def close_directions(tiles: pa.Table, threshold: float) -> pa.Table:
+    """The pairs that correlate at `threshold` or more, within the tile of each `bucket`."""
+    tiles = tiles.sort_by([("bucket", "ascending"), ("ticker", "ascending")])
+    directions, found = to_matrix(tiles["direction"]), []
+    _, starts, sizes = np.unique(tiles["bucket"], return_index=True, return_counts=True)
+    for start, end in zip(starts, starts + sizes, strict=True):
+        correlations = np.minimum(directions[start:end] @ directions[start:end].T, 1.0)
+        a, b = np.nonzero(_own_pairs(tiles[start:end]) & (correlations >= threshold))
+        found.append((start + a, start + b, correlations[a, b]))
+    a, b, correlation = map(np.concatenate, zip(*found, strict=True))
+    tickers = tiles["ticker"]
     return pa.table(
-        {
-            "ticker_a": tile["ticker"].take(a),
-            "ticker_b": tile["ticker"].take(b),
-            "correlation": correlations[a, b],
-        }
+        {"ticker_a": tickers.take(a), "ticker_b": tickers.take(b), "correlation": correlation}
     )
 
 

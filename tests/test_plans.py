@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from barwright.analytics.holdings import PositionBook
 from barwright.queries.catalog import QUERIES
+from tests.rows import day, history, prices_of, table_of, values
 
 # The most shuffles that each query may plan when nothing is small enough to be broadcast.
 SHUFFLE_BUDGETS = {
@@ -36,6 +38,22 @@ def test_query_keeps_to_its_shuffles(spark, sample_market, set_conf, capsys, nam
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+def test_lookalike_search_shuffles_no_array_of_buckets(spark, sample_market, capsys):
+    plan = plan_of(spark, "approx_lookalike_securities", sample_market, capsys)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert shuffled and not any("buckets#" in columns for columns in shuffled)
+
+
+def test_a_holding_carries_only_the_prices_of_its_own_days(spark):
+    trades = [
+        dict(trade_id=n, portfolio_id=1, ticker="A", trade_date=day(n), quantity=quantity)
+        for n, quantity in ((10, 5), (12, -5))
+    ]
+    prices = prices_of(spark, *history("A", range(1, 100), first_day=1))
+    book = PositionBook.of(table_of(spark, "portfolio_trades", trades), prices)
+    assert values(book.histories, "prices.values") == [([10, 11, 12],)]
+
+
 def test_window_reaches_the_feed_scan(spark, sample_market, capsys):
     plan = plan_of(spark, "extract_price_window", sample_market, capsys)
     assert "GreaterThanOrEqual(date,2020-01-01), LessThan(date,2023-01-03)" in plan
