@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.prices import monthly_returns, with_attributes
-from barwright.functions.days import month_of
+from barwright.functions.days import month_of, months_away
 from barwright.functions.numbers import correlation, relative_change, varies
+from barwright.operators.ordering import OrderedGroups
+from barwright.operators.skew import salted_join
+from barwright.runtime.sizing import reusable
 
 POLICY_RATE = "POLICY_RATE"
 LONG_YIELD = "LONG_YIELD"
@@ -19,6 +22,7 @@ MIN_MONTHS = 12
 HIGH_INFLATION = 1.03
 
 _PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+_REGION_SUFFIX = r"_R[0-9]+\z"
 
 
 def has_numeric_reading() -> Column:
@@ -55,12 +59,37 @@ def monthly_levels(observations: DataFrame, series: Sequence[str]) -> DataFrame:
 
     That bound is what lets the analyses below broadcast it.
     """
-    latest = F.max_by("reading", F.struct("obs_date", "released_on", "obs_id"))
-    return (
-        numeric_readings(observations.where(F.col("series_code").isin(*series)))
-        .groupBy("series_code", month_of("obs_date"))
-        .agg(latest.alias("level"))
+    return _levels(observations.where(F.col("series_code").isin(*series)))
+
+
+def indicator_dashboard(observations: DataFrame) -> DataFrame:
+    """Every series' monthly `level`, and its change over a month and a year. Nothing is filled.
+
+    A code such as `JOBLESS_RATE_R007` is a region of the `indicator` before its suffix. A region
+    also gets its `national_gap` to the series of that name, and its rank from the top.
+    """
+    levels = reusable(_levels(observations))
+    changes = levels.select(
+        "series_code",
+        "month",
+        F.regexp_replace("series_code", _REGION_SUFFIX, "").alias("indicator"),
+        "level",
+        (F.col("level") - months_away("level", -1, "series_code")).alias("month_change"),
+        (F.col("level") - months_away("level", -12, "series_code")).alias("year_change"),
+    )
+    regions = changes.where("indicator != series_code").withColumn("depth", 0 - F.col("level"))
+    highest_first = OrderedGroups(("indicator", "month"), ("depth",))
+    ranked = highest_first.rank_with_ties(regions, "series_code")
+    nations = levels.toDF("indicator", "month", "national_level")
+    compared = salted_join(ranked, nations, ["indicator", "month"], "left").selectExpr(
+        *changes.columns, "level - national_level AS national_gap", "position AS region_rank"
     )
+    return compared.unionByName(changes.where("indicator = series_code"), allowMissingColumns=True)
+
+
+def _levels(observations: DataFrame) -> DataFrame:
+    latest = F.max_by("reading", F.struct("obs_date", "released_on", "obs_id")).alias("level")
+    return numeric_readings(observations).groupBy("series_code", month_of("obs_date")).agg(latest)
 
 
 def known_readings(observations: DataFrame, days: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -43,15 +43,20 @@ def bar_returns(prices: DataFrame) -> DataFrame:
     return returns.where("daily_return IS NOT NULL")
 
 
+def month_end_prices(prices: DataFrame) -> DataFrame:
+    """Per ticker and `month`, the number of usable `bars` and the last one's `adj_close`."""
+    last_price = F.max_by("adj_close", "date").alias("adj_close")
+    months = usable_bars(prices).groupBy("ticker", month_of("date"))
+    return months.agg(F.count("*").alias("bars"), last_price)
+
+
 def monthly_returns(prices: DataFrame) -> DataFrame:
     """The `monthly_return` between the last usable bars of two months that follow each other."""
     months = by_ticker("month")
     follows = F.add_months(F.lag("month").over(months), 1) == F.col("month")
     change = F.when(follows, relative_change("adj_close", F.lag("adj_close").over(months)))
     return (
-        usable_bars(prices)
-        .groupBy("ticker", month_of("date"))
-        .agg(F.max_by("adj_close", "date").alias("adj_close"))
+        month_end_prices(prices)
         .select("ticker", "month", change.alias("monthly_return"))
         .where("monthly_return IS NOT NULL")
     )

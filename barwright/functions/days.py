@@ -4,7 +4,7 @@ A block of 64 consecutive days fits one long. Grouping by block instead of by da
 days exactly, while a task shuffles one row per block where it would shuffle some forty.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 DAYS_PER_BLOCK = 64
@@ -33,3 +33,9 @@ def distinct_days_in_block(column: str) -> Column:
 def month_of(column: str) -> Column:
     """The first day of the date's calendar month, named `month`."""
     return F.trunc(column, "month").alias("month")
+
+
+def months_away(column: str, months: int, series: str) -> Column:
+    """A series' value so many calendar months from the row's `month`; null if it has none then."""
+    in_time = Window.partitionBy(series).orderBy(F.year("month") * 12 + F.month("month"))
+    return F.max(column).over(in_time.rangeBetween(months, months))

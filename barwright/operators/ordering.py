@@ -25,7 +25,7 @@ class OrderedGroups:
     order: tuple[str, ...]
 
     def apply(self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run `transform`, which may filter rows and call `number` any number of times."""
+        """Run `transform`, which may filter rows and call `number` and `running` at will."""
         hot_keys = HotKeys.among(rows, self.keys)
         if not hot_keys:
             return transform(rows)
@@ -77,6 +77,30 @@ class OrderedGroups:
             .drop("_around")
         )
 
+    def running(
+        self, rows: DataFrame, aggregate: Callable, combine: Callable, **values: Column
+    ) -> DataFrame:
+        """Within `apply`, add the `aggregate` of each named value over the group's rows so far.
+
+        `combine` makes one such result of two, of which the second is null in a first slice.
+        """
+        part = [*self.keys, _SLICE] if _SLICE in rows.columns else list(self.keys)
+        first = Window.unboundedPreceding
+        so_far = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(first, 0)
+        own = rows.withColumns({n: aggregate(value).over(so_far) for n, value in values.items()})
+        if _SLICE not in rows.columns:
+            return own
+        totals = rows.groupBy(*part).agg(
+            *(aggregate(value).alias(n) for n, value in values.items())
+        )
+        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(first, -1)
+        before = F.struct(*(aggregate(name).over(earlier).alias(name) for name in values))
+        return (
+            lookup_join(own, totals.select(*part, before.alias("_before")), part)
+            .withColumns({name: combine(F.col(name), F.col("_before")[name]) for name in values})
+            .drop("_before")
+        )
+
     def _within(self, group: WindowSpec, value: Column) -> dict[str, Column]:
         ordered = group.orderBy(*self.order)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,6 +1,7 @@
 """Follow how the source revises its bars, and how far the store has drifted from them."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,23 @@ from pyspark.sql import functions as F
 from barwright.functions.bars import BAR_COLUMNS, BAR_KEY, MEASURES
 from barwright.operators.normalize import complete_bars
 from barwright.operators.ordering import OrderedGroups
+from barwright.operators.pick import latest_per_key
 
 _DELIVERIES = OrderedGroups(keys=BAR_KEY, order=("feed_id",))
 
 
+def bars_known_at(feed: DataFrame, known_at: datetime) -> DataFrame:
+    """Each bar as its latest complete delivery up to and including `known_at` stated it.
+
+    A time without a zone means UTC. No rule is applied, so a backtest sees what a trader saw.
+    """
+    if known_at.tzinfo:
+        known_at = known_at.astimezone(UTC).replace(tzinfo=None)
+    known = complete_bars(feed.where(f"fetched_at <= TIMESTAMP_NTZ '{known_at}'"))
+    columns = (*BAR_COLUMNS, "feed_id")
+    return latest_per_key(known.select(*columns), BAR_KEY, "feed_id").select(*columns)
+
+
 def bar_versions(feed: DataFrame) -> DataFrame:
     """One row per run of equal complete deliveries of a bar.
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.analytics.economy import indicator_dashboard
 from barwright.analytics.history import monthly_bars, price_panel
 from barwright.analytics.returns import return_rollup
 from barwright.functions.bars import MEASURES
@@ -50,6 +51,17 @@ RETURN_ROLLUP = Layout(
     },
     key=("level", "year", "asset_class", "sector"),
 )
+ECONOMIC_DASHBOARD = Layout(
+    schema={
+        "series_code": "string",
+        "month": "date",
+        "indicator": "string",
+        **dict.fromkeys(("level", "month_change", "year_change", "national_gap"), "double"),
+        "region_rank": "bigint",
+    },
+    key=("series_code", "month"),
+    dense=True,
+)
 BAR_HISTORY = Layout(
     schema={
         "date": "date",
@@ -74,6 +86,11 @@ def write_return_rollup(prices: DataFrame, securities: DataFrame, location: str)
     return _rebuild(return_rollup(prices, securities), location, RETURN_ROLLUP)
 
 
+def write_economic_dashboard(observations: DataFrame, location: str) -> DataFrame:
+    """Write the monthly figures behind the indicators dashboard, and return the table."""
+    return _rebuild(indicator_dashboard(observations), location, ECONOMIC_DASHBOARD)
+
+
 def write_bar_history(feed: DataFrame, location: str) -> DataFrame:
     """Write every version that the source has given of every bar, and return the table."""
     return _rebuild(bar_versions(feed), location, BAR_HISTORY)

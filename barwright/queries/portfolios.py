@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.analytics import portfolio_risk, portfolios, risk_parity, trade_checks
+from barwright.analytics import lots, portfolio_risk, portfolios, risk_parity, trade_checks
 from barwright.queries.folder import DataFolder
 
 
@@ -71,3 +71,9 @@ def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades booked at a price at which the security did not trade that day."""
     data = DataFolder(spark, data_dir)
     return trade_checks.off_market_trades(data.trades, data.prices)
+
+
+def portfolio_lot_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales matched to purchases, first in, first out, with each lot's realized or open gain."""
+    data = DataFolder(spark, data_dir)
+    return lots.lot_gains(data.trades, data.prices)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics import benchmarks, correlations, economy, fundamentals, returns, risk
+from barwright.analytics.momentum import momentum_quintiles
 from barwright.queries.folder import DataFolder
 
 # The funds that stand for each market.
@@ -113,3 +114,8 @@ def returns_by_economic_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """How asset classes perform when rates rise or fall and inflation is high or low."""
     data = DataFolder(spark, data_dir)
     return economy.returns_by_regime(data.prices, data.read("econ_observations"), data.securities)
+
+
+def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly returns and turnover of the market's fifths by past return."""
+    return momentum_quintiles(DataFolder(spark, data_dir).prices)

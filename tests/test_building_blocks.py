@@ -42,6 +42,19 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge, set
     assert sum(sizes) == 102 and max(sizes) < 34
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_thousands_of_hot_keys_are_all_split(spark, set_conf, threshold):
+    set_conf(ROWS_PER_TASK_SETTING, 8)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = spark.range(100_000).selectExpr("id % 5000 AS key", "id")
+    hot_keys = skew.HotKeys.among(rows, ["key"])
+    parts = hot_keys.salt(rows, by=["id"]).select(*hot_keys.salted_keys).distinct()
+    assert parts.groupBy("key").count().where("count > 1").count() == 5000
+    assert (
+        "Broadcast" in parts._jdf.queryExecution().executedPlan().toString()
+    ) == (threshold != "-1")
+
+
 def test_lookup_is_broadcast_only_while_it_measures_small(spark, skewed, set_conf):
     set_conf(ROWS_PER_TASK_SETTING, 8)
 
