@@ -11,6 +11,7 @@ from barwright.config import HISTORY_START, RunWindow
 from barwright.operators.extract import Universe
 from barwright.operators.quality import BatchRejected, require_valid
 from barwright.plans import (
+    adoption,
     ingest,
     maintenance,
     models,
@@ -21,16 +22,19 @@ from barwright.plans import (
     wide_files,
 )
 from barwright.plans.star_schema import build_star
+from barwright.plans.warehouse import Warehouse
 from barwright.queries.catalog import QUERIES
 from barwright.queries.folder import DataFolder
 from barwright.runtime.session import build_session
-from barwright.sources.landed import read_landed, stream_landed
+from barwright.schemas import MissingColumns
+from barwright.sources.landed import read_landed, read_universe, stream_landed
 from barwright.sources.wide import read_csv_folder
 from barwright.streaming.bars import CurrentBars, start_ingestion
 from barwright.streaming.monitors import DownloadStatus, HourlyQuality
 from barwright.streaming.positions import LivePositions
 from barwright.streaming.quotes import QuoteBoard
 from barwright.streaming.runner import Runner
+from barwright.tables.coverage import CoverageTable
 from barwright.tables.price_store import PriceStore, read_prices
 
 log = logging.getLogger(__name__)
@@ -38,6 +42,7 @@ log = logging.getLogger(__name__)
 _LOCATIONS = {
     "feed": "Parquet table of landed bars",
     "store": "the price store; loading creates it if it is absent",
+    "existing": "Parquet table of bars, whose dates may be timestamps",
     "files": "folder of wide CSV downloads",
     "rejects": "table for rejected files",
     "quarantine": "table for bars that break a rule",
@@ -67,7 +72,8 @@ class Commands:
 
     def ingest(self) -> None:
         """The daily run. Fails at the first group of tickers that breaks a rule."""
-        ingest.ingest(self._universe, self._feed, self._store, self._window)
+        coverage = self.options.coverage and CoverageTable(self.spark, self.options.coverage)
+        ingest.ingest(self._universe, self._feed, self._store, self._window, coverage)
 
     def ingest_or_quarantine(self) -> None:
         """The daily run for large universes: bad bars are set aside and stop nothing."""
@@ -123,6 +129,20 @@ class Commands:
         """Rewrite the store into one folder per year."""
         maintenance.compact(self._store)
 
+    def adopt(self) -> None:
+        """Start a store from an existing Parquet table, whose files it shares but never changes."""
+        adoption.adopt(self.options.existing, self._store)
+
+    def list_unused(self) -> None:
+        """Print the store's replaced files and folders, which a retention job may remove."""
+        for path in self._store.unused_paths():
+            print(path)
+
+    def sql(self) -> None:
+        """Run a SQL statement, in which the store is the table raw_market_prices."""
+        read_prices(self.spark, self.options.store).createOrReplaceTempView("raw_market_prices")
+        self._deliver(self.spark.sql(self.options.statement))
+
     def replay(self) -> None:
         """Rebuild a lost store from the request log and the feed."""
         downloads = read_landed(self.spark, "downloads", self.options.downloads)
@@ -137,6 +157,13 @@ class Commands:
         models.write_monthly_bars(prices, f"{folder}/monthly_bars")
         models.write_return_rollup(prices, securities, f"{folder}/return_rollup")
 
+    def refresh_warehouse(self) -> None:
+        """Load prices, indicators and fundamentals, then build, test and publish the mart."""
+        data = DataFolder(self.spark, self.options.data)
+        figures = map(data.read, ("econ_observations", "company_facts"))
+        warehouse = Warehouse(self._store, self.options.models)
+        warehouse.refresh(data.active_securities, data.feed, *figures, self._window)
+
     def follow(self) -> None:
         """Keep a live table up to date from the files that land in a folder of tables."""
         live_table, sources = _LIVE_TABLES[self.options.name]
@@ -146,7 +173,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a named query on a folder of tables."""
-        result = QUERIES[self.options.name](self.spark, self.options.data)
+        self._deliver(QUERIES[self.options.name](self.spark, self.options.data))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -156,7 +185,7 @@ class Commands:
     def _universe(self) -> Universe:
         if self.options.tickers:
             return self.options.tickers
-        return read_landed(self.spark, "securities", self.options.securities).where("active")
+        return read_universe(self.spark, self.options.securities)
 
     @property
     def _feed(self) -> DataFrame:
@@ -172,7 +201,7 @@ class Commands:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if a batch was rejected."""
+    """Run one command; the exit status is 1 if a batch was rejected or a source refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barwright").setLevel(logging.INFO)
@@ -181,6 +210,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except BatchRejected as rejection:
         log.error("Rejected by rule %d: %s", rejection.rule.number, rejection)
         return 1
+    except MissingColumns as refusal:
+        log.error("%s", refusal)
+        return 1
     return 0
 
 
@@ -197,6 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
 
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -209,7 +243,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return command
 
-    add(Commands.ingest, ["feed", "store"], universe, window)
+    daily = add(Commands.ingest, ["feed", "store"], universe, window)
+    daily.add_argument("--coverage", help="table of stored spans that spares planning a full scan")
     add(Commands.ingest_or_quarantine, ["feed", "store", "quarantine"], universe, window)
     add(Commands.nightly, ["feed", "store", "returns"], universe, window)
     add(Commands.validate, ["feed"], universe)
@@ -221,10 +256,13 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.merge_revisions, ["feed", "store"], window)
     add(Commands.repair_gaps, ["feed", "store"], window)
     add(Commands.compact, ["store"])
+    add(Commands.adopt, ["existing", "store"])
+    add(Commands.list_unused, ["store"])
+    add(Commands.sql, ["store"], output).add_argument("statement")
     add(Commands.replay, ["downloads", "feed", "store"])
     add(Commands.build_models, ["store", "securities", "models"])
+    add(Commands.refresh_warehouse, ["data", "store", "models"], window)
     add(Commands.follow, ["data", "table"], pace).add_argument("name", choices=_LIVE_TABLES)
-    query = add(Commands.query, ["data"])
+    query = add(Commands.query, ["data"], output)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
-    query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
     return parser

@@ -3,12 +3,11 @@
 import logging
 from datetime import date
 from functools import cached_property
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.config import RunWindow
-from barwright.runtime.scratch import shared_folder
+from barwright.runtime.scratch import scratch_location
 from barwright.sources.landed import read_landed, stream_landed
 from barwright.tables.price_store import PriceStore, read_prices
 
@@ -69,9 +68,14 @@ class DataFolder:
         return PriceStore(self.spark, self.location("raw_market_prices"))
 
     def output(self, name: str) -> str:
-        """A location for a table that this query writes."""
+        """A location for a table that this query writes. It lasts as long as the application."""
         return f"{self._output_dir}/{name}"
 
+    @property
+    def view_prefix(self) -> str:
+        """What the SQL names of this query's tables start with, so that they hide no others."""
+        return f"query_{self._output_dir[-8:]}_"
+
     def new_store(self, name: str = "raw_market_prices") -> PriceStore:
         return PriceStore(self.spark, self.output(name))
 
@@ -82,6 +86,6 @@ class DataFolder:
 
     @cached_property
     def _output_dir(self) -> str:
-        folder = f"{shared_folder(self.spark)}/barwright-output-{uuid4().hex}"
+        folder = scratch_location(self.spark)
         log.info("Writing to %s", folder)
         return folder

@@ -9,8 +9,12 @@ _INCLUDE = re.compile(r"\$\{([\w/]+)\}")
 
 
 def statement(name: str) -> str:
-    """The SQL in `sql/<name>.sql`, with each `${other}` statement put in as a subquery."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
+    """The SQL in `sql/<name>.sql`, expanded."""
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip())
+
+
+def expand(text: str) -> str:
+    """Put in each `${other}` statement as a subquery."""
     return _INCLUDE.sub(lambda part: f"(\n{indent(statement(part[1]), '    ')}\n)", text)
 
 

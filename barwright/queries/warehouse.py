@@ -1,23 +1,27 @@
 """Upkeep of the price store, and the tables that are loaded or derived beside it."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.analytics.corporate_actions import adjusted_closes
 from barwright.functions.bars import BAR_KEY
-from barwright.operators.revisions import with_change
+from barwright.operators.revisions import bars_known_at, with_change
 from barwright.plans import maintenance, models
 from barwright.plans.nightly import ReturnTable, run_nightly
 from barwright.plans.releases import FUNDAMENTALS, INDICATORS, merge_figures
 from barwright.plans.star_schema import build_star
+from barwright.plans.warehouse import Warehouse
 from barwright.queries.folder import DataFolder
 
 # Where the queries that load in two steps divide their input.
 LATER_RELEASES_FROM = date(2022, 1, 1)
 LATER_BARS_FROM = date(2022, 11, 15)
 
+KNOWN_AT_SETTING = "spark.barwright.knownAt"
+DEFAULT_KNOWN_AT = "2022-12-15 19:00:00"
+
 
 def upsert_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging in the source's corrections, with what changed for each bar."""
@@ -45,6 +49,12 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.drop("open", "high", "low")
 
 
+def bars_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars as the source had stated them by a given time, for backtests without look-ahead."""
+    known_at = datetime.fromisoformat(spark.conf.get(KNOWN_AT_SETTING, DEFAULT_KNOWN_AT))
+    return bars_known_at(DataFolder(spark, data_dir).feed, known_at)
+
+
 def rebuild_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted closes recomputed from dividends and splits, since stored ones go stale."""
     data = DataFolder(spark, data_dir)
@@ -102,3 +112,17 @@ def dashboard_return_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily returns by year, asset class and sector, with subtotals."""
     data = DataFolder(spark, data_dir)
     return models.write_return_rollup(data.prices, data.securities, data.output("return_rollup"))
+
+
+def build_economic_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each series' monthly level and changes, with regions compared and ranked."""
+    data = DataFolder(spark, data_dir)
+    return models.write_economic_dashboard(data.read("econ_observations"), data.output("dashboard"))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart of securities, after loading prices, indicators and fundamentals."""
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse(data.copy_of_store(), data.output("warehouse"), data.view_prefix)
+    figures = map(data.read, ("econ_observations", "company_facts"))
+    return warehouse.refresh(data.active_securities, data.feed, *figures, data.window)

@@ -1,9 +1,11 @@
+from datetime import datetime
+
 import pytest
 
 from barwright.cli import main
-from barwright.schemas import SCHEMAS
+from barwright.schemas import SCHEMAS, STORED_BAR
 from barwright.streaming.monitors import HourlyQuality
-from tests.rows import bar, landed, values, write_parquet
+from tests.rows import bar, day, landed, values, write_parquet
 
 
 def test_ingest_exits_with_1_on_a_rejected_group(store, tmp_path, caplog):
@@ -29,6 +31,7 @@ def test_queries_read_the_store_that_commands_maintain(spark, odd_market, tmp_pa
         ["merge-revisions", *feed, *store],
         ["repair-gaps", *feed, *store],
         ["compact", *store],
+        ["refresh-warehouse", *store, "--data", odd_market, "--models", str(tmp_path / "models")],
         ["build-models", *store, *securities, "--models", str(tmp_path / "models")],
         ["query", "daily_returns", "--data", str(tmp_path), "--output", str(tmp_path / "result")],
     ):
@@ -37,6 +40,25 @@ def test_queries_read_the_store_that_commands_maintain(spark, odd_market, tmp_pa
     assert len(keys) == len(set(keys)) > 100
 
 
+def test_an_adopted_table_is_continued_and_queried(spark, store, tmp_path, capsys):
+    old, feed, tickers = (tmp_path / f"{name}.parquet" for name in ("old", "feed", "tickers"))
+    write_parquet(old, [bar("A", datetime(2021, 1, 1))], {**STORED_BAR, "date": "timestamp_ntz"})
+    write_parquet(feed, landed([bar("A", 0), bar("A", 1)]), SCHEMAS["price_feed"])
+    write_parquet(tickers, [{"ticker": "A"}], {"ticker": "string"})
+    daily = ["ingest", "--securities", str(tickers), "--coverage", str(tmp_path / "coverage")]
+    for command, status in (
+        (["adopt", "--existing", str(old)], 0),
+        ([*daily, "--feed", str(tickers)], 1),
+        ([*daily, "--feed", str(feed)], 0),
+        (["compact"], 0),
+        (["sql", "SELECT date FROM raw_market_prices", "--output", str(tmp_path / "dates")], 0),
+        (["list-unused"], 0),
+    ):
+        assert main([*command, "--store", store.location]) == status
+    assert values(spark.read.parquet(str(tmp_path / "dates"))) == [(day(0),), (day(1),)]
+    assert capsys.readouterr().out.endswith("/year=2021\n")
+
+
 def test_following_again_counts_nothing_twice(spark, odd_market, tmp_path):
     for _ in range(2):
         assert main(["follow", "quality", "--data", odd_market, "--table", str(tmp_path)]) == 0

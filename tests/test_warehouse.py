@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.analytics.returns import daily_returns
 from barwright.operators.integrity import IntegrityError
-from barwright.plans import maintenance, models, star_schema
+from barwright.plans import maintenance, models, star_schema, warehouse
 from barwright.plans.ingest import ingest
 from barwright.plans.nightly import ReturnTable, run_nightly
 from barwright.plans.releases import FUNDAMENTALS, INDICATORS, merge_figures
@@ -16,7 +16,7 @@ from barwright.queries.statements import statement
 from barwright.queries.warehouse import build_star_schema
 from barwright.tables.parquet import ParquetTable
 from tests.comparison import assert_same_table, connect
-from tests.rows import WINDOW, bar, day, feed_of, history, prices_of, table_of, values
+from tests.rows import WINDOW, bar, day, feed_of, history, prices_of, spoil_files, table_of, values
 
 
 def test_second_merge_of_revisions_changes_nothing(spark, store):
@@ -81,6 +81,58 @@ def test_restart_between_ingestion_and_refresh_completes_the_refresh(spark, stor
     assert returns.refresh(store).isEmpty()
 
 
+def test_an_ordinary_night_reads_neither_old_bars_nor_old_returns(spark, store, tmp_path):
+    store.append(prices_of(spark, *history("A", [1, 2]), bar("A", 2, adj_close=math.inf)))
+    returns = ReturnTable(spark, str(tmp_path / "returns"))
+    returns.build(store)
+    returns.coverage.follow(store)
+    spoil_files(store)
+    spoil_files(returns.table)
+    _, changes = run_nightly(["A"], feed_of(spark, bar("A", 3, 5.0)), store, returns, WINDOW)
+    assert values(changes) == [("A", day(3), day(1), 1.5, "inserted")]
+
+
+def test_backfills_write_only_the_returns_that_change(spark, store, tmp_path):
+    store.append(prices_of(spark, *history("A", [8] * 50, first_day=5)))
+    returns = ReturnTable(spark, str(tmp_path / "returns"))
+    returns.build(store)
+    for number, price in ((1, 2.0), (3, 4.0)):
+        store.append(prices_of(spark, bar("A", number, price)))
+        returns.refresh(store)
+    assert returns.table.read().count() == 50 + 2 + 2 and returns.table.unused_paths() == []
+    assert values(returns.read()) == values(daily_returns(store.read()).drop("log_return"))
+
+
+def test_warehouse_is_queried_by_name_and_keeps_its_mart_if_a_test_fails(
+    spark, store, tmp_path, monkeypatch
+):
+    feed = feed_of(spark, bar("A", 0, 8.0), bar("A", 1, 10.0), bar("A", 40, 15.0), bar("A", 95))
+    rate = {
+        "series_code": "POLICY_RATE", "obs_date": day(31), "released_on": day(99), "reading": "2"
+    }
+    fact = {"ticker": "A", "concept": "revenue", "period_end": day(58), "filed_on": day(99)}
+    sources = (
+        table_of(spark, "econ_observations", [{"obs_id": 1, **rate}]),
+        table_of(spark, "company_facts", [{"fact_id": 1, "amount": 7.0, **fact}]),
+    )
+    platform = warehouse.Warehouse(store, str(tmp_path / "tables"))
+    expected = [
+        ("A", day(0), 2, None, None, None, None, None),
+        ("A", day(31), 1, 0.5, 2.0, day(58), 7.0, None),
+        ("A", day(90), 1, None, 2.0, day(58), 7.0, None),
+    ]
+    for _ in range(2):
+        assert values(platform.refresh(["A"], feed, *sources, WINDOW)) == expected
+    names = ("raw_market_prices", "economic_indicators", "company_fundamentals")
+    assert [spark.sql(f"SELECT * FROM {name}").count() for name in names] == [4, 1, 1]
+
+    doubled = spark.table("security_mart").union(spark.table("security_mart"))
+    monkeypatch.setattr(warehouse, "security_months", lambda *tables: doubled)
+    with pytest.raises(IntegrityError, match="mart_key_unique.*mart_bar_total"):
+        platform.refresh(["A"], feed, *sources, WINDOW)
+    assert values(spark.table("security_mart")) == expected
+
+
 def test_returns_follow_rewritten_bars(spark, store, tmp_path):
     store.append(prices_of(spark, *history("A", [1, 2, 4])))
     returns = ReturnTable(spark, str(tmp_path / "returns"))
