@@ -80,7 +80,9 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
     hits = materialize(find_contamination(docs, benchmark, **options).where("n_hit > 0"))
     suspects, rest = screen(docs, hits)
-    keyed = suspects.select(F.struct("doc_id", text_sha256()).alias("key"), F.struct("*").alias("row"))
+    keyed = suspects.select(
+        F.struct("doc_id", text_sha256()).alias("key"), F.struct("*").alias("row")
+    )
     joined = keyed.join(hits.select(F.struct(*DOCUMENT_KEY).alias("key"), "spans"), "key", "left")
     shortened = cut(F.make_valid_utf8("row.text"), "spans")
     row = F.col("row").withField("text", F.nvl2("spans", shortened, "row.text"))
@@ -111,7 +113,8 @@ class _Phrases:
         indexed = np.flatnonzero((symbols != _GAP) | starts_run(symbols))
         index = FMIndex(symbols[indexed], _GAP + 1 + len(self._vocabulary))
         windows, places = index.find(self._windows)
-        texts = np.searchsorted(offsets_of(np.diff(words.offsets) + 1), indexed[places], "right") - 1
+        text_starts = offsets_of(np.diff(words.offsets) + 1)
+        texts = np.searchsorted(text_starts, indexed[places], "right") - 1
         return structs(
             n_words=np.diff(words.offsets),
             item_ids=self._items_found(texts, windows, len(shard)),

@@ -125,8 +125,8 @@ def fit_language_identifier(
     with scratch_scope():
         examples = labelled_texts(labelled, labels, max_examples)
         # A language with a handful of examples needs them all for training.
-        plentiful = F.lit([size >= 2 * CALIBRATION_FOLDS for size in sizes.values()])[F.col("label")]
-        set_aside = plentiful & (F.crc32("text") % CALIBRATION_FOLDS == 0)
+        plentiful = F.lit([size >= 2 * CALIBRATION_FOLDS for size in sizes.values()])
+        set_aside = plentiful[F.col("label")] & (F.crc32("text") % CALIBRATION_FOLDS == 0)
         with dealt_out(examples.where(~set_aside), ftrl.replicas) as shards:
             for _ in range(ftrl.passes):
                 state = mixed_descent(shards, state, descend)

@@ -48,7 +48,7 @@ SIGNIFICANT_G = 10.83
 # Among many examples even slight leanings are significant, but they tell of topic or length.
 MIN_LOG_ODDS = 1.5
 
-# A token needs this fraction's inverse of all toxic uses, so no more than this many are broadcast.
+# A token needs one in this many of all toxic uses, which bounds the lexicon that is broadcast.
 MAX_LEXICON = 1 << 20
 
 # The chance segments per clean text below which a passage is significant.
@@ -242,7 +242,7 @@ def _token_uses(examples: DataFrame) -> DataFrame:
 
 def _lexicon(uses: DataFrame) -> Lexicon:
     """Gather the tokens that could be significant: two deviations more toxic than expected."""
-    all_toxic, all_clean = (total or 0.0 for total in uses.agg(F.sum("toxic"), F.sum("clean")).first())
+    all_toxic, all_clean = uses.agg(F.sum("toxic"), F.sum("clean")).fillna(0).first()
     share = all_toxic / max(all_toxic + all_clean, 1)
     expected = share * (F.col("toxic") + F.greatest(F.col("clean") - 1, F.lit(0)))
     telling = uses.where(
@@ -264,7 +264,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
             )
 
     weighed = examples.mapInArrow(weigh, "evidence double, label long")
-    evidence, label, count = np.array(sorted(weighed.groupBy("evidence", "label").count().collect())).T
+    histogram = weighed.groupBy("evidence", "label").count().collect()
+    evidence, label, count = np.array(sorted(histogram)).T
     # Platt's targets keep the curve from becoming a step where the classes separate.
     doubt = 1 / (np.where(label, count @ label, count @ (1 - label)) + 2)
     target = np.where(label, 1 - doubt, doubt)

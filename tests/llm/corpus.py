@@ -43,7 +43,15 @@ ODD_ROWS = [
 # What a tokenizer's split pattern treats specially, in any order.
 AWKWARD_TEXTS = st.lists(
     st.sampled_from(
-        [*" \n\t\r\v\x1c\x85\u00a0\u2003\u3000\u200b'.!é漢😀7²\0", " ", " ", "'s", "'ll", "the", "The"]
+        [
+            *" \n\t\r\v\x1c\x85\u00a0\u2003\u3000\u200b'.!é漢😀7²\0",
+            " ",
+            " ",
+            "'s",
+            "'ll",
+            "the",
+            "The",
+        ]
         + ["<|endoftext|>", "e\u0301", "…", "«"]
     ),
     max_size=25,

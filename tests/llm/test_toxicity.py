@@ -62,7 +62,9 @@ def test_words_of_a_much_copied_toxic_text_stay_harmless(spark, model):
 def test_odd_rows_are_clean_and_pass_the_filter_unchanged(spark, model, odd_docs, no_docs):
     scores = [score for (score,) in values(score_toxicity(odd_docs, model), "score")]
     assert len(scores) == len(ODD_ROWS) and 0 <= min(scores) <= max(scores) < 0.5
-    mixed = odd_docs.union(with_clashes(docs_of(spark, [(5, insulting(99)), (None, insulting(98))])))
+    mixed = odd_docs.union(
+        with_clashes(docs_of(spark, [(5, insulting(99)), (None, insulting(98))]))
+    )
     assert values(drop_toxic(mixed, model)) == values(odd_docs)
     assert score_toxicity(no_docs, model).isEmpty()
 
