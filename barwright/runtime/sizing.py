@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.runtime.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.barwright.rowsPerTask"
+SMALL_INPUT_SETTING = "spark.barwright.smallInputBytes"
 DEFAULT_ROWS_PER_TASK = 250_000
 BYTES_PER_ROW = 64
 
@@ -28,7 +29,9 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether one task could take the whole input, so that a pass to study it cannot pay off."""
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * BYTES_PER_ROW
+    spark = rows.sparkSession
+    limit = spark.conf.get(SMALL_INPUT_SETTING, None) or rows_per_task(spark) * BYTES_PER_ROW
+    return input_bytes(rows) <= int(limit)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
