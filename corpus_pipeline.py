@@ -15,7 +15,7 @@ from barwright.llm.exact_dedup import drop_exact_duplicates
 from barwright.llm.near_dedup import drop_near_duplicates
 from barwright.llm.queries import TOXIC_FROM, encode_and_decode, read_table, training_labels
 from barwright.llm.toxicity import drop_toxic, fit_toxicity
-from barwright.runtime.scratch import materialize
+from barwright.runtime.scratch import scratch_location, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each reading the Parquet table that the one before wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_location(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
