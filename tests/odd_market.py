@@ -157,6 +157,8 @@ def _feed(random: Random, closes: dict[str, dict[date, float]]) -> tuple[list[di
     for number, batch in enumerate(batches):
         download_id = 2**33 + number
         fetched_at = datetime(2022, 12, 31, 21, 59, 59, 999999) + timedelta(minutes=20 * number)
+        if number < 3:
+            fetched_at = datetime(2022, 12, 15, 19) + timedelta(microseconds=number - 1)
         for row in batch:
             ids = {"feed_id": 2**40 + len(feed), "download_id": download_id}
             feed.append({**ids, "fetched_at": fetched_at, **row})
