@@ -4,16 +4,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barwright.llm.arrays import GOLDEN, hash_strings, mix, offsets_of, owners_of, ranges, starts_run
+from barwright.llm.arrays import (
+    GOLDEN,
+    hash_strings,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    starts_run,
+)
 from barwright.llm.tokens import WHITESPACE, Words
 
 # How many probes for a filled bin are tried in one NumPy step.
 PROBES_PER_STEP = 1 << 15
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
+def shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
     """A text's distinct runs of `width` lower-cased words; all its words if there are fewer."""
-    words = text.lower().split()
+    words = text.encode().lower().split()
     return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
 
 

@@ -1,9 +1,11 @@
 """Near duplicates by banded MinHash buckets, with stars in place of all pairs in a bucket.
 
-Identical texts are represented by one of them. Each bucket's members are compared with one hub,
-so a bucket of n costs n - 1 comparisons. That settles nearly all buckets. Where members remain in
-different components, an exact bound on their overlap clears those that merely share boilerplate,
-and the strays that are left become hubs too. So two similar documents that meet in any bucket
+Identical texts are represented by one of them. Each bucket's members are compared with its most
+central one, the hub, so a bucket of n costs n - 1 comparisons. That settles nearly all buckets.
+
+A member that is unlike the hub, a stray, may still be like another member. An exact bound on its
+overlap clears those that merely share boilerplate. The rest become hubs within tiles of bounded
+size, which return only links that join two groups. So two similar documents that meet in any bucket
 always end in one component. Every link is confirmed on the full sets of shingles.
 """
 
@@ -12,10 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import lists, offsets_of, structs
+from barwright.llm.arrays import lists, offsets_of, row_sums, structs
 from barwright.llm.documents import (
     per_document,
     screen,
@@ -29,6 +31,9 @@ from barwright.operators.components import component_roots
 from barwright.operators.skew import salted_join
 from barwright.runtime.scratch import materialize
 
+# About the most shingles on either side of a tile.
+BLOCK_SHINGLES = 200_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,6 +51,9 @@ class Similarity:
     def reached(self, common: int | Column, both_sizes: int | Column) -> bool | Column:
         return 100 * common >= self.percent * (both_sizes - common)
 
+    def holds(self, one: set, other: set) -> bool:
+        return bool(one) and self.reached(len(one & other), len(one) + len(other))
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row, `n_shingles` and `component_id`: the least id that similar texts lead to.
@@ -55,21 +63,22 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     same id count as versions of one document, and share its component. No rows give no rows.
     """
     sketches = materialize(per_document(docs, _sketch(similarity), text_sha256()))
-    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals, copy_links = _collapse_copies(sketches.where(linkable))
-    members = _members_of_shared_buckets(originals)
-    texts = materialize(screen(docs, members)[0].select("doc_id", whole_text().alias("text")))
-
-    stars = members.selectExpr("doc_id AS node", "hub AS to").where("node != to").distinct()
-    roots = component_roots(copy_links.union(_confirmed(stars, texts, similarity)))
-    further = _further_stars(_with_component(members, roots), texts, similarity)
-    if further is not None:
-        roots = component_roots(roots.union(_confirmed(further, texts, similarity)))
-    return _with_component(sketches.drop("buckets"), roots).select(
+    linkable = _with_first_copy(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
+    members = _members_of_shared_buckets(linkable.where("doc_id = first_copy"))
+    needed = screen(docs, members)[0].select("doc_id", whole_text().alias("text"))
+    texts = materialize(needed)
+    spokes = _compared(_spokes(members), texts, similarity)
+    links = (
+        linkable.selectExpr("doc_id AS node", "first_copy AS to")
+        .union(spokes.where("similar").select("doc_id", "hub"))
+        .union(_links_of_strays(spokes, texts, similarity))
+    )
+    roots = component_roots(links).toDF("doc_id", "root")
+    return salted_join(sketches.drop("buckets"), roots, ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
-        "component_id",
-        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        F.coalesce("root", "doc_id").alias("component_id"),
+        F.col("root").isNull().alias("kept"),
         "text_sha256",
     )
 
@@ -90,95 +99,129 @@ def _sketch(similarity: Similarity) -> Column:
     return text_function(sketch, "n_shingles bigint, buckets array<bigint>")
 
 
-def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first document with each text, and links to it from the others."""
-    groups = sketches.groupBy("text_sha256").agg(F.min("doc_id").alias("to"), F.count("*").alias("n"))
-    copied = materialize(groups.where("n > 1").drop("n"))
-    marked = salted_join(sketches, copied, ["text_sha256"], "left")
-    return (
-        marked.where("to IS NULL OR to = doc_id").select("doc_id", "n_shingles", "buckets"),
-        marked.where("to != doc_id").selectExpr("doc_id AS node", "to"),
+def _with_first_copy(sketches: DataFrame) -> DataFrame:
+    """Add the least id among the documents with the very same text."""
+    groups = sketches.groupBy("text_sha256").agg(
+        F.min("doc_id").alias("first_copy"), F.count("*").alias("copies")
     )
+    copied = materialize(groups.where("copies > 1").drop("copies"))
+    marked = salted_join(sketches, copied, ["text_sha256"], "left").drop("text_sha256")
+    return materialize(marked.withColumn("first_copy", F.coalesce("first_copy", "doc_id")))
 
 
 def _members_of_shared_buckets(originals: DataFrame) -> DataFrame:
-    """Each `bucket` of several documents with its `hub`: the smallest set, closest to its core."""
+    """Each `bucket` of several documents. A member's `centrality` adds up its buckets' sizes."""
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(salted_join(members, shared, ["bucket"]))
-    hub = F.min_by("doc_id", F.struct("n_shingles", "doc_id")).alias("hub")
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    centrality = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = salted_join(members, shared, ["bucket"]).withColumn("centrality", centrality)
+    return materialize(members.drop("count"))
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each pair of a member and a `hub`, with the `buckets` in which they are that."""
+    hub = F.min_by("doc_id", F.struct(-F.col("centrality"), "n_shingles", "doc_id")).alias("hub")
     hubs = materialize(members.groupBy("bucket").agg(hub))
-    return materialize(salted_join(members, hubs, ["bucket"]))
+    spokes = salted_join(members, hubs, ["bucket"]).where("doc_id != hub")
+    return spokes.groupBy("doc_id", "n_shingles", "hub").agg(
+        F.collect_set("bucket").alias("buckets")
+    )
 
 
-def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The edges whose texts are similar, judged on their words and not on hashes."""
+def _compared(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add whether member and hub are `similar`, judged on their words and not on hashes."""
 
     @F.arrow_udf("boolean")
     def similar(texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
         shingles = lru_cache(maxsize=4)(lambda text: shingle_set(text, similarity.shingle_words))
         pairs = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(texts, hub_texts))
-        return pa.array([similarity.reached(len(a & b), len(a) + len(b) or 1) for a, b in pairs])
-
-    for end in ("node", "to"):
-        text = texts.selectExpr(f"doc_id AS {end}", f"CAST(text AS binary) AS {end}_text")
-        edges = salted_join(materialize(edges), text, [end])
-    return edges.where(similar("node_text", "to_text")).select("node", "to")
+        return pa.array([similarity.holds(*pair) for pair in pairs])
 
+    with_own = materialize(spokes.join(texts, "doc_id"))
+    with_both = salted_join(with_own, texts.toDF("hub", "hub_text"), ["hub"])
+    return materialize(
+        with_both.select(*spokes.columns, similar("text", "hub_text").alias("similar"))
+    )
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    roots = roots.selectExpr("node AS doc_id", "to AS component_id")
-    joined = salted_join(rows, roots, ["doc_id"], "left")
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
+def _links_of_strays(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect every stray with all similar members of its buckets."""
+    # Documents of one group are known to be connected.
+    own_hub = F.min(F.when(F.col("similar"), F.struct(-F.size("buckets"), "hub")))
+    group = F.coalesce(own_hub.over(Window.partitionBy("doc_id"))["hub"], "doc_id")
+    members = spokes.withColumn("group", group).selectExpr(
+        "doc_id", "group", "n_shingles", "NOT similar AS stray", "explode(buckets) AS bucket"
+    )
+    unsettled = _unsettled(members, F.min("n_shingles").alias("smallest"))
+    if unsettled.isEmpty():
+        return spokes.select("doc_id", "hub").limit(0)
 
-def _further_stars(
-    members: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame | None:
-    """The edges within buckets that could still join two components; None if there are none."""
-    members = _unsettled(members.where("doc_id != hub").drop("hub"))
-    if members.isEmpty():
-        return None
-    members = salted_join(members, _foreign_shingles(members, texts, similarity), ["doc_id"])
+    seat = F.struct("bucket", "n_shingles", "stray", "smallest")
+    seated = salted_join(members, unsettled, ["bucket"]).groupBy("doc_id", "group")
+    contenders = materialize(seated.agg(F.collect_list(seat).alias("seats")).join(texts, "doc_id"))
     may_link = similarity.reached(F.col("foreign"), F.col("n_shingles") + F.col("smallest"))
-    members = _unsettled(members.where(may_link).drop("smallest", "main"))
-    hubs = members.where("component_id != main").select("bucket", F.struct("*").alias("hub"))
-    once = F.expr("component_id = main OR component_id < hub.component_id")
-    may_link = similarity.reached(
-        F.least("foreign", "hub.foreign"), F.col("n_shingles") + F.col("hub.n_shingles")
+    members = (
+        contenders.join(_foreign_shingles(contenders, similarity), "doc_id")
+        .select("doc_id", "group", F.inline("seats"))
+        .where(may_link)
+    )
+    tiles = _tiled(materialize(members)).join(contenders.select("doc_id", "text"), "doc_id")
+    id_type = dict(spokes.dtypes)["doc_id"]
+    return tiles.groupBy("bucket", "tile").applyInArrow(
+        lambda tile: _joining_links(tile, similarity), f"node {id_type}, to {id_type}"
     )
-    edges = salted_join(members, hubs, ["bucket"]).where(once & may_link)
-    edges = materialize(edges.selectExpr("doc_id AS node", "hub.doc_id AS to").distinct())
-    return None if edges.isEmpty() else edges
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of buckets that span components, with the `main` one and the `smallest` set size."""
-    members = materialize(members)
-    parts = members.groupBy("bucket", "component_id").agg(
-        F.count("*").alias("size"), F.min("n_shingles").alias("smallest")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
-        F.min("smallest").alias("smallest"),
-        F.max_by("component_id", F.struct("size", "component_id")).alias("main"),
-    )
-    mixed = materialize(buckets.where("parts > 1").drop("parts"))
-    return materialize(salted_join(members, mixed, ["bucket"]))
+def _unsettled(members: DataFrame, *figures: Column) -> DataFrame:
+    """The buckets in which a stray has company, with some aggregates."""
+    is_open = F.expr("bool_or(stray) AND min(doc_id) != max(doc_id) AS is_open")
+    return materialize(members.groupBy("bucket").agg(is_open, *figures).where("is_open"))
 
 
-def _foreign_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many of a member's shingles any other component has: a bound on its overlap with one."""
+def _foreign_shingles(contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of a document's shingles any other group has: a bound on its overlap with one."""
 
     def hashed(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_hashes(texts, similarity.shingle_words)
         return lists(hashes.view(np.int64), offsets)
 
-    owners = members.select("doc_id", "component_id").distinct()
-    sets = screen(texts, members)[0].join(owners, "doc_id")
-    sets = materialize(sets.withColumn("set", text_function(hashed, "array<bigint>")).drop("text"))
-    shingles = sets.select("doc_id", "component_id", F.explode("set").alias("shingle"))
-    crosses = (F.min("component_id") != F.max("component_id")).alias("crosses")
+    sets = contenders.select("doc_id", "group", text_function(hashed, "array<bigint>").alias("set"))
+    shingles = materialize(sets).select("doc_id", "group", F.explode("set").alias("shingle"))
+    crosses = (F.min("group") != F.max("group")).alias("crosses")
     crossing = materialize(shingles.groupBy("shingle").agg(crosses).where("crosses"))
-    foreign = salted_join(shingles, crossing, ["shingle"])
-    return materialize(foreign.groupBy("doc_id").agg(F.count("*").alias("foreign")))
+    foreign = salted_join(shingles.drop("group"), crossing, ["shingle"])
+    return foreign.groupBy("doc_id").agg(F.count("*").alias("foreign"))
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Copy members into tiles, in which each block of a bucket's strays meets each block of all."""
+    blocks = _unsettled(
+        members,
+        F.expr(f"ceil(sum(n_shingles) / {BLOCK_SHINGLES}) AS across"),
+        F.expr(f"ceil(sum(if(stray, n_shingles, 0)) / {BLOCK_SHINGLES}) AS down"),
+    )
+    as_member = "transform(sequence(0, down - 1), i -> i * across + pmod(hash(doc_id), across))"
+    as_hub = "transform(sequence(0, across - 1), j -> pmod(hash(doc_id), down) * across + j)"
+    tiles = f"if(stray, array_union({as_member}, {as_hub}), {as_member})"
+    return salted_join(members, blocks, ["bucket"]).selectExpr(
+        "bucket", f"explode({tiles}) AS tile", "doc_id", "group", "stray"
+    )
+
+
+def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Make each stray of a tile the hub of a star, and keep the spokes that join two groups."""
+    texts, width = tile["text"].combine_chunks(), similarity.shingle_words
+    hashes, offsets = shingle_hashes(texts, width)
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    sizes, groups, links = np.diff(offsets), tile["group"].to_numpy().copy(), []
+    for hub in np.flatnonzero(tile["stray"]):
+        in_hub = np.zeros(len(distinct), np.int32)
+        in_hub[numbers[offsets[hub] : offsets[hub + 1]]] = 1
+        close = similarity.reached(row_sums(in_hub[numbers], offsets), sizes + sizes[hub])
+        for member in np.flatnonzero(close & (groups != groups[hub])):
+            sets = (shingle_set(texts[row].as_py(), width) for row in (member, hub))
+            if groups[member] != groups[hub] and similarity.holds(*sets):
+                groups[groups == groups[hub]] = groups[member]
+                links.append((member, hub))
+    ends = tile["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
+    return pa.table({"node": ends[:, 0], "to": ends[:, 1]})
