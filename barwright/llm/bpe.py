@@ -6,7 +6,7 @@ table is as large as the vocabulary file makes it, and no row of the corpus is s
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from itertools import chain
 from pathlib import Path
@@ -19,15 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barwright.llm.arrays import SLICE_ROWS, lists, offsets_of, pack, ranges, sliced, unpack
+from barwright.llm.arrays import lists, offsets_of, pack, ranges, sliced, unpack
 from barwright.llm.documents import spread, whole_text
-from barwright.llm.tokens import encode_by_chunks, joined
+from barwright.llm.tokens import ChunkEncoder, joined
 
 # The split pattern of the public byte-level vocabularies. No merge crosses two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each distinct word is merged once per this much text.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+ROWS_PER_DECODING = 256
 
 # A row takes time quadratic in its width, so longer pieces are merged window by window.
 WINDOW_BYTES = 1024
@@ -59,10 +59,11 @@ class BytePairCodec:
         fields = Path(path).read_bytes().split()
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))), pattern)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts to ids. With the usual pattern, it merges each word only once."""
         if self._pattern == SPLIT_PATTERN:
-            return encode_by_chunks(texts, self._encode_strings)
-        return self._encode_strings(texts.to_pylist())
+            return ChunkEncoder(self._encode_strings)
+        return lambda texts: self._encode_strings(texts.to_pylist())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = self._tokens.take(ids.flatten())
@@ -145,19 +146,22 @@ class BytePairCodec:
         return np.concatenate([*settled, ids])
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Each row's `doc_id` and `token_ids`, without special tokens.
+def encode_documents(docs: DataFrame, codec: BytePairCodec, decode: bool = False) -> DataFrame:
+    """Each row's `doc_id` and `token_ids`, without special tokens; if asked, also `decoded` again.
 
     A null or empty text has no ids. Rows are encoded one by one, so null ids and repeated rows
     come back as they are. Time is linear in a text's length. No rows give no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = codec.encoder()
         for rows in sliced(batches, BATCH_BYTES):
-            yield rows.drop_columns("text").append_column("token_ids", codec.encode(rows["text"]))
+            encoded = rows.drop_columns("text").append_column("token_ids", ids_of(rows["text"]))
+            yield _with_decoded(encoded, codec) if decode else encoded
 
     texts = spread(docs.select(docs["doc_id"].cast("bigint"), whole_text().alias("text")))
-    return texts.mapInArrow(encode, "doc_id bigint, token_ids array<int>")
+    columns = "doc_id bigint, token_ids array<int>"
+    return texts.mapInArrow(encode, f"{columns}, decoded binary" if decode else columns)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -168,9 +172,12 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in pa.table(batch).to_batches(SLICE_ROWS // 16):
-                decoded = codec.decode(rows["token_ids"]).cast(pa.binary())
-                yield rows.append_column("decoded", decoded)
+            for rows in pa.table(batch).to_batches(ROWS_PER_DECODING):
+                yield _with_decoded(rows, codec)
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(decode, StructType([*encoded.schema]).add("decoded", "binary"))
+
+
+def _with_decoded(rows: pa.RecordBatch, codec: BytePairCodec) -> pa.RecordBatch:
+    return rows.append_column("decoded", codec.decode(rows["token_ids"]).cast(pa.binary()))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from barwright.llm.bpe import BytePairCodec, encode_documents
 from barwright.llm.decontamination import find_contamination
 from barwright.llm.exact_dedup import find_exact_duplicates
 from barwright.llm.language_id import fit_language_identifier, identify_languages
@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a language model of the corpus, and under unigrams."""
+    """Each document's log10 probability under a model of the corpus, and under unigrams."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_language_model(docs.where(~_held_out(10)))
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
@@ -138,7 +138,7 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each row's `token_ids`, with the digests by which encoding and decoding can be audited."""
     codec = BytePairCodec.from_file(vocabulary_file("byte_bpe_50k.tiktoken"))
     in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_documents(encode_documents(docs, codec), codec).select(
+    return encode_documents(docs, codec, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(in_decimal, 256).alias("ids_sha256"),

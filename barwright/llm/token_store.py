@@ -31,18 +31,19 @@ from tokenizers import Tokenizer, pre_tokenizers
 from barwright.llm.arrays import lists, mix, offsets_of, pack, sliced, starts_run
 from barwright.llm.documents import whole_text
 from barwright.llm.perfect_hash import PerfectHash
-from barwright.llm.tokens import encode_by_chunks
+from barwright.llm.tokens import ChunkEncoder
 from barwright.runtime.files import SharedPath
 from barwright.runtime.scratch import materialize, scratch_scope
-from barwright.runtime.sizing import tasks_for
+from barwright.runtime.sizing import input_bytes, tasks_for
 
 # The fingerprint is a one-to-one scrambling of the id, so an absent id never passes for another.
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4")])
 
 KEYS_PER_INDEX_FILE = 1 << 20
 
-# Each distinct word goes through the tokenizer once per this much text.
-BATCH_BYTES = 24 << 20
+# A word goes through the tokenizer about once per shard, so shards should not be small.
+STORED_BYTES_PER_SHARD = 128 << 20
+BATCH_BYTES = 12 << 20
 STRINGS_PER_CALL = 512
 DOCUMENTS_PER_READ = 256
 
@@ -52,7 +53,7 @@ def write_token_store(
 ) -> None:
     """Encode the texts with a `tokenizers` JSON file, end each with `end_id` and store them.
 
-    There are as many `shards` as shuffle partitions unless given. The strings of special tokens
+    The number of `shards` follows the input's size unless given. The strings of special tokens
     count as ordinary text. A null or empty text is stored as the end id alone. A row without an id
     has no key and is left out; of rows with the same id, the greatest text is stored. No rows give
     an empty store. A store that exists is never overwritten.
@@ -69,7 +70,7 @@ def write_token_store(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        encode, shard, written = _encoder(definition), TaskContext.get().partitionId(), 0
+        encode, shard, written = text_encoder(definition), TaskContext.get().partitionId(), 0
         name = f"tokens-{shard:05}-{uuid4().hex}.bin"
         with _create(folder, name) as file:
             for rows in sliced(chain([first], batches), BATCH_BYTES):
@@ -92,7 +93,7 @@ def write_token_store(
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .where("doc_id IS NOT NULL")
-        .repartitionByRange(shards or tasks_for(docs), "doc_id")
+        .repartitionByRange(shards or _shards_for(docs), "doc_id")
         .groupBy("doc_id")
         .agg(F.max("text").alias("text"))
         .sortWithinPartitions("doc_id")
@@ -149,8 +150,8 @@ def read_token_store(keys: DataFrame, location: str) -> DataFrame:
     )
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to ids. Plain byte-level BPE allows encoding each distinct word once."""
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to ids. Plain byte-level BPE allows encoding each word only once."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -183,7 +184,12 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         chunk_bounds = offsets_of([len(chunk.encode()) for chunk in chunks])
         return lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_bounds))
 
-    return lambda texts: encode_by_chunks(texts, encode_chunks)
+    return ChunkEncoder(encode_chunks)
+
+
+def _shards_for(docs: DataFrame) -> int:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, input_bytes(docs) // STORED_BYTES_PER_SHARD), tasks_for(docs))
 
 
 def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:

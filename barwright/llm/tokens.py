@@ -1,5 +1,6 @@
 """Words, character n-grams and tokenizer chunks of a slice of texts, without a loop over them."""
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # The first bytes, in UTF-8, of all that Unicode counts as white space.
 _MAYBE_WHITESPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
 
 # A row of a slice and a bucket share one 32-bit sort key.
 MAX_BUCKET_BITS = 20
@@ -97,20 +99,40 @@ def count_features(
     )
 
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
-    """The token ids of whole texts, with `encode` called only on their distinct chunks.
+class ChunkEncoder:
+    """Gives the token ids of whole texts, calling `encode` only on chunks that it has not met.
 
-    A chunk begins at a white space character that a visible one follows. The split pattern of
-    byte-level BPE always starts a match there, and matches what lies before it as if the text ended.
+    A chunk begins at a white space character that a visible one follows, and at punctuation after
+    a letter. The split pattern of byte-level BPE always starts a match there, and matches what lies
+    before it as if the text ended. Chunks are remembered up to `MEMORY_BYTES`, then forgotten.
     """
-    data, offsets = unpack(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = _is_among(data[:-1], WHITESPACE) & ~_is_among(data[1:], _MAYBE_WHITESPACE)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    chunks = pack(data, bounds).dictionary_encode()
-    ids = encode(chunks.dictionary.cast(pa.large_string()).to_numpy(False).tolist())
-    return joined(ids.take(chunks.indices), np.searchsorted(bounds, offsets))
+
+    MEMORY_BYTES = 48 << 20
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
+        self._encode = encode
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self._chunks.nbytes + self._ids.nbytes > self.MEMORY_BYTES:
+            self._forget()
+        data, offsets = unpack(texts)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = _is_among(data[:-1], WHITESPACE) & ~_is_among(data[1:], _MAYBE_WHITESPACE)
+        cuts[1:-1] |= _is_among(data[:-1], _LETTERS) & _is_among(data[1:], _PUNCTUATION)
+        cuts[offsets] = True
+        bounds, known = np.flatnonzero(cuts), len(self._chunks)
+        chunks = pack(data, bounds).dictionary_encode()
+        numbered = pa.concat_arrays([self._chunks, chunks.dictionary]).dictionary_encode()
+        new = numbered.dictionary[known:].cast(pa.large_string()).to_numpy(False).tolist()
+        self._chunks = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        ids = self._ids.take(numbered.indices[known:]).take(chunks.indices)
+        return joined(ids, np.searchsorted(bounds, offsets))
+
+    def _forget(self) -> None:
+        self._chunks = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
 
 def joined(parts: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
