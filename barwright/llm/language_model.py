@@ -51,7 +51,13 @@ FEATURES = ((1,), (1, 2), (2,), (1, 3))
 MAX_COMMON_BYTES = 64
 
 TOKENS_PER_UPDATE = 1024
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 12 << 20
+
+# Fetching rows is most of the work, so tasks hold weights as 16-bit multiples of this.
+WEIGHT_UNIT = np.float32(2**-10)
+CACHE_LINE = 64
+
+_ONES = np.ones(BRANCHES, np.float32)
 
 
 @dataclass(frozen=True)
@@ -87,33 +93,37 @@ class TokenClasses:
 
         Frequent features thus move no further per update than rare ones, and one rate suits all.
         """
-        as_row = np.dtype((np.void, weights.itemsize * BRANCHES))
-        seen = 0
+        own, random, seen = _fixed_point(weights), np.random.default_rng(0), 0
+        as_row, units = np.dtype((np.void, own.itemsize * BRANCHES)), round(rate / WEIGHT_UNIT)
         for batch in sliced(batches, SLICE_BYTES):
             tokens, offsets = _tokenize(batch["text"])
             for contexts, slots in self._minibatches(tokens, self._numbers(tokens), offsets):
-                rows, values, p, taken = self._predict(weights, contexts, slots)
-                p.ravel()[taken] -= 1
-                p *= rate
-                values -= p
-                weights.view(as_row).put(rows, values.view(as_row))
+                rows, values, odds, taken = self._predict(own, contexts, slots)
+                odds *= (units / (odds @ _ONES))[:, None]
+                # Rounding up or down at random keeps small steps right on average.
+                odds += random.random()
+                step = odds.astype(np.int16)
+                step.ravel()[taken] -= units
+                values -= step
+                own.view(as_row).ravel()[rows.ravel()] = values.view(as_row).ravel()
             seen += len(tokens)
+        weights[:] = own * WEIGHT_UNIT
         return seen
 
     def score(self, weights: np.ndarray, texts: pa.Array) -> pa.Array:
         """What can be said of each text without the counts of its `rare` tokens."""
-        tokens, offsets = _tokenize(texts)
+        weights, (tokens, offsets) = _fixed_point(weights), _tokenize(texts)
         numbers, gains = self._numbers(tokens), []
         for contexts, slots in self._minibatches(tokens, numbers, offsets):
-            _, _, p, taken = self._predict(weights, contexts, slots)
-            log_p = np.log(p.ravel()[taken], dtype=np.float64).reshape(STEPS, -1).sum(axis=0)
-            gains.append(log_p - self._log_share[slots])
-        rare = numbers == len(self.tokens)
+            _, _, odds, taken = self._predict(weights, contexts, slots)
+            steps = np.log(odds.take(taken) / (odds @ _ONES)).reshape(STEPS, -1)
+            gains.append(steps.sum(axis=0) - self._log_share[slots])
+        rare = np.flatnonzero(numbers == len(self.tokens))
         return structs(
             n_tokens=np.diff(offsets),
-            common_sum=row_sums(np.append(np.log10(self.smoothed), 0)[numbers], offsets),
+            common_sum=row_sums(np.append(np.log10(self.smoothed), 0).take(numbers), offsets),
             context_gain=row_sums(np.concatenate(gains), offsets) / log(10),
-            rare=lists(tokens.filter(rare).cast(pa.binary()), offsets_of(rare)[offsets]),
+            rare=lists(tokens.take(rare).cast(pa.binary()), np.searchsorted(rare, offsets)),
         )
 
     def _numbers(self, tokens: pa.Array) -> np.ndarray:
@@ -123,33 +133,40 @@ class TokenClasses:
         self, tokens: pa.Array, numbers: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The hashes of each token's features, and its slot. Before a text's start lie zeros."""
-        reach = max(map(max, FEATURES))
-        places = np.arange(len(numbers)) + reach * (owners_of(offsets) + 1)
-        history, endings = np.zeros((2, places[-1] + 1), np.uint64)
-        history[places], endings[places] = numbers + 1, _last_bytes(tokens)
-        salts = mix(np.arange(1, len(FEATURES) + 2, dtype=np.uint64))[:, None]
+
+        def previous(values: np.ndarray) -> np.ndarray:
+            shifted = np.roll(values, 1)
+            shifted[offsets[:-1]] = 0
+            return shifted
+
+        history = [numbers.view(np.uint32) + 1]
+        for _ in range(max(map(max, FEATURES))):
+            history.append(previous(history[-1]))
+        features = [[previous(_last_bytes(tokens))], *([history[n] for n in f] for f in FEATURES)]
+        contexts = np.empty((len(features), len(numbers)), np.uint32)
+        for number, (hashes, words) in enumerate(zip(contexts, features), start=1):
+            hashes[:] = number << 28
+            for word in words:
+                hashes ^= word
+                hashes *= np.uint32(0x9E3779B1)
+                hashes ^= hashes >> 15
         for start in range(0, len(numbers), TOKENS_PER_UPDATE):
             part = slice(start, start + TOKENS_PER_UPDATE)
-            keys = [endings[places[part] - 1]]
-            for feature in FEATURES:
-                words = (history[places[part] - back] << 32 * i for i, back in enumerate(feature))
-                keys.append(sum(words))
-            hashes = (np.stack(keys) ^ salts) * GOLDEN >> 36
-            yield hashes.view(np.int64), self._slots[numbers[part]]
+            yield contexts[:, part], self._slots.take(numbers[part])
 
     def _predict(
         self, weights: np.ndarray, contexts: np.ndarray, slots: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The rows used, their values, each step's probabilities and the flat index of its branch."""
-        nodes = self._nodes[:, slots]
-        rows = ((contexts[:, None] + nodes) & (len(weights) - 1)).reshape(len(contexts), -1)
-        values = weights.take(rows, axis=0)
-        p = self._bias.take(nodes.ravel(), axis=0)
-        for of_feature in values:
-            p += of_feature
-        np.exp(p, out=p)
-        p /= (p @ np.ones(BRANCHES, np.float32))[:, None]
-        return rows, values, p, np.arange(len(p)) * BRANCHES + self._branches[:, slots].ravel()
+        """Each feature's rows and their values, each step's odds and the flat index of its branch."""
+        nodes = self._nodes.take(slots, axis=1)
+        rows = (contexts.astype(np.int64)[:, None] + nodes).reshape(len(contexts), -1)
+        rows &= len(weights) - 1
+        values = weights.take(rows, axis=0, mode="clip")
+        logits = values.sum(axis=0, dtype=np.int16).astype(np.float32)
+        logits *= WEIGHT_UNIT
+        logits += self._bias.take(nodes.ravel(), axis=0, mode="clip")
+        taken = np.arange(0, logits.size, BRANCHES) + self._branches.take(slots, axis=1).ravel()
+        return rows, values, np.exp(logits, out=logits), taken
 
 
 @dataclass(frozen=True)
@@ -171,7 +188,7 @@ def fit_language_model(docs: DataFrame, training: MaxEntTraining = MaxEntTrainin
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sliced(batches, 2 * SLICE_BYTES):
+        for rows in sliced(batches, SLICE_BYTES):
             tokens, counts = pc.value_counts(_tokenize(rows["text"])[0]).flatten()
             yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
 
@@ -245,6 +262,15 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pack(data, np.insert(bounds, ends, bounds[ends])), offsets_of(np.diff(words.offsets) + 1)
 
 
+def _fixed_point(weights: np.ndarray) -> np.ndarray:
+    """The weights in units of `WEIGHT_UNIT`, placed so that no row straddles two cache lines."""
+    space = np.empty(weights.size + CACHE_LINE, np.int16)
+    start = -space.ctypes.data % CACHE_LINE // space.itemsize
+    units = space[start : start + weights.size].reshape(weights.shape)
+    units[:] = np.rint(weights / WEIGHT_UNIT)
+    return units
+
+
 def _last_bytes(tokens: pa.Array) -> np.ndarray:
     data, offsets = unpack(tokens)
     return np.pad(data, (1, 0))[offsets[1:]] * (np.diff(offsets) > 0)
