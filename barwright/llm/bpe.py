@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barwright.llm.arrays import lists, offsets_of, pack, ranges, sliced, unpack
-from barwright.llm.documents import spread, whole_text
+from barwright.llm.documents import in_small_batches, spread, whole_text
 from barwright.llm.tokens import ChunkEncoder, joined
 
 # The split pattern of the public byte-level vocabularies. No merge crosses two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 ROWS_PER_DECODING = 256
 
 # A row takes time quadratic in its width, so longer pieces are merged window by window.
@@ -160,8 +160,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decode: bool = False
             yield _with_decoded(encoded, codec) if decode else encoded
 
     texts = spread(docs.select(docs["doc_id"].cast("bigint"), whole_text().alias("text")))
-    columns = "doc_id bigint, token_ids array<int>"
-    return texts.mapInArrow(encode, f"{columns}, decoded binary" if decode else columns)
+    columns = "doc_id bigint, token_ids array<int>" + (", decoded binary" if decode else "")
+    return in_small_batches(texts).mapInArrow(encode, columns)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -16,6 +16,9 @@ DOCUMENT_KEY = ("doc_id", "text_sha256")
 # The rows of the broadcast filter in `screen`, of 64 bits each.
 FILTER_WORDS = 1 << 21
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 11 << 20
+
 
 def whole_text() -> Column:
     """The text, empty if null, with U+FFFD for any bytes that are not UTF-8."""
@@ -32,6 +35,22 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores) if is_small(docs) else docs
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send Python smaller batches, unless their size was chosen already.
+
+    Spark's default lets texts fill 64 MB, of which a task holds several copies outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return docs
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Just the whole `text`, ready for a pass in Python."""
+    return spread(in_small_batches(docs).select(whole_text().alias("text")))
+
+
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -46,7 +65,8 @@ def text_function(
 
 def per_document(docs: DataFrame, result: Column, *others: Column) -> DataFrame:
     """Each row's `doc_id`, any `others` and the fields of the struct `result`."""
-    rows = spread(docs.select("doc_id", "text")).select("doc_id", *others, result.alias("result"))
+    texts = spread(in_small_batches(docs).select("doc_id", "text"))
+    rows = texts.select("doc_id", *others, result.alias("result"))
     return rows.select(*rows.columns[:-1], "result.*")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import row_sums, sliced, structs
-from barwright.llm.documents import per_document, spread, text_function, whole_text
+from barwright.llm.documents import per_document, text_function, texts_of
 from barwright.llm.tokens import SparseRows, char_ngrams, count_features
 from barwright.llm.training import dealt_out, labelled_texts, mixed_descent
 from barwright.runtime.scratch import scratch_scope
@@ -163,7 +163,7 @@ def _inverse_frequencies(docs: DataFrame, size: int, bucket_bits: int) -> np.nda
         used = np.flatnonzero(documents)
         yield pa.record_batch({"bucket": used, "documents": documents[used]})
 
-    texts = spread(docs.select(whole_text().alias("text")))
+    texts = texts_of(docs)
     counts = texts.mapInArrow(count, "bucket long, documents long").groupBy("bucket")
     buckets, documents = counts.sum("documents").toArrow()
     frequencies = np.bincount(buckets.to_numpy(), documents.to_numpy(), 1 << bucket_bits)

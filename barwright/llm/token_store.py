@@ -14,7 +14,7 @@ Tasks open the files through `pyarrow.fs`, which reaches shared mounts, HDFS, S3
 
 import json
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 from math import ceil
 from pathlib import Path
 from urllib.parse import quote
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from barwright.llm.arrays import lists, mix, offsets_of, pack, sliced, starts_run
-from barwright.llm.documents import whole_text
+from barwright.llm.documents import in_small_batches, whole_text
 from barwright.llm.perfect_hash import PerfectHash
 from barwright.llm.tokens import ChunkEncoder
 from barwright.runtime.files import SharedPath
@@ -43,7 +43,7 @@ KEYS_PER_INDEX_FILE = 1 << 20
 
 # A word goes through the tokenizer about once per shard, so shards should not be small.
 STORED_BYTES_PER_SHARD = 128 << 20
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 2 << 20
 STRINGS_PER_CALL = 512
 DOCUMENTS_PER_READ = 256
 
@@ -68,12 +68,13 @@ def write_token_store(
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
+        parts = sliced(batches, BATCH_BYTES)
+        if (rows := next(parts, None)) is None:
             return
         encode, shard, written = text_encoder(definition), TaskContext.get().partitionId(), 0
         name = f"tokens-{shard:05}-{uuid4().hex}.bin"
         with _create(folder, name) as file:
-            for rows in sliced(chain([first], batches), BATCH_BYTES):
+            while rows is not None:
                 ids = encode(rows["text"])
                 counts = ids.value_lengths().to_numpy()
                 payload = ids.flatten().to_numpy().astype(id_type)
@@ -89,6 +90,7 @@ def write_token_store(
                         "n_tokens": np.diff(offsets),
                     }
                 )
+                rows = next(parts, None)
 
     ordered = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -100,7 +102,7 @@ def write_token_store(
     )
     columns = "doc_id bigint, shard bigint, file string, offset bigint, n_tokens bigint"
     with scratch_scope():
-        entries = materialize(ordered.mapInArrow(write_shard, columns))
+        entries = materialize(in_small_batches(ordered).mapInArrow(write_shard, columns))
         sizes = entries.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
         files = sorted(sizes.collect())
         starts = accumulate((row.n_tokens for row in files), initial=0)

@@ -104,35 +104,40 @@ class ChunkEncoder:
 
     A chunk begins at a white space character that a visible one follows, and at punctuation after
     a letter. The split pattern of byte-level BPE always starts a match there, and matches what lies
-    before it as if the text ended. Chunks are remembered up to `MEMORY_BYTES`, then forgotten.
+    before it as if the text ended. The first `MEMORY_BYTES` of chunks are remembered; the
+    frequent ones are soon among them.
     """
 
-    MEMORY_BYTES = 48 << 20
+    MEMORY_BYTES = 24 << 20
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
         self._encode = encode
-        self._forget()
+        self._chunks = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > self.MEMORY_BYTES:
-            self._forget()
         data, offsets = unpack(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = _is_among(data[:-1], WHITESPACE) & ~_is_among(data[1:], _MAYBE_WHITESPACE)
         cuts[1:-1] |= _is_among(data[:-1], _LETTERS) & _is_among(data[1:], _PUNCTUATION)
         cuts[offsets] = True
-        bounds, known = np.flatnonzero(cuts), len(self._chunks)
+        bounds = np.flatnonzero(cuts)
         chunks = pack(data, bounds).dictionary_encode()
-        numbered = pa.concat_arrays([self._chunks, chunks.dictionary]).dictionary_encode()
-        new = numbered.dictionary[known:].cast(pa.large_string()).to_numpy(False).tolist()
-        self._chunks = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
-        ids = self._ids.take(numbered.indices[known:]).take(chunks.indices)
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
         return joined(ids, np.searchsorted(bounds, offsets))
 
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
+        # Looking the many known chunks up among the few present ones keeps the hash table small.
+        places = pc.index_in(self._chunks, chunks)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), known)
+        new_chunks = chunks.take(new)
+        new_ids = self._encode(new_chunks.cast(pa.large_string()).to_numpy(False).tolist())
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        if self._chunks.nbytes + self._ids.nbytes < self.MEMORY_BYTES:
+            self._chunks = pa.concat_arrays([self._chunks, new_chunks])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
 
 def joined(parts: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

@@ -29,7 +29,7 @@ from barwright.llm.arrays import (
     starts_run,
     structs,
 )
-from barwright.llm.documents import per_document, spread, text_function
+from barwright.llm.documents import in_small_batches, per_document, spread, text_function
 from barwright.llm.tokens import NON_ALPHANUMERIC, Words
 from barwright.llm.training import binary_labels, labelled_texts
 from barwright.runtime.scratch import materialize, scratch_scope
@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that `score_toxicity` puts below `threshold`."""
-    return docs.where(text_function(model.judge, _VERDICT)["score"] < threshold)
+    return in_small_batches(docs).where(text_function(model.judge, _VERDICT)["score"] < threshold)
 
 
 def maximal_segments(

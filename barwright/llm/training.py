@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import pack, unpack
-from barwright.llm.documents import whole_text
+from barwright.llm.documents import in_small_batches, whole_text
 from barwright.runtime.scratch import materialize
 
 # Changes to the parameters are shuffled and added up in blocks of this many.
@@ -36,7 +36,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .orderBy(lot, "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return materialize(texts.select(whole_text().alias("text"), "label"))
 
 

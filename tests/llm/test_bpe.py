@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from barwright.llm import bpe
 from barwright.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
 from barwright.llm.queries import byte_pair_round_trip, vocabulary_file
-from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, digest, ordered
+from barwright.llm.tokens import ChunkEncoder
+from tests.llm.corpus import AWKWARD_TEXTS, ODD_ROWS, digest, ordered, prose
 from tests.rows import values
 
 
@@ -59,6 +60,14 @@ def test_windows_are_exact_for_ranks_in_any_order(monkeypatch, seed):
     assert_like_the_library(texts, BytePairCodec(ranks, ".+"), library)
 
 
+@pytest.mark.parametrize("memory", [0, 2000, 10**6])
+def test_remembering_words_changes_no_id(encoders, monkeypatch, memory):
+    monkeypatch.setattr(ChunkEncoder, "MEMORY_BYTES", memory)
+    encode, library = encoders[0].encoder(), encoders[1]
+    for text in (prose(seed, 60) for seed in range(9)):
+        assert encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
+
+
 def test_unknown_ids_are_refused(encoders):
     with pytest.raises(IndexError):
         encoders[0].decode(pa.array([[1, 10**6]]))
