@@ -21,6 +21,9 @@ _LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encod
 # A row of a slice and a bucket share one 32-bit sort key.
 MAX_BUCKET_BITS = 20
 
+# The n-grams of a long text are hashed for this many characters at a time.
+WINDOW_CHARACTERS = 1 << 19
+
 
 class Words:
     """The words of several texts as `strings`, of which text i has `offsets[i]:offsets[i + 1]`."""
@@ -64,20 +67,23 @@ class SparseRows(NamedTuple):
 def char_ngrams(
     texts: pa.Array, orders: Sequence[int], within_words: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the text and a 32-bit hash of every n-gram. A space marks a text's ends."""
+    """The text and a 32-bit hash of every n-gram, in portions. A space marks a text's ends."""
     spaced = _between_spaces(texts)
-    points = np.frombuffer(unpack(spaced)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    points = np.maximum(points, ord(" "))
-    owners = owners_of(offsets_of(pc.utf8_length(spaced).to_numpy()), np.uint32)
-    hashes, intact = np.ones(len(points) + 1, np.uint32), np.ones(len(points) + 1, bool)
-    for order in range(1, max(orders) + 1):
-        hashes = (hashes[:-1] ^ points[order - 1 :]) * np.uint32(0x9E3779B1)
-        hashes ^= hashes >> 15
-        intact = intact[:-1] & (owners[: len(hashes)] == owners[order - 1 :])
-        if within_words and order > 2:
-            intact &= points[order - 2 : -1] != ord(" ")
-        if order in orders:
-            yield owners[order - 1 :][intact], hashes[intact]
+    all_points = np.frombuffer(unpack(spaced)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    all_owners = owners_of(offsets_of(pc.utf8_length(spaced).to_numpy()), np.uint32)
+    for start in range(0, len(all_points), WINDOW_CHARACTERS):
+        window = slice(start, start + WINDOW_CHARACTERS + max(orders) - 1)
+        points, owners = np.maximum(all_points[window], ord(" ")), all_owners[window]
+        hashes, intact = np.ones(len(points) + 1, np.uint32), np.ones(len(points) + 1, bool)
+        intact[WINDOW_CHARACTERS:] = False
+        for order in range(1, max(orders) + 1):
+            hashes = (hashes[:-1] ^ points[order - 1 :]) * np.uint32(0x9E3779B1)
+            hashes ^= hashes >> 15
+            intact = intact[:-1] & (owners[: len(hashes)] == owners[order - 1 :])
+            if within_words and order > 2:
+                intact &= points[order - 2 : -1] != ord(" ")
+            if order in orders:
+                yield owners[order - 1 :][intact], hashes[intact]
 
 
 def count_features(
@@ -86,9 +92,15 @@ def count_features(
     """Count pairs of a text and a 32-bit hash, by the hash's leading `bucket_bits`."""
     if not 0 < bucket_bits <= MAX_BUCKET_BITS:
         raise ValueError(f"bucket_bits must be from 1 to {MAX_BUCKET_BITS}.")
-    keys = np.concatenate(
-        [owners << bucket_bits | hashes >> (32 - bucket_bits) for owners, hashes in features]
-    )
+    portions = (owners << bucket_bits | hashes >> (32 - bucket_bits) for owners, hashes in features)
+    if texts == 1:
+        # A very long text comes alone. Counting it in place needs no room for all its features.
+        counts = np.zeros(1 << bucket_bits, np.int64)
+        for keys in portions:
+            np.add.at(counts, keys, 1)
+        used = np.flatnonzero(counts)
+        return SparseRows(np.array([0, len(used)]), used, counts[used].astype(np.float32))
+    keys = np.concatenate(list(portions))
     keys.sort()
     firsts = np.flatnonzero(starts_run(keys))
     distinct = keys[firsts]

@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barwright.llm import documents
+from barwright.llm import documents, tokens
 from barwright.llm.arrays import BitVector, hash_strings, slices
 from barwright.llm.tokens import NON_ALPHANUMERIC, Words, char_ngrams, count_features
 from barwright.llm.training import labelled_texts, mixed_descent
-from tests.llm.corpus import docs_of, labels_of
+from tests.llm.corpus import docs_of, labels_of, prose
 from tests.rows import values
 
 TEXTS = st.lists(st.text("ab é😀\n.", max_size=30), min_size=1, max_size=6)
@@ -44,6 +44,14 @@ def test_ngram_counts_are_those_of_a_loop(texts, within_words):
         assert sorted(counts[start:end]) == sorted(kept)
 
 
+def test_counting_a_long_text_in_windows_changes_nothing(monkeypatch):
+    text = prose(1, 300)
+    offsets, *at_once = count_features(char_ngrams(pa.array([text, ""]), (1, 4), True), 2, 16)
+    monkeypatch.setattr(tokens, "WINDOW_CHARACTERS", 7)
+    _, *in_windows = count_features(char_ngrams(pa.array([text]), (1, 4), True), 1, 16)
+    np.testing.assert_array_equal(in_windows, np.array(at_once)[:, : offsets[1]])
+
+
 @examples
 @given(st.lists(st.text("a\0", max_size=20), min_size=1))
 def test_strings_hash_alike_exactly_if_they_are_equal(strings):
