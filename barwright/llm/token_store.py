@@ -34,7 +34,7 @@ from barwright.llm.perfect_hash import PerfectHash
 from barwright.llm.tokens import ChunkEncoder
 from barwright.runtime.files import SharedPath
 from barwright.runtime.scratch import materialize, scratch_scope
-from barwright.runtime.sizing import input_bytes, tasks_for
+from barwright.runtime.sizing import input_bytes, most_tasks
 
 # The fingerprint is a one-to-one scrambling of the id, so an absent id never passes for another.
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4")])
@@ -43,6 +43,8 @@ KEYS_PER_INDEX_FILE = 1 << 20
 
 # A word goes through the tokenizer about once per shard, so shards should not be small.
 STORED_BYTES_PER_SHARD = 128 << 20
+UNKNOWN_SIZE = 1 << 62
+
 BATCH_BYTES = 2 << 20
 STRINGS_PER_CALL = 512
 DOCUMENTS_PER_READ = 256
@@ -190,8 +192,10 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
 
 
 def _shards_for(docs: DataFrame) -> int:
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, input_bytes(docs) // STORED_BYTES_PER_SHARD), tasks_for(docs))
+    spark, size = docs.sparkSession, input_bytes(docs)
+    if size >= UNKNOWN_SIZE:
+        return most_tasks(spark)
+    return max(spark.sparkContext.defaultParallelism, ceil(size / STORED_BYTES_PER_SHARD))
 
 
 def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
