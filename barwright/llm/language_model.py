@@ -20,19 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import (
-    GOLDEN,
-    lists,
-    mix,
-    offsets_of,
-    owners_of,
-    pack,
-    row_sums,
-    sliced,
-    structs,
-    unpack,
-)
-from barwright.llm.documents import per_document, spread, text_function, whole_text
+from barwright.llm.arrays import lists, offsets_of, pack, row_sums, sliced, structs, unpack
+from barwright.llm.documents import per_document, text_function, texts_of
 from barwright.llm.tokens import WHITESPACE, Words
 from barwright.llm.training import mixed_descent
 from barwright.operators.skew import salted_join
@@ -51,7 +40,7 @@ FEATURES = ((1,), (1, 2), (2,), (1, 3))
 MAX_COMMON_BYTES = 64
 
 TOKENS_PER_UPDATE = 1024
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
 # Fetching rows is most of the work, so tasks hold weights as 16-bit multiples of this.
 WEIGHT_UNIT = np.float32(2**-10)
@@ -75,10 +64,11 @@ class TokenClasses:
 
     def __init__(self, common: pa.Table, smoothed_total: float):
         self.tokens = common["token"].combine_chunks().cast(pa.large_binary())
-        self.smoothed = common["count"].to_numpy() + SMOOTHING
-        self._slots = np.append(_frequency_slots(self.tokens, self.smoothed), SLOTS - 1)
-        rest = max(smoothed_total - self.smoothed.sum(), SMOOTHING)
-        mass = np.bincount(self._slots, np.append(self.smoothed, rest), SLOTS) + 1e-9
+        smoothed = common["count"].to_numpy() + SMOOTHING
+        self._log_counts = np.append(np.log10(smoothed), 0)
+        self._slots = np.append(_frequency_slots(self.tokens, smoothed), SLOTS - 1)
+        rest = max(smoothed_total - smoothed.sum(), SMOOTHING)
+        mass = np.bincount(self._slots, np.append(smoothed, rest), SLOTS) + 1e-9
         nodes = [mass.reshape(BRANCHES**step, BRANCHES, -1).sum(axis=2) for step in range(STEPS)]
         choices = np.concatenate(nodes)
         self._bias = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -121,13 +111,19 @@ class TokenClasses:
         rare = np.flatnonzero(numbers == len(self.tokens))
         return structs(
             n_tokens=np.diff(offsets),
-            common_sum=row_sums(np.append(np.log10(self.smoothed), 0).take(numbers), offsets),
+            common_sum=row_sums(self._log_counts.take(numbers), offsets),
             context_gain=row_sums(np.concatenate(gains), offsets) / log(10),
             rare=lists(tokens.take(rare).cast(pa.binary()), np.searchsorted(rare, offsets)),
         )
 
     def _numbers(self, tokens: pa.Array) -> np.ndarray:
-        return pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
+        """Each token's place among the common ones, or their count for any other."""
+        # Looking the many common tokens up among the few present ones keeps the hash table small.
+        present = tokens.dictionary_encode()
+        places = pc.index_in(self.tokens, present.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(present.dictionary) + 1, len(places), np.int32)
+        numbers[places] = np.arange(len(places))
+        return numbers.take(present.indices.to_numpy())
 
     def _minibatches(
         self, tokens: pa.Array, numbers: np.ndarray, offsets: np.ndarray
@@ -157,7 +153,7 @@ class TokenClasses:
     def _predict(
         self, weights: np.ndarray, contexts: np.ndarray, slots: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each feature's rows and their values, each step's odds and the flat index of its branch."""
+        """The features' rows and values, each step's odds, and the flat index of its branch."""
         nodes = self._nodes.take(slots, axis=1)
         rows = (contexts.astype(np.int64)[:, None] + nodes).reshape(len(contexts), -1)
         rows &= len(weights) - 1
@@ -180,7 +176,9 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, training: MaxEntTraining = MaxEntTraining()) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, training: MaxEntTraining = MaxEntTraining()
+) -> LanguageModel:
     """Count, and learn from, every token of every row.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark per
@@ -188,11 +186,14 @@ def fit_language_model(docs: DataFrame, training: MaxEntTraining = MaxEntTrainin
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sliced(batches, SLICE_BYTES):
-            tokens, counts = pc.value_counts(_tokenize(rows["text"])[0]).flatten()
-            yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
-
-    texts = spread(docs.select(whole_text().alias("text")))
+        for batch in batches:
+            parts = (_tokenize(rows["text"])[0] for rows in sliced([batch], SLICE_BYTES))
+            tokens, counts = pa.concat_arrays(list(map(pc.value_counts, parts))).flatten()
+            distinct = tokens.cast(pa.binary()).dictionary_encode()
+            totals = np.bincount(distinct.indices, counts).astype(np.int64)
+            yield pa.record_batch({"token": distinct.dictionary, "count": totals})
+
+    texts = texts_of(docs)
     tallies = texts.mapInArrow(count, "token binary, count long")
     counts = materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -226,7 +227,9 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens long, common_sum double, context_gain double, rare array<binary>",
         SLICE_BYTES,
     )
-    rows = materialize(per_document(docs, partly).withColumn("row", F.monotonically_increasing_id()))
+    rows = materialize(
+        per_document(docs, partly).withColumn("row", F.monotonically_increasing_id())
+    )
     rare = rows.select("row", F.posexplode("rare").alias("place", "token"))
     counted = salted_join(rare, model.counts, ["token"]).groupBy("row")
     known = counted.agg(
