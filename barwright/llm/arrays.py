@@ -87,6 +87,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         end = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, end)
         start = end
+    # A worker outlives its task, and Arrow would keep what the largest slice needed.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(

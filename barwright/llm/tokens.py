@@ -136,6 +136,7 @@ class ChunkEncoder:
         bounds = np.flatnonzero(cuts)
         chunks = pack(data, bounds).dictionary_encode()
         ids = self._ids_of(chunks.dictionary).take(chunks.indices)
+        pa.default_memory_pool().release_unused()
         return joined(ids, np.searchsorted(bounds, offsets))
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
