@@ -3,10 +3,11 @@
 Identical texts are represented by one of them. Each bucket's members are compared with its most
 central one, the hub, so a bucket of n costs n - 1 comparisons. That settles nearly all buckets.
 
-A member that is unlike the hub, a stray, may still be like another member. An exact bound on its
-overlap clears those that merely share boilerplate. The rest become hubs within tiles of bounded
-size, which return only links that join two groups. So two similar documents that meet in any bucket
-always end in one component. Every link is confirmed on the full sets of shingles.
+The stars' links are closed into groups. A member outside its hub's group, a stray, may still be
+like another member. An exact bound on its overlap clears those that merely share boilerplate. The
+rest become hubs within tiles of bounded size, which return only links that join two groups. So two
+similar documents that meet in any bucket always end in one component. Every link is confirmed on
+the full sets of shingles.
 """
 
 from dataclasses import dataclass
@@ -68,12 +69,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     needed = screen(docs, members)[0].select("doc_id", whole_text().alias("text"))
     texts = materialize(needed)
     spokes = _compared(_spokes(members), texts, similarity)
-    links = (
-        linkable.selectExpr("doc_id AS node", "first_copy AS to")
-        .union(spokes.where("similar").select("doc_id", "hub"))
-        .union(_links_of_strays(spokes, texts, similarity))
-    )
-    roots = component_roots(links).toDF("doc_id", "root")
+    copies = linkable.selectExpr("doc_id AS node", "first_copy AS to")
+    groups = component_roots(copies.union(spokes.where("similar").select("doc_id", "hub")))
+    roots = _joined_by_strays(groups, spokes, texts, similarity).toDF("doc_id", "root")
     return salted_join(sketches.drop("buckets"), roots, ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
@@ -144,17 +142,26 @@ def _compared(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     )
 
 
-def _links_of_strays(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect every stray with all similar members of its buckets."""
-    # Documents of one group are known to be connected.
-    own_hub = F.min(F.when(F.col("similar"), F.struct(-F.size("buckets"), "hub")))
-    group = F.coalesce(own_hub.over(Window.partitionBy("doc_id"))["hub"], "doc_id")
-    members = spokes.withColumn("group", group).selectExpr(
-        "doc_id", "group", "n_shingles", "NOT similar AS stray", "explode(buckets) AS bucket"
+def _grouped_members(spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each bucket's members but the hub, with their `group` and whether they are a `stray`."""
+    with_own = spokes.join(groups.toDF("doc_id", "root"), "doc_id", "left")
+    return salted_join(with_own, groups.toDF("hub", "hub_root"), ["hub"], "left").selectExpr(
+        "doc_id",
+        "coalesce(root, doc_id) AS group",
+        "n_shingles",
+        "coalesce(root, doc_id) != coalesce(hub_root, hub) AS stray",
+        "explode(buckets) AS bucket",
     )
+
+
+def _joined_by_strays(
+    groups: DataFrame, spokes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The `groups` once every stray is connected with all similar members of its buckets."""
+    members = materialize(_grouped_members(spokes, groups))
     unsettled = _unsettled(members, F.min("n_shingles").alias("smallest"))
     if unsettled.isEmpty():
-        return spokes.select("doc_id", "hub").limit(0)
+        return groups
 
     seat = F.struct("bucket", "n_shingles", "stray", "smallest")
     seated = salted_join(members, unsettled, ["bucket"]).groupBy("doc_id", "group")
@@ -167,14 +174,23 @@ def _links_of_strays(spokes: DataFrame, texts: DataFrame, similarity: Similarity
     )
     tiles = _tiled(materialize(members)).join(contenders.select("doc_id", "text"), "doc_id")
     id_type = dict(spokes.dtypes)["doc_id"]
-    return tiles.groupBy("bucket", "tile").applyInArrow(
-        lambda tile: _joining_links(tile, similarity), f"node {id_type}, to {id_type}"
+    links = materialize(
+        tiles.groupBy("bucket", "tile").applyInArrow(
+            lambda tile: _joining_links(tile, similarity), f"node {id_type}, to {id_type}"
+        )
     )
+    return groups if links.isEmpty() else _merged(groups, component_roots(links))
+
+
+def _merged(groups: DataFrame, new_roots: DataFrame) -> DataFrame:
+    """Move the members of each group whose own root now has a root on to that one."""
+    moved = salted_join(groups, new_roots.toDF("to", "onward"), ["to"], "left")
+    return moved.select("node", F.coalesce("onward", "to").alias("to")).union(new_roots)
 
 
 def _unsettled(members: DataFrame, *figures: Column) -> DataFrame:
-    """The buckets in which a stray has company, with some aggregates."""
-    is_open = F.expr("bool_or(stray) AND min(doc_id) != max(doc_id) AS is_open")
+    """The buckets whose members are not all of one group, with some aggregates."""
+    is_open = (F.min("group") != F.max("group")).alias("is_open")
     return materialize(members.groupBy("bucket").agg(is_open, *figures).where("is_open"))
 
 
@@ -209,7 +225,7 @@ def _tiled(members: DataFrame) -> DataFrame:
 
 
 def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Make each stray of a tile the hub of a star, and keep the spokes that join two groups."""
+    """Make each stray of a tile the hub of a star, and link the groups that its spokes join."""
     texts, width = tile["text"].combine_chunks(), similarity.shingle_words
     hashes, offsets = shingle_hashes(texts, width)
     distinct, numbers = np.unique(hashes, return_inverse=True)
@@ -223,5 +239,5 @@ def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
             if groups[member] != groups[hub] and similarity.holds(*sets):
                 groups[groups == groups[hub]] = groups[member]
                 links.append((member, hub))
-    ends = tile["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
+    ends = tile["group"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
     return pa.table({"node": ends[:, 0], "to": ends[:, 1]})

@@ -101,6 +101,21 @@ def test_shared_boilerplate_costs_comparisons_in_proportion(spark, monkeypatch):
     assert 200 < spokes <= 4 * len(texts) and left_for_tiles == 0
 
 
+def test_members_that_a_chain_connects_with_their_hub_need_no_tiles(spark, monkeypatch):
+    unlike_their_hub, compare = [], near_dedup._compared
+
+    def counting(*arguments):
+        spokes = compare(*arguments)
+        unlike_their_hub.append(spokes.where("NOT similar").count())
+        return spokes
+
+    monkeypatch.setattr(near_dedup, "_compared", counting)
+    monkeypatch.setattr(near_dedup, "_tiled", lambda _: pytest.fail("There should be no strays."))
+    drifting = [" ".join(f"w{n}" for n in range(start, start + 200)) for start in range(120)]
+    assert {root for _, _, root, _ in found(spark, drifting, Similarity())} == {0}
+    assert unlike_their_hub[0] > 0
+
+
 def test_odd_rows(spark, odd_docs):
     extra = [
         (2**62 + 1, f"{LONG_TEXT} more"),
