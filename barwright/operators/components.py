@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.skew import salted_join
+from barwright.operators.skew import laned_join
 from barwright.runtime.scratch import materialize
 
 
@@ -35,12 +35,12 @@ def _forms_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to the least neighbour of that end."""
     onward = links.groupBy(F.col("node").alias("to")).agg(F.min(links["to"]).alias("least"))
-    moved = salted_join(links, onward, ["to"], "left")
+    moved = laned_join(links, onward, ["to"], "left")
     return moved.select("node", F.coalesce("least", "to").alias("to"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     least = links.groupBy("node").agg(F.min("to").alias("least"))
-    moved = salted_join(links, least, ["node"])
+    moved = laned_join(links, least, ["node"])
     return moved.selectExpr("if(to = least, node, to) AS node", "least AS to").distinct()

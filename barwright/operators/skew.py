@@ -126,6 +126,20 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def laned_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of narrow, distinct `rows` that spreads every key, hot or not.
+
+    Rows are dealt into as many lanes as there are tasks, and each lane asks once for each of its
+    keys. That shuffles the keys more often than `salted_join`, but needs no pass to find hot ones,
+    which suits the steps of an iteration.
+    """
+    laned = rows.withColumn(_LANE, F.pmod(F.xxhash64(*rows.columns), most_tasks(rows.sparkSession)))
+    answers = laned.select(*on, _LANE).distinct().join(lookup, list(on))
+    return laned.join(answers, [*on, _LANE], how).drop(_LANE)
+
+
 def _null_safe_join(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     aliases = {name: f"_hot_{name}" for name in keys}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

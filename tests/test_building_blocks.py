@@ -67,6 +67,20 @@ def test_lookup_is_broadcast_only_while_it_measures_small(spark, skewed, set_con
     assert "_salt" in plan()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lanes_spread_a_hot_key_however_small_the_table(spark, set_conf, how):
+    set_conf("spark.sql.shuffle.partitions", 16)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, nullif(id, 7)) AS key", "id")
+    lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS answer")
+    joined = skew.laned_join(rows, lookup, ["key"], how)
+    assert values(joined) == values(rows.join(lookup, ["key"], how))
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    tasks = [row.task for row in placed if row.key == 0]
+    assert max(map(tasks.count, tasks)) < len(tasks) / 3
+
+
 def test_ranks_with_ties_equal_a_window(skewed, as_if_huge):
     rows = skewed.dropna().withColumn("score", F.col("id") % 17)
     group = Window.partitionBy("key")
