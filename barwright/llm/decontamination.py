@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barwright.llm.arrays import lists_by_owner, offsets_of, ranges, starts_run, structs
 from barwright.llm.documents import (
     DOCUMENT_KEY,
+    materialize_distinct,
     per_document,
     screen,
     text_function,
@@ -62,7 +63,7 @@ def find_contamination(
     passes = []
     for item_ids, texts in _blocks(benchmark, block_characters):
         search = text_function(_Phrases(item_ids, texts, window_words).search, _FOUND, shard_bytes)
-        passes.append(materialize(per_document(docs, search, text_sha256())))
+        passes.append(materialize_distinct(per_document(docs, search, text_sha256())))
     return _merged(reduce(DataFrame.union, passes))
 
 

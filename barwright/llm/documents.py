@@ -89,6 +89,16 @@ def screen(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.join(words, is_set, "left_semi"), docs.join(words, is_set, "left_anti")
 
 
+def materialize_distinct(rows: DataFrame) -> DataFrame:
+    """Write `rows` without repeats. Only those whose id may occur twice are shuffled whole."""
+    rows = materialize(rows)
+    repeated = rows.groupBy("doc_id").count().where("count > 1")
+    if not repeated.count():
+        return rows
+    suspects, rest = screen(rows, repeated)
+    return materialize(rest.union(suspects.distinct()))
+
+
 def other_than(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` whose `DOCUMENT_KEY` is not `listed`."""
     digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)

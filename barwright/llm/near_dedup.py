@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import lists, offsets_of, row_sums, structs
 from barwright.llm.documents import (
+    materialize_distinct,
     per_document,
     screen,
     text_function,
@@ -61,13 +62,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     That document is `kept`. Words are parted by ASCII white space, with A to Z lower-cased. A
     null or blank text, or a row without an id, is linked with nothing and kept. Rows with the
-    same id count as versions of one document, and share its component. No rows give no rows.
+    same id count as versions of one document, and share its component. A repeated row is compared
+    once and comes back each time. No rows give no rows.
     """
     sketches = materialize(per_document(docs, _sketch(similarity), text_sha256()))
     linkable = _with_first_copy(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
     members = _members_of_shared_buckets(linkable.where("doc_id = first_copy"))
     needed = screen(docs, members)[0].select("doc_id", whole_text().alias("text"))
-    texts = materialize(needed)
+    texts = materialize_distinct(needed)
     spokes = _compared(_spokes(members), texts, similarity)
     copies = linkable.selectExpr("doc_id AS node", "first_copy AS to")
     groups = component_roots(copies.union(spokes.where("similar").select("doc_id", "hub")))
@@ -104,7 +106,7 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
     )
     copied = materialize(groups.where("copies > 1").drop("copies"))
     marked = salted_join(sketches, copied, ["text_sha256"], "left").drop("text_sha256")
-    return materialize(marked.withColumn("first_copy", F.coalesce("first_copy", "doc_id")))
+    return materialize_distinct(marked.withColumn("first_copy", F.coalesce("first_copy", "doc_id")))
 
 
 def _members_of_shared_buckets(originals: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barwright.llm import decontamination
 from barwright.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from barwright.llm.fm_index import END, FMIndex, suffix_array
 from barwright.llm.queries import benchmark_contamination
@@ -113,3 +114,15 @@ def test_query_on_the_sample(spark, small_corpus):
         (doc_id, n_words, n_hit, len(listed), digest(",".join(listed)), n_hit > 0)
         for doc_id, _, n_words, n_hit, listed, _ in by_definition(rows, items)
     ]
+
+
+def test_repeated_rows_are_reduced_before_their_spans_are_gathered(spark, monkeypatch):
+    gathered, merge = [], decontamination._merged
+    monkeypatch.setattr(
+        decontamination, "_merged", lambda rows: gathered.append(rows.count()) or merge(rows)
+    )
+    docs = docs_of(spark, [(1, "a b c"), (1, "c d"), (None, "a b")] * 100 + [(2, "a b c")])
+    items = docs_of(spark, [(7, "a b")]).toDF("item_id", "text")
+    rows = values(find_contamination(docs, items), "doc_id", "n_words", "n_hit")
+    assert rows == [(None, 2, 2), (1, 2, 0), (1, 3, 2), (2, 3, 2)]
+    assert gathered == [4]

@@ -116,6 +116,21 @@ def test_members_that_a_chain_connects_with_their_hub_need_no_tiles(spark, monke
     assert unlike_their_hub[0] > 0
 
 
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    comparisons, compare = [], near_dedup._compared
+
+    def counting(*arguments):
+        spokes = compare(*arguments)
+        comparisons.append(spokes.count())
+        return spokes
+
+    monkeypatch.setattr(near_dedup, "_compared", counting)
+    docs = docs_of(spark, [(1, prose(5, 80)), (2, f"{prose(5, 80)} more")] * 100)
+    rows = values(find_near_duplicates(docs), "doc_id", "component_id")
+    assert rows == [(1, 1)] * 100 + [(2, 1)] * 100
+    assert comparisons == [1]
+
+
 def test_odd_rows(spark, odd_docs):
     extra = [
         (2**62 + 1, f"{LONG_TEXT} more"),
