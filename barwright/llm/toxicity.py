@@ -29,9 +29,18 @@ from barwright.llm.arrays import (
     starts_run,
     structs,
 )
-from barwright.llm.documents import in_small_batches, per_document, spread, text_function
+from barwright.llm.documents import (
+    in_small_batches,
+    per_document,
+    screen,
+    spread,
+    text_function,
+    whole_text,
+)
+from barwright.llm.near_dedup import find_near_duplicates
 from barwright.llm.tokens import NON_ALPHANUMERIC, Words
-from barwright.llm.training import binary_labels, labelled_texts
+from barwright.llm.training import binary_labels
+from barwright.operators.skew import salted_join
 from barwright.runtime.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 1_000_000
@@ -142,11 +151,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the `labels` (`doc_id`, `label`), where 1 is toxic.
 
+    Copies and near copies with the same label are one example, and count as one towards the bound.
     Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both
     classes, the model finds nothing toxic.
     """
     with scratch_scope():
-        examples = spread(labelled_texts(docs, binary_labels(labels), max_examples))
+        examples = _distinct_examples(docs, binary_labels(labels), max_examples)
         model = ToxicityModel(_lexicon(materialize(_token_uses(examples))))
         return _calibrated(model, examples) if len(model.lexicon.tokens) else model
 
@@ -191,6 +201,32 @@ def maximal_segments(
     return [(first, last, after - before) for first, last, before, after, _ in stack]
 
 
+def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """One `text` for each `label` and group of near duplicates, so that copies add no weight.
+
+    Digests choose a group's text and the groups within `max_examples`, so the order of rows does
+    not matter. The choice is broadcast, and only texts that may be near copies are shuffled.
+    """
+    labels = materialize(labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label")))
+    covered = screen(in_small_batches(docs).select("doc_id", "text"), labels)[0]
+    # Rows are numbered since an id may repeat, with the same text or with another.
+    row = F.monotonically_increasing_id().alias("row")
+    texts = materialize(covered.select("doc_id", row, whole_text().alias("text")))
+    groups = find_near_duplicates(texts.selectExpr("row AS doc_id", "text"))
+    chosen = materialize(
+        salted_join(texts.drop("text"), labels, ["doc_id"])
+        .join(groups.withColumnRenamed("doc_id", "row"), "row")
+        .groupBy("component_id", "label")
+        .agg(F.min_by("row", "text_sha256").alias("row"), F.min("text_sha256").alias("digest"))
+    )
+    if (distinct := chosen.count()) > max_examples:
+        lot = F.pmod(F.xxhash64("digest"), distinct)
+        drawn = chosen.where(lot < 2 * max_examples).orderBy(lot, "digest", "label")
+        chosen = materialize(drawn.limit(max_examples))
+    examples = spread(texts).join(F.broadcast(chosen.select("row", "label")), "row")
+    return examples.select("text", "label")
+
+
 def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words, the number of each among the distinct ones, and those as word and stem hashes."""
     words = Words(pc.utf8_lower(texts), NON_ALPHANUMERIC)

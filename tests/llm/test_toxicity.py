@@ -59,6 +59,22 @@ def test_words_of_a_much_copied_toxic_text_stay_harmless(spark, model):
     assert row.score < 0.1 and row.passages == []
 
 
+@pytest.mark.parametrize("max_examples", [461, 1000])
+def test_copies_in_a_third_of_the_rows_are_one_example(spark, max_examples):
+    copied = f"{insulting(60)} {prose(60, 20, 'ka wu xe')}"
+    rows = [(n, insulting(n)) for n in range(60)] + [(n, prose(n, 100)) for n in range(600, 1000)]
+    rows += [(60, copied)] * 70 + [(n, copied) for n in range(100, 180)]
+    rows += [(n, f"{copied} page{n}") for n in range(200, 280)]
+    labels = labels_of(spark, [(n, int(n < 600)) for n, _ in rows])
+    model = fit_toxicity(docs_of(spark, rows), labels, max_examples)
+    clean = [(n, prose(n, 100)) for n in range(2000, 2100)]
+    unseen = docs_of(spark, clean + [(n, insulting(n)) for n in range(3000, 3030)])
+    assert values(drop_toxic(unseen, model)) == clean
+    # Each insult is in the lexicon as a word and as a stem.
+    uses = [sum(insult in insulting(n) for n in range(61)) for insult in INSULTS] * 2
+    assert sorted(model.lexicon.toxic[model.lexicon.clean == 0])[-6:] == sorted(uses)
+
+
 def test_odd_rows_are_clean_and_pass_the_filter_unchanged(spark, model, odd_docs, no_docs):
     scores = [score for (score,) in values(score_toxicity(odd_docs, model), "score")]
     assert len(scores) == len(ODD_ROWS) and 0 <= min(scores) <= max(scores) < 0.5
