@@ -20,10 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import (
-    GOLDEN,
     hash_strings,
     lists_by_owner,
-    mix,
     owners_of,
     sliced,
     starts_run,
@@ -237,42 +235,26 @@ def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _token_uses(examples: DataFrame) -> DataFrame:
-    """How often each `token` is used in `toxic` and in `clean` documents.
-
-    A use is a document, but a token has no more uses than distinct pairs of neighbours, estimated
-    from a 64-bit sketch. Copies of one toxic page thus do not make all its words toxic.
-    """
+    """How many `toxic` and how many `clean` examples use each `token`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, texts in _by_label(batches):
             words, word_numbers, tokens = _tokenize(texts)
             distinct, numbers = np.unique(tokens, return_inverse=True)
             numbers = numbers.reshape(tokens.shape)[:, word_numbers]
-            owners = owners_of(words.offsets)
-            places = np.arange(len(owners)) + owners + 1
-            apart = np.zeros(len(owners) + len(texts) + 1, np.uint64)
-            apart[places] = tokens[0].view(np.uint64)[word_numbers]
-            flags = np.uint64(1) << (mix(apart[places - 1] * GOLDEN + apart[places + 1]) >> 58)
-            sketches = np.zeros(len(distinct), np.uint64)
-            np.bitwise_or.at(sketches, numbers.ravel(), np.tile(flags, len(tokens)))
-            uses = np.sort(numbers << 32 | owners, axis=None)
+            uses = np.sort(numbers << 32 | owners_of(words.offsets), axis=None)
             yield pa.record_batch(
                 {
                     "token": distinct,
                     "label": np.full(len(distinct), label),
                     "documents": np.bincount(uses[starts_run(uses)] >> 32),
-                    "sketch": sketches.view(np.int64),
                 }
             )
 
     def uses(label: int) -> Column:
-        own = F.col("label") == label
-        unset = 64 - F.bit_count(F.bit_or(F.when(own, F.col("sketch"))))
-        # With all bits set the logarithm is null, and the count of documents stands.
-        neighbours = -64 * F.log(unset / 64)
-        return F.coalesce(F.least(F.sum(F.when(own, F.col("documents"))), neighbours), F.lit(0.0))
+        return F.sum(F.when(F.col("label") == label, F.col("documents")).otherwise(0))
 
-    tallies = examples.mapInArrow(tally, "token long, label long, documents long, sketch long")
+    tallies = examples.mapInArrow(tally, "token long, label long, documents long")
     return tallies.groupBy("token").agg(uses(1).alias("toxic"), uses(0).alias("clean"))
 
 

@@ -75,6 +75,22 @@ def test_copies_in_a_third_of_the_rows_are_one_example(spark, max_examples):
     assert sorted(model.lexicon.toxic[model.lexicon.clean == 0])[-6:] == sorted(uses)
 
 
+def test_a_templated_line_that_both_classes_share_is_harmless(spark):
+    def footer(seed: int) -> str:
+        random = Random(seed)
+        return " ".join(f"f{field} v{field}x{random.randrange(4)}" for field in range(12))
+
+    texts = [insulting(n) if n < 150 else prose(n, 100) for n in range(1350)]
+    rows = [(n, text if n % 3 else f"{text}\n{footer(n)}") for n, text in enumerate(texts)]
+    labels = labels_of(spark, [(n, int(n < 150)) for n, _ in rows])
+    model = fit_toxicity(docs_of(spark, rows), labels)
+    clean = [(n, f"{prose(n, 100)}\n{footer(n)}") for n in range(2000, 2030)]
+    (row,) = score_toxicity(docs_of(spark, [(1, footer(2000))]), model).collect()
+    assert row.score < 0.1 and row.passages == []
+    unseen = docs_of(spark, clean + [(n, insulting(n)) for n in range(3000, 3030)])
+    assert values(drop_toxic(unseen, model)) == clean
+
+
 def test_odd_rows_are_clean_and_pass_the_filter_unchanged(spark, model, odd_docs, no_docs):
     scores = [score for (score,) in values(score_toxicity(odd_docs, model), "score")]
     assert len(scores) == len(ODD_ROWS) and 0 <= min(scores) <= max(scores) < 0.5
