@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import lists, offsets_of, pack, row_sums, sliced, structs, unpack
+from barwright.llm.arrays import (
+    lists,
+    offsets_of,
+    pack,
+    row_sums,
+    sliced,
+    starts_run,
+    structs,
+    unpack,
+)
 from barwright.llm.documents import per_document, text_function, texts_of
 from barwright.llm.tokens import WHITESPACE, Words
 from barwright.llm.training import mixed_descent
@@ -79,7 +88,7 @@ class TokenClasses:
         self._branches = prefixes % BRANCHES
 
     def descend(self, rate: float, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
-        """Gradient descent in which a row that a minibatch uses often takes just one of its steps.
+        """Gradient descent in which each row takes the mean of all its steps in a minibatch.
 
         Frequent features thus move no further per update than rare ones, and one rate suits all.
         """
@@ -88,14 +97,15 @@ class TokenClasses:
         for batch in sliced(batches, SLICE_BYTES):
             tokens, offsets = _tokenize(batch["text"])
             for contexts, slots in self._minibatches(tokens, self._numbers(tokens), offsets):
-                rows, values, odds, taken = self._predict(own, contexts, slots)
+                rows, odds, taken = self._predict(own, contexts, slots)
                 odds *= (units / (odds @ _ONES))[:, None]
+                odds.ravel()[taken] -= units
+                rows, steps = _mean_steps(rows, odds)
                 # Rounding up or down at random keeps small steps right on average.
-                odds += random.random()
-                step = odds.astype(np.int16)
-                step.ravel()[taken] -= units
-                values -= step
-                own.view(as_row).ravel()[rows.ravel()] = values.view(as_row).ravel()
+                steps += random.random()
+                values = own.take(rows, axis=0, mode="clip")
+                values -= np.floor(steps, out=steps).astype(np.int16)
+                own.view(as_row).ravel()[rows] = values.view(as_row).ravel()
             seen += len(tokens)
         weights[:] = own * WEIGHT_UNIT
         return seen
@@ -105,7 +115,7 @@ class TokenClasses:
         weights, (tokens, offsets) = _fixed_point(weights), _tokenize(texts)
         numbers, gains = self._numbers(tokens), []
         for contexts, slots in self._minibatches(tokens, numbers, offsets):
-            _, _, odds, taken = self._predict(weights, contexts, slots)
+            _, odds, taken = self._predict(weights, contexts, slots)
             steps = np.log(odds.take(taken) / (odds @ _ONES)).reshape(STEPS, -1)
             gains.append(steps.sum(axis=0) - self._log_share[slots])
         rare = np.flatnonzero(numbers == len(self.tokens))
@@ -152,8 +162,8 @@ class TokenClasses:
 
     def _predict(
         self, weights: np.ndarray, contexts: np.ndarray, slots: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The features' rows and values, each step's odds, and the flat index of its branch."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features' rows, each step's odds, and the flat index of its branch."""
         nodes = self._nodes.take(slots, axis=1)
         rows = (contexts.astype(np.int64)[:, None] + nodes).reshape(len(contexts), -1)
         rows &= len(weights) - 1
@@ -162,7 +172,7 @@ class TokenClasses:
         logits *= WEIGHT_UNIT
         logits += self._bias.take(nodes.ravel(), axis=0, mode="clip")
         taken = np.arange(0, logits.size, BRANCHES) + self._branches.take(slots, axis=1).ravel()
-        return rows, values, np.exp(logits, out=logits), taken
+        return rows, np.exp(logits, out=logits), taken
 
 
 @dataclass(frozen=True)
@@ -265,6 +275,24 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pack(data, np.insert(bounds, ends, bounds[ends])), offsets_of(np.diff(words.offsets) + 1)
 
 
+def _mean_steps(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows` and the mean step of each, where all of column i take `steps[i]`."""
+    keys = np.sort(rows << 32 | np.arange(len(steps)), axis=None)
+    rows, columns = keys >> 32, keys & 0xFFFFFFFF
+    first = starts_run(rows)
+    alone = first & np.append(first[1:], True)
+    single, shared = np.flatnonzero(alone), np.flatnonzero(~alone)
+    starts = np.flatnonzero(first[shared])
+    # Seen as complex numbers, two branches are added at a time.
+    pairs = steps.take(columns[shared], axis=0, mode="clip").view(np.complex64)
+    means = np.add.reduceat(pairs, starts).view(np.float32)
+    means /= np.diff(starts, append=len(shared)).astype(np.float32)[:, None]
+    return (
+        rows[np.concatenate([single, shared[starts]])],
+        np.concatenate([steps.take(columns[single], axis=0, mode="clip"), means]),
+    )
+
+
 def _fixed_point(weights: np.ndarray) -> np.ndarray:
     """The weights in units of `WEIGHT_UNIT`, placed so that no row straddles two cache lines."""
     space = np.empty(weights.size + CACHE_LINE, np.int16)

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barwright.llm.language_model import MaxEntTraining, fit_language_model, score_likelihood
+from barwright.llm.language_model import (
+    BRANCHES,
+    WEIGHT_UNIT,
+    MaxEntTraining,
+    TokenClasses,
+    fit_language_model,
+    score_likelihood,
+)
 from barwright.llm.queries import likelihood_scores
 from barwright.llm.statements import statement
 from tests.comparison import assert_same_table, connect
@@ -57,6 +64,27 @@ def test_a_word_two_places_back_is_learned(spark):
     assert regular > irregular + 50
 
 
+@pytest.mark.parametrize("texts", [[""], ["a b", "a b", "a b", "a c"], ["a c b a a b c"] * 100])
+def test_a_row_takes_the_mean_of_all_its_gradients_in_a_minibatch(monkeypatch, texts):
+    classes = TokenClasses(pa.table({"token": [b"", b"a", b"b", b"c"], "count": [9] * 4}), 36.5)
+    gradients, predict = {}, classes._predict
+
+    def recording(*arguments):
+        rows, *_, odds, taken = prediction = predict(*arguments)
+        errors = -odds / odds.sum(axis=1, keepdims=True)
+        errors.ravel()[taken] += 1
+        for (_, column), row in np.ndenumerate(rows):
+            gradients.setdefault(row, []).append(errors[column])
+        return prediction
+
+    monkeypatch.setattr(classes, "_predict", recording)
+    weights, expected = np.zeros((2, 1 << 12, BRANCHES), np.float32)
+    classes.descend(0.5, weights, iter([pa.record_batch({"text": texts})]))
+    for row, own in gradients.items():
+        expected[row] = 0.5 * np.mean(own, axis=0)
+    assert expected.any() and np.abs(weights - expected).max() <= WEIGHT_UNIT
+
+
 def test_probabilities_of_all_texts_sum_to_one(spark):
     texts = ["a", "", "a", "a a"] * 3000
     model = fit_language_model(docs_of(spark, enumerate(texts)))
