@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, found through an FM-index of each shard of them.
 
 A task cuts its documents into shards, indexes each and searches it for all test phrases, so texts
-are never shuffled. The benchmark is sent to the tasks in blocks of bounded size, with one pass over
-the corpus for each; Spark then merges what the blocks found into spans to remove.
+are never shuffled. Other tasks first turn the benchmark into blocks of phrases, of bounded size.
+There is one pass over the corpus for each; Spark then merges what they found into spans to remove.
 """
 
 from collections.abc import Iterator
@@ -11,10 +11,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import lists_by_owner, offsets_of, ranges, starts_run, structs
+from barwright.llm.arrays import lists, lists_by_owner, offsets_of, ranges, starts_run, structs
 from barwright.llm.documents import (
     DOCUMENT_KEY,
     materialize_distinct,
@@ -27,7 +27,7 @@ from barwright.llm.documents import (
 )
 from barwright.llm.fm_index import END, FMIndex
 from barwright.llm.tokens import NON_ALPHANUMERIC, Words
-from barwright.runtime.scratch import materialize
+from barwright.runtime.scratch import materialize, scratch_location
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -36,6 +36,10 @@ BLOCK_CHARACTERS = 4 << 20
 # Stands for the end of a document, and for any run of words that the benchmark lacks.
 _GAP = END + 1
 
+_BLOCK = (
+    "vocabulary array<binary>, item_ids array<string>, windows binary, owned binary, block bigint"
+)
+
 _FOUND = (
     "n_words bigint, item_ids array<string>, "
     "spans array<struct<first_word: bigint, last_word: bigint, start: bigint, end: bigint>>"
@@ -61,8 +65,8 @@ def find_contamination(
     text come back as one. No documents give no rows, and no items give no hits.
     """
     passes = []
-    for item_ids, texts in _blocks(benchmark, block_characters):
-        search = text_function(_Phrases(item_ids, texts, window_words).search, _FOUND, shard_bytes)
+    for block in _blocks(benchmark, window_words, block_characters):
+        search = text_function(_Phrases(block, window_words).search, _FOUND, shard_bytes)
         passes.append(materialize_distinct(per_document(docs, search, text_sha256())))
     return _merged(reduce(DataFrame.union, passes))
 
@@ -93,24 +97,18 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 class _Phrases:
     """The distinct windows of a block of items, as rows of symbols, and the items of each."""
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
-        words = Words(pc.ascii_lower(texts), NON_ALPHANUMERIC)
-        self._vocabulary = words.strings.unique()
-        symbols, counts = self._symbols(words), np.diff(words.offsets)
-        per_item = np.maximum(counts - window_words + 1, counts > 0)
-        items = np.repeat(np.arange(len(texts)), per_item)
-        places = ranges(words.offsets[:-1], per_item)[:, None] + np.arange(window_words)
-        places[places >= words.offsets[items + 1, None]] = len(symbols)
-        windows = np.append(symbols, np.int32(END))[places]
-        self._windows, numbers = np.unique(windows, axis=0, return_inverse=True)
+    def __init__(self, block: pa.Table, window_words: int):
+        windows, owned = (block[name][0].as_buffer() for name in ("windows", "owned"))
+        self._vocabulary = block["vocabulary"][0].values.cast(pa.large_binary())
+        self._windows = np.frombuffer(windows, "<i4").reshape(-1, window_words)
         self._lengths = (self._windows != END).sum(axis=1)
-        self._item_ids = item_ids
-        owned = np.unique(np.stack([numbers.ravel(), items], axis=1), axis=0)
-        self._items = lists_by_owner(owned[:, 1], owned[:, 0], len(self._windows))
+        self._item_ids = block["item_ids"][0].values
+        numbers, items = np.frombuffer(owned, "<i4").reshape(-1, 2).T
+        self._items = lists_by_owner(items, numbers, len(self._windows))
 
     def search(self, shard: pa.Array) -> pa.Array:
         words = Words(pc.ascii_lower(shard), NON_ALPHANUMERIC)
-        symbols = np.insert(self._symbols(words), words.offsets[1:], _GAP)
+        symbols = np.insert(_symbols(words, self._vocabulary), words.offsets[1:], _GAP)
         indexed = np.flatnonzero((symbols != _GAP) | starts_run(symbols))
         index = FMIndex(symbols[indexed], _GAP + 1 + len(self._vocabulary))
         windows, places = index.find(self._windows)
@@ -122,9 +120,6 @@ class _Phrases:
             spans=_covered(words, indexed[places] - texts, self._lengths[windows]),
         )
 
-    def _symbols(self, words: Words) -> np.ndarray:
-        return pc.index_in(words.strings, self._vocabulary).fill_null(-1).to_numpy() + _GAP + 1
-
     def _items_found(self, texts: np.ndarray, windows: np.ndarray, rows: int) -> pa.Array:
         texts, windows = np.unique(np.stack([texts, windows]), axis=1)
         items = self._items.take(windows)
@@ -133,6 +128,10 @@ class _Phrases:
         return lists_by_owner(self._item_ids.take(items), texts, rows)
 
 
+def _symbols(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(words.strings, vocabulary).fill_null(-1).to_numpy() + _GAP + 1
+
+
 def _covered(words: Words, first: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Each text's occurrences, with those that overlap made one."""
     order = np.argsort(first)
@@ -146,18 +145,66 @@ def _covered(words: Words, first: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return lists_by_owner(spans, texts, len(words.offsets) - 1)
 
 
-def _blocks(benchmark: DataFrame, characters: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Item ids and texts in at least one block, each within `characters` or a single item."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text())
-    item_ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        if texts and size + len(text) > characters:
-            yield pa.array(item_ids, pa.string()), pa.array(texts, pa.string())
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        size += len(text) + 1
-    yield pa.array(item_ids, pa.string()), pa.array(texts, pa.string())
+def _blocks(benchmark: DataFrame, window_words: int, characters: int) -> Iterator[pa.Table]:
+    """At least one finished block. Tasks build and store them all, and each is fetched in turn."""
+
+    def build(items: pa.Table) -> pa.Table:
+        item_ids, texts = (items[name].combine_chunks() for name in ("item_id", "text"))
+        return _block(item_ids, texts, window_words).append_column("block", items["block"][:1])
+
+    spark = benchmark.sparkSession
+    built = _numbered(benchmark, characters).groupBy("block").applyInArrow(build, _BLOCK)
+    location = scratch_location(spark)
+    built.write.mode("append").partitionBy("block").parquet(location)
+    stored = spark.read.schema(_BLOCK).parquet(location)
+    numbers = stored.select("block").collect()
+    for (number,) in numbers:
+        yield stored.where(F.col("block") == number).toArrow()
+    if not numbers:
+        yield _block(pa.array([], pa.string()), pa.array([], pa.string()), window_words)
+
+
+def _numbered(benchmark: DataFrame, characters: int) -> DataFrame:
+    """The items laid end to end, each in the `block` of so many `characters` where it starts."""
+
+    def size_before(in_order: WindowSpec) -> Column:
+        return F.sum("size").over(in_order) - F.col("size")
+
+    items = materialize(
+        benchmark.select(
+            F.col("item_id").cast("string"),
+            whole_text().alias("text"),
+            F.spark_partition_id().alias("part"),
+            F.monotonically_increasing_id().alias("row"),
+        ).withColumn("size", F.length("text") + 1)
+    )
+    parts = items.groupBy("part").agg(F.sum("size").alias("size"))
+    origins = parts.select("part", size_before(Window.orderBy("part")).alias("origin"))
+    start = F.col("origin") + size_before(Window.partitionBy("part").orderBy("row"))
+    placed = items.join(F.broadcast(origins), "part")
+    return placed.select("item_id", "text", F.floor(start / characters).alias("block"))
+
+
+def _block(item_ids: pa.Array, texts: pa.Array, window_words: int) -> pa.Table:
+    """One row: the items' words, their distinct `windows` and by which items each is `owned`."""
+    words = Words(pc.ascii_lower(texts), NON_ALPHANUMERIC)
+    vocabulary = words.strings.unique()
+    symbols, counts = _symbols(words, vocabulary), np.diff(words.offsets)
+    per_item = np.maximum(counts - window_words + 1, counts > 0)
+    items = np.repeat(np.arange(len(texts)), per_item)
+    places = ranges(words.offsets[:-1], per_item)[:, None] + np.arange(window_words)
+    places[places >= words.offsets[items + 1, None]] = len(symbols)
+    windows = np.append(symbols, np.int32(END))[places]
+    windows, numbers = np.unique(windows, axis=0, return_inverse=True)
+    owned = np.unique(np.stack([numbers.ravel(), items], axis=1), axis=0)
+    return pa.table(
+        {
+            "vocabulary": lists(vocabulary.cast(pa.binary()), [0, len(vocabulary)]),
+            "item_ids": lists(item_ids, [0, len(item_ids)]),
+            "windows": [windows.astype("<i4").tobytes()],
+            "owned": [owned.astype("<i4").tobytes()],
+        }
+    )
 
 
 def _merged(found: DataFrame) -> DataFrame:

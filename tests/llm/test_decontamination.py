@@ -1,3 +1,4 @@
+import os
 import re
 from random import Random
 
@@ -11,6 +12,7 @@ from barwright.llm import decontamination
 from barwright.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from barwright.llm.fm_index import END, FMIndex, suffix_array
 from barwright.llm.queries import benchmark_contamination
+from barwright.llm.tokens import Words
 from tests.llm.corpus import (
     CLASHING,
     LONG_TEXT,
@@ -81,6 +83,24 @@ def test_shards_and_blocks_change_nothing(spark, limits):
     assert values(found) == by_definition(rows, items, 4)
 
 
+def test_only_tasks_tokenize_the_benchmark_and_its_partitions_add_no_pass(spark, monkeypatch):
+    def words_in_a_task(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("The benchmark was tokenized outside the tasks.")
+        return Words(*arguments)
+
+    caller, passes, write = os.getpid(), [], decontamination.materialize_distinct
+    monkeypatch.setattr(decontamination, "Words", words_in_a_task)
+    monkeypatch.setattr(
+        decontamination, "materialize_distinct", lambda rows: passes.append(rows) or write(rows)
+    )
+    items = [(n, f"item {n} x") for n in range(10, 40)]
+    rows = [(n, f"of item {n} x and item {n + 9} x") for n in range(45)]
+    benchmark = items_of(spark, items).repartition(7)
+    found = find_contamination(docs_of(spark, rows), benchmark, block_characters=100)
+    assert values(found) == by_definition(rows, items) and len(passes) == 3
+
+
 def test_a_phrase_does_not_reach_across_documents_or_other_words(spark):
     docs = docs_of(spark, [(n, text) for n in range(4) for text in ("two one", "one x y two")])
     assert drop_contaminated(docs, items_of(spark, [(1, "one two")])).count() == 8
