@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.analytics.corporate_actions import with_actions_since
-from barwright.analytics.prices import by_ticker, so_far
+from barwright.analytics.prices import by_ticker, so_far, throughout
 from barwright.functions.numbers import clipped, is_finite
 from barwright.operators.rules import QUALITY_RULES, first_broken_rule
 from barwright.operators.skew import lookup_join, salted_join
 from barwright.runtime.scratch import materialize
+from barwright.runtime.sizing import tasks_to_sort
 
 # The signals by which a bar can stand out, each with the least spread that it is measured in.
 # Without such a floor, a fund that never moves would make an anomaly of the smallest tick.
@@ -51,11 +52,15 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
 
     A step is also measured from the bar before the previous one, and the lesser counts. The bar
     that returns from a slipped price is thus not flagged along with it.
+
+    Shuffles of the bars are sized by their number: more bars make more tasks, not larger ones.
     """
+    tasks = tasks_to_sort(prices)
     groups = securities.select("ticker", "peer_group_id")
     abiding = first_broken_rule(QUALITY_RULES).isNull() & is_finite("high") & is_finite("adj_close")
-    bars = lookup_join(prices.where(abiding), groups, ["ticker"], "left")
-    signals = materialize(_signals(_with_peer_returns(bars), actions))
+    bars = lookup_join(prices.where(abiding), groups, ["ticker"], "left", tasks)
+    histories = _with_peer_returns(bars, tasks).repartition(tasks, "ticker")
+    signals = materialize(_with_summary(_signals(histories, actions)))
 
     def distance(name: str) -> Column:
         direct, bridged = (
@@ -73,7 +78,7 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
         )
     )
     return (
-        lookup_join(signals, normal_ranges(signals), ["ticker"])
+        lookup_join(signals, normal_ranges(signals), ["ticker"], tasks=tasks)
         .select("ticker", "date", worst.alias("worst"))
         .select("ticker", "date", "worst.*")
         .withColumn("is_anomaly", F.col("score") >= ANOMALY_SCORE)
@@ -82,14 +87,9 @@ def score_bars(prices: DataFrame, securities: DataFrame, actions: DataFrame) ->
 
 def normal_ranges(signals: DataFrame) -> DataFrame:
     """The learned model: per ticker, each signal's median and spread."""
-    # Half of all bars have no spike, so its scale is learned from the swing that every bar has.
-    signals = signals.withColumn("spike", F.col("swing"))
-    deciles = (F.percentile_approx(n, [0.1, 0.5, 0.9], 100).alias(n) for n in SPREAD_FLOORS)
     spreads = {n: (F.col(n)[2] - F.col(n)[0]) / _DECILE_RANGE for n in SPREAD_FLOORS}
     own = materialize(
-        signals.groupBy("ticker", "peer_group_id").agg(
-            F.count("*").alias("bars"), F.expr("count_if(standstill > 0) AS still_bars"), *deciles
-        )
+        signals.where("summary IS NOT NULL").select("ticker", "peer_group_id", "summary.*")
     )
     peers = own.groupBy("peer_group_id").agg(
         *(F.percentile_approx(spread, 0.5).alias(f"peers_{n}") for n, spread in spreads.items())
@@ -109,15 +109,35 @@ def normal_ranges(signals: DataFrame) -> DataFrame:
     )
 
 
-def _with_peer_returns(bars: DataFrame) -> DataFrame:
+def _with_summary(signals: DataFrame) -> DataFrame:
+    """Give each ticker's first bar a `summary` of all its bars: counts and each signal's deciles.
+
+    A window sketches one history at a time where it already lies, so no sketch is shuffled.
+    """
+    history = throughout(by_ticker())
+    # Half of all bars have no spike, so its scale is learned from the swing that every bar has.
+    sources = {name: "swing" if name == "spike" else name for name in SPREAD_FLOORS}
+    figures = {
+        "bars": F.count("*"),
+        "still_bars": F.count_if(F.col("standstill") > 0),
+        **{n: F.percentile_approx(source, [0.1, 0.5, 0.9], 100) for n, source in sources.items()},
+    }
+    summary = F.struct(*(figure.over(history).alias(n) for n, figure in figures.items()))
+    is_first = F.row_number().over(by_ticker()) == 1
+    return signals.withColumn("summary", F.when(is_first, summary)).drop("swing")
+
+
+def _with_peer_returns(bars: DataFrame, tasks: int) -> DataFrame:
     """Add the sum and the number of the returns in the bar's peer group on its day."""
     key = ["peer_group_id", "date"]
     days = (
-        bars.withColumn("limited", clipped(_log_return(), PEER_RETURN_LIMIT))
+        bars.repartition(tasks, "ticker")
+        .select(*key, clipped(_log_return(), PEER_RETURN_LIMIT).alias("limited"))
+        .repartition(tasks, *key)
         .groupBy(*key)
         .agg(F.sum("limited").alias("group_total"), F.count("limited").alias("group_size"))
     )
-    return salted_join(bars, days, key, "left")
+    return salted_join(bars, days, key, "left", tasks)
 
 
 def _signals(bars: DataFrame, actions: DataFrame) -> DataFrame:
@@ -170,6 +190,7 @@ def _signals(bars: DataFrame, actions: DataFrame) -> DataFrame:
             "patience",
         )
         .withColumns({f"bridged_{name}": bridged(name, step) for name, step in earlier.items()})
+        .drop("close_step", "patience")
     )
 
 

@@ -94,28 +94,40 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `rows` over many tasks.
 
     Rows are told apart by all their columns, so give exact copies an id, or count them first.
+    `tasks` takes the place of the session's number of shuffle partitions.
     """
     hot_keys = HotKeys.among(rows, on)
     if hot_keys and how in ("left_semi", "left_anti"):
         # A key may be just as hot on the other side, where one copy of it is enough.
         cold, hot = hot_keys.divide(other.select(*on))
         other = cold.union(hot.distinct())
-    salted = hot_keys.salt(rows, by=rows.columns)
-    return salted.join(hot_keys.replicate(other), hot_keys.salted_keys, how).drop(_SALT)
+    sides = hot_keys.salt(rows, by=rows.columns), hot_keys.replicate(other)
+    if tasks:
+        sides = (side.repartition(tasks, *hot_keys.salted_keys) for side in sides)
+    salted, replicated = sides
+    return salted.join(replicated, hot_keys.salted_keys, how).drop(_SALT)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that is much smaller, but may still grow with the data.
 
     A lookup that is not evidently small is written and measured. If it is small it is broadcast
-    and `rows` stay where they are; otherwise the join is salted.
+    and `rows` stay where they are; otherwise the join is salted, and spread over `tasks` if given.
     """
     if is_small(rows):
         return rows.join(lookup, list(on), how)
@@ -123,7 +135,7 @@ def lookup_join(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, tasks)
 
 
 def laned_join(

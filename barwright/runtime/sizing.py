@@ -1,12 +1,16 @@
 """Decisions that depend on how big an input is. They change plans, never results."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.runtime.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.barwright.rowsPerTask"
+ROWS_PER_SORT_SETTING = "spark.barwright.rowsPerSort"
 SMALL_INPUT_SETTING = "spark.barwright.smallInputBytes"
 DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_ROWS_PER_SORT = 250_000
 BYTES_PER_ROW = 64
 
 
@@ -52,6 +56,18 @@ def tasks_for(rows: DataFrame) -> int:
     return spark.sparkContext.defaultParallelism if is_small(rows) else most_tasks(spark)
 
 
+def tasks_to_sort(rows: DataFrame) -> int:
+    """Like `tasks_for`, but with enough tasks that each sorts a bounded share of `rows`.
+
+    Adaptive execution merges the session's partitions but adds none for a window or an even join,
+    so without this a task's memory grows with the input.
+    """
+    if is_small(rows):
+        return tasks_for(rows)
+    share = int(rows.sparkSession.conf.get(ROWS_PER_SORT_SETTING, str(DEFAULT_ROWS_PER_SORT)))
+    return max(tasks_for(rows), math.ceil(rows.count() / share))
+
+
 def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     """Partition by `columns` for a step that computes a lot per byte.
 

@@ -42,6 +42,14 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, as_if_huge, set
     assert sum(sizes) == 102 and max(sizes) < 34
 
 
+@pytest.mark.parametrize("join", [skew.salted_join, skew.lookup_join])
+def test_a_join_runs_in_the_tasks_asked_for(spark, skewed, as_if_huge, join):
+    other = spark.range(40).selectExpr("id DIV 2 AS key", "id AS other_id")
+    joined = join(skewed, other, ["key"], "left", tasks=23)
+    assert joined.rdd.getNumPartitions() == 23
+    assert values(joined) == values(skewed.join(other, "key", "left"))
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_thousands_of_hot_keys_are_all_split(spark, set_conf, threshold):
     set_conf(ROWS_PER_TASK_SETTING, 8)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from barwright.learning import anomalies
 from barwright.learning.anomalies import score_bars
 from barwright.learning.profiles import risk_profiles
 from barwright.learning.regimes import market_regimes
@@ -15,6 +16,8 @@ from barwright.queries.catalog import QUERIES
 from barwright.queries.folder import DataFolder
 from barwright.queries.learned import TEST_FROM
 from barwright.queries.statements import statement
+from barwright.runtime.scratch import materialize
+from barwright.runtime.sizing import ROWS_PER_SORT_SETTING, SMALL_INPUT_SETTING
 from tests.comparison import assert_same_table, connect
 from tests.rows import bar, day, history, prices_of, table_of, values
 
@@ -177,6 +180,38 @@ def test_a_frozen_run_is_flagged_but_a_constant_fund_is_not(spark):
     assert flagged == [("A", day(n), "standstill") for n in range(101, 105)]
 
 
+def random_market(spark, tickers: int, days: int):
+    """Made-up prices, securities in peer groups of five, and no corporate actions."""
+    paths = 50 * np.cumprod(1 + np.random.default_rng(13).normal(0, 0.01, (tickers, days)), axis=1)
+    listed = [{"ticker": f"T{n}", "peer_group_id": n // 5} for n in range(tickers)]
+    return (
+        prices_of(spark, *(b for n, path in enumerate(paths) for b in history(f"T{n}", path))),
+        table_of(spark, "securities", listed),
+        table_of(spark, "corporate_actions", []),
+    )
+
+
+@pytest.mark.parametrize(("tickers", "threshold"), [(150, "10m"), (300, "-1")])
+def test_more_bars_are_scored_in_more_tasks_not_in_larger_ones(
+    spark, set_conf, monkeypatch, tickers, threshold
+):
+    tables = random_market(spark, tickers, days=10)
+    expected = score_bars(*tables).toArrow()
+    task_sizes = []
+
+    def measured(rows):
+        written = materialize(rows.withColumn("task", F.spark_partition_id()))
+        task_sizes.extend(size for _, size in values(written.groupBy("task").count()))
+        return written.drop("task")
+
+    monkeypatch.setattr(anomalies, "materialize", measured)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    set_conf(SMALL_INPUT_SETTING, 1)
+    set_conf(ROWS_PER_SORT_SETTING, 200)
+    assert_same_table(score_bars(*tables).toArrow(), expected)
+    assert expected.num_rows == tickers * 10 and max(task_sizes) <= 400
+
+
 def test_anomaly_scores_are_finite_on_odd_rows(spark, odd_market):
     scores = QUERIES["score_bar_anomalies"](spark, odd_market).toArrow().to_pandas()
     assert np.isfinite(scores.score).all() and not scores.duplicated(["ticker", "date"]).any()
